@@ -10,7 +10,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,12 @@ _FULL = "-full"
 class Table:
     """The declaration of an output table.
 
-    Rows are filed in folders by ``partition_by`` and sorted by ``sort_by`` within each file; if ``ordered``,
-    a folder's files also follow each other in that order. A table with a ``key`` shows one row per key: that
-    with the greatest ``version`` columns, and among equals the one written last.
+    Rows are filed in folders by ``partition_by`` and sorted by ``sort_by`` within each file. ``spread`` says
+    how they are dealt to files: ``balanced`` gathers a small folder into one file and splits a large one,
+    ``ordered`` also makes a folder's files follow each other in sort order, and ``as_given`` does not shuffle.
+
+    A table with a ``key`` shows one row per key: that with the greatest ``version`` columns, and among equals
+    the one written last.
     """
 
     name: str
@@ -38,9 +42,10 @@ class Table:
     format: str = "parquet"
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
-    ordered: bool = False
+    spread: Literal["balanced", "ordered", "as_given"] = "balanced"
     key: tuple[str, ...] = ()
     version: tuple[str, ...] = ()
+    read_options: Mapping[str, str] = field(default_factory=dict, hash=False)
 
 
 def folder_name(text: Column) -> Column:
@@ -62,11 +67,10 @@ def _text_partitions(table: Table, schema: StructType) -> list[str]:
 
 
 def _arrange(table: Table, rows: DataFrame) -> DataFrame:
-    """Gather each folder's rows into few files, while a large folder is still written by many tasks."""
     layout = (*table.partition_by, *table.sort_by)
-    if table.ordered:
+    if table.spread == "ordered":
         rows = rows.repartitionByRange(task_count(rows.sparkSession), *layout)
-    elif table.partition_by:
+    elif table.spread == "balanced" and table.partition_by:
         rows = rows.hint("rebalance", *table.partition_by)
     return rows.sortWithinPartitions(*layout) if layout else rows
 
@@ -108,9 +112,10 @@ class Store:
     def _load(self, table: Table, folders: list[str], partition: Mapping[str, str]) -> DataFrame:
         schema = StructType.fromDDL(f"{table.schema}, commit string")
         if not folders:
-            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+            nulls = (f"CAST(NULL AS {item.dataType.simpleString()}) AS {item.name}" for item in schema)
             return self.spark.range(1).selectExpr(*nulls).limit(0)
-        rows = self.spark.read.load(folders, table.format, schema, basePath=f"{self.path}/{table.name}")
+        reader = self.spark.read.options(basePath=f"{self.path}/{table.name}", **table.read_options)
+        rows = reader.load(folders, table.format, schema)
         for name, text in partition.items():
             rows = rows.where(F.col(name) == folder_name(F.lit(text)))
         decoded = {name: folder_text(F.col(name)) for name in _text_partitions(table, schema)}
@@ -134,10 +139,15 @@ class Store:
         with self.commit() as commit:
             concurrently(self.spark, lambda item: commit.replace(*item), rows.items())
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert rows of a keyed table, or replace those they supersede."""
-        with self.commit() as commit:
-            commit.upsert(table, rows)
+    def upsert(self, rows: Mapping[Table, DataFrame]) -> None:
+        """Insert rows into keyed tables, or replace those that they supersede, in one commit.
+
+        Only the newest of the given rows per key are written, so the cost follows the change rather than the
+        table. Superseded rows stay on disk, unseen, until the table is compacted.
+        """
+        self.append(
+            {table: latest(new, table.key, table.version) if table.version else new for table, new in rows.items()}
+        )
 
     def compact(self, table: Table, above: int = 1) -> None:
         """Rewrite a table that is spread over more than ``above`` commits as one, without superseded rows."""
@@ -173,13 +183,9 @@ class Commit:
         """Make these the table's only rows."""
         return self._write(table, rows, self.folder(table.name, replacing=True))
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Write the newest of the given rows per key. The cost follows the change, not the table."""
-        return self.append(table, latest(rows, table.key, table.version) if table.version else rows)
-
     def _write(self, table: Table, rows: DataFrame, folder: str) -> DataFrame:
         schema = StructType.fromDDL(table.schema)
         encoded = {name: folder_name(F.col(name)) for name in _text_partitions(table, schema)}
-        rows = _arrange(table, rows.selectExpr(*schema.names).to(schema).withColumns(encoded))
+        rows = _arrange(table, rows.withColumns(encoded)).to(schema)
         rows.write.save(folder, table.format, partitionBy=list(table.partition_by), ignoreNullFields=False)
         return self.store._load(table, [folder], {}).drop("commit")
