@@ -1,0 +1,26 @@
+"""What the learners share inside a task."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+
+
+class Samples(NamedTuple):
+    """One split of one group."""
+
+    features: np.ndarray
+    labels: np.ndarray
+
+
+def probability(margins: np.ndarray) -> np.ndarray:
+    """The logistic function, without overflow."""
+    return np.exp(-np.logaddexp(0, -margins))
+
+
+def auc(scores: np.ndarray, labels: np.ndarray) -> float:
+    """The exact area under the ROC curve, with ties counting half."""
+    _, tie = np.unique(scores, return_inverse=True)
+    positives, negatives = np.bincount(tie, labels), np.bincount(tie, 1 - labels)
+    return positives @ (negatives.cumsum() - negatives / 2) / (positives.sum() * negatives.sum())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickwork.functions.features import collector_label, order_vector
 from wickwork.functions.numbers import parse_amount
 from wickwork.functions.times import parse_instant
 from wickwork.operators.versions import latest
@@ -35,3 +36,9 @@ def typed_reports(reports: DataFrame) -> DataFrame:
     return reports.select(
         *PRODUCT, "order_id", "record_id", "side", "status", created_at, *exact_amounts(), "ingest_ts"
     )
+
+
+def order_samples(reports: DataFrame) -> DataFrame:
+    """Every report once, as a labelled vector; for tables and streams alike."""
+    label, features = collector_label(F.col("side")).alias("label"), order_vector().alias("features")
+    return reports.dropDuplicates(["record_id"]).select("record_id", *PRODUCT, "ingest_ts", label, features)

@@ -57,6 +57,12 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/wickwork/{purpose}-{uuid.uuid4().hex}"
 
 
+def staging_path(spark: SparkSession) -> str:
+    """An unused path for an intermediate result; inside ``staging`` it lasts until the block ends."""
+    parent = _staging_folder.get()
+    return f"{parent}/{uuid.uuid4().hex}" if parent else fresh_folder(spark, "staged")
+
+
 def stage(rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and read that.
 
@@ -64,8 +70,7 @@ def stage(rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
     has a known size, so later steps prune columns and Spark can tell whether it is fit to broadcast.
     """
     spark = rows.sparkSession
-    parent = _staging_folder.get()
-    path = f"{parent}/{uuid.uuid4().hex}" if parent else fresh_folder(spark, "staged")
+    path = staging_path(spark)
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -21,6 +21,7 @@ from wickwork.concurrency import concurrently
 from wickwork.operators.versions import latest
 from wickwork.session import task_count
 from wickwork.sources import files
+from wickwork.sources.tables import literal_table
 
 _FULL = "-full"
 
@@ -110,10 +111,10 @@ class Store:
         return rows.drop("commit")
 
     def _load(self, table: Table, folders: list[str], partition: Mapping[str, str]) -> DataFrame:
-        schema = StructType.fromDDL(f"{table.schema}, commit string")
+        columns = f"{table.schema}, commit string"
         if not folders:
-            nulls = (f"CAST(NULL AS {item.dataType.simpleString()}) AS {item.name}" for item in schema)
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
+            return literal_table(self.spark, [], columns)
+        schema = StructType.fromDDL(columns)
         reader = self.spark.read.options(basePath=f"{self.path}/{table.name}", **table.read_options)
         rows = reader.load(folders, table.format, schema)
         for name, text in partition.items():

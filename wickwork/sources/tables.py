@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wickwork.schemas import INPUT_TABLES
 
@@ -19,3 +22,8 @@ def read_stream(spark: SparkSession, path: str, name: str, batch_bytes: int | No
     """
     reader = spark.readStream.schema(INPUT_TABLES[name])
     return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(path)
+
+
+def literal_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A handful of rows as a table whose size Spark knows, which a list passed to it directly is not."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema))))
