@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.numbers import two_places
 
+MOST_WORDS = 100
+
 
 @dataclass(frozen=True)
 class Fact:
@@ -77,7 +79,7 @@ TEMPLATES: Mapping[str, Template] = {
             ),
         ),
         request=(
-            "Describe the current trend and market sentiment in at most 100 words, "
+            f"Describe the current trend and market sentiment in at most {MOST_WORDS} words, "
             "without an introduction, and name the product %s."
         ),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.lines import candle_csv_line, libsvm_line
 from wickwork.functions.times import utc_date
 from wickwork.jobs.queues import DEAD_LETTERS, unhandled
-from wickwork.operators.datasets import ORDER_WIDTH
+from wickwork.operators.datasets import ORDER_WIDTH, parse_csv, parse_libsvm
 from wickwork.operators.elements import bad_elements, inspect_elements, labelled_candles, labelled_orders
 from wickwork.operators.messages import dead_letters, judge_collection
 from wickwork.schemas import DATASET, PRODUCT
@@ -69,6 +69,16 @@ def collect(messages: DataFrame, store: Store, routes: Collection[str] = ("candl
         judged.unpersist()
 
 
+def stored_vectors(store: Store) -> DataFrame:
+    """Every line of the text datasets, parsed back into its route, label and features."""
+    lines = store.read(DATASETS)
+    candles = parse_csv(lines.where("folder = 'historical'"), "candle").selectExpr(
+        "'candles' AS route", *PRODUCT, "int(label_text = 'up') AS label", "numbers AS features"
+    )
+    orders = parse_libsvm(lines.where("folder != 'historical'"))
+    return candles.union(orders.selectExpr("'orders' AS route", *PRODUCT, "label", "features"))
+
+
 def tally(store: Store) -> DataFrame:
     """Per product and route: messages accepted, lines in the datasets, positives among them, bad elements."""
     accepted = store.read(MESSAGES).where("status = 200")

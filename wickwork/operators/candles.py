@@ -31,18 +31,28 @@ def latest_candles(candles: DataFrame) -> DataFrame:
     return latest(usable_candles(candles), PRODUCT, ("start", *CANDLE_VERSION))
 
 
+def time_span(rows: DataFrame, time: str) -> tuple[Column, Column]:
+    """The least and the greatest time as literals, so that filters on them reach the scan; null without rows."""
+    micros = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    first, last = (F.timestamp_micros(F.lit(value).cast("bigint")) for value in micros)
+    return first, last
+
+
 def newest(rows: DataFrame, time: str = "start") -> Column:
-    """The greatest time as a literal, so that filters on it reach the scan; null without rows."""
-    micros = rows.agg(F.unix_micros(F.max(time))).first()[0]
-    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+    """The greatest time, which stands in for the clock so that results can be repeated."""
+    return time_span(rows, time)[1]
 
 
-def lookback(candles: DataFrame, as_of: Column, length: int = DAY) -> DataFrame:
-    """The candles that start in the ``length`` seconds up to and including ``as_of``.
+def starting_within(candles: DataFrame, after: Column, until: Column) -> DataFrame:
+    """The candles that start later than ``after`` and not later than ``until``.
 
     A table that is filed by ``date`` only has the matching folders read.
     """
-    since = as_of - seconds(length)
     if "date" in candles.columns:
-        candles = candles.where(F.col("date").between(utc_date(since), utc_date(as_of)))
-    return candles.where((F.col("start") > since) & (F.col("start") <= as_of))
+        candles = candles.where(F.col("date").between(utc_date(after), utc_date(until)))
+    return candles.where((F.col("start") > after) & (F.col("start") <= until))
+
+
+def lookback(candles: DataFrame, as_of: Column, length: int = DAY) -> DataFrame:
+    """The candles that start in the ``length`` seconds up to and including ``as_of``."""
+    return starting_within(candles, as_of - seconds(length), as_of)
