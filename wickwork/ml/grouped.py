@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from wickwork.concurrency import concurrently
+from wickwork.concurrency import Result, concurrently
 from wickwork.functions.vectors import to_matrix
 from wickwork.ml.arrays import Samples
 from wickwork.ml.trees import apply_ensemble
@@ -25,6 +25,7 @@ from wickwork.operators.skew import split_groups
 from wickwork.schemas import PRODUCT
 from wickwork.session import task_count
 from wickwork.sources.files import staging_path
+from wickwork.sources.tables import literal_table
 
 # A task takes a group up to an even share of all samples, but within these bounds.
 TASK_ROWS = (100_000, 2_000_000)
@@ -85,25 +86,36 @@ def _fit_in_tasks(samples: DataFrame, learner: Learner, keys: Sequence[str], sch
     return samples.repartition(task_count(samples.sparkSession), *keys).groupBy(*keys).applyInArrow(fit, schema)
 
 
-def _fit_on_cluster(samples: DataFrame, learner: Learner, groups: list[Row], schema: str) -> DataFrame:
+def for_each_group(samples: DataFrame, groups: list[Row], action: Callable[[Row, DataFrame], Result]) -> list[Result]:
+    """Run a distributed ``action`` on each listed group's samples, several groups at a time.
+
+    One pass first files every group in a folder of its own, so that each action reads only that.
+    """
+    if not groups:
+        return []
     spark, keys = samples.sparkSession, list(groups[0].asDict())
+    numbers = [group.asDict() | {"_group": number} for number, group in enumerate(groups)]
+    numbered = literal_table(spark, numbers, f"{samples.select(*keys).schema.toDDL()}, _group int")
     folder = staging_path(spark)
-    numbered = spark.createDataFrame(
-        [(*group, number) for number, group in enumerate(groups)], samples.select(*keys).schema.toDDL() + ", _group int"
-    )
-    # One pass files every group's samples in a folder of their own, so that each fit reads only those.
-    filed = samples.join(numbered, keys).drop(*keys).hint("rebalance", "_group")
-    filed.write.partitionBy("_group").parquet(f"{folder}/samples")
+    samples.join(numbered, keys).drop(*keys).hint("rebalance", "_group").write.partitionBy("_group").parquet(folder)
 
-    def fit(number: int) -> None:
-        began = time.monotonic()
-        model = learner.fit_table(spark.read.parquet(f"{folder}/samples/_group={number}"))
-        constants = groups[number].asDict() | {"training_seconds": time.monotonic() - began}
-        model = model.withColumns({name: F.lit(value) for name, value in constants.items()})
-        model.write.parquet(f"{folder}/models/_group={number}")
+    def run(number: int) -> Result:
+        return action(groups[number], spark.read.parquet(f"{folder}/_group={number}"))
+
+    return concurrently(spark, run, range(len(groups)), min(64, max(4, spark.sparkContext.defaultParallelism // 16)))
+
+
+def _fit_on_cluster(samples: DataFrame, learner: Learner, groups: list[Row], schema: str) -> DataFrame:
+    spark = samples.sparkSession
+
+    def fit(group: Row, rows: DataFrame) -> str:
+        began, path = time.monotonic(), staging_path(spark)
+        model = learner.fit_table(rows)
+        constants = group.asDict() | {"training_seconds": time.monotonic() - began}
+        model.withColumns({name: F.lit(value) for name, value in constants.items()}).write.parquet(path)
+        return path
 
-    concurrently(spark, fit, range(len(groups)), at_once=min(64, max(4, spark.sparkContext.defaultParallelism // 16)))
-    return spark.read.schema(schema).parquet(f"{folder}/models").drop("_group")
+    return spark.read.schema(schema).parquet(*for_each_group(samples, groups, fit))
 
 
 def fit_groups(

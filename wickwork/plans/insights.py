@@ -11,7 +11,7 @@ from wickwork.operators.chat import REQUEST, with_request
 from wickwork.operators.insights import accepted_requests, with_context, with_prompt
 from wickwork.operators.messages import judge_prompts, once
 from wickwork.schemas import PRODUCT
-from wickwork.sources.clients import DigestClient, HostedModel, Webhook
+from wickwork.sources.clients import DigestClient, HostedModel, Webhook, service_settings
 from wickwork.sources.files import stage
 from wickwork.sources.store import Store
 from wickwork.sources.tables import read_table
@@ -56,14 +56,10 @@ def generate_live_insights(spark: SparkSession, data_dir: str, client_name: str
     with an optional ``.token`` beside it. Without the first, every request ends with the error ``no_endpoint``;
     without the second, notifications wait in the outbox.
     """
-
-    def service(name: str) -> tuple[str | None, ...]:
-        return tuple(spark.conf.get(f"spark.wickwork.{name}.{part}", None) for part in ("url", "token"))
-
     configs = read_table(spark, data_dir, "llm_configs")
-    analyst = Analyst(HostedModel(*service("model")), configs, client_name, DEFAULT_PROVIDER, screened=True)
+    analyst = Analyst(HostedModel(*service_settings(spark, "model")), configs, client_name, DEFAULT_PROVIDER, screened=True)
     store = _answered(spark, data_dir, analyst)
-    webhook = Webhook(*service("webhook"))
+    webhook = Webhook(*service_settings(spark, "webhook"))
     if webhook.url:
         deliver(store, webhook)
     deliveries = store.read(DELIVERIES).selectExpr("message_id", "error IS NULL AS delivered")

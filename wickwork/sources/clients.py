@@ -12,6 +12,8 @@ from dataclasses import dataclass, field
 from urllib.parse import quote
 from urllib.request import Request, urlopen
 
+from pyspark.sql import SparkSession
+
 Client = Callable[[dict], str]
 Post = Callable[[str, str, Mapping[str, str], float], str]
 
@@ -38,6 +40,11 @@ class DigestClient:
         return hashlib.sha256(text.encode()).hexdigest()
 
 
+def service_settings(spark: SparkSession, name: str) -> tuple[str | None, str | None]:
+    """The session's ``spark.wickwork.<name>.url`` and ``spark.wickwork.<name>.token``."""
+    return spark.conf.get(f"spark.wickwork.{name}.url", None), spark.conf.get(f"spark.wickwork.{name}.token", None)
+
+
 def post_json(url: str, body: str, headers: Mapping[str, str], timeout: float) -> str:
     """POST a JSON document and return the reply; an error status raises."""
     request = Request(url, body.encode(), {"Content-Type": "application/json", **headers})
@@ -90,12 +97,14 @@ class HostedModel:
 class Webhook:
     """Posts an outbox entry's payload, with a key by which the receiver can drop a repeated delivery."""
 
-    url: str
+    url: str | None
     token: str | None = field(default=None, repr=False)
     timeout: float = 5
     post: Post = post_json
 
     def __call__(self, entry: dict) -> str:
+        if not self.url:
+            raise CallFailed("no_endpoint")
         headers = {
             "X-Correlation-Id": quote(entry["correlation_id"]),
             "Idempotency-Key": f"{entry['kind']}-{entry['message_id']}",

@@ -26,6 +26,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the file system's root to this path."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).depth()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if there already is one."""
     system, location = _locate(spark, path)

@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wickwork.schemas import INPUT_TABLES
+from wickwork.sources import files
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,13 +16,43 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_stream(spark: SparkSession, path: str, name: str, batch_bytes: int | None = None) -> DataFrame:
-    """The Parquet files that arrive under ``path``, as a stream with the schema of table ``name``.
+def read_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
+    """The files that arrive in the folder ``<data_dir>/<name>.parquet``, as a stream.
 
     ``batch_bytes`` cuts a backlog into micro-batches of about that size.
     """
     reader = spark.readStream.schema(INPUT_TABLES[name])
-    return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(path)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_dataset_files(spark: SparkSession, root: str) -> DataFrame:
+    """The text files ``<root>/<provider>/<product_id>/<folder>/<file_name>`` as a ``dataset_lines`` table.
+
+    A product id may contain slashes. Lines are numbered per file, so each file is read whole: this is for
+    collected files of about a megabyte. A line's ``ingest_ts`` is when its file was last changed.
+    """
+    depth = files.depth(spark, root)
+    path = r"regexp_replace(url_decode(replace(_metadata.file_path, '+', '%2B')), '^[^/]*(//[^/]*)?/', '')"
+    whole = spark.read.text(root, wholetext=True, recursiveFileLookup=True).selectExpr(
+        f"slice(split({path}, '/'), {depth + 1}, 1024) AS parts", "_metadata.file_modification_time AS ingest_ts", "value"
+    )
+    lines = r"posexplode(split(regexp_replace(value, '\r?\n\\z', ''), '\r?\n')) AS (index, line)"
+    return (
+        whole.where("size(parts) >= 4")
+        .selectExpr("parts", "ingest_ts", lines)
+        .selectExpr(
+            "xxhash64(parts, index) AS line_id",
+            "parts[0] AS provider",
+            "array_join(slice(parts, 2, size(parts) - 3), '/') AS product_id",
+            "element_at(parts, -2) AS folder",
+            "element_at(parts, -1) AS file_name",
+            "index + 1 AS line_no",
+            "line",
+            "ingest_ts",
+        )
+    )
 
 
 def literal_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
