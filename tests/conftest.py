@@ -1,8 +1,8 @@
 from __future__ import annotations
 
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from functools import cache
 
-import pyarrow as pa
 import pytest
 
 from tests import awkward
@@ -45,23 +45,15 @@ def result(spark, data_dirs, request):
     """``result(query, data)``: a ready-made query's rows, computed once per session.
 
     On small tables a query mostly waits for planning, so those that the selected tests name through their
-    ``query`` and ``data`` parameters are started side by side.
+    ``query`` and ``data`` parameters are computed first, side by side.
     """
-    pool = ThreadPoolExecutor(6)
-    started: dict[tuple[str, str], Future] = {}
+    callspecs = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
+    named = [(each["query"], each["data"]) for each in callspecs if {"query", "data"} <= each.keys()]
+    with ThreadPoolExecutor(6) as pool:
 
-    def start(query: str, data: str) -> Future:
-        if (query, data) not in started:
-            started[query, data] = pool.submit(lambda: all_queries()[query](spark, data_dirs[data]).toArrow())
-        return started[query, data]
+        @cache
+        def start(query: str, data: str) -> Future:
+            return pool.submit(lambda: all_queries()[query](spark, data_dirs[data]).toArrow())
 
-    def get(query: str, data: str = "sample") -> pa.Table:
-        future = start(query, data)
-        for item in request.session.items:
-            parameters = item.callspec.params if hasattr(item, "callspec") else {}
-            if {"query", "data"} <= parameters.keys():
-                start(parameters["query"], parameters["data"])
-        return future.result()
-
-    yield get
-    pool.shutdown(cancel_futures=True)
+        wait([start(*pair) for pair in named])
+        yield lambda query, data="sample": start(query, data).result()

@@ -55,10 +55,19 @@ def merge_increment(candles: DataFrame, store: Store) -> None:
     store.upsert({CANDLES: with_date(usable_candles(candles)), UNUSABLE_CANDLES: unusable})
 
 
+def _news(arrivals: DataFrame, store: Store) -> DataFrame:
+    """The arrivals that the indicator table has no equal or later version of; only their dates are read."""
+    dates = [row.date for row in arrivals.select("date").distinct().collect()]
+    version = F.struct(*CANDLE_VERSION)
+    stored = store.read(INDICATORS).where(F.col("date").isin(dates)).select(*CANDLE_KEY, version.alias("stored"))
+    compared = arrivals.join(stored, list(CANDLE_KEY), "left")
+    return compared.where(F.col("stored").isNull() | (version > F.col("stored"))).drop("stored")
+
+
 def refresh_indicators(candles: DataFrame, store: Store, periods: Periods = STANDARD) -> None:
     """Bring the indicator table up to date with new, late and corrected candles.
 
-    Each product is recomputed from its earliest arrival on, continuing from the rows stored just before
+    Each product is recomputed from its earliest change on, continuing from the rows stored just before
     that. Only rows that are new or differ from the stored ones are written.
     """
     arrivals = with_date(clean_series(candles)).select(*SERIES_COLUMNS)
@@ -67,7 +76,8 @@ def refresh_indicators(candles: DataFrame, store: Store, periods: Periods = STAN
         return
 
     with staging(store.spark):
-        since = broadcast_if_small(usable_candles(candles).groupBy(*PRODUCT).agg(F.min("start").alias("since")))
+        arrivals = stage(_news(stage(arrivals), store))
+        since = broadcast_if_small(arrivals.groupBy(*PRODUCT).agg(F.min("start").alias("since")))
         stored = store.read(INDICATORS).join(since, list(PRODUCT))
         run_up = latest(stored.where("start < since"), PRODUCT, ["start"], periods.closes - 1)
         known = stage(run_up.unionByName(stored.where("start >= since")))

@@ -15,6 +15,7 @@ from wickwork.operators.datasets import ORDER_WIDTH, parse_csv, parse_libsvm
 from wickwork.operators.elements import bad_elements, inspect_elements, labelled_candles, labelled_orders
 from wickwork.operators.messages import dead_letters, judge_collection
 from wickwork.schemas import DATASET, PRODUCT
+from wickwork.sources.files import stage, staging
 from wickwork.sources.store import Store, Table
 
 _ORIGIN = "message_id bigint, position int, provider string, product_id string"
@@ -49,12 +50,11 @@ def collect(messages: DataFrame, store: Store, routes: Collection[str] = ("candl
     """
     judged = judge_collection(unhandled(messages, store, MESSAGES))
     judged = judged.where(F.col("route").isNull() | F.col("route").isin(*routes))
-    judged = judged.withColumn("body", F.expr("IF(reason IS NULL, NULL, body)")).persist()
-    try:
-        elements = inspect_elements(judged)
+    with staging(store.spark):
+        elements = stage(inspect_elements(judged))
         outputs = {
-            MESSAGES: judged,
-            DEAD_LETTERS: dead_letters(judged, "collection"),
+            MESSAGES: elements.where("position IS NULL OR position = 0"),
+            DEAD_LETTERS: dead_letters(elements, "collection"),
             BAD_ELEMENTS: bad_elements(elements),
         }
         lines = []
@@ -65,8 +65,6 @@ def collect(messages: DataFrame, store: Store, routes: Collection[str] = ("candl
             outputs[ORDERS] = labelled_orders(elements)
             lines.append(outputs[ORDERS].select(*PRODUCT, "split", libsvm_line(ORDER_WIDTH)))
         store.append({**outputs, DATASETS: reduce(DataFrame.union, lines).toDF(*DATASET, "line")})
-    finally:
-        judged.unpersist()
 
 
 def stored_vectors(store: Store) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.features import encode_label
 from wickwork.functions.lines import csv_fields, csv_layout, libsvm_line
 from wickwork.functions.numbers import DECIMAL_NUMBER, parse_double
+from wickwork.operators.columns import with_computed
 from wickwork.schemas import DATASET, ORDER_FEATURES, PRODUCT
 
 SPLITS = ("train", "validation")
@@ -19,13 +20,8 @@ LIBSVM_FOLDERS = (*SPLITS, "predict")
 ORDER_WIDTH = len(ORDER_FEATURES)
 
 
-def _with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a generator, so that filters on them cannot be pushed down and repeat them."""
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
-
-
 def _with_fields(lines: DataFrame, count: int) -> tuple[DataFrame, list[Column]]:
-    rows = _with_parsed(lines.where("line != ''"), _fields=csv_fields(F.col("line")))
+    rows = with_computed(lines.where("line != ''"), _fields=csv_fields(F.col("line")))
     return rows, [F.expr(f"get(_fields, {index})") for index in range(count)]
 
 
@@ -37,7 +33,7 @@ def parse_csv(lines: DataFrame, data_type: str) -> DataFrame:
     layout = csv_layout(data_type)
     width = len(layout.numbers)
     rows, (*texts, label) = _with_fields(lines, width + 1)
-    rows = _with_parsed(rows, _numbers=F.array(*map(parse_double, texts)))
+    rows = with_computed(rows, _numbers=F.array(*map(parse_double, texts)))
     unreadable = " OR ".join(f"(_numbers[{i}] IS NULL AND get(_fields, {i}) NOT IN ('', 'None'))" for i in range(width))
     status = (
         F.when(F.size("_fields") != width + 1, "field_count")
@@ -79,19 +75,23 @@ def parse_libsvm(lines: DataFrame, width: int = ORDER_WIDTH) -> DataFrame:
 def _parse_or_skip(lines: DataFrame, width: int) -> DataFrame:
     """Like ``parse_libsvm``, but lines without tokens stay, with a null ``well_formed``."""
     pairs = "".join(f"(?: {index}:(?:{DECIMAL_NUMBER}|None)?+)?+" for index in range(1, width + 1))
-    # Comments go, each run of white space becomes one space, and indices lose their leading zeros.
-    text = r"regexp_replace(btrim(substring_index(line, '#', 1), ' \t'), '[ \t]{2,}0*|\t0*| 0+', ' ')"
-    rows = _with_parsed(lines, _text=F.expr(text))
+    # Each run of white space becomes one space and indices lose their leading zeros; few lines need either.
+    rows = with_computed(lines, _code=F.expr(r"btrim(substring_index(line, '#', 1), ' \t')"))
+    untidy = r"contains(_code, '\t') OR contains(_code, '  ') OR contains(_code, ' 0')"
+    rows = with_computed(rows, _text=F.expr(rf"IF({untidy}, regexp_replace(_code, '[ \t]+0*', ' '), _code)"))
+
+    def token(index: int) -> str:
+        after_index = f"substring_index(_text, ' {index}:', -1)"
+        return f"IF(contains(_text, ' {index}:'), substring_index({after_index}, ' ', 1), '') AS _token_{index}"
 
     def value(index: int) -> str:
-        token = f"substring_index(substring_index(_text, ' {index}:', -1), ' ', 1)"
-        return f"IF(contains(_text, ' {index}:'), coalesce(try_cast(nullif({token}, '') AS double), 0D), 0D)"
+        return f"coalesce(try_cast(nullif(_token_{index}, '') AS double), 0D)"
 
-    rows = _with_parsed(
-        rows,
+    rows = with_computed(
+        rows.selectExpr("*", *map(token, range(1, width + 1))),
         _shaped=F.col("_text").rlike(rf"\A{DECIMAL_NUMBER}{pairs}\z"),
         _label=F.expr("try_cast(substring_index(_text, ' ', 1) AS double)"),
-        _values=F.expr(f"array({', '.join(value(index) for index in range(1, width + 1))})"),
+        _values=F.expr(f"array({', '.join(map(value, range(1, width + 1)))})"),
     )
     in_range = "greatest(array_max(_values), -array_min(_values)) < double('Infinity')"
     last_index = "IF(contains(_text, ' '), try_cast(substring_index(substring_index(_text, ' ', -1), ':', 1) AS int), 0)"

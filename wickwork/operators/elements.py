@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.features import collector_label, draw_split, order_vector, trend
 from wickwork.functions.numbers import parse_double
 from wickwork.functions.times import parse_instant
+from wickwork.operators.columns import with_computed
 from wickwork.operators.messages import judge_collection
 from wickwork.operators.orders import EXACT_AMOUNTS, exact_amounts
 from wickwork.schemas import CANDLE_FEATURES, OHLCV, ORDER_FEATURES, PRODUCT
@@ -22,61 +23,65 @@ _JSON_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _BARE_AMOUNT = rf'("(?:{"|".join(EXACT_AMOUNTS)})"\s*+:\s*+)({_JSON_NUMBER})'
 
 
-def _explode(judged: DataFrame) -> DataFrame:
-    """One row per ``element`` of the route's payload; orders are the entries followed by the exits."""
+def _explode(judged: DataFrame, *carried: str) -> DataFrame:
+    """One row per ``element`` of the route's payload, or one without a ``position`` if there is none.
+
+    Orders are the entries followed by the exits.
+    """
     orders = "concat(coalesce(entry_positions, array()), coalesce(exit_positions, array()))"
-    payload = f"CASE route WHEN 'candles' THEN candle_sticks WHEN 'orders' THEN {orders} END"
-    envelope = ("message_id", "ingest_ts", *PRODUCT, "route")
-    return judged.selectExpr(
-        *envelope, "coalesce(array_size(entry_positions), 0) AS n_entries", f"{payload} AS payload"
-    ).selectExpr(*envelope, "n_entries", "posexplode(payload) AS (position, element)")
+    payload = f"CASE route WHEN 'candles' THEN candle_sticks WHEN 'orders' THEN {orders} END AS payload"
+    messages = judged.selectExpr("message_id", "ingest_ts", *PRODUCT, "route", *carried, payload)
+    return messages.selectExpr("*", "posexplode_outer(payload) AS (position, element)").drop("payload")
 
 
 def inspect_elements(judged: DataFrame) -> DataFrame:
-    """Every element with its members as the text map ``fields``, and a ``reason`` if it cannot be stored.
+    """Flatten judged messages to a row per element, and one for each message without any.
 
-    One bad element never costs its siblings. Unreadable amounts are no reason: they become null or 0.
+    An element has either its members as text in ``fields``, or a ``flaw`` and its JSON text in ``element``, so a
+    bad one never costs its siblings. Unreadable amounts are no flaw: they become null or 0. Only a rejected
+    message keeps its ``body``.
     """
 
-    def has(names: tuple[str, ...]) -> str:
-        return " AND ".join(f"map_contains_key(fields, '{name}')" for name in names)
+    def lacks(*names: str) -> str:
+        return " OR ".join(f"(fields.{name} IS NULL AND variant_get(element, '$.{name}') IS NULL)" for name in names)
 
-    reason = rf"""CASE
+    flaw = rf"""CASE
+        WHEN position IS NULL THEN NULL
         WHEN fields IS NULL THEN 'not_object'
-        WHEN route = 'orders' THEN IF({has((*ORDER_FEATURES, "side"))}, NULL, 'missing_field')
-        WHEN NOT ({has(CANDLE_FEATURES)}) THEN 'missing_field'
+        WHEN route = 'orders' THEN IF({lacks(*ORDER_FEATURES, "side")}, 'missing_field', NULL)
+        WHEN {lacks(*CANDLE_FEATURES)} THEN 'missing_field'
         WHEN fields.open IS NULL OR fields.close IS NULL THEN 'null_price'
         WHEN coalesce(fields.start, '') NOT RLIKE r'\A[0-9]{{1,10}}\z' THEN 'bad_start'
         WHEN schema_of_variant(variant_get(element, '$.start')) NOT IN ('STRING', 'BIGINT') THEN 'bad_start'
     END"""
-    # The generator keeps filters on the reason from repeating the cast once per field.
-    with_fields = _explode(judged).selectExpr("*", "explode(array(try_cast(element AS map<string, string>))) AS fields")
-    return with_fields.selectExpr("*", f"{reason} AS reason")
+    members = ", ".join(f"{name}: string" for name in (*CANDLE_FEATURES, *ORDER_FEATURES, "side"))
+    return (
+        _explode(judged, "status", "reason", "IF(reason IS NULL, NULL, body) AS body")
+        .transform(with_computed, fields=F.col("element").try_cast(f"struct<{members}>"))
+        .transform(with_computed, flaw=F.expr(flaw))
+        .withColumn("element", F.expr("IF(flaw IS NULL, NULL, to_json(element))"))
+    )
 
 
 def bad_elements(elements: DataFrame) -> DataFrame:
-    """The elements that cannot be stored, as JSON text."""
-    bad = elements.where("reason IS NOT NULL")
-    return bad.selectExpr("message_id", "position", "route", "reason", "to_json(element) AS element")
+    """The elements that cannot be stored, with the reason."""
+    return elements.where("flaw IS NOT NULL").selectExpr("message_id", "position", "route", "flaw AS reason", "element")
+
+
+def _storable(elements: DataFrame, route: str) -> DataFrame:
+    return elements.where(f"route = '{route}' AND position IS NOT NULL AND flaw IS NULL")
 
 
 def labelled_candles(elements: DataFrame) -> DataFrame:
     """The storable candles with their ``trend``; values that are no finite numbers are null."""
-    return (
-        elements.where("route = 'candles' AND reason IS NULL")
-        .select(
-            *_ORIGIN,
-            F.expr("timestamp_seconds(try_cast(fields.start AS bigint)) AS start"),
-            *(parse_double(F.col(f"fields.{name}")).alias(name) for name in OHLCV),
-            "ingest_ts",
-        )
-        .withColumn("trend", trend())
-    )
+    start = F.expr("timestamp_seconds(try_cast(fields.start AS bigint)) AS start")
+    values = (parse_double(F.col(f"fields.{name}")).alias(name) for name in OHLCV)
+    return _storable(elements, "candles").select(*_ORIGIN, start, *values, "ingest_ts").withColumn("trend", trend())
 
 
 def labelled_orders(elements: DataFrame, seed: int = 42) -> DataFrame:
     """The storable orders as labelled vectors; all orders of a message fall into the same ``split``."""
-    return elements.where("route = 'orders' AND reason IS NULL").select(
+    return _storable(elements, "orders").select(
         *_ORIGIN,
         draw_split(F.col("message_id"), seed=seed).alias("split"),
         collector_label(F.col("fields.side")).alias("label"),
@@ -89,8 +94,8 @@ def positions(messages: DataFrame) -> DataFrame:
     # A JSON number with an exponent or very many digits would be parsed as a double, so amounts are quoted.
     quoted = messages.withColumn("body", F.regexp_replace("body", _BARE_AMOUNT, '$1"$2"'))
     return (
-        _explode(judge_collection(quoted).where("route = 'orders'"))
-        .selectExpr("*", f"explode(array(try_cast(element AS {_POSITION}))) AS members")
+        _explode(judge_collection(quoted).where("route = 'orders'"), "array_size(entry_positions) AS n_entries")
+        .transform(with_computed, members=F.col("element").try_cast(_POSITION))
         .where("members IS NOT NULL")
         .selectExpr(*_ORIGIN, "IF(position < n_entries, 'entry', 'exit') AS leg", "members.*")
         .select(

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.prompts import TEMPLATES
+from wickwork.operators.columns import with_computed
 
 _IDS = "provider: string, product_id: string, correlation_id: string"
 
@@ -45,9 +46,8 @@ def parse_bodies(messages: DataFrame, schema: str) -> DataFrame:
     whole = "try_variant_get(_framed, '$[1]', 'bigint') = _checksum"
     return (
         messages.selectExpr("*", "xxhash64(body) AS _checksum")
-        # A generator keeps later filters from being pushed below the parse, where each would repeat it.
-        .selectExpr("*", f"explode(array({framed})) AS _framed")
-        .selectExpr("*", f"explode(array(IF({whole}, try_variant_get(_framed, '$[0]', '{schema}'), NULL))) AS _body")
+        .transform(with_computed, _framed=F.expr(framed))
+        .transform(with_computed, _body=F.when(F.expr(whole), F.try_variant_get("_framed", "$[0]", schema)))
         .selectExpr(*messages.columns, "_body IS NULL AS corrupt", "_body.*")
     )
 

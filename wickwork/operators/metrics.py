@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.features import predicted_class
 from wickwork.functions.numbers import is_finite
-from wickwork.operators.ordering import RANGE_ROWS, range_number
+from wickwork.operators.ordering import RANGE_ROWS, range_bounds, with_range
 
 CONFUSION = ("true_positive", "true_negative", "false_positive", "false_negative")
 
@@ -63,7 +63,8 @@ def evaluate(
     shuffle, pairs within a range of scores come from a running sum, and those across ranges from range totals.
     """
     rows = scores.where(is_usable()).select(*keys, "score", "label")
-    tallies = _tally_scores(rows, keys).withColumn("_range", range_number(rows, (*keys, "score"), range_rows))
+    order = (*keys, "score")
+    tallies = with_range(_tally_scores(rows, keys), order, range_bounds(rows, order, range_rows))
     predicted = predicted_class(F.col("score"), threshold)
     ranges = (
         tallies.withColumn("wins", _wins((*keys, "_range")))

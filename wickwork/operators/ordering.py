@@ -20,24 +20,26 @@ _MOST_RANGES = 32_768
 _DRAWS_PER_RANGE = 8
 
 
-def range_number(rows: DataFrame, order: Sequence[str], range_rows: int = RANGE_ROWS) -> Column:
-    """An expression that numbers ranges of similar size, rising with ``order``; equal rows share a range."""
+def range_bounds(rows: DataFrame, order: Sequence[str], range_rows: int = RANGE_ROWS) -> list[str]:
+    """Rising values of ``order``, as JSON, that cut the rows into ranges of similar size; none if they are few."""
     total = rows.count()
     ranges = min(-(-total // range_rows), 4 * task_count(rows.sparkSession), _MOST_RANGES)
     if ranges <= 1:
-        return F.lit(0)
+        return []
+    drawn = rows.select(*order).sample(min(1.0, ranges * _DRAWS_PER_RANGE / total), seed=0)
+    texts = F.transform(F.sort_array(F.collect_list(F.struct(*order))), lambda key: F.to_json(key))
+    return drawn.agg(texts).first()[0][_DRAWS_PER_RANGE::_DRAWS_PER_RANGE]
 
-    key = F.struct(*order)
-    drawn = rows.select(key.alias("key")).sample(min(1.0, ranges * _DRAWS_PER_RANGE / total), seed=0)
-    thinned = F.filter(F.sort_array(F.collect_list("key")), lambda _, index: index % _DRAWS_PER_RANGE == 0)
-    text = drawn.agg(F.to_json(thinned)).first()[0]
-    bounds = F.from_json(F.lit(text), ArrayType(drawn.schema["key"].dataType))
 
-    def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, passed + step - 1) <= key, passed + step).otherwise(passed)
-
-    steps = F.lit([2**bit for bit in range(ranges.bit_length(), -1, -1)])
-    return F.aggregate(steps, F.lit(0), bisect)
+def with_range(rows: DataFrame, order: Sequence[str], bounds: list[str]) -> DataFrame:
+    """Add ``_range``, the number of bounds at or below the row, by a binary search with one step per projection."""
+    key, key_type = F.struct(*order), ArrayType(rows.select(*order).schema)
+    rows = rows.withColumn("_range", F.lit(0))
+    for bit in reversed(range(len(bounds).bit_length())):
+        pivots = F.from_json(F.lit(f"[{','.join(bounds[2**bit - 1 :: 2 ** (bit + 1)])}]"), key_type)
+        beyond = F.when(F.get(pivots, "_range") <= key, 1).otherwise(0)
+        rows = rows.withColumn("_range", 2 * F.col("_range") + beyond)
+    return rows
 
 
 def with_running_totals(
@@ -52,7 +54,8 @@ def with_running_totals(
     ``order`` must be unique within a group, and ``keys`` never null. The input is read more than once, so
     stage it first if it is expensive.
     """
-    ranged = rows.withColumn("_range", range_number(rows, (*keys, *order), range_rows))
+    bounds = range_bounds(rows, (*keys, *order), range_rows)
+    ranged = with_range(rows, (*keys, *order), bounds)
     group = Window.partitionBy(*keys).orderBy("_range")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -13,16 +13,16 @@ from wickwork.operators.snapshots import snapshot
 from wickwork.operators.versions import latest
 from wickwork.schemas import PRODUCT
 from wickwork.sources.store import Store
-from wickwork.sources.tables import read_table
+from wickwork.sources.tables import read_for_parsing, read_table
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "collection_messages")
+    return read_for_parsing(spark, data_dir, "collection_messages")
 
 
 def _collected(spark: SparkSession, data_dir: str, *routes: str) -> Store:
     store = Store.fresh(spark, "collection")
-    collect(_messages(spark, data_dir), store, routes)
+    collect(read_table(spark, data_dir, "collection_messages"), store, routes)
     return store
 
 
@@ -62,7 +62,7 @@ def dispatch_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entry and exit orders of all messages as one typed table with exact amounts."""
-    return positions(once(_messages(spark, data_dir)))
+    return positions(once(read_table(spark, data_dir, "collection_messages")))
 
 
 def quarantine_elements(spark: SparkSession, data_dir: str) -> DataFrame:

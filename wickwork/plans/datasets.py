@@ -15,11 +15,11 @@ from wickwork.operators.candles import newest
 from wickwork.operators.datasets import LIBSVM_FOLDERS, SPLITS, feature_deciles, parse_libsvm, profile
 from wickwork.schemas import DATASET, LINE_ORDER, OHLCV, PRODUCT
 from wickwork.sources.store import Store
-from wickwork.sources.tables import read_table
+from wickwork.sources.tables import read_for_parsing, read_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "dataset_lines")
+    return read_for_parsing(spark, data_dir, "dataset_lines")
 
 
 def _converted(spark: SparkSession, data_dir: str, data_type: str) -> DataFrame:
@@ -52,7 +52,7 @@ def convert_candle_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_conversion_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the queued conversion tasks and report how each went."""
     store = Store.fresh(spark, "conversion")
-    run_conversions(read_table(spark, data_dir, "task_messages"), _lines(spark, data_dir), store)
+    run_conversions(read_table(spark, data_dir, "task_messages"), read_table(spark, data_dir, "dataset_lines"), store)
     return conversion_outcomes(store).drop("ingest_ts", "source")
 
 
@@ -70,13 +70,13 @@ def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack every dataset's small files into files of about a megabyte, and read them back."""
     store = Store.fresh(spark, "compaction")
-    pack(_lines(spark, data_dir), store)
+    pack(read_table(spark, data_dir, "dataset_lines"), store)
     return packed_lines(store)
 
 
 def retain_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the lines stored in the 60 days before the newest, and report what stays and what expires."""
-    lines = _lines(spark, data_dir)
+    lines = read_table(spark, data_dir, "dataset_lines")
     return retain(lines, Store.fresh(spark, "retention"), newest(lines, "ingest_ts"))
 
 

@@ -34,13 +34,13 @@ from wickwork.operators.skew import broadcast_if_small
 from wickwork.schemas import LINE_ORDER, ORDER_FEATURES, PRODUCT
 from wickwork.sources.files import stage
 from wickwork.sources.store import Store
-from wickwork.sources.tables import literal_table, read_table
+from wickwork.sources.tables import literal_table, read_for_parsing, read_table
 
 ORDER_MODEL = "order_side"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "dataset_lines")
+    return read_for_parsing(spark, data_dir, "dataset_lines")
 
 
 def _samples(spark: SparkSession, data_dir: str, *folders: str) -> tuple[DataFrame, Store]:

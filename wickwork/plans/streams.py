@@ -16,7 +16,7 @@ from wickwork.jobs.queues import DEAD_LETTERS
 from wickwork.plans.insights import DEFAULT_PROVIDER
 from wickwork.plans.models import ORDER_MODEL
 from wickwork.sources.store import Store
-from wickwork.sources.tables import literal_table, read_table
+from wickwork.sources.tables import literal_table, read_for_parsing, read_table
 from wickwork.streaming import bars, indicators, orders, queues
 from wickwork.streaming.replay import replay
 from wickwork.streaming.sinks import read_feed
@@ -66,7 +66,7 @@ def stream_merge_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the pooled buy/sell forest, then score the stream of order reports with it."""
     store = Store.fresh(spark, "stream")
-    if not train_forest(load_samples(read_table(spark, data_dir, "dataset_lines"), store, ["train"]), store, ORDER_MODEL):
+    if not train_forest(load_samples(read_for_parsing(spark, data_dir, "dataset_lines"), store, ["train"]), store, ORDER_MODEL):
         return literal_table(spark, [], orders.ORDER_SCORES.schema)
     _replayed(spark, data_dir, partial(orders.start_order_scoring, model=ORDER_MODEL), store, reports="exchange_orders")
     return read_feed(store, orders.ORDER_SCORES)

@@ -26,6 +26,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def any_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether anything in a folder matches the glob pattern."""
+    system, location = _locate(spark, f"{folder}/{pattern}")
+    return bool(system.globStatus(location))
+
+
+def is_smaller_than(spark: SparkSession, path: str, limit: int) -> bool:
+    """Whether the files at or under a path hold fewer bytes than ``limit``; the listing stops once they do not."""
+    system, location = _locate(spark, path)
+    listing = system.listFiles(location, True)
+    while limit > 0 and listing.hasNext():
+        limit -= listing.next().getLen()
+    return limit > 0
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """How many names lead from the file system's root to this path."""
     system, location = _locate(spark, path)

@@ -24,6 +24,8 @@ from wickwork.sources import files
 from wickwork.sources.tables import literal_table
 
 _FULL = "-full"
+_DIGEST = "~~"
+_LONGEST_NAME = 200
 
 
 @dataclass(frozen=True)
@@ -50,19 +52,17 @@ class Table:
 
 
 def folder_name(text: Column) -> Column:
-    """Any text as a portable folder name: URL encoding with ``~`` for ``%``, which Spark leaves alone."""
-    encoded = F.translate(F.url_encode(text), "%", "~")
-    # Spark escapes "*", and files both "" and its own "__..." placeholder under null.
-    return F.when(text == "", "~").otherwise(
-        F.regexp_replace(F.replace(encoded, F.lit("*"), F.lit("~2A")), "^_", "~5F")
+    """Any text as a portable folder name: URL encoding with ``~`` for ``%``, or a digest if that is too long."""
+    # Spark would escape "*", and files both "" and its own "__..." placeholder under null.
+    encoded = F.regexp_replace(F.replace(F.translate(F.url_encode(text), "%", "~"), F.lit("*"), F.lit("~2A")), "^_", "~5F")
+    return (
+        F.when(text.rlike(rf"\A[A-Za-z0-9.-]{{1,{_LONGEST_NAME}}}\z"), text)
+        .when(text == "", "~")
+        .when(F.length(encoded) <= _LONGEST_NAME, encoded)
+        .otherwise(F.concat(F.lit(_DIGEST), F.sha2(text, 256)))
     )
 
 
-def folder_text(name: Column) -> Column:
-    """The inverse of ``folder_name``."""
-    return F.when(name == "~", "").otherwise(F.url_decode(F.translate(name, "~", "%")))
-
-
 def _text_partitions(table: Table, schema: StructType) -> list[str]:
     return [name for name in table.partition_by if schema[name].dataType == StringType()]
 
@@ -112,6 +112,9 @@ class Store:
 
     def _load(self, table: Table, folders: list[str], partition: Mapping[str, str]) -> DataFrame:
         columns = f"{table.schema}, commit string"
+        if table.format == "text":
+            # Without a single partition folder, Spark would look for the partition columns in the text.
+            folders = [folder for folder in folders if files.any_match(self.spark, folder, "[!_]*")]
         if not folders:
             return literal_table(self.spark, [], columns)
         schema = StructType.fromDDL(columns)
@@ -119,8 +122,17 @@ class Store:
         rows = reader.load(folders, table.format, schema)
         for name, text in partition.items():
             rows = rows.where(F.col(name) == folder_name(F.lit(text)))
-        decoded = {name: folder_text(F.col(name)) for name in _text_partitions(table, schema)}
-        return rows.withColumns(decoded).selectExpr(*schema.names)
+        return self._decode(rows, _text_partitions(table, schema)).selectExpr(*schema.names)
+
+    def _decode(self, rows: DataFrame, names: list[str]) -> DataFrame:
+        """Undo ``folder_name`` in these columns."""
+        texts = {name: f"IF({name} = '~', '', try_url_decode(replace({name}, '~', '%')))" for name in names}
+        if names and files.list_names(self.spark, f"{self.path}/_long_names"):
+            known = self.spark.read.schema("text string").parquet(f"{self.path}/_long_names/*").distinct()
+            for name in names:
+                pairs = known.select(folder_name(F.col("text")).alias(name), F.col("text").alias(f"_{name}"))
+                rows, texts[name] = rows.join(pairs, name, "left"), f"coalesce(_{name}, {texts[name]})"
+        return rows.withColumns({name: F.expr(text) for name, text in texts.items()})
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:
@@ -187,6 +199,11 @@ class Commit:
     def _write(self, table: Table, rows: DataFrame, folder: str) -> DataFrame:
         schema = StructType.fromDDL(table.schema)
         encoded = {name: folder_name(F.col(name)) for name in _text_partitions(table, schema)}
-        rows = _arrange(table, rows.withColumns(encoded)).to(schema)
-        rows.write.save(folder, table.format, partitionBy=list(table.partition_by), ignoreNullFields=False)
+        writer = _arrange(table, rows.withColumns(encoded)).to(schema).write
+        writer.save(folder, table.format, partitionBy=list(table.partition_by), ignoreNullFields=False)
+        for name in encoded:
+            pattern = "*/" * table.partition_by.index(name) + f"{name}={_DIGEST}*"
+            if files.any_match(self.store.spark, folder, pattern):
+                long_names = rows.where(encoded[name].startswith(_DIGEST)).selectExpr(f"{name} AS text")
+                long_names.distinct().write.parquet(f"{self.store.path}/_long_names/{uuid.uuid4().hex}")
         return self.store._load(table, [folder], {}).drop("commit")

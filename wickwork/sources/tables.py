@@ -10,12 +10,21 @@ from pyspark.sql.types import StructType
 from wickwork.schemas import INPUT_TABLES
 from wickwork.sources import files
 
+_SPLIT_BYTES = 32 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<data_dir>/<name>.parquet``."""
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` ahead of costly work per row: a table too small to fill a scan task per core is dealt out."""
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    small = files.is_smaller_than(spark, f"{data_dir}/{name}.parquet", cores * _SPLIT_BYTES)
+    return table.repartition(cores) if small else table
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
     """The files that arrive in the folder ``<data_dir>/<name>.parquet``, as a stream.
 
