@@ -30,7 +30,21 @@ TIME_TEXTS = [
     "pending",
     None,
 ]
-BROKEN_BODIES = [None, "", "  ", "\n", "{}", " {\n} ", "[]", "17", '"text"', "null", '{"provider": "X"', '{"a": 1} x', "{'a': 1}"]
+BROKEN_BODIES = [
+    None,
+    "",
+    "  ",
+    "\n",
+    "{}",
+    " {\n} ",
+    "[]",
+    "17",
+    '"text"',
+    "null",
+    '{"provider": "X"',
+    '{"a": 1} x',
+    "{'a': 1}",
+]
 
 
 def product(number: int) -> dict:
@@ -78,7 +92,13 @@ def _trades(draw: random.Random) -> list[dict]:
         traded_at = at(minutes=draw.choice([0, 4, 5]) + 60 * draw.randrange(30), microseconds=draw.choice([0, 0, -1]))
         delay = timedelta(seconds=draw.choice([0, 1, 30, 600, 600.000001, -1, 90_000]))
         amounts = {name: draw.choice([*range(1, 30), 0, -1, None, nan, inf]) for name in ("price", "size")}
-        return {"trade_id": 200 - number, **product(number % 3), "traded_at": traded_at, **amounts, "ingest_ts": traded_at + delay}
+        return {
+            "trade_id": 200 - number,
+            **product(number % 3),
+            "traded_at": traded_at,
+            **amounts,
+            "ingest_ts": traded_at + delay,
+        }
 
     return [trade(number) for number in range(600)]
 
@@ -114,14 +134,19 @@ def _collection_bodies() -> list:
     orders = [
         *(wire_order(filled_size=text, side="SELL") for text in NUMBER_TEXTS),
         *(wire_order(order_id="o", last_fill_time=text) for text in TIME_TEXTS),
-        wire_order(side=None, fee=None, total_fees=1.25e-7, order_configuration={"market_market_ioc": {"base_size": 2}}),
+        wire_order(
+            side=None, fee=None, total_fees=1.25e-7, order_configuration={"market_market_ioc": {"base_size": 2}}
+        ),
         wire_order(order_configuration="none"),
         {"side": "BUY"},
         None,
     ]
     return [
         *BROKEN_BODIES,
-        *(envelope(n, data_collection_type="historical", candle_sticks=candles, exit_positions=orders) for n in range(8)),
+        *(
+            envelope(n, data_collection_type="historical", candle_sticks=candles, exit_positions=orders)
+            for n in range(8)
+        ),
         *(envelope(n, entry_positions=orders[n:], exit_positions=orders[:n]) for n in range(14)),
         *(envelope(data_collection_type=kind) for kind in ("POSITION", "position", "", None, 3, "historical")),
         envelope(entry_positions="[1]", exit_positions=orders),
@@ -146,7 +171,10 @@ def _task_bodies() -> list:
     return [
         *BROKEN_BODIES,
         *(envelope(n, operation="run", MODULE=module) for n in range(8) for module in ("train.py", "predict.py")),
-        *(envelope(operation="run", MODULE=module, product_id="?") for module in ("train.py", "predict.py", "Train.py")),
+        *(
+            envelope(operation="run", MODULE=module, product_id="?")
+            for module in ("train.py", "predict.py", "Train.py")
+        ),
         *({"operation": operation} for operation in ("stop", "run", "RUN", None)),
         *(convert(orders, DATA_TYPE=kind) for kind in ("candle", "", "ORDER", None)),
         *(convert(source, "other") for source in (None, "", "nowhere", "VELMORAX/AAA-USD/orders/blank")),
@@ -168,13 +196,23 @@ def dataset_lines(files: dict[tuple[int, str, str], list[str]]) -> list[dict]:
 def _dataset_files() -> dict:
     def csv(width: int, first: str, second: str) -> list[str]:
         head = "1," * (width - 1)
-        ends = [*(f"{text},{first}" for text in NUMBER_TEXTS), f'"1,5",{second}', f'"","{second}"', f"2,{second} ", f"2,{second},x", "2,"]
+        ends = [
+            *(f"{text},{first}" for text in NUMBER_TEXTS),
+            f'"1,5",{second}',
+            f'"","{second}"',
+            f"2,{second} ",
+            f"2,{second},x",
+            "2,",
+        ]
         return [f"{head}3,{second}", *(head + end for end in ends), "", " ", "a,b", head * 4000]
 
     libsvm = [
         *(f"1 2:{text}" for text in NUMBER_TEXTS),
         *(f"{label} 1:1 8:2" for label in ("0", "1.0", "+1", "-0", "1e0", "2", "-1", "BUY", "1d", "01")),
-        *(f"0 {pairs}" for pairs in ("2:1 1:1", "1:1 1:2", "0:1", "9:1", "11:1", "x:1", "3", "0", "03:4", "1:2:3", "7:")),
+        *(
+            f"0 {pairs}"
+            for pairs in ("2:1 1:1", "1:1 1:2", "0:1", "9:1", "11:1", "x:1", "3", "0", "03:4", "1:2:3", "7:")
+        ),
         *("", " \t", "# note", "1", "\t0\t 1:1  3:4 # 9:9", "1 1:1#"),
     ]
     folders = {"historical": csv(6, "down", "up"), "orders": csv(8, "BUY", "SELL")}
@@ -200,15 +238,43 @@ def _scores(draw: random.Random) -> list[dict]:
 
 
 def _logs_and_requests() -> tuple[list[dict], list[dict]]:
-    vectors = [[1, 2, 3], [2, 4, 6], [1, 2, 3], [-1, 0, 0], [3, 2, 1], [1, 1], [0, 0, 0], [1, nan, 1], [1, None, 1], [inf, 1, 1], [], None]
-    texts = ["Feed down", "feed, DOWN!", "feed feed up", "Ünï 42 ünï", "order_filled", "", None, "?!", "the " * 3000 + "end"]
+    vectors = [
+        [1, 2, 3],
+        [2, 4, 6],
+        [1, 2, 3],
+        [-1, 0, 0],
+        [3, 2, 1],
+        [1, 1],
+        [0, 0, 0],
+        [1, nan, 1],
+        [1, None, 1],
+        [inf, 1, 1],
+        [],
+        None,
+    ]
+    texts = [
+        "Feed down",
+        "feed, DOWN!",
+        "feed feed up",
+        "Ünï 42 ünï",
+        "order_filled",
+        "",
+        None,
+        "?!",
+        "the " * 3000 + "end",
+    ]
     logs = [
         {"log_seq": 100 - n, "log_id": f"{'aBé'[n % 3]}{n}", "content": texts[n % 9], "embedding": vectors[n % 12]}
         for n in range(30)
     ]
     depths = [1, 2, 5, None, 0, -1, 2000]
     searches = [
-        {"kind": "search", "query_text": [*texts, "unknown"][n % 10], "top_k": depths[n % 7], "embedding": vectors[n % 12]}
+        {
+            "kind": "search",
+            "query_text": [*texts, "unknown"][n % 10],
+            "top_k": depths[n % 7],
+            "embedding": vectors[n % 12],
+        }
         for n in range(60)
     ]
     gets = [{"kind": "get", "log_id": log_id} for log_id in ("a0", "a0", "A0", " a0", "a6", None)]
@@ -224,10 +290,15 @@ def _configs_and_calls(draw: random.Random) -> tuple[list[dict], list[dict]]:
         }
 
     styles = ["chat", "converse", "chat", "converse", "converse", "legacy"]
-    configs = [{"client_name": f"c{n}", "api_style": style, "model_name": "m", **settings()} for n, style in enumerate(styles)]
+    configs = [
+        {"client_name": f"c{n}", "api_style": style, "model_name": "m", **settings()} for n, style in enumerate(styles)
+    ]
     names = [*(config["client_name"] for config in configs), "C0", None]
     prompts = ["hi", "hi", 'say "ü"\n', "", None, "🙂" * 4000, "x" * 4001]
-    return configs, [{"call_id": n, "client_name": draw.choice(names), "prompt": draw.choice(prompts), **settings()} for n in range(300)]
+    return configs, [
+        {"call_id": n, "client_name": draw.choice(names), "prompt": draw.choice(prompts), **settings()}
+        for n in range(300)
+    ]
 
 
 def tables() -> dict[str, list[dict]]:

@@ -35,4 +35,6 @@ def last_indicators(candles: list[dict], periods: Periods = STANDARD) -> dict:
 
 def day_snapshot(candles: list[dict], periods: Periods = STANDARD) -> dict:
     enough = len(candles) >= periods.least_candles
-    return {"n_candles": len(candles)} | (last_indicators(candles, periods) if enough else dict.fromkeys(SNAPSHOT_INDICATORS))
+    return {"n_candles": len(candles)} | (
+        last_indicators(candles, periods) if enough else dict.fromkeys(SNAPSHOT_INDICATORS)
+    )

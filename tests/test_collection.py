@@ -66,7 +66,10 @@ def test_amounts_keep_every_digit_in_any_spelling(spark):
 
 def test_collector_writes_text_datasets_dead_letters_and_quarantine(spark, store):
     collect(messages(spark, BODIES), store)
-    assert stored_lines(store, "historical") == ["1740787200,1.0,2.0,0.5,,9.0,down", "1740787200,1.0,2.0,0.5,1.5,9.0,up"]
+    assert stored_lines(store, "historical") == [
+        "1740787200,1.0,2.0,0.5,,9.0,down",
+        "1740787200,1.0,2.0,0.5,1.5,9.0,up",
+    ]
     assert stored_lines(store, "[tv]*") == ["0 1:1.0 2:2.0 3:3.0 4:4.0 5:5.0 6:6.0 7:0.0 8:8.0"]
     assert [(row["reason"], row["body"]) for row in records(store.read(DEAD_LETTERS))] == [("bad_json", "not json")]
     quarantined = {row["reason"]: json.loads(row["element"]) for row in records(store.read(BAD_ELEMENTS))}
@@ -87,7 +90,9 @@ def test_rejected_tasks_are_dead_lettered_once(spark, store):
     tasks = messages(spark, [envelope(operation="run"), envelope(operation="fly")])
     dispatch(tasks, store)
     assert dispatch(tasks, store).count() == 2
-    assert [(row["queue"], row["reason"]) for row in records(store.read(DEAD_LETTERS))] == [("task", "unknown_operation")]
+    assert [(row["queue"], row["reason"]) for row in records(store.read(DEAD_LETTERS))] == [
+        ("task", "unknown_operation")
+    ]
 
 
 def test_split_is_two_thirds_and_follows_the_seed(spark):

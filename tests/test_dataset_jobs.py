@@ -57,7 +57,10 @@ def test_malformed_lines_are_quarantined_once_with_their_text(spark, store):
 
 
 def test_converted_files_keep_line_order_and_replace_earlier_ones(spark, store):
-    files = {(0, "orders", name): [f"{first + n},1e-9,,4,5,6,7,8,SELL" for n in range(200)] for name, first in (("b", 200), ("a", 0))}
+    files = {
+        (0, "orders", name): [f"{first + n},1e-9,,4,5,6,7,8,SELL" for n in range(200)]
+        for name, first in (("b", 200), ("a", 0))
+    }
     conversion.convert_folder(lines_table(spark, {(1, "orders", "old"): ["1"]}), store, "order")
     conversion.convert_folder(lines_table(spark, files), store, "order")
     (folder,) = store.folders(conversion.libsvm_table("order").name)
@@ -86,7 +89,9 @@ def test_the_latest_task_decides_a_target_across_runs(spark, store):
         conversion.run_conversions(frame(spark, "task_messages", arrived), lines, store)
     outcomes = records(conversion.conversion_outcomes(store).orderBy("message_id"))
     assert [row["is_current"] for row in outcomes] == [False, False, True, False]
-    assert [(row["line_no"], row["libsvm_line"][:7]) for row in records(conversion.target_lines(store))] == [(2, "0 1:4.0")]
+    assert [(row["line_no"], row["libsvm_line"][:7]) for row in records(conversion.target_lines(store))] == [
+        (2, "0 1:4.0")
+    ]
 
 
 def test_packing_rolls_over_without_losing_or_moving_a_line(spark, store):
@@ -148,5 +153,7 @@ def test_refresh_writes_only_what_changed_and_survives_a_stop(spark, store):
     series = sorted([*history[:40], corrected, late, *history[41:]], key=lambda row: row["start"])
     expected = [row | last_indicators(series[: n + 1]) for n, row in enumerate(series)]
     assert_same_rows(records(store.read(INDICATORS).select("start", "close", *CANDLE_INDICATORS)), expected)
-    written = sum(spark.read.schema("close double").parquet(folder).count() for folder in store.folders(INDICATORS.name))
+    written = sum(
+        spark.read.schema("close double").parquet(folder).count() for folder in store.folders(INDICATORS.name)
+    )
     assert written == 60 + 21

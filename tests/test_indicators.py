@@ -21,7 +21,13 @@ UNUSUAL = Periods(average=20, ema_span=2, rsi=3, band_deviations=1.5, least_cand
 
 def series_of(closes, product_id: str = "A", seconds=None) -> list[dict]:
     return [
-        {"provider": "P", "product_id": product_id, "start": at(seconds=second), "close": float(close), "volume": 10.0 * n}
+        {
+            "provider": "P",
+            "product_id": product_id,
+            "start": at(seconds=second),
+            "close": float(close),
+            "volume": 10.0 * n,
+        }
         for n, (close, second) in enumerate(zip(closes, seconds or range(len(closes))), 1)
     ]
 
@@ -52,7 +58,12 @@ def day_before(series: list[dict], product_id: str, as_of) -> list[dict]:
 
 
 def test_snapshot_of_known_series(spark):
-    shapes = {"rise": [1, 2, 3, 4, 5], "fall": [5, 4, 3, 2, 1], "mixed": [10, 12, 11, 15, 14, 13], "short": [1, 2, 3, 4]}
+    shapes = {
+        "rise": [1, 2, 3, 4, 5],
+        "fall": [5, 4, 3, 2, 1],
+        "mixed": [10, 12, 11, 15, 14, 13],
+        "short": [1, 2, 3, 4],
+    }
     rows = [row for name, closes in shapes.items() for row in series_of(closes, name)]
     found = {row["product_id"]: list(row.values())[2:] for row in records(snapshot(frame(spark, SERIES, rows)))}
     assert found == {
@@ -90,7 +101,9 @@ def test_trailing_day_at_every_candle(spark, uneven):
 
 @pytest.mark.parametrize(("periods", "slice_rows"), [(STANDARD, 1000), (STANDARD, 7), (UNUSUAL, 20)])
 def test_snapshot_as_of_any_moment(spark, uneven, lookups, periods, slice_rows):
-    found = with_snapshot_as_of(frame(spark, LOOKUPS, lookups), frame(spark, SERIES, uneven), "as_of", periods, slice_rows)
+    found = with_snapshot_as_of(
+        frame(spark, LOOKUPS, lookups), frame(spark, SERIES, uneven), "as_of", periods, slice_rows
+    )
     expected = [row | day_snapshot(day_before(uneven, row["product_id"], row["as_of"]), periods) for row in lookups]
     assert_same_rows(records(found), expected)
 
@@ -99,7 +112,11 @@ def test_snapshot_as_of_any_moment(spark, uneven, lookups, periods, slice_rows):
 def test_candle_as_of_any_moment(spark, uneven, lookups, slice_rows):
     def in_force(lookup: dict) -> dict:
         candle = [{}, *day_before(uneven, lookup["product_id"], lookup["as_of"])][-1]
-        return lookup | {"candle_start": candle.get("start"), "close": candle.get("close"), "volume": candle.get("volume")}
+        return lookup | {
+            "candle_start": candle.get("start"),
+            "close": candle.get("close"),
+            "volume": candle.get("volume"),
+        }
 
     series = frame(spark, SERIES, uneven)
     found = with_candle_as_of(frame(spark, LOOKUPS, lookups), series, "as_of", ("close", "volume"), slice_rows)

@@ -78,7 +78,9 @@ def test_the_template_follows_the_prompt_type(spark):
 def test_prompts_state_their_context_and_messages_answer_them(result, data):
     prompts = {row["message_id"]: row for row in result("render_prompts", data).to_pylist()}
     for context in result("request_context", data).to_pylist():
-        facts = [f for f in TEMPLATES["trend_analysis"].facts if all(context[name] is not None for name in f.indicators)]
+        facts = [
+            f for f in TEMPLATES["trend_analysis"].facts if all(context[name] is not None for name in f.indicators)
+        ]
         row = prompts[context["message_id"]]
         shown = re.findall(r" (-?\d+(?:\.\d\d?)?)(?=\. | \(| a)", row["prompt"].replace(context["product_id"], ""))
         assert row["facts"] == [fact.name for fact in facts]
@@ -90,7 +92,9 @@ def test_prompts_state_their_context_and_messages_answer_them(result, data):
 
 def test_each_distinct_request_is_sent_until_it_is_answered(spark, store, calls_made):
     configs = frame(spark, "llm_configs", [{"client_name": "c", "api_style": "chat", "model_name": "m"}])
-    calls = frame(spark, "chat_calls", [{"call_id": n, "client_name": "c", "prompt": text} for n, text in enumerate("aab")])
+    calls = frame(
+        spark, "chat_calls", [{"call_id": n, "client_name": "c", "prompt": text} for n, text in enumerate("aab")]
+    )
 
     def outcomes(client) -> list[tuple]:
         return sorted(map(tuple, run_calls(calls, configs, store, client).collect()))
@@ -130,7 +134,9 @@ def test_only_short_answers_that_name_the_product_are_delivered(spark, store, ca
 
     for url in (None, "https://hooks.example", "https://hooks.example"):
         deliver(store, Webhook(url, post=post))
-    assert list(map(json.loads, noted(calls_made))) == [["c0", {"message": "AAA-USD is calm.", "webhook_channel": "general"}]]
+    assert list(map(json.loads, noted(calls_made))) == [
+        ["c0", {"message": "AAA-USD is calm.", "webhook_channel": "general"}]
+    ]
     assert [row["error"] for row in records(store.read(DELIVERIES))] == [None]
 
 

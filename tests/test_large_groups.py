@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, pairwise_auc, records, run_sql
 from wickwork.operators.metrics import CONFUSION, estimate_auc, evaluate
 from wickwork.operators.ordering import range_bounds, with_range, with_running_totals
-from wickwork.operators.skew import broadcast_if_small, fetch_if_small, split_groups
+from wickwork.operators.skew import as_lookup, fetch_if_small, split_groups
 from wickwork.plans.evaluation_sql import POOLED_ROC_AUC
 
 SCORES = "model string, label int, score double"
@@ -39,7 +39,9 @@ def test_running_totals_equal_a_plain_scan(spark, range_rows):
         totals = list(accumulate(row["amount"] for row in group))
         expected += [row | {"sum": total, "sum_total": totals[-1]} for row, total in zip(group, totals)]
     table = frame(spark, "key string, step int, amount int", rows[::-1])
-    assert_same_rows(records(with_running_totals(table, ["key"], ["step"], {"sum": F.col("amount")}, range_rows)), expected)
+    assert_same_rows(
+        records(with_running_totals(table, ["key"], ["step"], {"sum": F.col("amount")}, range_rows)), expected
+    )
 
 
 def test_ranges_split_crowded_values_evenly_and_in_order(spark):
@@ -61,7 +63,7 @@ def test_only_hot_groups_are_split(spark):
 def test_broadcast_needs_a_passed_size_check(spark):
     rows = spark.range(11)
     assert fetch_if_small(rows, 11).num_rows == 11
-    assert broadcast_if_small(rows, 10) is rows
+    assert as_lookup(rows, 10).inputFiles() and not as_lookup(rows, 11).inputFiles()
     assert fetch_if_small(spark.range(40).selectExpr("repeat(string(id % 10), 1000000) AS text")) is None
 
 
@@ -74,14 +76,18 @@ def test_a_score_on_the_threshold_is_class_zero(spark):
 @pytest.mark.parametrize("range_rows", [10_000, 30])
 def test_exact_auc_counts_every_pair(spark, range_rows):
     rows = crowded_scores(900)
-    found = dict(evaluate(frame(spark, SCORES, rows), ["model"], range_rows=range_rows).select("model", "auc").collect())
+    found = dict(
+        evaluate(frame(spark, SCORES, rows), ["model"], range_rows=range_rows).select("model", "auc").collect()
+    )
     expected = {name: pairwise_auc([row for row in rows if row["model"] == name]) for name in ("narrow", "tied")}
     assert found == pytest.approx(expected | {"lone": None}, abs=1e-12)
 
 
 def test_estimated_auc_keeps_its_error_bound(spark):
     scores = frame(spark, SCORES, crowded_scores(120_000))
-    exact, estimated = (dict(how(scores, ["model"]).select("model", "auc").collect()) for how in (evaluate, estimate_auc))
+    exact, estimated = (
+        dict(how(scores, ["model"]).select("model", "auc").collect()) for how in (evaluate, estimate_auc)
+    )
     assert estimated == pytest.approx(exact, abs=0.002)
 
 

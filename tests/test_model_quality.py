@@ -61,7 +61,9 @@ def test_training_reports(result, data):
         profile = known[product_of(row)]
         sizes = (profile["training_samples"], profile["validation_samples"])
         assert (row["training_samples"], row["validation_samples"], row["feature_count"]) == (*sizes, 8)
-        assert row["status"] == ("no_data" if 0 in sizes else "trained" if has_both(profile, "training") else "one_class")
+        assert row["status"] == (
+            "no_data" if 0 in sizes else "trained" if has_both(profile, "training") else "one_class"
+        )
         if row["status"] == "trained":
             assert_confusion_describes_validation(row, row["val_accuracy"], profile)
             assert sizes[0] < 200 or row["val_auc"] >= 0.75
@@ -101,7 +103,9 @@ def test_importances_are_shares_and_favour_the_order_value(result):
 def test_loaded_models_score_exactly_as_before(result):
     rows = result("model_round_trip").to_pylist()
     assert all(row["score_before"] == row["score_after"] for row in rows)
-    first, second = ({row["line_id"]: row["score_after"] for row in rows if row["model_version"] == v} for v in ("none", "2"))
+    first, second = (
+        {row["line_id"]: row["score_after"] for row in rows if row["model_version"] == v} for v in ("none", "2")
+    )
     assert first.keys() == second.keys() and first != second
 
 

@@ -127,7 +127,8 @@ def test_logistic_models_reach_the_minimum(samples, task_rows):
     for model in records(models):
         rows = [row for row in scored if row["product_id"] == model["product_id"]]
         features, labels, scores = (np.array([row[name] for row in rows]) for name in ("features", "label", "score"))
-        standard, weights = (features[:, :2] - features[:, :2].mean(0)) / features[:, :2].std(0), np.array(model["weights"])
+        standard = (features[:, :2] - features[:, :2].mean(0)) / features[:, :2].std(0)
+        weights = np.array(model["weights"])
         loss = -np.log(np.where(labels == 1, scores, 1 - scores)).mean()
         assert scores == pytest.approx(1 / (1 + np.exp(-model["intercept"] - standard @ weights[:2])))
         assert model["objective"] == pytest.approx(loss + 0.005 * weights @ weights, abs=1e-9)
@@ -137,7 +138,11 @@ def test_logistic_models_reach_the_minimum(samples, task_rows):
 
 def test_any_estimator_can_be_fitted_per_product(samples, store):
     outcome = training.fit_estimator_products(samples, store, LinearSVC(maxIter=3), "7")
-    assert dict(outcome.select("product_id", "status").collect()) == {"hot": "trained", "small": "trained", "same": "one_class"}
+    assert dict(outcome.select("product_id", "status").collect()) == {
+        "hot": "trained",
+        "small": "trained",
+        "same": "one_class",
+    }
     model = pooled.load_model(store, training.product_model_name("P", "small"), "7")
     rows = held_out(records(pooled.with_score(samples, model)), "small")
     assert np.mean([row["score"] == row["label"] for row in rows]) > 0.8
@@ -150,7 +155,11 @@ def test_saved_versions_stay_apart_and_scores_follow_the_input(lines, store):
     training.train_from_files(lines, store, Forest(trees=1, max_depth=0), "2")
     documents = [json.loads(path.read_text()) for path in Path(store.path, "training_reports").rglob("part-*")]
     (report,) = (document for document in documents if document["correlation_id"] == "run-1")
-    assert (report["hyperparameters"]["trees"], report["training_samples"], report["best_iteration"]) == ("10", 150, None)
+    assert (report["hyperparameters"]["trees"], report["training_samples"], report["best_iteration"]) == (
+        "10",
+        150,
+        None,
+    )
     assert report["training_time_seconds"] > 0 and store.spark.read.parquet(report["model_path"]).count() == 10
     assert [row["line"] for row in records(store.read(MALFORMED_LINES))] == ["broken"]
 
@@ -169,10 +178,20 @@ def test_queued_tasks_are_carried_out_and_announced_once(spark, lines, store):
         training.run_training(messages, lines, store)
         scoring.run_predictions(messages, lines, store, store)
 
-    trained, predicted = (records(store.read(t).orderBy("message_id")) for t in (training.TRAINING_TASKS, scoring.PREDICTION_TASKS))
-    assert [row["status"] for row in trained + predicted] == ["completed", "completed", "failed", "completed", "completed", "no_model"]
+    trained, predicted = (
+        records(store.read(t).orderBy("message_id")) for t in (training.TRAINING_TASKS, scoring.PREDICTION_TASKS)
+    )
+    assert [row["status"] for row in trained + predicted] == [
+        "completed",
+        "completed",
+        "failed",
+        "completed",
+        "completed",
+        "no_model",
+    ]
     completions = [json.loads(row["payload"]) for row in records(store.read(OUTBOX))]
-    assert [(each["status"], each["model_path"]) for each in completions] == [("completed", trained[0]["model_path"])] * 2
+    assert [each["status"] for each in completions] == ["completed"] * 2
+    assert {each["model_path"] for each in completions} == {trained[0]["model_path"]}
     assert predicted[0]["accuracy"] == trained[0]["accuracy"]
     assert predicted[0]["auc"] == pytest.approx(pairwise_auc(records(store.read(scoring.VALIDATION_SCORES))))
     assert store.read(scoring.PREDICTION_REPORTS).count() == 2

@@ -6,7 +6,10 @@ import re
 
 import pytest
 
+from wickwork.operators.elements import bad_elements, inspect_elements
+from wickwork.operators.messages import judge_collection
 from wickwork.plans.catalog import all_queries
+from wickwork.sources.tables import read_table
 
 
 @pytest.fixture
@@ -22,15 +25,21 @@ def plan(spark, data_dirs, capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", ["ema", "rsi", "price_volume_change", "candle_patterns", "pattern_outcomes"])
-def test_a_series_is_read_once_and_only_its_day_summaries_are_grouped_by_product(plan, name):
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [("ema", 4), ("rsi", 4), ("price_volume_change", 4), ("candle_patterns", 4), ("pattern_outcomes", 5)],
+)
+def test_a_series_is_read_once_and_only_its_day_summaries_are_grouped_by_product(plan, name, shuffles):
+    """Two shuffles move candles and two move day summaries; counting outcomes adds one."""
     text = plan(name)
     assert text.count("FileScan") == 1
-    assert len(re.findall(r"- Exchange hashpartitioning", text)) == 4
+    assert len(re.findall(r"- Exchange hashpartitioning", text)) == shuffles
     assert re.search(r"Exchange hashpartitioning\(provider#\d+, product_id#\d+, \d+\).*\n.*Aggregate", text)
 
 
-@pytest.mark.parametrize("name", ["momentum", "request_context", "order_market_context", "roc_auc", "log_head", "log_text_search"])
+@pytest.mark.parametrize(
+    "name", ["momentum", "request_context", "order_market_context", "roc_auc", "log_head", "log_text_search"]
+)
 def test_no_nested_loops_and_no_python(plan, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InArrow|InPandas", plan(name))
 
@@ -44,5 +53,7 @@ def test_bars_are_aggregated_without_sorting_trades(plan):
     assert "Sort" not in plan("ohlcv_bars")
 
 
-def test_a_body_is_parsed_once_however_many_rules_look_at_it(plan):
-    assert plan("quarantine_elements").count("parseJson") == 1
+def test_a_body_is_parsed_once_however_many_rules_look_at_it(spark, data_dirs, capsys):
+    messages = read_table(spark, data_dirs["sample"], "collection_messages")
+    bad_elements(inspect_elements(judge_collection(messages))).explain()
+    assert capsys.readouterr().out.count("parseJson") == 1

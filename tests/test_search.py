@@ -17,7 +17,8 @@ from wickwork.sources.tables import read_table
 
 
 def tables(spark, data_dir: str):
-    return read_table(spark, data_dir, "log_requests").where("kind = 'search'"), read_table(spark, data_dir, "log_entries")
+    searches = read_table(spark, data_dir, "log_requests").where("kind = 'search'")
+    return searches, read_table(spark, data_dir, "log_entries")
 
 
 def recall(found: list[dict], exact: list[dict]) -> float:
@@ -62,9 +63,12 @@ def test_index_finds_nearly_all_exact_hits(spark, result, data_dirs, data):
 @pytest.mark.parametrize(("noise", "most_probes"), [(0.1, 8), (100, 54)])
 def test_index_reads_few_cells_only_if_embeddings_cluster(spark, store, noise, most_probes):
     random = np.random.default_rng(2)
-    vectors = (random.normal(size=(30, 24))[random.integers(30, size=3050)] + random.normal(0, noise, (3050, 24))).tolist()
+    topics = random.normal(size=(30, 24))
+    vectors = (topics[random.integers(30, size=3050)] + random.normal(0, noise, (3050, 24))).tolist()
     logs = frame(spark, "log_entries", [{"log_id": str(n), "embedding": each} for n, each in enumerate(vectors[50:])])
-    searches = frame(spark, "log_requests", [{"request_id": n, "top_k": 10, "embedding": vectors[n]} for n in range(50)])
+    searches = frame(
+        spark, "log_requests", [{"request_id": n, "top_k": 10, "embedding": vectors[n]} for n in range(50)]
+    )
     build_index(logs, store)
     assert store.read(CELLS).first().probes <= most_probes
     assert recall(records(search_index(searches, store)), records(search_vectors(searches, logs))) >= 0.93
@@ -79,7 +83,10 @@ def test_computed_embeddings_come_close_to_hidden_true_ones(spark, store, data_d
     assert [by_length(rows).where("cell = 64").count() for rows in (filled, asking)] == [logs.count(), searches.count()]
 
     truth = by_length(logs).where(hidden).where("cell = 64 AND content != ''").selectExpr("log_id", "embedding AS true")
-    cosines = [np.dot(row["embedding"], row["true"]) / np.linalg.norm(row["true"]) for row in records(filled.join(truth, "log_id"))]
+    cosines = [
+        np.dot(row["embedding"], row["true"]) / np.linalg.norm(row["true"])
+        for row in records(filled.join(truth, "log_id"))
+    ]
     assert len(cosines) > 50 and np.mean(cosines) > 0.9
 
 

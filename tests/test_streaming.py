@@ -17,7 +17,7 @@ from wickwork.jobs.queues import DEAD_LETTERS
 from wickwork.plans import streams_sql
 from wickwork.plans.insights_sql import INSIGHT_CONTEXT
 from wickwork.sources.tables import read_stream, read_table
-from wickwork.streaming import bars, indicators, orders, queues
+from wickwork.streaming import bars, indicators, orders, queues, sinks
 from wickwork.streaming.replay import running
 from wickwork.streaming.sinks import read_feed
 
@@ -47,11 +47,31 @@ def scrambled(table: str) -> tuple[list[dict], list[dict]]:
 @pytest.mark.parametrize(
     ("start", "table", "output", "sql"),
     [
-        (queues.start_deduplication, "collection_messages", lambda store: read_feed(store, queues.FIRST_DELIVERIES), streams_sql.STREAM_DEDUPLICATE),
+        (
+            queues.start_deduplication,
+            "collection_messages",
+            lambda store: read_feed(store, queues.FIRST_DELIVERIES),
+            streams_sql.STREAM_DEDUPLICATE,
+        ),
         (queues.start_collector, "collection_messages", stored_vectors, streams_sql.STREAM_COLLECT),
-        (orders.start_order_merge, "exchange_orders", lambda store: store.read(orders.ORDERS), streams_sql.STREAM_MERGE_ORDERS),
-        (bars.start_corrected_bars, "trades", lambda store: store.read(bars.CORRECTED_BARS), streams_sql.STREAM_CORRECTED_BARS),
-        (indicators.start_snapshots, "candles", lambda store: store.read(indicators.SNAPSHOTS), streams_sql.STREAM_INDICATORS),
+        (
+            orders.start_order_merge,
+            "exchange_orders",
+            lambda store: store.read(orders.ORDERS),
+            streams_sql.STREAM_MERGE_ORDERS,
+        ),
+        (
+            bars.start_corrected_bars,
+            "trades",
+            lambda store: store.read(bars.CORRECTED_BARS),
+            streams_sql.STREAM_CORRECTED_BARS,
+        ),
+        (
+            indicators.start_snapshots,
+            "candles",
+            lambda store: store.read(indicators.SNAPSHOTS),
+            streams_sql.STREAM_INDICATORS,
+        ),
     ],
     ids=["deduplication", "collector", "orders", "corrected_bars", "snapshots"],
 )
@@ -60,8 +80,22 @@ def test_order_redelivery_and_restarts_change_nothing(feed, store, data_dirs, st
     assert_matches_sql(output(store), sql, data_dirs["awkward"])
 
 
+def test_compacting_after_every_batch_loses_nothing_that_snapshots_need(feed, store, data_dirs, monkeypatch):
+    for module in (sinks, indicators):
+        monkeypatch.setattr(module, "COMMITS_BETWEEN_COMPACTIONS", 0)
+    feed(indicators.start_snapshots, "candles", *scrambled("candles"))
+    snapshots = store.read(indicators.SNAPSHOTS)
+    assert_matches_sql(snapshots, streams_sql.STREAM_INDICATORS, data_dirs["awkward"])
+    assert store.read(indicators.RECENT_CANDLES).count() == sum(row["n_candles"] for row in records(snapshots))
+
+
 def test_each_rejected_message_is_dead_lettered_once(feed, store, data_dirs):
-    feed(lambda tasks, store: queues.start_dead_lettering(store, task=tasks), "task_messages", *scrambled("task_messages"))
+    feed(
+        lambda tasks,
+        store: queues.start_dead_lettering(store, task=tasks),
+        "task_messages",
+        *scrambled("task_messages"),
+    )
     expected = f"SELECT * FROM ({streams_sql.STREAM_DEAD_LETTER}) WHERE queue = 'task'"
     assert_matches_sql(read_feed(store, DEAD_LETTERS), expected, data_dirs["awkward"])
 
@@ -70,7 +104,9 @@ def test_each_request_is_notified_once(spark, feed, store, data_dirs):
     candles = partial(read_table, spark, data_dirs["awkward"], "candles")
     start = partial(queues.start_insights, candles=candles, analyst=dry_run_analyst(spark, "VELMORAX"))
     feed(start, "prompt_messages", *scrambled("prompt_messages"))
-    assert_matches_sql(notifications(store).join(store.read(INSIGHTS), "message_id"), INSIGHT_CONTEXT, data_dirs["awkward"])
+    assert_matches_sql(
+        notifications(store).join(store.read(INSIGHTS), "message_id"), INSIGHT_CONTEXT, data_dirs["awkward"]
+    )
 
 
 def test_a_batch_that_dies_while_writing_is_done_again(feed, store, data_dirs):
@@ -94,7 +130,12 @@ def test_a_trade_exactly_on_the_watermark_counts_and_the_last_bars_stay_open(fee
         [trade(3, 2, 12, 4.0), trade(4, 1.9, 12), trade(5, 12, 12, 0.0), trade(6, 99, 13), trade(7, 25, 25)],
     )
     closed = records(read_feed(store, bars.CLOSED_BARS).orderBy("start"))
-    assert [(row["start"], row["n_trades"], row["close"]) for row in closed] == [(at(), 2, 4.0), (at(minutes=10), 1, 1.0)]
-    assert [row["ema"] for row in records(read_feed(store, indicators.BAR_INDICATORS).orderBy("start"))] == pytest.approx([4, 3])
+    assert [(row["start"], row["n_trades"], row["close"]) for row in closed] == [
+        (at(), 2, 4.0),
+        (at(minutes=10), 1, 1.0),
+    ]
+    assert [
+        row["ema"] for row in records(read_feed(store, indicators.BAR_INDICATORS).orderBy("start"))
+    ] == pytest.approx([4, 3])
     rejected = read_feed(store, bars.REJECTED_TRADES).select("trade_id", "reason")
     assert dict(rejected.collect()) == {4: "late", 5: "invalid", 6: "from_the_future"}

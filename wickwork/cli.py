@@ -40,7 +40,9 @@ class Run:
         return read_stream(self.spark, self.options.data, name, self.options.batch_bytes)
 
     def _lines(self) -> DataFrame:
-        return read_dataset_files(self.spark, self.options.files) if self.options.files else self._table("dataset_lines")
+        if self.options.files:
+            return read_dataset_files(self.spark, self.options.files)
+        return self._table("dataset_lines")
 
     def _models(self) -> Store:
         return Store(self.spark, self.options.models or self.options.store)
@@ -57,8 +59,8 @@ class Run:
             raise SystemExit("--provider is required for insights")
         if not self.options.client:
             return insights.dry_run_analyst(self.spark, self.options.provider)
-        model = HostedModel(*service_settings(self.spark, "model"))
-        return insights.Analyst(model, self._table("llm_configs"), self.options.client, self.options.provider, screened=True)
+        model, configs = HostedModel(*service_settings(self.spark, "model")), self._table("llm_configs")
+        return insights.Analyst(model, configs, self.options.client, self.options.provider, screened=True)
 
     def collect(self) -> None:
         """Store the candles and orders of new collector messages."""
@@ -161,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--store", required=True, help="folder of the job's output tables")
     job.add_argument("--files", help="read datasets from <files>/<provider>/<product>/<folder>/ instead of --data")
     job.add_argument("--data-type", default="order", choices=("order", "candle"), help="which CSV files to convert")
-    job.add_argument("--as-of", type=instant, help="ISO-8601 time, UTC unless it has an offset (default: the newest line)")
+    job.add_argument("--as-of", type=instant, help="ISO-8601, UTC without an offset (default: the newest line)")
     job.add_argument("--learner", choices=LEARNERS, help="the kind of model to train")
     job.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a hyperparameter")
     job.add_argument("--version", help="the model version to save or load")

@@ -10,7 +10,7 @@ from wickwork.functions.numbers import is_finite
 from wickwork.functions.times import utc_date
 from wickwork.operators.candles import CANDLE_KEY, CANDLE_VERSION, clean_series, usable_candles
 from wickwork.operators.series import with_indicators
-from wickwork.operators.skew import broadcast_if_small
+from wickwork.operators.skew import as_lookup
 from wickwork.operators.versions import latest
 from wickwork.schemas import INPUT_TABLES, PRODUCT
 from wickwork.sources.files import stage, staging
@@ -77,7 +77,7 @@ def refresh_indicators(candles: DataFrame, store: Store, periods: Periods = STAN
 
     with staging(store.spark):
         arrivals = stage(_news(stage(arrivals), store))
-        since = broadcast_if_small(arrivals.groupBy(*PRODUCT).agg(F.min("start").alias("since")))
+        since = as_lookup(arrivals.groupBy(*PRODUCT).agg(F.min("start").alias("since")))
         stored = store.read(INDICATORS).join(since, list(PRODUCT))
         run_up = latest(stored.where("start < since"), PRODUCT, ["start"], periods.closes - 1)
         known = stage(run_up.unionByName(stored.where("start >= since")))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from wickwork.jobs.queues import OUTBOX
 from wickwork.operators.chat import REQUEST, call_each, request_key, with_request
+from wickwork.operators.skew import as_lookup
 from wickwork.sources.clients import Client
+from wickwork.sources.files import stage
 from wickwork.sources.store import Store, Table
 
 # Every attempt; a request has at most one row without an error.
@@ -34,12 +36,12 @@ def answer(requests: DataFrame, store: Store, client: Client, in_flight: int = 6
 
 def run_calls(calls: DataFrame, configs: DataFrame, store: Store, client: Client, in_flight: int = 64) -> DataFrame:
     """The outcome of every call, and the ``first_call_id`` of those that make the same request."""
-    requests = with_request(calls, configs).withColumn("request_key", request_key())
+    requests = stage(with_request(calls, configs).withColumn("request_key", request_key()).drop("prompt"))
     valid = requests.where("error IS NULL")
     outcomes = answer(valid, store, client, in_flight)
     keys = valid.select("call_id", "request_key").distinct()
-    firsts = keys.groupBy("request_key").agg(F.min("call_id").alias("first_call_id"))
-    sent = keys.join(firsts.join(outcomes, "request_key"), "request_key").drop("request_key")
+    firsts = valid.groupBy("request_key").agg(F.min("call_id").alias("first_call_id"))
+    sent = keys.join(as_lookup(firsts.join(outcomes, "request_key")), "request_key").drop("request_key")
     refused = requests.where("error IS NOT NULL").select("call_id", "error").distinct()
     return sent.unionByName(refused, allowMissingColumns=True)
 

@@ -12,7 +12,7 @@ from wickwork.functions.lines import CSV_LAYOUTS, csv_layout
 from wickwork.jobs.queues import dispatch, unhandled
 from wickwork.operators.datasets import convert_csv, parse_csv, parse_libsvm
 from wickwork.operators.messages import is_blank
-from wickwork.operators.skew import broadcast_if_small
+from wickwork.operators.skew import as_lookup
 from wickwork.operators.versions import latest
 from wickwork.schemas import DATASET, LINE_ORDER, PRODUCT
 from wickwork.sources.files import stage, staging
@@ -88,7 +88,7 @@ def run_conversions(messages: DataFrame, lines: DataFrame, store: Store) -> None
     """
     with staging(store.spark):
         tasks = unhandled(dispatch(messages, store).where("action = 'convert'"), store, CONVERSIONS)
-        wanted = broadcast_if_small(tasks.select("source", "data_type").distinct())
+        wanted = as_lookup(tasks.select("source", "data_type").distinct())
         sources = lines.select(F.concat_ws("/", *DATASET, "file_name").alias("source"), "line_no", "line")
         sources = sources.join(wanted, "source")
         parts = (convert_csv(sources.where(F.col("data_type") == name), name) for name in CSV_LAYOUTS)
@@ -107,7 +107,7 @@ def run_conversions(messages: DataFrame, lines: DataFrame, store: Store) -> None
             .otherwise("converted")
         )
         counts = {name: F.expr(f"IF(status = 'converted', {name}, NULL)") for name in ("n_lines", "n_positive")}
-        outcomes = tasks.join(sizes, ["source", "data_type"], "left").withColumn("status", status)
+        outcomes = tasks.join(as_lookup(sizes), ["source", "data_type"], "left").withColumn("status", status)
         with store.commit() as commit:
             finished = commit.append(CONVERSIONS, outcomes.withColumns(counts))
             output = converted.where("label IS NOT NULL").join(_current(finished), ["source", "data_type"])

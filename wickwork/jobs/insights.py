@@ -52,7 +52,8 @@ class Analyst:
 def dry_run_analyst(spark: SparkSession, default_provider: str) -> Analyst:
     """An analyst that needs no network: each answer is the digest of its prompt."""
     config = {"client_name": "dry_run", "api_style": "chat", "model_name": "sha256"}
-    return Analyst(DigestClient(), literal_table(spark, [config], INPUT_TABLES["llm_configs"]), "dry_run", default_provider)
+    configs = literal_table(spark, [config], INPUT_TABLES["llm_configs"])
+    return Analyst(DigestClient(), configs, "dry_run", default_provider)
 
 
 def _objection() -> Column:
@@ -77,7 +78,7 @@ def answer_requests(messages: DataFrame, candles: DataFrame, store: Store, analy
         with store.commit() as commit:
             insights = commit.append(INSIGHTS, calls.join(answers, "request_key", "left").withColumn("error", error))
             payload = (F.col("response").alias("message"), F.lit(analyst.channel).alias("webhook_channel"))
-            commit.append_all(
+            commit.write_all(
                 {
                     OUTBOX: outbox_rows(insights.where("error IS NULL"), "insight", *payload),
                     DEAD_LETTERS: dead_letters(judged, "prompt"),

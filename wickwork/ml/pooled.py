@@ -33,7 +33,8 @@ def with_score(samples: DataFrame, model: Model | None, name: str = "score") ->
     """Add the probability of class 1, or the plain prediction if the model has none; null without a model."""
     if model is None:
         return samples.withColumn(name, F.lit(None).cast("double"))
-    scored = model.transform(samples.select(F.struct("*").alias("sample"), array_to_vector("features").alias("features")))
+    vectors = samples.select(F.struct("*").alias("sample"), array_to_vector("features").alias("features"))
+    scored = model.transform(vectors)
     score = vector_to_array("probability")[1] if "probability" in scored.columns else F.col("prediction")
     return scored.select("sample.*", score.alias(name))
 

@@ -46,6 +46,17 @@ def bin_features(features: np.ndarray, most_bins: int) -> Bins:
     return Bins(codes.astype(np.min_scalar_type(width)), edges)
 
 
+def _sums_up_to_each_cut(
+    node: np.ndarray, codes: np.ndarray, offered: np.ndarray, bin_count: int, *amounts: np.ndarray
+) -> Iterator[np.ndarray]:
+    """For each amount, a row per node of its cumulative histograms over the offered features, end to end."""
+    nodes, slots = offered.shape
+    cells = (node[:, None] * slots + np.arange(slots)) * bin_count + np.take_along_axis(codes, offered[node], 1)
+    for amount in amounts:
+        histograms = np.bincount(cells.ravel(), amount.repeat(slots), nodes * slots * bin_count)
+        yield histograms.reshape(nodes, slots, bin_count).cumsum(2).reshape(nodes, -1)
+
+
 def grow_tree(
     bins: Bins,
     target: np.ndarray,
@@ -78,18 +89,14 @@ def grow_tree(
             break
 
         offered = offer(count)
-        shape = (*offered.shape, bins.edges.shape[1])
-        cell = (node[:, None] * shape[1] + np.arange(shape[1])) * shape[2] + np.take_along_axis(codes, offered[node], 1)
-        left_total, left_mass = (
-            np.bincount(cell.ravel(), values.repeat(shape[1]), np.prod(shape)).reshape(shape).cumsum(2).reshape(count, -1)
-            for values in (target, weight)
-        )
+        bin_count = bins.edges.shape[1]
+        left_total, left_mass = _sums_up_to_each_cut(node, codes, offered, bin_count, target, weight)
         right_total, right_mass = total[:, None] - left_total, mass[:, None] - left_mass
         gains = merit(left_total, left_mass) + merit(right_total, right_mass) - merit(total, mass)[:, None]
         gains[np.minimum(left_mass, right_mass) < max(least_weight, 1e-9)] = -np.inf
 
         splits = np.flatnonzero(gains.max(1) > least_gain)
-        slot, cut = np.divmod(gains.argmax(1), shape[2])
+        slot, cut = np.divmod(gains.argmax(1), bin_count)
         feature = offered[np.arange(count), slot]
         first_child = np.full(count, -1)
         first_child[splits] = 2 * np.arange(len(splits))

@@ -88,4 +88,5 @@ def call_each(rows: DataFrame, client: Client, in_flight: int = 64) -> DataFrame
                     batch = batch.append_column(name, pa.array([each[index] for each in outcomes], pa.string()))
                 yield batch
 
-    return rows.repartition(tasks).mapInArrow(call, f"{rows.schema.toNullable().toDDL()}, response string, error string")
+    schema = f"{rows.schema.toNullable().toDDL()}, response string, error string"
+    return rows.repartition(tasks).mapInArrow(call, schema)

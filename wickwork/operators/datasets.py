@@ -94,7 +94,8 @@ def _parse_or_skip(lines: DataFrame, width: int) -> DataFrame:
         _values=F.expr(f"array({', '.join(map(value, range(1, width + 1)))})"),
     )
     in_range = "greatest(array_max(_values), -array_min(_values)) < double('Infinity')"
-    last_index = "IF(contains(_text, ' '), try_cast(substring_index(substring_index(_text, ' ', -1), ':', 1) AS int), 0)"
+    last_pair = "substring_index(_text, ' ', -1)"
+    last_index = f"IF(contains(_text, ' '), try_cast(substring_index({last_pair}, ':', 1) AS int), 0)"
     verdict = f"IF(_text = '', NULL, _shaped AND _label IN (0, 1) AND {in_range})"
     return rows.selectExpr("*", f"{verdict} AS well_formed").selectExpr(
         *lines.columns,
@@ -118,13 +119,14 @@ def profile(lines: DataFrame, width: int = ORDER_WIDTH) -> DataFrame:
     )
 
 
-def feature_deciles(samples: DataFrame, rank_error: float = 0.002) -> DataFrame:
+def feature_deciles(samples: DataFrame, width: int = ORDER_WIDTH, rank_error: float = 0.002) -> DataFrame:
     """Deciles of every feature per dataset, from mergeable sketches: only those are shuffled, not samples."""
-    shares = [decile / 10 for decile in range(1, 10)]
+    shares = F.lit([decile / 10 for decile in range(1, 10)])
+    sketches = (F.percentile_approx(F.get("features", index), shares, int(1 / rank_error)) for index in range(width))
     return (
-        samples.selectExpr(*DATASET, "posexplode(features) AS (feature, value)")
-        .groupBy(*DATASET, "feature")
-        .agg(F.count("*").alias("n_samples"), F.percentile_approx("value", shares, int(1 / rank_error)).alias("cuts"))
+        samples.groupBy(*DATASET)
+        .agg(F.count("*").alias("n_samples"), F.array(*sketches).alias("features"))
+        .selectExpr("*", "posexplode(features) AS (feature, cuts)")
         .selectExpr("*", "posexplode(cuts) AS (step, cut)")
         .selectExpr(*DATASET, "feature + 1 AS feature_index", "step + 1 AS decile", "n_samples", "cut")
     )

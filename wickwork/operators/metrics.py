@@ -64,10 +64,11 @@ def evaluate(
     """
     rows = scores.where(is_usable()).select(*keys, "score", "label")
     order = (*keys, "score")
-    tallies = with_range(_tally_scores(rows, keys), order, range_bounds(rows, order, range_rows))
+    bounds = range_bounds(rows, order, range_rows)
+    tallies = with_range(_tally_scores(rows, keys), order, bounds)
     predicted = predicted_class(F.col("score"), threshold)
     ranges = (
-        tallies.withColumn("wins", _wins((*keys, "_range")))
+        tallies.withColumn("wins", _wins((*keys, "_range") if bounds else keys))
         .groupBy(*keys, "_range")
         .agg(
             *(F.sum(name).alias(name) for name in ("wins", "positives", "negatives")),
@@ -100,15 +101,14 @@ def estimate_auc(scores: DataFrame, keys: Sequence[str], error: float = 0.002) -
     """
     points = round(1.5 / error)
     shares = F.expr(f"array({', '.join(f'{(point + 0.5) / points}D' for point in range(points))})")
+    classes = [F.expr(f"IF(label = {label}, score, NULL)") for label in (0, 1)]
     sketches = (
         scores.where(is_usable())
         .groupBy(*keys)
         .agg(
             F.expr("count_if(label = 1) AS n_positive"),
             F.expr("count_if(label = 0) AS n_negative"),
-            F.array(
-                *(F.percentile_approx(F.expr(f"IF(label = {label}, score, NULL)"), shares, 4 * points) for label in (0, 1))
-            ).alias("classes"),
+            F.array(*(F.percentile_approx(each, shares, 4 * points) for each in classes)).alias("classes"),
         )
     )
     group = (*keys, "n_positive", "n_negative")

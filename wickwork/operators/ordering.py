@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -54,7 +54,16 @@ def with_running_totals(
     ``order`` must be unique within a group, and ``keys`` never null. The input is read more than once, so
     stage it first if it is expensive.
     """
+
+    def so_far(*block: str) -> WindowSpec:
+        return Window.partitionBy(*block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
     bounds = range_bounds(rows, (*keys, *order), range_rows)
+    if not bounds:
+        running = {name: F.sum(amount).over(so_far(*keys)) for name, amount in amounts.items()}
+        totals = {f"{name}_total": F.sum(amount).over(Window.partitionBy(*keys)) for name, amount in amounts.items()}
+        return rows.withColumns(running | totals)
+
     ranged = with_range(rows, (*keys, *order), bounds)
     group = Window.partitionBy(*keys).orderBy("_range")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
@@ -69,8 +78,7 @@ def with_running_totals(
             *(F.sum(name).over(whole).alias(f"{name}_total") for name in amounts),
         )
     )
-    so_far = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {name: F.col(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    running = {name: F.col(name) + F.sum(amount).over(so_far(*keys, "_range")) for name, amount in amounts.items()}
     return ranged.join(offsets, [*keys, "_range"]).withColumns(running).drop("_range")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.indicators import STANDARD, Periods, close_indicators
@@ -70,7 +70,8 @@ def along_series(
     """
     behind = {ema_of: 1, **behind} if ema_of else dict(behind)
     depth = max(behind.values(), default=1)
-    values = ", ".join(dict.fromkeys((*behind, *ahead)))
+    head = ", ".join(dict.fromkeys(("start", *ahead, ema_of or "start")))
+    tail = ", ".join(("_row", *behind))
     rows = (
         series.withColumn("_day", day_number("start"))
         .where(" AND ".join(f"{name} IS NOT NULL" for name in _DAY))
@@ -90,8 +91,8 @@ def along_series(
 
     edges = [
         "count(*) AS _rows",
-        f"first(IF(_row = 1, struct({values}), NULL), true) AS _head",
-        f"sort_array(collect_list(IF(_rows - _row < {depth}, struct(_row, {values}), NULL))) AS _tail",
+        f"first(IF(_row = 1, struct({head}), NULL), true) AS _head",
+        f"sort_array(collect_list(IF(_rows - _row < {depth}, struct({tail}), NULL))) AS _tail",
     ]
     tails = f"collect_list(_tail) OVER ({_ACROSS_DAYS} ROWS BETWEEN {depth} PRECEDING AND 1 PRECEDING)"
     passed_on = [

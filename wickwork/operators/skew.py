@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickwork.sources.files import stage
+
 SMALL_ROWS = 100_000
 SMALL_BYTES = 32 * 2**20
 SLICE_ROWS = 200_000
@@ -19,10 +21,14 @@ def fetch_if_small(rows: DataFrame, most_rows: int = SMALL_ROWS) -> pa.Table | N
     return head if head.num_rows <= most_rows and head.nbytes <= SMALL_BYTES else None
 
 
-def broadcast_if_small(rows: DataFrame, most_rows: int = SMALL_ROWS) -> DataFrame:
-    """The same rows: computed once and marked for broadcast if they prove small, else left to be shuffled."""
+def as_lookup(rows: DataFrame, most_rows: int = SMALL_ROWS) -> DataFrame:
+    """Compute rows once, ready to be joined to a large table whose keys may be skewed.
+
+    If they prove small they are broadcast. Otherwise they are staged, which puts a plain shuffle on both sides
+    of the join: only then does adaptive execution split a hot key over many tasks.
+    """
     small = fetch_if_small(rows, most_rows)
-    return rows if small is None else F.broadcast(rows.sparkSession.createDataFrame(small, rows.schema))
+    return stage(rows) if small is None else F.broadcast(rows.sparkSession.createDataFrame(small, rows.schema))
 
 
 def split_groups(
@@ -35,7 +41,7 @@ def split_groups(
     ``spread_by`` names columns that tell a group's rows apart.
     """
     needed = F.ceil(F.count("*") / slice_rows).cast("int").alias("_slices")
-    sizes = broadcast_if_small(rows.groupBy(*keys).agg(needed))
+    sizes = as_lookup(rows.groupBy(*keys).agg(needed))
     salt = F.pmod(F.hash(*spread_by), F.coalesce("_slices", F.lit(1)))
     sliced = rows.join(sizes.where("_slices > 1"), list(keys), "left").withColumn("_slice", salt)
     return sliced.drop("_slices"), sizes.selectExpr(*keys, "explode(sequence(0, _slices - 1)) AS _slice")

@@ -19,6 +19,7 @@ from wickwork.operators.series import with_ema_gap
 from wickwork.operators.skew import SLICE_ROWS, split_groups
 from wickwork.operators.snapshots import finish_snapshot
 from wickwork.schemas import PRODUCT
+from wickwork.session import task_count
 
 _BLOCK = ("_day", *PRODUCT)
 _SLICE = (*_BLOCK, "_slice")
@@ -48,7 +49,8 @@ def _with_lookups(series: DataFrame, lookups: DataFrame, time: str, slice_rows:
         F.struct("*").alias("_lookup"),
     )
     moments, slices = split_groups(moments, _BLOCK, ["_lookup"], slice_rows)
-    return _in_blocks(series).join(slices, list(_BLOCK)).unionByName(moments, allowMissingColumns=True)
+    rows = _in_blocks(series).join(slices, list(_BLOCK)).unionByName(moments, allowMissingColumns=True)
+    return rows.repartition(task_count(rows.sparkSession), *_SLICE)
 
 
 def _forward(block: Sequence[str]) -> str:
@@ -62,20 +64,23 @@ def _backward(block: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(block)} ORDER BY {clock} DESC, _today DESC"
 
 
-def _with_part(rows: DataFrame, part: str, member: str, window: str) -> DataFrame:
-    """Running aggregates of one part's closes, named ``<part>_...``, in the direction of ``window``."""
+def _with_part(rows: DataFrame, part: str, member: str, window: str, *more: str) -> DataFrame:
+    """Running aggregates of one part's closes, named ``<part>_...``, in the direction of ``window``.
+
+    ``more`` expressions over the same window, which may use ``<part>_step`` and ``<part>_rows``, share the pass.
+    """
     close = f"IF({member}, close, NULL)"
     running = f"OVER ({window} ROWS UNBOUNDED PRECEDING)"
     previous = f"last({close}, true) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return rows.selectExpr(
-        "*", f"{close} - {previous} AS {part}_step", f"count({close}) {running} AS {part}_rows"
-    ).selectExpr(
+    stepped = rows.selectExpr("*", f"{close} - {previous} AS {part}_step", f"count({close}) {running} AS {part}_rows")
+    return stepped.selectExpr(
         "*",
         f"first({close}, true) {running} AS {part}_edge",
         f"max({close}) {running} AS {part}_high",
         f"min({close}) {running} AS {part}_low",
         f"sum(greatest({part}_step, 0D)) {running} AS {part}_up",
         f"sum(greatest(-{part}_step, 0D)) {running} AS {part}_down",
+        *more,
     )
 
 
@@ -111,25 +116,20 @@ def with_snapshot_as_of(
     rows = _with_lookups(series.select(*PRODUCT, "start", "close", "volume"), lookups, time, slice_rows)
 
     weighted = f"-yesterday_step * pow({decay}, yesterday_rows - 1)"
-    rows = _with_part(rows, "yesterday", "NOT _today", backward).selectExpr(
-        "*", f"coalesce(sum({weighted}) OVER ({backward} ROWS UNBOUNDED PRECEDING), 0D) AS yesterday_gap"
-    )
+    gap = f"coalesce(sum({weighted}) OVER ({backward} ROWS UNBOUNDED PRECEDING), 0D) AS yesterday_gap"
+    rows = _with_part(rows, "yesterday", "NOT _today", backward, gap)
 
     closes = (f"lag(close, {age}) IGNORE NULLS OVER ({forward})" for age in range(1, periods.closes + 1))
     volumes = (
         f"(lag(IF(_is_lookup, NULL, struct(volume)), {age}) IGNORE NULLS OVER ({forward})).volume"
         for age in (1, 2)
     )
-    rows = _with_part(rows, "today", "_today", forward).selectExpr(
-        "*",
-        "today_rows AS _row",
-        "today_step AS _move",
-        f"array({', '.join(closes)}) AS _closes",
-        f"{' - '.join(volumes)} AS volume_change",
-    )
+    recent = (f"array({', '.join(closes)}) AS _closes", f"{' - '.join(volumes)} AS volume_change")
+    rows = _with_part(rows, "today", "_today", forward, *recent).where("_today")
+    rows = with_ema_gap(rows.selectExpr("*", "today_rows AS _row", "today_step AS _move"), _SLICE, periods)
 
     inherited = f"(coalesce(_overnight, 0D) + yesterday_gap) * pow({decay}, today_rows)"
-    summary = _with_totals(with_ema_gap(rows.where("_today"), _SLICE, periods).where("_is_lookup")).selectExpr(
+    summary = _with_totals(rows.where("_is_lookup")).selectExpr(
         "_lookup.*",
         *_TOTALS,
         "volume_change",

@@ -25,7 +25,8 @@ def split_of(message: str) -> str:
 
 
 def _parsed(queue: str, *members: str) -> str:
-    columns = ", ".join(f"doc ->> '{name}' AS {name}" for name in ("provider", "product_id", "correlation_id", *members))
+    names = ("provider", "product_id", "correlation_id", *members)
+    columns = ", ".join(f"doc ->> '{name}' AS {name}" for name in names)
     return f"""
 SELECT *, {columns} FROM (
     SELECT DISTINCT *, CASE WHEN json_type(try_cast(body AS JSON)) = 'OBJECT' THEN body END AS doc FROM {queue})

@@ -14,7 +14,7 @@ from wickwork.schemas import PRODUCT
 from wickwork.sources.clients import DigestClient, HostedModel, Webhook, service_settings
 from wickwork.sources.files import stage
 from wickwork.sources.store import Store
-from wickwork.sources.tables import read_table
+from wickwork.sources.tables import read_for_parsing, read_table
 
 # The provider of a request that names none.
 DEFAULT_PROVIDER = "VELMORAX"
@@ -27,7 +27,8 @@ def _context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _answered(spark: SparkSession, data_dir: str, analyst: Analyst) -> Store:
     store = Store.fresh(spark, "insights")
-    answer_requests(read_table(spark, data_dir, "prompt_messages"), read_table(spark, data_dir, "candles"), store, analyst)
+    messages, candles = read_table(spark, data_dir, "prompt_messages"), read_table(spark, data_dir, "candles")
+    answer_requests(messages, candles, store, analyst)
     return store
 
 
@@ -56,8 +57,8 @@ def generate_live_insights(spark: SparkSession, data_dir: str, client_name: str
     with an optional ``.token`` beside it. Without the first, every request ends with the error ``no_endpoint``;
     without the second, notifications wait in the outbox.
     """
-    configs = read_table(spark, data_dir, "llm_configs")
-    analyst = Analyst(HostedModel(*service_settings(spark, "model")), configs, client_name, DEFAULT_PROVIDER, screened=True)
+    model, configs = HostedModel(*service_settings(spark, "model")), read_table(spark, data_dir, "llm_configs")
+    analyst = Analyst(model, configs, client_name, DEFAULT_PROVIDER, screened=True)
     store = _answered(spark, data_dir, analyst)
     webhook = Webhook(*service_settings(spark, "webhook"))
     if webhook.url:
@@ -78,5 +79,5 @@ def chat_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_chat_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of all model calls, one per distinct request, against a stand-in with a 4,000-character limit."""
     client = DigestClient(sign_model=True, longest_prompt=4000)
-    calls, configs = read_table(spark, data_dir, "chat_calls"), read_table(spark, data_dir, "llm_configs")
+    calls, configs = read_for_parsing(spark, data_dir, "chat_calls"), read_table(spark, data_dir, "llm_configs")
     return run_calls(calls, configs, Store.fresh(spark, "chat"), client)

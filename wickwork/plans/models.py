@@ -30,7 +30,7 @@ from wickwork.operators.datasets import SPLITS
 from wickwork.operators.forecasting import forecast_samples
 from wickwork.operators.ordering import with_positions
 from wickwork.operators.orders import order_samples
-from wickwork.operators.skew import broadcast_if_small
+from wickwork.operators.skew import as_lookup
 from wickwork.schemas import LINE_ORDER, ORDER_FEATURES, PRODUCT
 from wickwork.sources.files import stage
 from wickwork.sources.store import Store
@@ -85,7 +85,7 @@ def prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each product's forest relies on each order feature."""
     samples, _ = _samples(spark, data_dir, "train")
-    return importances(fit_groups(samples, broadcast_if_small(sample_counts(samples)), Forest()), ORDER_FEATURES)
+    return importances(fit_groups(samples, as_lookup(sample_counts(samples)), Forest()), ORDER_FEATURES)
 
 
 def fit_logistic_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ from wickwork.streaming.sinks import read_feed
 def _replayed(spark: SparkSession, data_dir: str, start: Callable, store: Store | None = None, **inputs: str) -> Store:
     """Run a job with each of its stream arguments fed from the table that ``inputs`` names for it."""
     store = store or Store.fresh(spark, "stream")
-    replay({argument: read_table(spark, data_dir, name) for argument, name in inputs.items()}, partial(start, store=store))
+    tables = {argument: read_table(spark, data_dir, name) for argument, name in inputs.items()}
+    replay(tables, partial(start, store=store))
     return store
 
 
@@ -52,7 +53,8 @@ def stream_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     start = partial(queues.start_insights, candles=candles, analyst=dry_run_analyst(spark, DEFAULT_PROVIDER))
     store = _replayed(spark, data_dir, start, messages="prompt_messages")
     insights = store.read(INSIGHTS).select("message_id", "n_candles", "rolling_avg", "ema", "rsi", "prompt")
-    sent = notifications(store).groupBy("message_id").agg(F.max("message").alias("message"), F.count("*").alias("n_notifications"))
+    by_request = notifications(store).groupBy("message_id")
+    sent = by_request.agg(F.max("message").alias("message"), F.count("*").alias("n_notifications"))
     outcomes = store.read(REQUESTS).withColumnRenamed("reason", "error")
     return outcomes.join(insights, "message_id", "left").join(sent, "message_id", "left").fillna(0, "n_notifications")
 
@@ -66,7 +68,8 @@ def stream_merge_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the pooled buy/sell forest, then score the stream of order reports with it."""
     store = Store.fresh(spark, "stream")
-    if not train_forest(load_samples(read_for_parsing(spark, data_dir, "dataset_lines"), store, ["train"]), store, ORDER_MODEL):
+    samples = load_samples(read_for_parsing(spark, data_dir, "dataset_lines"), store, ["train"])
+    if not train_forest(samples, store, ORDER_MODEL):
         return literal_table(spark, [], orders.ORDER_SCORES.schema)
     _replayed(spark, data_dir, partial(orders.start_order_scoring, model=ORDER_MODEL), store, reports="exchange_orders")
     return read_feed(store, orders.ORDER_SCORES)

@@ -1,9 +1,23 @@
 """The final results of ``plans.streams`` in DuckDB's SQL, for a connection whose time zone is UTC."""
 
 from wickwork.operators.orders import FILL_AMOUNTS, REQUESTED_AMOUNTS
-from wickwork.plans.collection_sql import COLLECT_CANDLES, COLLECT_ORDERS, DEAD_LETTERS, VALIDATE_PROMPT_REQUESTS, amount_of
+from wickwork.plans.collection_sql import (
+    COLLECT_CANDLES,
+    COLLECT_ORDERS,
+    DEAD_LETTERS,
+    VALIDATE_PROMPT_REQUESTS,
+    amount_of,
+)
 from wickwork.plans.insights_sql import REQUEST_CONTEXT
-from wickwork.plans.market_sql import HOURLY_BARS, LATEST_REPORTS, SERIES, VALID_TRADES, bars_of, indicators_of, snapshot_of
+from wickwork.plans.market_sql import (
+    HOURLY_BARS,
+    LATEST_REPORTS,
+    SERIES,
+    VALID_TRADES,
+    bars_of,
+    indicators_of,
+    snapshot_of,
+)
 
 STREAM_DEDUPLICATE = "SELECT DISTINCT * FROM collection_messages"
 

@@ -34,8 +34,8 @@ def rank_hits(hits: DataFrame, searches: DataFrame) -> DataFrame:
     deepest, any_deep = _depths(searches)
     rows = hits.withColumn("_distance", -F.floor(F.col("score") * 10**SCORE_DECIMALS + 0.5))
     order, shallow = ("_distance", "log_id"), (F.col("top_k") <= _SHALLOW).eqNullSafe(True)
-    ranked = rows.where(shallow).withColumn("rank", F.row_number().over(Window.partitionBy("request_id").orderBy(*order)))
-    ranked = ranked.where(F.col("rank") <= deepest)
+    rank = F.row_number().over(Window.partitionBy("request_id").orderBy(*order))
+    ranked = rows.where(shallow).withColumn("rank", rank).where(F.col("rank") <= deepest)
     if any_deep:
         deep = with_positions(stage(rows.where(~shallow)), ["request_id"], order, "rank")
         ranked = ranked.unionByName(deep.drop("rank_total"))
@@ -48,11 +48,14 @@ def first_logs(searches: DataFrame, logs: DataFrame) -> DataFrame:
     searches = wanting_hits(searches)
     deepest, any_deep = _depths(searches)
     logs = logs.select("log_seq", "log_id", "content")
-    ranked = with_positions(logs if any_deep else logs.orderBy("log_seq").limit(deepest), [], ["log_seq"], "rank")
+    needed = logs if any_deep else logs.orderBy("log_seq").limit(deepest)
+    # Every log is repeated per search afterwards, so even a short log is worth cutting into ranges.
+    ranked = with_positions(needed, [], ["log_seq"], "rank", range_rows=100)
 
     # Ranks meet requests by their number of binary digits, so under half of the pairs tried are in vain.
     tiers = "explode(sequence(1, coalesce(length(bin(top_k)), 63))) AS _tier"
-    pairs = ranked.selectExpr("*", "length(bin(rank)) AS _tier").join(searches.selectExpr("request_id", "top_k", tiers), "_tier")
+    asking = searches.selectExpr("request_id", "top_k", tiers)
+    pairs = ranked.selectExpr("*", "length(bin(rank)) AS _tier").join(asking, "_tier")
     wanted = pairs.where("top_k IS NULL OR rank <= top_k")
     return wanted.select("request_id", "rank", "log_id", F.lit(1.0).alias("score"), "content")
 

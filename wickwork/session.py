@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The legacy INT96 encoding has no min/max statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One micro-batch compiles more classes than the default of 100, and would evict them before the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     **STATE_SETTINGS,
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -37,4 +39,5 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy in a step that is bound by CPU rather than by bytes."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(spark.sparkContext.defaultParallelism, int(initial or spark.conf.get("spark.sql.shuffle.partitions")))

@@ -53,8 +53,9 @@ class Table:
 
 def folder_name(text: Column) -> Column:
     """Any text as a portable folder name: URL encoding with ``~`` for ``%``, or a digest if that is too long."""
+    encoded = F.translate(F.url_encode(text), "%", "~")
     # Spark would escape "*", and files both "" and its own "__..." placeholder under null.
-    encoded = F.regexp_replace(F.replace(F.translate(F.url_encode(text), "%", "~"), F.lit("*"), F.lit("~2A")), "^_", "~5F")
+    encoded = F.regexp_replace(F.replace(encoded, F.lit("*"), F.lit("~2A")), "^_", "~5F")
     return (
         F.when(text.rlike(rf"\A[A-Za-z0-9.-]{{1,{_LONGEST_NAME}}}\z"), text)
         .when(text == "", "~")
@@ -105,12 +106,13 @@ class Store:
         Keyword arguments pick folders by their text, such as ``product_id="BTC-USD"``.
         """
         folders = self.folders(table.name)
-        rows = self._load(table, folders, partition)
+        rows = self.read_folders(table, folders, **partition)
         if table.key and len(folders) > 1:
             rows = latest(rows, table.key, (*table.version, "commit"))
         return rows.drop("commit")
 
-    def _load(self, table: Table, folders: list[str], partition: Mapping[str, str]) -> DataFrame:
+    def read_folders(self, table: Table, folders: list[str], **partition: str) -> DataFrame:
+        """All rows in some of a table's folders, superseded ones too, with the id of their ``commit``."""
         columns = f"{table.schema}, commit string"
         if table.format == "text":
             # Without a single partition folder, Spark would look for the partition columns in the text.
@@ -145,12 +147,12 @@ class Store:
     def append(self, rows: Mapping[Table, DataFrame]) -> None:
         """Add rows to several tables in one commit."""
         with self.commit() as commit:
-            commit.append_all(rows)
+            commit.write_all(rows)
 
     def replace(self, rows: Mapping[Table, DataFrame]) -> None:
         """Make these the only rows of several tables, in one commit."""
         with self.commit() as commit:
-            concurrently(self.spark, lambda item: commit.replace(*item), rows.items())
+            commit.write_all(rows, replacing=True)
 
     def upsert(self, rows: Mapping[Table, DataFrame]) -> None:
         """Insert rows into keyed tables, or replace those that they supersede, in one commit.
@@ -170,7 +172,7 @@ class Store:
 
 @dataclass(frozen=True)
 class Commit:
-    """Writes in progress, at most one per table. Each returns the rows it wrote, read back."""
+    """Writes in progress, at most one per table."""
 
     store: Store
     id: str
@@ -185,18 +187,26 @@ class Commit:
         return F.concat_ws("/", F.lit(self.folder(table.name)), *parts)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows; for a keyed table, at most one per key."""
-        return self._write(table, rows, self.folder(table.name))
-
-    def append_all(self, rows: Mapping[Table, DataFrame]) -> None:
-        """Add rows to several tables side by side."""
-        concurrently(self.store.spark, lambda item: self.append(*item), rows.items())
+        """Add rows, at most one per key if the table has one, and return them as read back."""
+        return self._write_and_read(table, rows, self.folder(table.name))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make these the table's only rows."""
-        return self._write(table, rows, self.folder(table.name, replacing=True))
+        """Make these the table's only rows, and return them as read back."""
+        return self._write_and_read(table, rows, self.folder(table.name, replacing=True))
+
+    def write_all(self, rows: Mapping[Table, DataFrame], replacing: bool = False) -> None:
+        """Append to, or replace, several tables side by side."""
+
+        def write(table: Table) -> None:
+            self._write(table, rows[table], self.folder(table.name, replacing))
+
+        concurrently(self.store.spark, write, rows)
+
+    def _write_and_read(self, table: Table, rows: DataFrame, folder: str) -> DataFrame:
+        self._write(table, rows, folder)
+        return self.store.read_folders(table, [folder]).drop("commit")
 
-    def _write(self, table: Table, rows: DataFrame, folder: str) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame, folder: str) -> None:
         schema = StructType.fromDDL(table.schema)
         encoded = {name: folder_name(F.col(name)) for name in _text_partitions(table, schema)}
         writer = _arrange(table, rows.withColumns(encoded)).to(schema).write
@@ -206,4 +216,3 @@ class Commit:
             if files.any_match(self.store.spark, folder, pattern):
                 long_names = rows.where(encoded[name].startswith(_DIGEST)).selectExpr(f"{name} AS text")
                 long_names.distinct().write.parquet(f"{self.store.path}/_long_names/{uuid.uuid4().hex}")
-        return self.store._load(table, [folder], {}).drop("commit")

@@ -45,7 +45,9 @@ def read_dataset_files(spark: SparkSession, root: str) -> DataFrame:
     depth = files.depth(spark, root)
     path = r"regexp_replace(url_decode(replace(_metadata.file_path, '+', '%2B')), '^[^/]*(//[^/]*)?/', '')"
     whole = spark.read.text(root, wholetext=True, recursiveFileLookup=True).selectExpr(
-        f"slice(split({path}, '/'), {depth + 1}, 1024) AS parts", "_metadata.file_modification_time AS ingest_ts", "value"
+        f"slice(split({path}, '/'), {depth + 1}, 1024) AS parts",
+        "_metadata.file_modification_time AS ingest_ts",
+        "value",
     )
     lines = r"posexplode(split(regexp_replace(value, '\r?\n\\z', ''), '\r?\n')) AS (index, line)"
     return (

@@ -35,11 +35,12 @@ def start_closed_bars(
         .when(F.col("ingest_ts") < F.col("traded_at"), "from_the_future")
     )
     judged = trades.withColumn("reason", reason)
+    window, sequence = F.window("traded_at", f"{width} seconds"), trade_sequence().alias("sequence")
     bars = (
         judged.where("reason IS NULL")
         .withWatermark("traded_at", f"{patience} seconds")
         # From here on the window is the only event time, so ids are remembered exactly while their bar is open.
-        .select(F.window("traded_at", f"{width} seconds"), "trade_id", *PRODUCT, "price", "size", trade_sequence().alias("sequence"))
+        .select(window, "trade_id", *PRODUCT, "price", "size", sequence)
         .dropDuplicates(["trade_id", "window"])
         .groupBy("window", *PRODUCT)
         .agg(*bar_values(F.col("sequence")))

@@ -16,12 +16,13 @@ from wickwork.functions.indicators import SNAPSHOT_INDICATORS, STANDARD, Periods
 from wickwork.functions.times import DAY, seconds
 from wickwork.jobs.candles import SERIES_SCHEMA
 from wickwork.operators.candles import CANDLE_KEY, CANDLE_VERSION, lookback, starting_within, time_span, usable_candles
-from wickwork.operators.skew import broadcast_if_small
+from wickwork.operators.skew import as_lookup
 from wickwork.operators.snapshots import snapshot
 from wickwork.schemas import PRODUCT
+from wickwork.sources.files import staging
 from wickwork.sources.store import Store, Table
 from wickwork.streaming.bars import CLOSED_BARS, start_closed_bars
-from wickwork.streaming.sinks import append_to_feed, feed_path, for_each_batch
+from wickwork.streaming.sinks import COMMITS_BETWEEN_COMPACTIONS, append_to_feed, feed_path, for_each_batch
 
 _RUNNING = ("rolling_avg", "ema", "rsi", "bollinger_upper", "bollinger_lower")
 _CLOSE = "provider string, product_id string, start timestamp, close double"
@@ -46,8 +47,9 @@ def update_snapshots(candles: DataFrame, store: Store, periods: Periods = STANDA
     with a product's whole history is cut down to its last day by many tasks. Repeating a batch changes nothing.
     """
     arrivals = usable_candles(candles)
-    touched = arrivals.groupBy(*PRODUCT).agg(F.max("start").alias("newest")).join(store.read(SNAPSHOTS), list(PRODUCT), "left")
-    moments = broadcast_if_small(touched.select(*PRODUCT, F.greatest("newest", "as_of").alias("as_of")))
+    touched = arrivals.groupBy(*PRODUCT).agg(F.max("start").alias("newest"))
+    touched = touched.join(store.read(SNAPSHOTS), list(PRODUCT), "left")
+    moments = as_lookup(touched.select(*PRODUCT, F.greatest("newest", "as_of").alias("as_of")))
 
     def last_day(rows: DataFrame) -> DataFrame:
         return lookback(rows.join(moments, list(PRODUCT)), F.col("as_of"))
@@ -58,13 +60,22 @@ def update_snapshots(candles: DataFrame, store: Store, periods: Periods = STANDA
     store.upsert({SNAPSHOTS: snapshot(series, (*PRODUCT, "as_of"), periods)})
 
 
+def forget_old_candles(store: Store) -> None:
+    """Rewrite ``RECENT_CANDLES`` without those that have dropped out of their product's last day."""
+    candles = store.read(RECENT_CANDLES).join(store.read(SNAPSHOTS).select(*PRODUCT, "as_of"), list(PRODUCT))
+    store.replace({RECENT_CANDLES: lookback(candles, F.col("as_of"))})
+
+
 def start_snapshots(candles: DataFrame, store: Store, periods: Periods = STANDARD) -> StreamingQuery:
     """Keep ``SNAPSHOTS`` current as new, late and corrected candles arrive in any order."""
 
     def update(batch: DataFrame) -> None:
-        update_snapshots(batch, store, periods)
+        with staging(store.spark):
+            update_snapshots(batch, store, periods)
+        if len(store.folders(RECENT_CANDLES.name)) > COMMITS_BETWEEN_COMPACTIONS:
+            forget_old_candles(store)
 
-    return for_each_batch(candles, store, "snapshots", update, [SNAPSHOTS, RECENT_CANDLES])
+    return for_each_batch(candles, store, "snapshots", update, [SNAPSHOTS])
 
 
 def running_indicators(bars: DataFrame, periods: Periods = STANDARD) -> DataFrame:

@@ -28,7 +28,11 @@ ORDER_SCORES = Table(
 
 def start_order_merge(reports: DataFrame, store: Store) -> StreamingQuery:
     """Keep each order's latest state. The table compares versions, so an old report that comes late loses."""
-    return for_each_batch(typed_reports(reports), store, "orders", lambda batch: store.upsert({ORDERS: batch}), [ORDERS])
+
+    def upsert(batch: DataFrame) -> None:
+        store.upsert({ORDERS: batch})
+
+    return for_each_batch(typed_reports(reports), store, "orders", upsert, [ORDERS])
 
 
 def start_order_scoring(reports: DataFrame, store: Store, model: str, version: str | None = None) -> StreamingQuery:

@@ -29,7 +29,8 @@ def start_dead_lettering(store: Store, **queues: DataFrame) -> StreamingQuery:
     """Gather the rejected messages of the ``collection``, ``prompt`` and ``task`` queues in one feed."""
     rejected = (dead_letters(JUDGES[queue](messages), queue) for queue, messages in queues.items())
     # Judging comes first, so that only the ids of rejected messages have to be remembered.
-    return append_to_feed(reduce(DataFrame.union, rejected).dropDuplicates(["queue", "message_id"]), store, DEAD_LETTERS)
+    first_failures = reduce(DataFrame.union, rejected).dropDuplicates(["queue", "message_id"])
+    return append_to_feed(first_failures, store, DEAD_LETTERS)
 
 
 def start_collector(messages: DataFrame, store: Store) -> StreamingQuery:
@@ -37,7 +38,9 @@ def start_collector(messages: DataFrame, store: Store) -> StreamingQuery:
     return for_each_batch(messages, store, "collector", lambda batch: collect(batch, store), [MESSAGES])
 
 
-def start_insights(messages: DataFrame, candles: Callable[[], DataFrame], store: Store, analyst: Analyst) -> StreamingQuery:
+def start_insights(
+    messages: DataFrame, candles: Callable[[], DataFrame], store: Store, analyst: Analyst
+) -> StreamingQuery:
     """Run the insight job on every batch, each time on the candle table as ``candles()`` then returns it."""
 
     def answer(batch: DataFrame) -> None:
