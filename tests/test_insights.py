@@ -90,6 +90,13 @@ def test_prompts_state_their_context_and_messages_answer_them(result, data):
         assert messages == {key: hashlib.sha256(row["prompt"].encode()).hexdigest() for key, row in prompts.items()}
 
 
+def test_the_outbox_has_one_entry_per_insight_and_per_completed_training(result):
+    insights = [("insight", key) for key in result("request_context")["message_id"].to_pylist()]
+    completed = [row for row in result("run_training_tasks").to_pylist() if row["status"] == "completed"]
+    found = [(row["kind"], row["message_id"]) for row in result("notification_outbox").to_pylist()]
+    assert sorted(found) == sorted([*insights, *(("training_completion", row["message_id"]) for row in completed)])
+
+
 def test_each_distinct_request_is_sent_until_it_is_answered(spark, store, calls_made):
     configs = frame(spark, "llm_configs", [{"client_name": "c", "api_style": "chat", "model_name": "m"}])
     calls = frame(

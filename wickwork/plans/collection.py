@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickwork.jobs.collection import BAD_ELEMENTS, CANDLES, ORDERS, collect, tally
 from wickwork.jobs.queues import dispatch
 from wickwork.operators.candles import CANDLE_KEY, lookback, newest
-from wickwork.operators.elements import bad_elements, inspect_elements, positions
+from wickwork.operators.elements import bad_elements, inspect_elements, labelled_candles, positions
 from wickwork.operators.messages import COLLECTION_BODY, judge_collection, judge_prompts, once, parse_bodies
 from wickwork.operators.snapshots import snapshot
 from wickwork.operators.versions import latest
@@ -60,6 +60,12 @@ def dispatch_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     return tasks.select("message_id", "action", "reason", "correlation_id", "dataset_key")
 
 
+def extract_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend-labelled candles inside historical messages, without storing them."""
+    messages = once(read_table(spark, data_dir, "collection_messages"))
+    return labelled_candles(inspect_elements(judge_collection(messages))).drop("ingest_ts")
+
+
 def union_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entry and exit orders of all messages as one typed table with exact amounts."""
     return positions(once(read_table(spark, data_dir, "collection_messages")))

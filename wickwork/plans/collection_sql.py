@@ -155,7 +155,9 @@ SELECT message_id, position, provider, product_id,
 FROM ({_ELEMENTS}) WHERE route = 'candles' AND reason IS NULL
 """
 
-COLLECT_CANDLES = f"SELECT * EXCLUDE (ingest_ts) FROM ({_CANDLES})"
+EXTRACT_CANDLES = f"SELECT * EXCLUDE (ingest_ts) FROM ({_CANDLES})"
+
+COLLECT_CANDLES = EXTRACT_CANDLES
 
 COLLECT_ORDERS = f"""
 SELECT message_id, position, provider, product_id, {split_of("message_id")} AS split,

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wickwork.functions.indicators import SNAPSHOT_INDICATORS
 from wickwork.jobs.chat import DELIVERIES, deliver, run_calls
 from wickwork.jobs.insights import INSIGHTS, Analyst, answer_requests, dry_run_analyst, notifications
+from wickwork.jobs.queues import OUTBOX
+from wickwork.jobs.training import run_training
 from wickwork.operators.chat import REQUEST, with_request
 from wickwork.operators.insights import accepted_requests, with_context, with_prompt
 from wickwork.operators.messages import judge_prompts, once
@@ -70,6 +72,14 @@ def generate_live_insights(spark: SparkSession, data_dir: str, client_name: str
     return insights.join(deliveries, "message_id", "left").fillna({"delivered": False})
 
 
+def notification_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What waits to be sent once both queues are worked off: dry-run insights and training completion records."""
+    store = _answered(spark, data_dir, dry_run_analyst(spark, DEFAULT_PROVIDER))
+    tasks, lines = read_table(spark, data_dir, "task_messages"), read_for_parsing(spark, data_dir, "dataset_lines")
+    run_training(tasks, lines, store)
+    return store.read(OUTBOX)
+
+
 def chat_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request for every model call in its client's shape, or why there can be none."""
     calls = read_table(spark, data_dir, "chat_calls").dropDuplicates(["call_id"])
