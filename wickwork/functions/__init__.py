@@ -1 +1 @@
-"""Column expressions: everything here works on one row and stays inside the JVM."""
+"""Formulas and formats that work on one row at a time."""

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 CANDLE_INDICATORS = (
     "rolling_avg",
@@ -23,6 +23,17 @@ CANDLE_INDICATORS = (
     "volume_change",
 )
 SNAPSHOT_INDICATORS = (*CANDLE_INDICATORS, "daily_high", "daily_low", "buying_momentum", "selling_momentum")
+CLOSE_INDICATORS = (
+    "rolling_avg",
+    "bollinger_upper",
+    "bollinger_lower",
+    "price_change",
+    "gain",
+    "loss",
+    "avg_gain",
+    "avg_loss",
+    "rsi",
+)
 
 _VANISHING_WEIGHT = 1e-150
 
@@ -60,8 +71,8 @@ class Periods:
 STANDARD = Periods()
 
 
-def close_indicators(periods: Periods = STANDARD) -> dict[str, Column]:
-    """Every indicator that follows from the ``closes`` column alone, by name.
+def with_formulas(rows: DataFrame, periods: Periods = STANDARD) -> DataFrame:
+    """Add the ``CLOSE_INDICATORS``, which follow from the ``closes`` column alone.
 
     The RSI uses plain means rather than Wilder's smoothing, and is null where nothing was lost.
     """
@@ -69,25 +80,32 @@ def close_indicators(periods: Periods = STANDARD) -> dict[str, Column]:
     averaged = closes[: periods.average]
     # Summing offsets from the newest close keeps the mean and the bands of a flat series exact.
     offsets = " + ".join(f"({close} - {closes[0]})" for close in averaged[1:])
-    mean = f"({closes[0]} + ({offsets}) / {periods.average})"
-    squares = " + ".join(f"pow({close} - {mean}, 2)" for close in averaged)
-    band = f"{periods.band_deviations}D * sqrt(({squares}) / {periods.average - 1})"
+    squares = " + ".join(f"pow({close} - rolling_avg, 2)" for close in averaged)
 
-    steps = list(zip(closes, closes[1:]))[: periods.rsi]
+    steps = list(pairwise(closes))[: periods.rsi]
     gains = [f"greatest({new} - {old}, 0D)" for new, old in steps]
     losses = [f"greatest({old} - {new}, 0D)" for new, old in steps]
-    gained, lost = f"({' + '.join(gains)})", f"({' + '.join(losses)})"
-    rows = " + ".join(f"int({new} IS NOT NULL)" for new, _ in steps)
-
-    formulas = {
-        "rolling_avg": mean,
-        "bollinger_upper": f"{mean} + {band}",
-        "bollinger_lower": f"{mean} - {band}",
-        "price_change": f"{closes[0]} - {closes[1]}",
-        "gain": gains[0],
-        "loss": losses[0],
-        "avg_gain": f"{gained} / ({rows})",
-        "avg_loss": f"{lost} / ({rows})",
-        "rsi": f"100 * ({gained} / ({gained} + nullif({lost}, 0D)))",
-    }
-    return {name: F.expr(formula) for name, formula in formulas.items()}
+    present = [f"int({new} IS NOT NULL)" for new, _ in steps]
+
+    return (
+        rows.selectExpr(
+            "*",
+            f"{closes[0]} + ({offsets}) / {periods.average} AS rolling_avg",
+            f"{' + '.join(gains)} AS _gained",
+            f"{' + '.join(losses)} AS _lost",
+            f"{' + '.join(present)} AS _periods",
+        )
+        .selectExpr("*", f"{periods.band_deviations}D * sqrt(({squares}) / {periods.average - 1}) AS _band")
+        .selectExpr(
+            *rows.columns,
+            "rolling_avg",
+            "rolling_avg + _band AS bollinger_upper",
+            "rolling_avg - _band AS bollinger_lower",
+            f"{closes[0]} - {closes[1]} AS price_change",
+            f"{gains[0]} AS gain",
+            f"{losses[0]} AS loss",
+            "_gained / _periods AS avg_gain",
+            "_lost / _periods AS avg_loss",
+            "IF(_lost > 0, 100 * (_gained / (_gained + _lost)), NULL) AS rsi",
+        )
+    )

@@ -24,16 +24,19 @@ def finite(name: str) -> Column:
     return F.when(is_finite(name), F.col(name)).alias(name)
 
 
+def _read_number(text: Column) -> Column:
+    return F.when(text.rlike(_PADDED_NUMBER), text).try_cast("double")
+
+
 def parse_double(text: Column) -> Column:
     """A finite decimal number, with optional sign, exponent and outer spaces; null for any other text."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_PADDED_NUMBER) & is_finite(value), value)
+    return F.nullif(F.nullif(_read_number(text), F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_amount(text: Column) -> Column:
     """Like ``parse_double``, but exact to 18 decimals (half up); null if 20 whole digits are too few."""
     # The cast expands the exponent digit by digit, so extreme ones are settled on the double first.
-    magnitude = F.abs(parse_double(text))
+    magnitude = F.abs(_read_number(text))
     return F.when(magnitude < 1e-19, "0").when(magnitude <= 1e20, text).try_cast(AMOUNT)
 
 

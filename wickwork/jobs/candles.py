@@ -55,11 +55,11 @@ def merge_increment(candles: DataFrame, store: Store) -> None:
     store.upsert({CANDLES: with_date(usable_candles(candles)), UNUSABLE_CANDLES: unusable})
 
 
-def _news(arrivals: DataFrame, store: Store) -> DataFrame:
+def _news(arrivals: DataFrame, table: DataFrame) -> DataFrame:
     """The arrivals that the indicator table has no equal or later version of; only their dates are read."""
     dates = [row.date for row in arrivals.select("date").distinct().collect()]
     version = F.struct(*CANDLE_VERSION)
-    stored = store.read(INDICATORS).where(F.col("date").isin(dates)).select(*CANDLE_KEY, version.alias("stored"))
+    stored = table.where(F.col("date").isin(dates)).select(*CANDLE_KEY, version.alias("stored"))
     compared = arrivals.join(stored, list(CANDLE_KEY), "left")
     return compared.where(F.col("stored").isNull() | (version > F.col("stored"))).drop("stored")
 
@@ -76,9 +76,10 @@ def refresh_indicators(candles: DataFrame, store: Store, periods: Periods = STAN
         return
 
     with staging(store.spark):
-        arrivals = stage(_news(stage(arrivals), store))
+        table = store.read(INDICATORS)
+        arrivals = stage(_news(arrivals, table))
         since = as_lookup(arrivals.groupBy(*PRODUCT).agg(F.min("start").alias("since")))
-        stored = store.read(INDICATORS).join(since, list(PRODUCT))
+        stored = table.join(since, list(PRODUCT))
         run_up = latest(stored.where("start < since"), PRODUCT, ["start"], periods.closes - 1)
         known = stage(run_up.unionByName(stored.where("start >= since")))
 

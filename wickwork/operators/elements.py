@@ -43,7 +43,9 @@ def inspect_elements(judged: DataFrame) -> DataFrame:
     """
 
     def lacks(*names: str) -> str:
-        return " OR ".join(f"(fields.{name} IS NULL AND variant_get(element, '$.{name}') IS NULL)" for name in names)
+        """A member that is present as null is not lacking, so the keys decide; few elements get that far."""
+        any_null = " OR ".join(f"fields.{name} IS NULL" for name in names)
+        return f"({any_null}) AND size(array_except(array{names}, json_object_keys(to_json(element)))) > 0"
 
     flaw = rf"""CASE
         WHEN position IS NULL THEN NULL

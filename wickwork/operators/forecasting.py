@@ -20,6 +20,9 @@ FORECAST_FEATURES = (
     "try_divide(avg_gain - avg_loss, avg_gain + avg_loss)",
 )
 
+# Ratios are clipped to this, as implausible prices could make one infinite.
+_LIMIT = 1_000_000
+
 
 def forecast_samples(series: DataFrame, cut: Column) -> DataFrame:
     """Each candle that has a successor, labelled with that successor's trend and split by time.
@@ -28,7 +31,7 @@ def forecast_samples(series: DataFrame, cut: Column) -> DataFrame:
     candle per product in between is neither, so nothing after the cut leaks into training.
     """
     candles = series.select(*PRODUCT, "start", *OHLCV, closed_up().alias("up")).drop("volume")
-    features = (f"IF(abs({ratio}) < double('Infinity'), {ratio}, 0D)" for ratio in FORECAST_FEATURES)
+    features = (f"greatest(least(coalesce({ratio}, 0D), {_LIMIT}), -{_LIMIT})" for ratio in FORECAST_FEATURES)
     split = F.when(F.col("next_start") <= cut, "train").when(F.col("start") > cut, "validation")
     rows = with_indicators(candles, ahead=("start", "up")).withColumn("split", split)
     return rows.where("next_start IS NOT NULL AND split IS NOT NULL").selectExpr(

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.indicators import STANDARD, Periods, close_indicators
+from wickwork.functions.indicators import CLOSE_INDICATORS, STANDARD, Periods, with_formulas
 from wickwork.functions.times import day_number
 from wickwork.schemas import PRODUCT
 from wickwork.session import task_count
@@ -120,9 +120,9 @@ def along_series(
     return joined.selectExpr(*series.columns, *outputs)
 
 
-def recent_closes(periods: Periods = STANDARD) -> Column:
-    """The ``closes`` array that the indicator formulas read, from the output of ``along_series``."""
-    return F.expr(f"array(close, {', '.join(f'close_{age}' for age in range(1, periods.closes))})")
+def _with_formulas(rows: DataFrame, periods: Periods) -> DataFrame:
+    earlier = ", ".join(f"close_{age}" for age in range(1, periods.closes))
+    return with_formulas(rows.selectExpr("*", f"array(close, {earlier}) AS closes"), periods)
 
 
 def with_ema(series: DataFrame, periods: Periods = STANDARD) -> DataFrame:
@@ -132,9 +132,8 @@ def with_ema(series: DataFrame, periods: Periods = STANDARD) -> DataFrame:
 
 def with_close_indicators(series: DataFrame, periods: Periods = STANDARD) -> DataFrame:
     """Add the moving average, the Bollinger bands, the price change, gain and loss, and the RSI."""
-    formulas = close_indicators(periods)
-    rows = along_series(series, {"close": periods.closes - 1}).withColumn("closes", recent_closes(periods))
-    return rows.withColumns(formulas).selectExpr(*series.columns, *formulas)
+    rows = along_series(series, {"close": periods.closes - 1})
+    return _with_formulas(rows, periods).selectExpr(*series.columns, *CLOSE_INDICATORS)
 
 
 def with_changes(series: DataFrame) -> DataFrame:
@@ -148,11 +147,9 @@ def with_indicators(
     series: DataFrame, periods: Periods = STANDARD, ema_of: str = "close", ahead: Sequence[str] = ()
 ) -> DataFrame:
     """Add all per-candle indicators in one pass; ``volume_change`` only if the series has volumes."""
-    formulas = close_indicators(periods)
-    behind = {"close": periods.closes - 1}
+    behind, added = {"close": periods.closes - 1}, [*CLOSE_INDICATORS, "ema", *(f"next_{name}" for name in ahead)]
     if "volume" in series.columns:
         behind["volume"] = 1
-        formulas["volume_change"] = F.expr("volume - volume_1")
-    rows = along_series(series, behind, ahead, ema_of, periods).withColumn("closes", recent_closes(periods))
-    following = (f"next_{name}" for name in ahead)
-    return rows.withColumns(formulas).selectExpr(*series.columns, *formulas, "ema", *following)
+        added.append("volume - volume_1 AS volume_change")
+    rows = along_series(series, behind, ahead, ema_of, periods)
+    return _with_formulas(rows, periods).selectExpr(*series.columns, *added)

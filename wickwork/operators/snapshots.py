@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.indicators import SNAPSHOT_INDICATORS, STANDARD, Periods, close_indicators
+from wickwork.functions.indicators import SNAPSHOT_INDICATORS, STANDARD, Periods, with_formulas
 from wickwork.schemas import PRODUCT
 
 
 def finish_snapshot(summary: DataFrame, keep: Sequence[str], periods: Periods) -> DataFrame:
     """Add what follows from ``closes`` to a day's summary, and blank it all if the candles are too few."""
     guarded = (f"IF(n_candles >= {periods.least_candles}, {name}, NULL) AS {name}" for name in SNAPSHOT_INDICATORS)
-    return summary.withColumns(close_indicators(periods)).selectExpr(*keep, "n_candles", *guarded)
+    return with_formulas(summary, periods).selectExpr(*keep, "n_candles", *guarded)
 
 
 def snapshot(series: DataFrame, keys: Sequence[str] = PRODUCT, periods: Periods = STANDARD) -> DataFrame:

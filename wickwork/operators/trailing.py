@@ -96,6 +96,15 @@ def _with_totals(rows: DataFrame) -> DataFrame:
     )
 
 
+def _ring(value: str, size: int, window: str) -> str:
+    """The values of the last ``size`` candles as an array, that of the n-th candle at index ``n % size``.
+
+    Unlike one ``lag`` per value, these share a single frame and are not put off by the lookups in between.
+    """
+    slots = (f"IF(NOT _is_lookup AND _seen % {size} = {slot}, {value}, NULL)" for slot in range(size))
+    return f"array({', '.join(f'last({slot}, true) OVER ({window} ROWS UNBOUNDED PRECEDING)' for slot in slots)})"
+
+
 def with_trailing_day(series: DataFrame) -> DataFrame:
     """Add the count, high, low and momentum of the closes in the 24 hours up to and including each candle."""
     rows = _with_part(_in_blocks(series), "yesterday", "NOT _today", _backward(_BLOCK)).where("_today")
@@ -111,7 +120,7 @@ def with_snapshot_as_of(
     slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Give each lookup the ``snapshot`` of its product's candles in the 24 hours up to its ``time``."""
-    decay = f"{periods.decay}D"
+    decay, depth = f"{periods.decay}D", periods.closes
     forward, backward = _forward(_SLICE), _backward(_SLICE)
     rows = _with_lookups(series.select(*PRODUCT, "start", "close", "volume"), lookups, time, slice_rows)
 
@@ -119,22 +128,24 @@ def with_snapshot_as_of(
     gap = f"coalesce(sum({weighted}) OVER ({backward} ROWS UNBOUNDED PRECEDING), 0D) AS yesterday_gap"
     rows = _with_part(rows, "yesterday", "NOT _today", backward, gap)
 
-    closes = (f"lag(close, {age}) IGNORE NULLS OVER ({forward})" for age in range(1, periods.closes + 1))
-    volumes = (
-        f"(lag(IF(_is_lookup, NULL, struct(volume)), {age}) IGNORE NULLS OVER ({forward})).volume"
-        for age in (1, 2)
+    # A null volume must take its turn like any other, so it travels as NaN.
+    rings = (
+        f"{_ring('close', depth, forward)} AS _closes",
+        f"{_ring('coalesce(volume, _nan)', 2, forward)} AS _volumes",
+    )
+    rows = rows.selectExpr(
+        "*", "double('NaN') AS _nan", f"count(close) OVER ({forward} ROWS UNBOUNDED PRECEDING) AS _seen"
     )
-    recent = (f"array({', '.join(closes)}) AS _closes", f"{' - '.join(volumes)} AS volume_change")
-    rows = _with_part(rows, "today", "_today", forward, *recent).where("_today")
+    rows = _with_part(rows, "today", "_today", forward, *rings).where("_today")
     rows = with_ema_gap(rows.selectExpr("*", "today_rows AS _row", "today_step AS _move"), _SLICE, periods)
 
     inherited = f"(coalesce(_overnight, 0D) + yesterday_gap) * pow({decay}, today_rows)"
     summary = _with_totals(rows.where("_is_lookup")).selectExpr(
         "_lookup.*",
         *_TOTALS,
-        "volume_change",
-        "slice(_closes, 1, int(n_candles)) AS closes",
-        f"_closes[0] - _gap - {inherited} AS ema",
+        "nanvl(_volumes[_seen % 2] - _volumes[1 - _seen % 2], NULL) AS volume_change",
+        f"transform(_closes, (_, age) -> IF(age < n_candles, _closes[pmod(_seen - age, {depth})], NULL)) AS closes",
+        f"_closes[_seen % {depth}] - _gap - {inherited} AS ema",
     )
     return finish_snapshot(summary, lookups.columns, periods)
 

@@ -21,7 +21,7 @@ from wickwork.search.vectors import by_length, contenders
 from wickwork.sources.store import Store, Table
 
 MOST_CELLS = 4096
-TRAINING_VECTORS = 100_000
+TRAINING_VECTORS_PER_CELL = 64
 
 # Only the commonest embedding lengths get centroids, which bounds their number; any other length is one cell.
 CLUSTERED_LENGTHS = 4
@@ -50,12 +50,13 @@ def _probes_needed(vectors: np.ndarray, centroids: np.ndarray, recall: float) ->
 def _train_centroids(logs: DataFrame, recall: float, seed: int) -> pa.Table:
     """Spherical k-means per length, on a sample of bounded size."""
     sizes = dict(logs.groupBy("length").count().orderBy(F.desc("count"), "length").take(CLUSTERED_LENGTHS))
+    cell_counts = {length: min(math.isqrt(size), MOST_CELLS) for length, size in sizes.items()}
 
     def train(sample: pa.Table) -> pa.Table:
         length = sample["length"][0].as_py()
         vectors = np.unique(to_unit_rows(sample["embedding"]).astype(np.float32), axis=0)
         vectors = np.random.default_rng(seed).permutation(vectors)
-        centroids = vectors[-min(math.isqrt(sizes[length]), MOST_CELLS) :]
+        centroids = vectors[-cell_counts[length] :]
         for _ in range(8):
             sums = centroids / 1000
             np.add.at(sums, _nearest(vectors, centroids), vectors)
@@ -64,7 +65,7 @@ def _train_centroids(logs: DataFrame, recall: float, seed: int) -> pa.Table:
         probes = np.full(len(cells), _probes_needed(vectors, centroids, recall), np.int32)
         return pa.table({"cell": cells, "centroid": to_lists(centroids), "probes": probes})
 
-    shares = {length: min(1.0, TRAINING_VECTORS / size) for length, size in sizes.items()}
+    shares = {length: min(1.0, TRAINING_VECTORS_PER_CELL * cell_counts[length] / size) for length, size in sizes.items()}
     sample = logs.select("length", "embedding").sampleBy("length", shares, seed)
     return sample.groupBy("length").applyInArrow(train, "cell bigint, centroid array<float>, probes int").toArrow()
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from wickwork.functions.indicators import SNAPSHOT_INDICATORS, STANDARD, Periods, close_indicators
+from wickwork.functions.indicators import SNAPSHOT_INDICATORS, STANDARD, Periods, with_formulas
 from wickwork.functions.times import DAY, seconds
 from wickwork.jobs.candles import SERIES_SCHEMA
 from wickwork.operators.candles import CANDLE_KEY, CANDLE_VERSION, lookback, starting_within, time_span, usable_candles
@@ -107,7 +107,7 @@ def running_indicators(bars: DataFrame, periods: Periods = STANDARD) -> DataFram
         )
     )
     start = F.timestamp_micros("micros").alias("start")
-    return advanced.withColumns(close_indicators(periods)).select(*PRODUCT, start, "close", *_RUNNING)
+    return with_formulas(advanced, periods).select(*PRODUCT, start, "close", *_RUNNING)
 
 
 def start_trade_indicators(trades: DataFrame, store: Store, periods: Periods = STANDARD) -> list[StreamingQuery]:

@@ -13,11 +13,17 @@ from wickwork.sources.store import Store, Table
 COMMITS_BETWEEN_COMPACTIONS = 100
 
 
-def _writer(rows: DataFrame, store: Store, name: str) -> DataStreamWriter:
-    for key, value in STATE_SETTINGS.items():
-        if rows.sparkSession.conf.get(key, None) is None:
-            rows.sparkSession.conf.set(key, value)
-    return rows.writeStream.option("checkpointLocation", f"{store.path}/_checkpoints/{name}")
+def _start(writer: DataStreamWriter, store: Store, name: str) -> StreamingQuery:
+    """Start with ``STATE_SETTINGS`` wherever the session has no opinion; a query copies its settings as it starts."""
+    conf = store.spark.conf
+    lacking = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
+    for key in lacking:
+        conf.set(key, STATE_SETTINGS[key])
+    try:
+        return writer.option("checkpointLocation", f"{store.path}/_checkpoints/{name}").start()
+    finally:
+        for key in lacking:
+            conf.unset(key)
 
 
 def feed_path(store: Store, table: Table) -> str:
@@ -27,7 +33,7 @@ def feed_path(store: Store, table: Table) -> str:
 
 def append_to_feed(rows: DataFrame, store: Store, table: Table) -> StreamingQuery:
     """Append rows exactly once through Spark's file sink."""
-    return _writer(rows, store, table.name).start(feed_path(store, table), "parquet")
+    return _start(rows.writeStream.format("parquet").option("path", feed_path(store, table)), store, table.name)
 
 
 def read_feed(store: Store, table: Table) -> DataFrame:
@@ -48,4 +54,4 @@ def for_each_batch(
         for table in compacting:
             store.compact(table, above=COMMITS_BETWEEN_COMPACTIONS)
 
-    return _writer(rows, store, name).outputMode("update").foreachBatch(run).start()
+    return _start(rows.writeStream.outputMode("update").foreachBatch(run), store, name)
