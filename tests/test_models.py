@@ -14,7 +14,9 @@ from wickwork.jobs.conversion import MALFORMED_LINES
 from wickwork.jobs.queues import OUTBOX
 from wickwork.ml import pooled, trees
 from wickwork.ml.arrays import Samples
-from wickwork.ml.ensembles import Boosting, Forest, importances
+from wickwork.ml.boosting import MOST_CELLS, Boosting
+from wickwork.ml.ensembles import importances
+from wickwork.ml.forest import Forest
 from wickwork.ml.grouped import TASK_ROWS, fit_groups, sample_counts, score_groups
 from wickwork.ml.logistic import Logistic, with_logistic_score
 from wickwork.schemas import PRODUCT
@@ -80,9 +82,13 @@ def test_a_split_is_the_best_of_all_possible():
 
 def test_trees_respect_their_depth_and_constant_features_give_no_split():
     random = np.random.default_rng(1)
-    labels, fit = random.integers(0, 2, 500) * 1.0, Forest(trees=3, max_depth=3).array_fitter()
-    assert all(7 < len(tree) <= 15 for tree in trees.from_rows(fit(Samples(random.random((500, 2)), labels))))
-    assert [len(tree) for tree in trees.from_rows(fit(Samples(np.ones((500, 2)), labels)))] == [1, 1, 1]
+
+    def node_counts(features: np.ndarray) -> list[int]:
+        train = Samples(features, random.integers(0, 2, 500) * 1.0, np.ones(500, int))
+        return [len(tree) for tree in trees.from_rows(Forest(trees=3, max_depth=3).array_fitter()(train))]
+
+    assert all(7 < count <= 15 for count in node_counts(random.random((500, 2))))
+    assert node_counts(np.ones((500, 2))) == [1, 1, 1]
 
 
 def test_stopping_needs_a_strictly_higher_auc():
@@ -197,6 +203,20 @@ def test_queued_tasks_are_carried_out_and_announced_once(spark, lines, store):
     assert store.read(scoring.PREDICTION_REPORTS).count() == 2
 
 
+@pytest.mark.parametrize("most_cells", [MOST_CELLS, 0])
+def test_the_curve_of_a_table_fit_describes_its_trees_on_the_raw_samples(samples, most_cells):
+    hot = samples.where("product_id = 'hot'")
+    model = Boosting(iterations=4, max_depth=3, max_bins=8, keep_all=True).fit_table(hot, most_cells).toArrow()
+    rows, model = records(hot), model.sort_by("tree")
+    assert model.num_rows == 4
+    for size, point in enumerate(model.to_pylist(), 1):
+        scores = trees.apply_ensemble(model[:size], np.array([row["features"] for row in rows]))
+        scored = [row | {"score": score} for row, score in zip(rows, scores)]
+        likelihoods = [abs(1 - row["label"] - row["score"]) for row in scored if row["split"] == "train"]
+        assert 0.88 < point["val_auc"] == pytest.approx(pairwise_auc(held_out(scored, "hot")))
+        assert point["train_loss"] == pytest.approx(-np.log(likelihoods).mean())
+
+
 def test_boosting_saves_the_model_of_its_best_iteration(samples, store):
     hot = samples.where("product_id = 'hot'")
     curve = records(pooled_training.boost(hot, store, Boosting(iterations=12, patience=2, max_depth=3)))

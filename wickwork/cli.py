@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.jobs import candles, chat, collection, conversion, insights, logs, maintenance, scoring, training
-from wickwork.ml.ensembles import Boosting, Forest
+from wickwork.ml.boosting import Boosting
+from wickwork.ml.forest import Forest
 from wickwork.operators.candles import newest
 from wickwork.plans.catalog import all_queries
 from wickwork.search.index import build_index

@@ -5,13 +5,26 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from wickwork.functions.vectors import to_matrix
 
 
 class Samples(NamedTuple):
-    """One split of one group."""
+    """One split of one group; each row stands for ``counts`` equal samples."""
 
     features: np.ndarray
     labels: np.ndarray
+    counts: np.ndarray
+
+
+def split_arrays(rows: pa.Table, split: str) -> Samples:
+    """A split's rows in a canonical order, so that a model does not depend on how they were shuffled."""
+    rows = rows.filter(pc.equal(rows["split"], split))
+    features, labels = to_matrix(rows["features"]), rows["label"].to_numpy().astype(np.float64)
+    order = np.lexsort((labels, *features.T))
+    return Samples(features[order], labels[order], rows["count"].to_numpy()[order])
 
 
 def probability(margins: np.ndarray) -> np.ndarray:
@@ -19,8 +32,14 @@ def probability(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def auc(scores: np.ndarray, labels: np.ndarray) -> float:
+def log_loss(margins: np.ndarray, samples: Samples) -> float:
+    """The mean natural-log loss of these log odds."""
+    return np.average(np.logaddexp(0, (1 - 2 * samples.labels) * margins), weights=samples.counts)
+
+
+def auc(scores: np.ndarray, samples: Samples) -> float:
     """The exact area under the ROC curve, with ties counting half."""
     _, tie = np.unique(scores, return_inverse=True)
-    positives, negatives = np.bincount(tie, labels), np.bincount(tie, 1 - labels)
+    positives = np.bincount(tie, samples.counts * samples.labels)
+    negatives = np.bincount(tie, samples.counts) - positives
     return positives @ (negatives.cumsum() - negatives / 2) / (positives.sum() * negatives.sum())

@@ -1,29 +1,18 @@
-"""Random forests and boosted trees, as learners whose models are rows of ``trees.TREE_SCHEMA``."""
+"""What forests and boosted trees share once they are rows of ``trees.TREE_SCHEMA``."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import asdict, dataclass
-from functools import partial
-from itertools import accumulate
-from typing import ClassVar
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wickwork.functions.vectors import to_matrix
-from wickwork.ml import pooled
-from wickwork.ml.trees import TREE_SCHEMA, apply_tree, from_rows, grow_boosted, grow_forest, stopping_point
-from wickwork.operators.metrics import evaluate
 from wickwork.schemas import PRODUCT
-from wickwork.sources.files import stage, staging_path
+from wickwork.sources.files import staging_path
 
 
-def _saved_trees(spark: SparkSession, model: Model, kind: str, value: str) -> DataFrame:
+def tree_rows(spark: SparkSession, model: Model, kind: str, value: str) -> DataFrame:
     """An MLlib ensemble as tree rows, read from the node table that it saves. ``value`` is SQL over a node."""
     path = staging_path(spark)
     model.save(path)
@@ -36,118 +25,6 @@ def _saved_trees(spark: SparkSession, model: Model, kind: str, value: str) -> Da
     return ordered.select(F.lit(kind).alias("kind"), "tree", "nodes")
 
 
-@dataclass(frozen=True)
-class Forest:
-    """Trees on bootstrap samples, each split choosing among the square root of the features."""
-
-    trees: int = 100
-    max_depth: int = 6
-    seed: int = 42
-    max_bins: int = 64
-
-    schema: ClassVar[str] = TREE_SCHEMA
-    splits: ClassVar[tuple[str, ...]] = ("train",)
-
-    def estimator(self) -> RandomForestClassifier:
-        return RandomForestClassifier(
-            numTrees=self.trees,
-            maxDepth=self.max_depth,
-            maxBins=self.max_bins,
-            featureSubsetStrategy="sqrt",
-            seed=self.seed,
-        )
-
-    def fit_table(self, samples: DataFrame) -> DataFrame:
-        share = "impurityStats[1] / (impurityStats[0] + impurityStats[1])"
-        return _saved_trees(samples.sparkSession, pooled.fit(self.estimator(), samples), "forest", share)
-
-    def array_fitter(self) -> Callable[..., pa.Table]:
-        return partial(grow_forest, **asdict(self))
-
-
-@dataclass(frozen=True)
-class Boosting:
-    """Boosted trees on logistic loss that stop once ``patience`` iterations bring no higher validation AUC.
-
-    The model ends at the best iteration; with ``keep_all`` it also has the trees that were tried after it.
-    MLlib, which fits the large groups, has no counterpart to ``l2``, ``least_gain`` and ``least_weight``, draws
-    features per split rather than per tree, and does not shrink its first tree.
-    """
-
-    iterations: int = 100
-    patience: int = 10
-    max_depth: int = 6
-    rate: float = 0.1
-    row_share: float = 0.8
-    feature_share: float = 0.8
-    l2: float = 1.0
-    least_gain: float = 1.0
-    least_weight: float = 1.0
-    seed: int = 42
-    max_bins: int = 128
-    keep_all: bool = False
-
-    schema: ClassVar[str] = TREE_SCHEMA
-    splits: ClassVar[tuple[str, ...]] = ("train", "validation")
-
-    def fit_table(self, samples: DataFrame) -> DataFrame:
-        estimator = GBTClassifier(
-            maxIter=self.iterations,
-            maxDepth=self.max_depth,
-            maxBins=self.max_bins,
-            stepSize=self.rate,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            seed=self.seed,
-        )
-        # MLlib can only stop on loss, so its trees are cut afterwards. Its margins are half the log odds.
-        model = pooled.fit(estimator, samples.where("split = 'train'"))
-        log_odds = f"2 * prediction * array({', '.join(f'{weight}D' for weight in model.treeWeights)})[tree]"
-        trees = _saved_trees(samples.sparkSession, model, "boosted", log_odds)
-        curve = validation_curve(samples, trees.toArrow()).orderBy("iteration").collect()
-        best, last = stopping_point((row.val_auc for row in curve), self.patience)
-        return trees.where(F.col("tree") < (last if self.keep_all else best))
-
-    def array_fitter(self) -> Callable[..., pa.Table]:
-        return partial(grow_boosted, **asdict(self))
-
-
-def _margins(trees: list[np.ndarray], batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-    features = to_matrix(batch["features"])
-    return enumerate(accumulate(apply_tree(tree, features) for tree in trees), 1)
-
-
-def validation_curve(samples: DataFrame, model: pa.Table) -> DataFrame:
-    """The exact ``val_auc`` of one boosted model after each ``iteration``."""
-    trees = from_rows(model)
-
-    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for iteration, margins in _margins(trees, batch):
-                iterations = np.full(len(margins), iteration, np.int32)
-                yield pa.record_batch({"iteration": iterations, "label": batch["label"], "score": margins})
-
-    held_out = samples.where("split = 'validation'").select("label", "features")
-    scored = stage(held_out.mapInArrow(scores, "iteration int, label int, score double"))
-    return evaluate(scored, ["iteration"]).selectExpr("iteration", "auc AS val_auc")
-
-
-def training_curve(samples: DataFrame, model: pa.Table) -> DataFrame:
-    """The mean log loss, ``train_loss``, of one boosted model after each ``iteration``."""
-    trees = from_rows(model)
-
-    def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            against = 1 - 2 * batch["label"].to_numpy()
-            sums = [np.logaddexp(0, against * margins).sum() for _, margins in _margins(trees, batch)]
-            iterations = np.arange(1, len(sums) + 1, dtype=np.int32)
-            yield pa.record_batch({"iteration": iterations, "loss": sums, "samples": [len(batch)] * len(sums)})
-
-    train = samples.where("split = 'train'").select("label", "features")
-    sums = train.mapInArrow(losses, "iteration int, loss double, samples bigint")
-    return sums.groupBy("iteration").agg(F.expr("sum(loss) / sum(samples) AS train_loss"))
-
-
 def importances(trees: DataFrame, features: Sequence[str], keys: Sequence[str] = PRODUCT) -> DataFrame:
     """Each feature's share of the gain of all splits in its group's model; all 0 if there are none."""
     gains = F.array(*(F.expr(f"sum(IF(feature = {index}, gain, 0D))") for index in range(len(features))))

@@ -11,15 +11,13 @@ import time
 from collections.abc import Callable, Sequence
 from typing import Protocol
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wickwork.concurrency import Result, concurrently
 from wickwork.functions.vectors import to_matrix
-from wickwork.ml.arrays import Samples
+from wickwork.ml.arrays import split_arrays
 from wickwork.ml.trees import apply_ensemble
 from wickwork.operators.skew import split_groups
 from wickwork.schemas import PRODUCT
@@ -64,26 +62,19 @@ def has_both_labels(*splits: str) -> Column:
     return F.expr(" AND ".join(f"{name}_positives BETWEEN 1 AND {name}_samples - 1" for name in prefixes))
 
 
-def _split_arrays(group: pa.Table, split: str) -> Samples:
-    """A split's samples in a canonical order, so that a model does not depend on how they were shuffled."""
-    rows = group.filter(pc.equal(group["split"], split))
-    features, labels = to_matrix(rows["features"]), rows["label"].to_numpy().astype(np.float64)
-    order = np.lexsort((labels, *features.T))
-    return Samples(features[order], labels[order])
-
-
 def _fit_in_tasks(samples: DataFrame, learner: Learner, keys: Sequence[str], schema: str) -> DataFrame:
     fitter, splits = learner.array_fitter(), learner.splits
 
     def fit(group: pa.Table) -> pa.Table:
         began = time.monotonic()
-        model = fitter(*(_split_arrays(group, split) for split in splits))
+        model = fitter(*(split_arrays(group, split) for split in splits))
         constants = {name: group[name][0] for name in keys} | {"training_seconds": time.monotonic() - began}
         for name, value in constants.items():
             model = model.append_column(name, pa.repeat(value, model.num_rows))
         return model
 
-    return samples.repartition(task_count(samples.sparkSession), *keys).groupBy(*keys).applyInArrow(fit, schema)
+    spread = samples.repartition(task_count(samples.sparkSession), *keys).withColumn("count", F.lit(1))
+    return spread.groupBy(*keys).applyInArrow(fit, schema)
 
 
 def for_each_group(samples: DataFrame, groups: list[Row], action: Callable[[Row, DataFrame], Result]) -> list[Result]:

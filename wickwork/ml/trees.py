@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from wickwork.ml.arrays import Samples, auc, probability
+from wickwork.ml.arrays import Samples, auc, log_loss, probability
 
 TREE_SCHEMA = """kind string, tree int,
     nodes array<struct<feature: int, threshold: double, left: int, right: int, value: double, gain: double>>"""
@@ -128,15 +128,15 @@ def apply_tree(tree: np.ndarray, features: np.ndarray) -> np.ndarray:
 
 
 def grow_forest(train: Samples, *, trees: int, max_depth: int, max_bins: int, seed: int) -> pa.Table:
-    """The rows of one small group's forest; see ``ensembles.Forest``."""
+    """The rows of one small group's forest; see ``forest.Forest``."""
     random = np.random.default_rng(seed)
     bins = bin_features(train.features, max_bins)
-    count, width = train.features.shape
+    total, width = train.counts.sum(), train.features.shape[1]
 
     def offer(nodes: int) -> np.ndarray:
         return random.random((nodes, width)).argsort(1)[:, : math.ceil(math.sqrt(width))]
 
-    draws = (np.bincount(random.integers(count, size=count), minlength=count) * 1.0 for _ in range(trees))
+    draws = (random.multinomial(total, train.counts / total) * 1.0 for _ in range(trees))
     return to_rows("forest", [grow_tree(bins, drawn * train.labels, drawn, offer, max_depth) for drawn in draws])
 
 
@@ -165,14 +165,14 @@ def grow_boosted(
     keep_all: bool,
     **tree_limits: float,
 ) -> pa.Table:
-    """The rows of one small group's boosted trees; see ``ensembles.Boosting``."""
+    """The rows of one small group's boosted trees; see ``boosting.Boosting``."""
     random = np.random.default_rng(seed)
     bins = bin_features(train.features, max_bins)
     count, width = train.features.shape
-    trees: list[np.ndarray] = []
+    trees, train_losses, val_aucs = [], [], []
 
     def next_tree(margins: np.ndarray) -> np.ndarray:
-        drawn, score = random.random(count) < row_share, probability(margins)
+        drawn, score = random.binomial(train.counts, row_share), probability(margins)
         offered = random.permutation(width)[: max(1, int(feature_share * width))]
         gradient, curvature = drawn * (train.labels - score), drawn * score * (1 - score)
         tree = grow_tree(bins, gradient, curvature, lambda nodes: np.tile(offered, (nodes, 1)), **tree_limits)
@@ -185,19 +185,22 @@ def grow_boosted(
             trees.append(next_tree(margins))
             margins += apply_tree(trees[-1], train.features)
             held_out += apply_tree(trees[-1], validation.features)
-            yield auc(held_out, validation.labels)
+            train_losses.append(log_loss(margins, train))
+            val_aucs.append(auc(held_out, validation))
+            yield val_aucs[-1]
 
     best, last = stopping_point(aucs(), patience)
-    return to_rows("boosted", trees[: last if keep_all else best])
+    return to_rows("boosted", trees, train_loss=train_losses, val_auc=val_aucs)[: last if keep_all else best]
 
 
-def to_rows(kind: str, trees: list[np.ndarray]) -> pa.Table:
-    """Trees as rows of ``TREE_SCHEMA``."""
+def to_rows(kind: str, trees: list[np.ndarray], **more: list[float]) -> pa.Table:
+    """Trees as rows of ``TREE_SCHEMA``, with any ``more`` columns."""
     nodes = np.concatenate(trees)
     structs = pa.StructArray.from_arrays([nodes[name].copy() for name in _NODE.names], _NODE.names)
     offsets = np.cumsum([0, *map(len, trees)], dtype=np.int32)
     numbers = np.arange(len(trees), dtype=np.int32)
-    return pa.table({"kind": [kind] * len(trees), "tree": numbers, "nodes": pa.ListArray.from_arrays(offsets, structs)})
+    lists = pa.ListArray.from_arrays(offsets, structs)
+    return pa.table({"kind": [kind] * len(trees), "tree": numbers, "nodes": lists, **more})
 
 
 def from_rows(rows: pa.Table) -> list[np.ndarray]:

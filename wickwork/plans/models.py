@@ -22,7 +22,8 @@ from wickwork.jobs.training import (
     train_from_files,
     train_products,
 )
-from wickwork.ml.ensembles import Forest, importances
+from wickwork.ml.ensembles import importances
+from wickwork.ml.forest import Forest
 from wickwork.ml.grouped import fit_groups, sample_counts
 from wickwork.ml.pooled import UNVERSIONED, load_model, with_score
 from wickwork.operators.candles import clean_series, newest

@@ -21,7 +21,7 @@ from wickwork.search.vectors import by_length, contenders
 from wickwork.sources.store import Store, Table
 
 MOST_CELLS = 4096
-TRAINING_VECTORS_PER_CELL = 64
+SAMPLES_PER_CELL = 64
 
 # Only the commonest embedding lengths get centroids, which bounds their number; any other length is one cell.
 CLUSTERED_LENGTHS = 4
@@ -65,7 +65,7 @@ def _train_centroids(logs: DataFrame, recall: float, seed: int) -> pa.Table:
         probes = np.full(len(cells), _probes_needed(vectors, centroids, recall), np.int32)
         return pa.table({"cell": cells, "centroid": to_lists(centroids), "probes": probes})
 
-    shares = {length: min(1.0, TRAINING_VECTORS_PER_CELL * cell_counts[length] / size) for length, size in sizes.items()}
+    shares = {length: min(1.0, SAMPLES_PER_CELL * cell_counts[length] / size) for length, size in sizes.items()}
     sample = logs.select("length", "embedding").sampleBy("length", shares, seed)
     return sample.groupBy("length").applyInArrow(train, "cell bigint, centroid array<float>, probes int").toArrow()
 

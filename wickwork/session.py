@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One micro-batch compiles more classes than the default of 100, and would evict them before the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a larger method, so unfused code is faster beyond this size.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     **STATE_SETTINGS,
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
