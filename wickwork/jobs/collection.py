@@ -18,6 +18,7 @@ from wickwork.schemas import DATASET, PRODUCT
 from wickwork.sources.files import stage, staging
 from wickwork.sources.store import Store, Table
 
+_ELEMENT = ("message_id", "position")
 _ORIGIN = "message_id bigint, position int, provider string, product_id string"
 
 MESSAGES = Table(
@@ -31,13 +32,19 @@ CANDLES = Table(
     f"""{_ORIGIN}, start timestamp, open double, high double, low double, close double, volume double,
     trend string, ingest_ts timestamp, date date""",
     partition_by=("date",),
-    sort_by=(*PRODUCT, "start"),
+    sort_by=(*PRODUCT, "start", *_ELEMENT),
+    spread="ordered",
 )
 ORDERS = Table("collected_orders", f"{_ORIGIN}, split string, label int, features array<double>")
 
 # The same candles and orders as text for other tools: CSV in "historical", LIBSVM in "train" and "validation".
 DATASETS = Table(
-    "datasets", "provider string, product_id string, folder string, line string", "text", partition_by=DATASET
+    "datasets",
+    "provider string, product_id string, folder string, line string",
+    "text",
+    partition_by=DATASET,
+    sort_by=_ELEMENT,
+    spread="ordered",
 )
 
 
@@ -60,11 +67,11 @@ def collect(messages: DataFrame, store: Store, routes: Collection[str] = ("candl
         lines = []
         if "candles" in routes:
             outputs[CANDLES] = labelled_candles(elements).withColumn("date", utc_date("start"))
-            lines.append(outputs[CANDLES].select(*PRODUCT, F.lit("historical"), candle_csv_line()))
+            lines.append(outputs[CANDLES].select(*_ELEMENT, *PRODUCT, F.lit("historical"), candle_csv_line()))
         if "orders" in routes:
             outputs[ORDERS] = labelled_orders(elements)
-            lines.append(outputs[ORDERS].select(*PRODUCT, "split", libsvm_line(ORDER_WIDTH)))
-        store.append({**outputs, DATASETS: reduce(DataFrame.union, lines).toDF(*DATASET, "line")})
+            lines.append(outputs[ORDERS].select(*_ELEMENT, *PRODUCT, "split", libsvm_line(ORDER_WIDTH)))
+        store.append({**outputs, DATASETS: reduce(DataFrame.union, lines).toDF(*_ELEMENT, *DATASET, "line")})
 
 
 def stored_vectors(store: Store) -> DataFrame:

@@ -15,12 +15,6 @@ def is_valid_trade() -> Column:
     return (F.col("price") > 0) & is_finite("price") & (F.col("size") > 0) & is_finite("size")
 
 
-def counted_trades(trades: DataFrame) -> DataFrame:
-    """Every valid trade once. Replays are exact copies, so a stream needs to remember only the id."""
-    valid = trades.where(is_valid_trade()).select("trade_id", *PRODUCT, "traded_at", "price", "size")
-    return valid.dropDuplicates(["trade_id"]) if valid.isStreaming else valid.distinct()
-
-
 def trade_sequence() -> Column:
     """One number that orders trades by time, then id.
 
@@ -41,10 +35,31 @@ def bar_values(sequence: Column) -> list[Column]:
     ]
 
 
+def partial_bars(trades: DataFrame, width: int) -> DataFrame:
+    """Candles from distinct, valid trades that also tell when they opened and closed, so that they can be merged."""
+    sequence = trade_sequence()
+    ends = (F.min(sequence).alias("first_sequence"), F.max(sequence).alias("last_sequence"))
+    return trades.groupBy(*PRODUCT, interval_start("traded_at", width).alias("start")).agg(*bar_values(sequence), *ends)
+
+
+def merge_bars(bars: DataFrame) -> DataFrame:
+    """Combine the ``partial_bars`` that disjoint sets of trades gave for the same product and interval."""
+    return bars.groupBy(*PRODUCT, "start").agg(
+        F.min_by("open", "first_sequence").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "last_sequence").alias("close"),
+        F.sum("volume").alias("volume"),
+        F.sum("n_trades").alias("n_trades"),
+        F.min("first_sequence").alias("first_sequence"),
+        F.max("last_sequence").alias("last_sequence"),
+    )
+
+
 def trade_bars(trades: DataFrame, width: int = 5 * MINUTE) -> DataFrame:
-    """One candle per product and ``width`` seconds in which it traded; for tables and streams alike."""
-    intervals = counted_trades(trades).groupBy(*PRODUCT, interval_start("traded_at", width).alias("start"))
-    return intervals.agg(*bar_values(trade_sequence()))
+    """One candle per product and ``width`` seconds in which it traded, counting every valid trade once."""
+    counted = trades.where(is_valid_trade()).select("trade_id", *PRODUCT, "traded_at", "price", "size").distinct()
+    return partial_bars(counted, width).drop("first_sequence", "last_sequence")
 
 
 def resample(series: DataFrame, width: int) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.sources.files import stage
@@ -32,16 +32,17 @@ def as_lookup(rows: DataFrame, most_rows: int = SMALL_ROWS) -> DataFrame:
 
 
 def split_groups(
-    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], slice_rows: int = SLICE_ROWS
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], slice_rows: int = SLICE_ROWS, **summaries: Column
 ) -> tuple[DataFrame, DataFrame]:
     """Salt every group into as many slices of about ``slice_rows`` as it needs; most need one.
 
     Returns the rows with a ``_slice`` column, and the list of all ``(*keys, _slice)``. Joining another table
     to that list gives each slice its own copy of its partner rows, and drops those that no row needs.
-    ``spread_by`` names columns that tell a group's rows apart.
+    ``spread_by`` names columns that tell a group's rows apart; ``summaries`` of each group are added to the list.
     """
     needed = F.ceil(F.count("*") / slice_rows).cast("int").alias("_slices")
-    sizes = as_lookup(rows.groupBy(*keys).agg(needed))
+    sizes = as_lookup(rows.groupBy(*keys).agg(needed, *(value.alias(name) for name, value in summaries.items())))
     salt = F.pmod(F.hash(*spread_by), F.coalesce("_slices", F.lit(1)))
     sliced = rows.join(sizes.where("_slices > 1"), list(keys), "left").withColumn("_slice", salt)
-    return sliced.drop("_slices"), sizes.selectExpr(*keys, "explode(sequence(0, _slices - 1)) AS _slice")
+    slices = sizes.selectExpr(*keys, *summaries, "explode(sequence(0, _slices - 1)) AS _slice")
+    return sliced.drop("_slices", *summaries), slices

@@ -36,8 +36,8 @@ def _in_blocks(series: DataFrame) -> DataFrame:
 def _with_lookups(series: DataFrame, lookups: DataFrame, time: str, slice_rows: int) -> DataFrame:
     """Slot the lookups in among the candles, each whole in the struct ``_lookup``.
 
-    A block with many lookups is split into slices that each get a copy of its candles. Blocks without
-    lookups are dropped, and lookups without a time go to a block that has no candles.
+    A block with many lookups is split into slices that each get a copy of its candles. Candles that no lookup
+    can see are dropped, and lookups without a time go to a block that has no candles.
     """
     timeless = F.lit(-(2**31))
     moments = lookups.select(
@@ -48,8 +48,10 @@ def _with_lookups(series: DataFrame, lookups: DataFrame, time: str, slice_rows:
         F.lit(True).alias("_is_lookup"),
         F.struct("*").alias("_lookup"),
     )
-    moments, slices = split_groups(moments, _BLOCK, ["_lookup"], slice_rows)
-    rows = _in_blocks(series).join(slices, list(_BLOCK)).unionByName(moments, allowMissingColumns=True)
+    span = {"_after": F.min("start") - seconds(DAY), "_until": F.max("start")}
+    moments, slices = split_groups(moments, _BLOCK, ["_lookup"], slice_rows, **span)
+    candles = _in_blocks(series).join(slices, list(_BLOCK)).where("start > _after AND start <= _until")
+    rows = candles.drop(*span).unionByName(moments, allowMissingColumns=True)
     return rows.repartition(task_count(rows.sparkSession), *_SLICE)
 
 
@@ -67,12 +69,18 @@ def _backward(block: Sequence[str]) -> str:
 def _with_part(rows: DataFrame, part: str, member: str, window: str, *more: str) -> DataFrame:
     """Running aggregates of one part's closes, named ``<part>_...``, in the direction of ``window``.
 
-    ``more`` expressions over the same window, which may use ``<part>_step`` and ``<part>_rows``, share the pass.
+    ``more`` expressions over the same window share the pass. They may use the change ``<part>_step``, and the counts
+    so far of the part's candles, ``<part>_rows``, and of all candles, ``<part>_seen``.
     """
     close = f"IF({member}, close, NULL)"
     running = f"OVER ({window} ROWS UNBOUNDED PRECEDING)"
     previous = f"last({close}, true) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    stepped = rows.selectExpr("*", f"{close} - {previous} AS {part}_step", f"count({close}) {running} AS {part}_rows")
+    stepped = rows.selectExpr(
+        "*",
+        f"{close} - {previous} AS {part}_step",
+        f"count({close}) {running} AS {part}_rows",
+        f"count(close) {running} AS {part}_seen",
+    )
     return stepped.selectExpr(
         "*",
         f"first({close}, true) {running} AS {part}_edge",
@@ -101,8 +109,9 @@ def _ring(value: str, size: int, window: str) -> str:
 
     Unlike one ``lag`` per value, these share a single frame and are not put off by the lookups in between.
     """
-    slots = (f"IF(NOT _is_lookup AND _seen % {size} = {slot}, {value}, NULL)" for slot in range(size))
-    return f"array({', '.join(f'last({slot}, true) OVER ({window} ROWS UNBOUNDED PRECEDING)' for slot in slots)})"
+    slots = (f"IF(NOT _is_lookup AND today_seen % {size} = {slot}, {value}, NULL)" for slot in range(size))
+    ring = ", ".join(f"last({slot}, true) OVER ({window} ROWS UNBOUNDED PRECEDING)" for slot in slots)
+    return f"IF(_is_lookup, array({ring}), NULL)"
 
 
 def with_trailing_day(series: DataFrame) -> DataFrame:
@@ -129,23 +138,18 @@ def with_snapshot_as_of(
     rows = _with_part(rows, "yesterday", "NOT _today", backward, gap)
 
     # A null volume must take its turn like any other, so it travels as NaN.
-    rings = (
-        f"{_ring('close', depth, forward)} AS _closes",
-        f"{_ring('coalesce(volume, _nan)', 2, forward)} AS _volumes",
-    )
-    rows = rows.selectExpr(
-        "*", "double('NaN') AS _nan", f"count(close) OVER ({forward} ROWS UNBOUNDED PRECEDING) AS _seen"
-    )
+    volume = "coalesce(volume, double('NaN'))"
+    rings = (f"{_ring('close', depth, forward)} AS _closes", f"{_ring(volume, 2, forward)} AS _volumes")
     rows = _with_part(rows, "today", "_today", forward, *rings).where("_today")
-    rows = with_ema_gap(rows.selectExpr("*", "today_rows AS _row", "today_step AS _move"), _SLICE, periods)
+    rows = with_ema_gap(rows.withColumnsRenamed({"today_rows": "_row", "today_step": "_move"}), _SLICE, periods)
 
     inherited = f"(coalesce(_overnight, 0D) + yesterday_gap) * pow({decay}, today_rows)"
-    summary = _with_totals(rows.where("_is_lookup")).selectExpr(
+    summary = _with_totals(rows.where("_is_lookup").withColumnRenamed("_row", "today_rows")).selectExpr(
         "_lookup.*",
         *_TOTALS,
-        "nanvl(_volumes[_seen % 2] - _volumes[1 - _seen % 2], NULL) AS volume_change",
-        f"transform(_closes, (_, age) -> IF(age < n_candles, _closes[pmod(_seen - age, {depth})], NULL)) AS closes",
-        f"_closes[_seen % {depth}] - _gap - {inherited} AS ema",
+        "nanvl(_volumes[today_seen % 2] - _volumes[1 - today_seen % 2], NULL) AS volume_change",
+        f"transform(_closes, (_, age) -> IF(age < n_candles, _closes[pmod(today_seen - age, {depth})], NULL)) closes",
+        f"_closes[today_seen % {depth}] - _gap - {inherited} AS ema",
     )
     return finish_snapshot(summary, lookups.columns, periods)
 

@@ -23,7 +23,7 @@ DEFAULT_PROVIDER = "VELMORAX"
 
 
 def _context(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests = accepted_requests(judge_prompts(read_table(spark, data_dir, "prompt_messages")), DEFAULT_PROVIDER)
+    requests = accepted_requests(judge_prompts(read_for_parsing(spark, data_dir, "prompt_messages")), DEFAULT_PROVIDER)
     return with_context(stage(once(requests.drop("correlation_id"))), read_table(spark, data_dir, "candles"))
 
 

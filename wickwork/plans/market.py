@@ -12,9 +12,11 @@ from wickwork.operators.candles import clean_series, latest_candles, lookback, n
 from wickwork.operators.orders import latest_reports, typed_reports
 from wickwork.operators.patterns import PATTERNS, count_outcomes, flag_patterns
 from wickwork.operators.series import with_changes, with_close_indicators, with_ema, with_indicators
+from wickwork.operators.skew import as_lookup
 from wickwork.operators.snapshots import snapshot
 from wickwork.operators.trailing import with_candle_as_of, with_trailing_day
 from wickwork.schemas import OHLCV, PRODUCT
+from wickwork.sources.files import stage
 from wickwork.sources.tables import read_table
 
 _CANDLE = (*PRODUCT, "start")
@@ -135,6 +137,8 @@ def trades_to_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_market_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with the close and the indicators that were in force when it was placed."""
     reports = typed_reports(latest_reports(read_table(spark, data_dir, "exchange_orders")))
-    orders = reports.select(*PRODUCT, "order_id", "side", "created_at")
-    series = with_indicators(_series(spark, data_dir, "close"))
+    orders = stage(reports.select(*PRODUCT, "order_id", "side", "created_at"))
+    traded = as_lookup(orders.select(*PRODUCT).distinct())
+    candles = read_table(spark, data_dir, "candles").join(traded, list(PRODUCT), "left_semi")
+    series = with_indicators(clean_series(candles).select(*_CANDLE, "close"))
     return with_candle_as_of(orders, series, "created_at", ("close", "rolling_avg", "ema", "rsi"))

@@ -82,7 +82,8 @@ def stream_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_corrected_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly candles from the live trade feed, corrected whenever a late trade arrives."""
-    return _replayed(spark, data_dir, bars.start_corrected_bars, trades="trades").read(bars.CORRECTED_BARS)
+    store = _replayed(spark, data_dir, bars.start_corrected_bars, trades="trades")
+    return store.read(bars.CORRECTED_BARS).drop("first_sequence", "last_sequence")
 
 
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

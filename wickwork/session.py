@@ -6,27 +6,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Streams remember every id they have seen, which is more than fits on the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing and windows cost far more per byte than the default of one megabyte per task assumes.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The legacy INT96 encoding has no min/max statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One micro-batch compiles more classes than the default of 100, and would evict them before the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM never compiles a larger method, so unfused code is faster beyond this size.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    **STATE_SETTINGS,
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickwork.functions.times import HOUR, MINUTE, seconds
-from wickwork.operators.bars import bar_values, is_valid_trade, trade_bars, trade_sequence
+from wickwork.operators.bars import bar_values, is_valid_trade, merge_bars, partial_bars, trade_sequence
 from wickwork.operators.candles import CANDLE_KEY
 from wickwork.schemas import INPUT_TABLES, OHLCV, PRODUCT
+from wickwork.sources.files import stage
 from wickwork.sources.store import Store, Table
 from wickwork.streaming.sinks import append_to_feed, for_each_batch
 
@@ -18,7 +19,10 @@ _BAR = """provider string, product_id string, start timestamp,
 
 CLOSED_BARS = Table("closed_bars", _BAR)
 REJECTED_TRADES = Table("rejected_trades", f"{INPUT_TABLES['trades']}, reason string")
-CORRECTED_BARS = Table("corrected_bars", _BAR, key=CANDLE_KEY)
+COUNTED_TRADES = Table("counted_trades", "trade_id bigint, arrival bigint")
+CORRECTED_BARS = Table(
+    "corrected_bars", f"{_BAR}, first_sequence decimal(38, 0), last_sequence decimal(38, 0)", key=CANDLE_KEY
+)
 
 
 def start_closed_bars(
@@ -50,10 +54,24 @@ def start_closed_bars(
     return [append_to_feed(bars, store, CLOSED_BARS), append_to_feed(rejected, store, REJECTED_TRADES)]
 
 
+def correct_bars(trades: DataFrame, store: Store, width: int = HOUR) -> None:
+    """Merge the trades that have not been counted yet into their bars, however old those are.
+
+    A replay is an exact copy, so only the ids that arrived within this batch's span of ``ingest_ts`` are read.
+    """
+    valid = trades.where(is_valid_trade()).withColumn("arrival", F.unix_micros("ingest_ts"))
+    first, last = valid.agg(F.min("arrival"), F.max("arrival")).first()
+    counted = store.read(COUNTED_TRADES).where(F.col("arrival").between(first, last))
+    new = stage(valid.drop("ingest_ts").distinct().join(counted, "trade_id", "left_anti"))
+    changes = stage(partial_bars(new, width))
+    touched = store.read(CORRECTED_BARS).join(changes, list(CANDLE_KEY), "left_semi")
+    store.upsert({COUNTED_TRADES: new, CORRECTED_BARS: merge_bars(touched.unionByName(changes))})
+
+
 def start_corrected_bars(trades: DataFrame, store: Store, width: int = HOUR) -> StreamingQuery:
-    """Upsert the bars that each batch changes. No trade is too late, so ids and bars stay in the state store."""
+    """Upsert the bars that each batch changes. No trade is too late, yet the stream keeps no state."""
 
-    def upsert(changed: DataFrame) -> None:
-        store.upsert({CORRECTED_BARS: changed})
+    def upsert(batch: DataFrame) -> None:
+        correct_bars(batch, store, width)
 
-    return for_each_batch(trade_bars(trades, width), store, "corrected_bars", upsert, [CORRECTED_BARS])
+    return for_each_batch(trades, store, "corrected_bars", upsert, [CORRECTED_BARS])

@@ -11,7 +11,7 @@ from wickwork.functions.numbers import AMOUNT
 from wickwork.ml.pooled import load_model, with_score
 from wickwork.operators.orders import EXACT_AMOUNTS, ORDER_KEY, REPORT_VERSION, order_samples, typed_reports
 from wickwork.sources.store import Store, Table
-from wickwork.streaming.sinks import append_to_feed, for_each_batch
+from wickwork.streaming.sinks import append_to_feed, for_each_batch, state_on_disk
 
 ORDERS = Table(
     "orders",
@@ -38,4 +38,5 @@ def start_order_merge(reports: DataFrame, store: Store) -> StreamingQuery:
 def start_order_scoring(reports: DataFrame, store: Store, model: str, version: str | None = None) -> StreamingQuery:
     """Score every report once with a saved model."""
     scored = with_score(order_samples(reports), load_model(store, model, version)).drop("ingest_ts", "features")
-    return append_to_feed(scored.withColumn("predicted", predicted_class(F.col("score"))), store, ORDER_SCORES)
+    with state_on_disk(store.spark):
+        return append_to_feed(scored.withColumn("predicted", predicted_class(F.col("score"))), store, ORDER_SCORES)

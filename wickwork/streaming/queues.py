@@ -15,14 +15,15 @@ from wickwork.jobs.queues import DEAD_LETTERS
 from wickwork.operators.messages import JUDGES, dead_letters, once
 from wickwork.schemas import QUEUE
 from wickwork.sources.store import Store, Table
-from wickwork.streaming.sinks import append_to_feed, for_each_batch
+from wickwork.streaming.sinks import append_to_feed, for_each_batch, state_on_disk
 
 FIRST_DELIVERIES = Table("first_deliveries", QUEUE)
 
 
 def start_deduplication(messages: DataFrame, store: Store) -> StreamingQuery:
     """Pass each message on once, however late it or its copies come. Bodies are not looked at."""
-    return append_to_feed(once(messages), store, FIRST_DELIVERIES)
+    with state_on_disk(store.spark):
+        return append_to_feed(once(messages), store, FIRST_DELIVERIES)
 
 
 def start_dead_lettering(store: Store, **queues: DataFrame) -> StreamingQuery:
@@ -30,7 +31,8 @@ def start_dead_lettering(store: Store, **queues: DataFrame) -> StreamingQuery:
     rejected = (dead_letters(JUDGES[queue](messages), queue) for queue, messages in queues.items())
     # Judging comes first, so that only the ids of rejected messages have to be remembered.
     first_failures = reduce(DataFrame.union, rejected).dropDuplicates(["queue", "message_id"])
-    return append_to_feed(first_failures, store, DEAD_LETTERS)
+    with state_on_disk(store.spark):
+        return append_to_feed(first_failures, store, DEAD_LETTERS)
 
 
 def start_collector(messages: DataFrame, store: Store) -> StreamingQuery:

@@ -2,28 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wickwork.session import STATE_SETTINGS
+from wickwork.sources.files import staging
 from wickwork.sources.store import Store, Table
 
 COMMITS_BETWEEN_COMPACTIONS = 100
 
+# For streams that remember every id they have seen, which is more than fits on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
-def _start(writer: DataStreamWriter, store: Store, name: str) -> StreamingQuery:
-    """Start with ``STATE_SETTINGS`` wherever the session has no opinion; a query copies its settings as it starts."""
-    conf = store.spark.conf
-    lacking = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
+
+def _writer(rows: DataFrame, store: Store, name: str) -> DataStreamWriter:
+    return rows.writeStream.option("checkpointLocation", f"{store.path}/_checkpoints/{name}")
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Give the queries started in the block ``STATE_ON_DISK``, wherever the session has no setting of its own."""
+    lacking = [key for key in STATE_ON_DISK if spark.conf.get(key, None) is None]
     for key in lacking:
-        conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, STATE_ON_DISK[key])
     try:
-        return writer.option("checkpointLocation", f"{store.path}/_checkpoints/{name}").start()
+        yield
     finally:
         for key in lacking:
-            conf.unset(key)
+            spark.conf.unset(key)
 
 
 def feed_path(store: Store, table: Table) -> str:
@@ -33,7 +47,7 @@ def feed_path(store: Store, table: Table) -> str:
 
 def append_to_feed(rows: DataFrame, store: Store, table: Table) -> StreamingQuery:
     """Append rows exactly once through Spark's file sink."""
-    return _start(rows.writeStream.format("parquet").option("path", feed_path(store, table)), store, table.name)
+    return _writer(rows, store, table.name).start(feed_path(store, table), "parquet")
 
 
 def read_feed(store: Store, table: Table) -> DataFrame:
@@ -50,8 +64,9 @@ def for_each_batch(
     """
 
     def run(batch: DataFrame, _: int) -> None:
-        job(batch)
+        with staging(store.spark):
+            job(batch)
         for table in compacting:
             store.compact(table, above=COMMITS_BETWEEN_COMPACTIONS)
 
-    return _start(rows.writeStream.outputMode("update").foreachBatch(run), store, name)
+    return _writer(rows, store, name).foreachBatch(run).start()
