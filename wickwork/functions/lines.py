@@ -26,8 +26,9 @@ CSV_LAYOUTS = {
     "order": CsvLayout("orders", ORDER_FEATURES, SIDE_LABELS),
 }
 
-# One field and the comma that ends it; commas between double quotes belong to the field.
-_CSV_FIELD = r'\G((?:"[^"]*+")*+[^,]*+),'
+# A quote opens a field only at its start, is doubled inside it, and if never closed runs to the end of the line.
+_QUOTED = r'"((?:[^"]++|"")*+)"?+'
+_CSV_FIELD = rf",((?:{_QUOTED})?+[^,]*+)"
 
 
 def csv_layout(data_type: str) -> CsvLayout:
@@ -44,10 +45,10 @@ def csv_fields(line: Column) -> Column:
     """
 
     def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(field, r'(?s)\A"(.*)"', "$1")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        inside, after = (F.regexp_extract(field, f"(?s){_QUOTED}(.*)", group) for group in (1, 2))
+        return F.when(field.startswith('"'), F.concat(F.regexp_replace(inside, '""', '"'), after)).otherwise(field)
 
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD))
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD))
     return F.when(line.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(line, ","))
 
 

@@ -12,7 +12,7 @@ from wickwork.functions.indicators import SNAPSHOT_INDICATORS
 from wickwork.functions.prompts import MOST_WORDS, TEMPLATES, Template
 from wickwork.jobs.chat import answer
 from wickwork.jobs.queues import DEAD_LETTERS, OUTBOX, outbox_rows, unhandled
-from wickwork.operators.chat import request_key, with_request
+from wickwork.operators.chat import request_key, with_request_to
 from wickwork.operators.insights import accepted_requests, with_context, with_prompt
 from wickwork.operators.messages import dead_letters, judge_prompts
 from wickwork.schemas import INPUT_TABLES
@@ -70,8 +70,8 @@ def answer_requests(messages: DataFrame, candles: DataFrame, store: Store, analy
     with staging(store.spark):
         judged = stage(judge_prompts(unhandled(messages, store, REQUESTS), analyst.templates))
         context = with_context(accepted_requests(judged, analyst.default_provider), candles)
-        calls = with_prompt(context, analyst.templates).withColumn("client_name", F.lit(analyst.client_name))
-        calls = stage(with_request(calls, analyst.configs).withColumn("request_key", request_key()))
+        calls = with_request_to(with_prompt(context, analyst.templates), analyst.configs, analyst.client_name)
+        calls = stage(calls.withColumn("request_key", request_key()))
 
         answers = answer(calls.where("error IS NULL"), store, analyst.client).withColumnRenamed("error", "failure")
         error = F.coalesce("error", "failure", _objection() if analyst.screened else F.lit(None))

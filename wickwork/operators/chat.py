@@ -27,6 +27,16 @@ def with_request(calls: DataFrame, configs: DataFrame) -> DataFrame:
     Those of the ``SETTINGS`` that a call has override its client's. The ``chat`` style sends the system text as
     a first message; ``converse`` sends it apart, and only if it says more than the default.
     """
+    return _build(calls.join(configs.select("client_name", F.struct("*").alias("_config")), "client_name", "left"))
+
+
+def with_request_to(calls: DataFrame, configs: DataFrame, client_name: str) -> DataFrame:
+    """``with_request`` for calls that all go to one client, which takes no join."""
+    config = configs.where(F.col("client_name") == client_name).select(F.struct("*")).scalar()
+    return _build(calls.withColumn("_config", config))
+
+
+def _build(calls: DataFrame) -> DataFrame:
     own = {name: F.col(name) if name in calls.columns else F.lit(None) for name in SETTINGS}
     config = F.col("_config")
     chat = config.api_style == "chat"
@@ -50,9 +60,8 @@ def with_request(calls: DataFrame, configs: DataFrame) -> DataFrame:
         "system_field": F.when(~chat & ~system.isin("", DEFAULT_SYSTEM_TEXT), system),
         "messages": F.when(chat, F.array(turn("system", system), question)).otherwise(F.array(question)),
     }
-    joined = calls.join(configs.select("client_name", F.struct("*").alias("_config")), "client_name", "left")
-    return joined.withColumn("error", error).select(
-        *(name for name in calls.columns if name not in SETTINGS),
+    return calls.withColumn("error", error).select(
+        *(name for name in calls.columns if name not in (*SETTINGS, "_config")),
         "error",
         *(F.when(F.col("error").isNull(), request[name]).alias(name) for name in REQUEST),
     )

@@ -6,8 +6,8 @@ from wickwork.plans.market_sql import INDICATORS, SERIES
 from wickwork.schemas import OHLCV, ORDER_FEATURES
 
 _CSV_LINES = r"""
-SELECT *, list_transform(regexp_extract_all(line || ',', '((?:"[^"]*")*[^,]*),', 1),
-                         lambda f: regexp_replace(f, '^"(.*)"', '\1')) AS fields
+SELECT *, list_transform(regexp_extract_all(',' || line, ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1),
+                         lambda f: regexp_replace(f, '^"((?:[^"]|"")*)"?', '\1')) AS fields
 FROM dataset_lines WHERE line <> ''
 """
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.concurrency import concurrently
-from wickwork.functions.features import TREND_LABELS, encode_label, predicted_class
+from wickwork.functions.features import predicted_class
 from wickwork.functions.times import DAY, seconds
-from wickwork.jobs.conversion import load_csv, load_samples
+from wickwork.jobs.conversion import load_samples
 from wickwork.jobs.pooled_training import boost, retrain_monthly, train_forest, train_versions, tune_depth
 from wickwork.jobs.scoring import PREDICTION_TASKS, run_predictions, score_files
 from wickwork.jobs.training import (
@@ -19,8 +19,8 @@ from wickwork.jobs.training import (
     fit_logistic_products,
     fit_products,
     run_training,
+    train_from_candle_files,
     train_from_files,
-    train_products,
 )
 from wickwork.ml.ensembles import importances
 from wickwork.ml.forest import Forest
@@ -29,11 +29,10 @@ from wickwork.ml.pooled import UNVERSIONED, load_model, with_score
 from wickwork.operators.candles import clean_series, newest
 from wickwork.operators.datasets import SPLITS
 from wickwork.operators.forecasting import forecast_samples
-from wickwork.operators.ordering import with_positions
 from wickwork.operators.orders import order_samples
 from wickwork.operators.skew import as_lookup
-from wickwork.schemas import LINE_ORDER, ORDER_FEATURES, PRODUCT
-from wickwork.sources.files import stage
+from wickwork.schemas import ORDER_FEATURES, PRODUCT
+from wickwork.sources.files import stage, staging
 from wickwork.sources.store import Store
 from wickwork.sources.tables import literal_table, read_for_parsing, read_table
 
@@ -50,8 +49,9 @@ def _samples(spark: SparkSession, data_dir: str, *folders: str) -> tuple[DataFra
 
 
 def _saved_forests(spark: SparkSession, data_dir: str) -> Store:
-    samples, store = _samples(spark, data_dir, "train")
-    fit_products(samples, store)
+    with staging(spark):
+        samples, store = _samples(spark, data_dir, "train")
+        fit_products(samples, store)
     return store
 
 
@@ -91,7 +91,8 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_logistic_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A regularised logistic model per product, fitted to convergence on standardised features."""
-    models = fit_logistic_products(*_samples(spark, data_dir, "train"))
+    with staging(spark):
+        models = fit_logistic_products(*_samples(spark, data_dir, "train"))
     return models.select(*PRODUCT, "training_samples", "objective", "intercept", "weights")
 
 
@@ -106,16 +107,7 @@ def train_candle_trend_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The label describes the same candle as the features, so this is no forecast; ``forecast_next_trend`` is.
     """
-    store = Store.fresh(spark, "models")
-    candles = load_csv(_lines(spark, data_dir), store, ["candle"]).where("status = 'ok'")
-    samples = with_positions(candles, PRODUCT, LINE_ORDER).select(
-        "line_id",
-        *PRODUCT,
-        F.expr("IF(100 * position <= 67 * position_total, 'train', 'validation') AS split"),
-        encode_label(F.col("label_text"), TREND_LABELS).alias("label"),
-        F.expr("transform(numbers, number -> coalesce(number, 0D)) AS features"),
-    )
-    return train_products(stage(samples), store).scores
+    return train_from_candle_files(_lines(spark, data_dir), Store.fresh(spark, "models")).scores
 
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,12 +136,14 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare pooled forests of four depths on the validation data, and save the best."""
-    return tune_depth(*_samples(spark, data_dir, *SPLITS), ORDER_MODEL, (3, 5, 6, 8))
+    with staging(spark):
+        return tune_depth(*_samples(spark, data_dir, *SPLITS), ORDER_MODEL, (3, 5, 6, 8))
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learning curve of boosted trees on the orders of all products, up to where validation AUC stalls."""
-    return boost(*_samples(spark, data_dir, *SPLITS))
+    with staging(spark):
+        return boost(*_samples(spark, data_dir, *SPLITS))
 
 
 def forecast_next_trend(spark: SparkSession, data_dir: str) -> DataFrame:
