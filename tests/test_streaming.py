@@ -82,7 +82,7 @@ def test_order_redelivery_and_restarts_change_nothing(feed, store, data_dirs, st
 
 def test_compacting_after_every_batch_loses_nothing_that_snapshots_need(feed, store, data_dirs, monkeypatch):
     for module in (sinks, indicators):
-        monkeypatch.setattr(module, "COMMITS_BETWEEN_COMPACTIONS", 0)
+        monkeypatch.setattr(module, "MOST_COMMITS", 0)
     feed(indicators.start_snapshots, "candles", *scrambled("candles"))
     snapshots = store.read(indicators.SNAPSHOTS)
     assert_matches_sql(snapshots, streams_sql.STREAM_INDICATORS, data_dirs["awkward"])

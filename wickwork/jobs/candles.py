@@ -14,7 +14,7 @@ from wickwork.operators.skew import as_lookup
 from wickwork.operators.versions import latest
 from wickwork.schemas import INPUT_TABLES, PRODUCT
 from wickwork.sources.files import stage, staging
-from wickwork.sources.store import Store, Table
+from wickwork.sources.store import MOST_COMMITS, Store, Table
 
 
 def candle_table(name: str, schema: str) -> Table:
@@ -53,6 +53,7 @@ def merge_increment(candles: DataFrame, store: Store) -> None:
     """
     unusable = candles.where(~is_finite("close").eqNullSafe(True))
     store.upsert({CANDLES: with_date(usable_candles(candles)), UNUSABLE_CANDLES: unusable})
+    store.compact(CANDLES, above=MOST_COMMITS)
 
 
 def _news(arrivals: DataFrame, table: DataFrame) -> DataFrame:
@@ -93,4 +94,5 @@ def refresh_indicators(candles: DataFrame, store: Store, periods: Periods = STAN
         content = F.struct(*CANDLE_VERSION, *CANDLE_INDICATORS)
         before = known.select(*CANDLE_KEY, content.alias("before"))
         compared = recomputed.join(since, list(PRODUCT)).where("start >= since").join(before, list(CANDLE_KEY), "left")
-        store.append({INDICATORS: compared.where(~content.eqNullSafe(F.col("before")))})
+        store.upsert({INDICATORS: compared.where(~content.eqNullSafe(F.col("before")))})
+    store.compact(INDICATORS, above=MOST_COMMITS)

@@ -128,7 +128,11 @@ def with_snapshot_as_of(
     periods: Periods = STANDARD,
     slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
-    """Give each lookup the ``snapshot`` of its product's candles in the 24 hours up to its ``time``."""
+    """Give each lookup the ``snapshot`` of its product's candles in the 24 hours up to its ``time``.
+
+    An EMA trails the last close by a gap: the sum of all moves, each decayed by its age. So it is put together like
+    the momentum, from yesterday's moves, the one overnight and today's.
+    """
     decay, depth = f"{periods.decay}D", periods.closes
     forward, backward = _forward(_SLICE), _backward(_SLICE)
     rows = _with_lookups(series.select(*PRODUCT, "start", "close", "volume"), lookups, time, slice_rows)
@@ -144,11 +148,12 @@ def with_snapshot_as_of(
     rows = with_ema_gap(rows.withColumnsRenamed({"today_rows": "_row", "today_step": "_move"}), _SLICE, periods)
 
     inherited = f"(coalesce(_overnight, 0D) + yesterday_gap) * pow({decay}, today_rows)"
+    newest_first = f"(_, age) -> IF(age < n_candles, _closes[pmod(today_seen - age, {depth})], NULL)"
     summary = _with_totals(rows.where("_is_lookup").withColumnRenamed("_row", "today_rows")).selectExpr(
         "_lookup.*",
         *_TOTALS,
         "nanvl(_volumes[today_seen % 2] - _volumes[1 - today_seen % 2], NULL) AS volume_change",
-        f"transform(_closes, (_, age) -> IF(age < n_candles, _closes[pmod(today_seen - age, {depth})], NULL)) closes",
+        f"transform(_closes, {newest_first}) AS closes",
         f"_closes[today_seen % {depth}] - _gap - {inherited} AS ema",
     )
     return finish_snapshot(summary, lookups.columns, periods)

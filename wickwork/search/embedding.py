@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from wickwork.functions.vectors import is_usable_vector, to_lists, to_matrix, to_unit_rows
 from wickwork.search.text import tokens
 from wickwork.search.vectors import by_length
+from wickwork.session import task_count
 
 BUCKETS = 2048
 DEFAULT_LENGTH = 64
-TRAINING_TEXTS = 1_000_000
-_TEXTS_PER_TASK = 10_000
+
+# Few texts use few buckets, which keeps their matrices small.
+_TEXTS_AT_ONCE = 500
 
 
 def _buckets(text: str) -> Column:
@@ -32,6 +34,10 @@ def _buckets(text: str) -> Column:
     return F.array_append(F.coalesce(hashed, F.array()), 0).alias("buckets")
 
 
+def _in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (piece for batch in batches for piece in pa.table(batch).to_batches(_TEXTS_AT_ONCE))
+
+
 def _design(buckets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that a batch uses, and a row of unit length per text that marks which of them it has."""
     used, column = np.unique(pc.list_flatten(buckets).to_numpy(), return_inverse=True)
@@ -43,25 +49,26 @@ def _design(buckets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def fit_encoder(logs: DataFrame, ridge: float = 0.1, seed: int = 42) -> np.ndarray:
     """A vector per bucket, of the log's commonest embedding length.
 
-    Tasks sum the normal equations over a sample of the logs, and only those sums, whose size is fixed, are
-    fetched. A bucket that no log teaches keeps a small random vector, so equal words still attract.
+    Tasks sum the normal equations over all logs that have an embedding, and only those sums, whose size is fixed,
+    are fetched. A bucket that no log teaches keeps a small random vector, so equal words still attract.
     """
     teachers = by_length(logs).where("content != ''")
-    length, count = teachers.groupBy("cell").count().orderBy(F.desc("count"), "cell").first() or (DEFAULT_LENGTH, 1)
+    commonest = teachers.groupBy("cell").count().orderBy(F.desc("count"), "cell").first()
+    length = commonest.cell if commonest else DEFAULT_LENGTH
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((BUCKETS, BUCKETS + length))
-        for batch in batches:
+        for batch in _in_pieces(batches):
             used, design = _design(batch["buckets"])
             sums[np.ix_(used, used)] += design.T @ design
             sums[used, BUCKETS:] += design.T @ to_unit_rows(batch["embedding"]).astype(np.float32)
         used = np.flatnonzero(sums.diagonal())
         yield pa.record_batch({"bucket": used, "sums": to_lists(sums[used])})
 
-    sample = teachers.where(F.col("cell") == length).sample(min(1.0, TRAINING_TEXTS / count), seed)
     totals = (
-        sample.repartition(min(count, TRAINING_TEXTS) // _TEXTS_PER_TASK + 1)
+        teachers.where(F.col("cell") == length)
         .select(_buckets("content"), "embedding")
+        .coalesce(task_count(logs.sparkSession))
         .mapInArrow(partial_sums, "bucket bigint, sums array<double>")
         .groupBy("bucket")
         .agg(vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
@@ -90,7 +97,7 @@ def encode(rows: DataFrame, text: str, weights: np.ndarray) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
 
     def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_pieces(batches):
             used, design = _design(batch["buckets"])
             vectors = design @ shared.value[used]
             vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -23,7 +23,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # One string for all entries: a long-running stream has too many commits to fetch them from the JVM one by one.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    if not len(paths):
+        return []
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    return sorted(f",{listing}".split(f",{paths[0].getParent().toString()}/")[1:])
 
 
 def any_match(spark: SparkSession, folder: str, pattern: str) -> bool:

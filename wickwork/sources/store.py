@@ -23,6 +23,9 @@ from wickwork.session import task_count
 from wickwork.sources import files
 from wickwork.sources.tables import literal_table
 
+# How many commits a regularly changed table may be spread over before its job compacts it.
+MOST_COMMITS = 100
+
 _FULL = "-full"
 _DIGEST = "~~"
 _LONGEST_NAME = 200
@@ -90,7 +93,7 @@ class Store:
         return cls(spark, files.fresh_folder(spark, purpose))
 
     def folders(self, name: str) -> list[str]:
-        """The folders that make up a table now, oldest first. Any others may be cleared away."""
+        """The folders that make up a table now, oldest first. Any others may be cleared away while no job runs."""
         committed = set(files.list_names(self.spark, f"{self.path}/_commits"))
         current: list[str] = []
         for folder in files.list_names(self.spark, f"{self.path}/{name}"):

@@ -19,9 +19,9 @@ from wickwork.operators.candles import CANDLE_KEY, CANDLE_VERSION, lookback, sta
 from wickwork.operators.skew import as_lookup
 from wickwork.operators.snapshots import snapshot
 from wickwork.schemas import PRODUCT
-from wickwork.sources.store import Store, Table
+from wickwork.sources.store import MOST_COMMITS, Store, Table
 from wickwork.streaming.bars import CLOSED_BARS, start_closed_bars
-from wickwork.streaming.sinks import COMMITS_BETWEEN_COMPACTIONS, append_to_feed, feed_path, for_each_batch
+from wickwork.streaming.sinks import append_to_feed, feed_path, for_each_batch
 
 _RUNNING = ("rolling_avg", "ema", "rsi", "bollinger_upper", "bollinger_lower")
 _CLOSE = "provider string, product_id string, start timestamp, close double"
@@ -70,7 +70,7 @@ def start_snapshots(candles: DataFrame, store: Store, periods: Periods = STANDAR
 
     def update(batch: DataFrame) -> None:
         update_snapshots(batch, store, periods)
-        if len(store.folders(RECENT_CANDLES.name)) > COMMITS_BETWEEN_COMPACTIONS:
+        if len(store.folders(RECENT_CANDLES.name)) > MOST_COMMITS:
             forget_old_candles(store)
 
     return for_each_batch(candles, store, "snapshots", update, [SNAPSHOTS])

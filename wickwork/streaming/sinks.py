@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wickwork.sources.files import staging
-from wickwork.sources.store import Store, Table
-
-COMMITS_BETWEEN_COMPACTIONS = 100
+from wickwork.sources.store import MOST_COMMITS, Store, Table
 
 # For streams that remember every id they have seen, which is more than fits on the heap.
 STATE_ON_DISK = {
@@ -67,6 +65,6 @@ def for_each_batch(
         with staging(store.spark):
             job(batch)
         for table in compacting:
-            store.compact(table, above=COMMITS_BETWEEN_COMPACTIONS)
+            store.compact(table, above=MOST_COMMITS)
 
     return _writer(rows, store, name).foreachBatch(run).start()
