@@ -21,7 +21,7 @@ from wickwork.ml.arrays import split_arrays
 from wickwork.ml.trees import apply_ensemble
 from wickwork.operators.skew import split_groups
 from wickwork.schemas import PRODUCT
-from wickwork.session import task_count
+from wickwork.session import task_count, tasks_for
 from wickwork.sources.files import staging_path
 from wickwork.sources.tables import literal_table
 
@@ -73,7 +73,7 @@ def _fit_in_tasks(samples: DataFrame, learner: Learner, keys: Sequence[str], sch
             model = model.append_column(name, pa.repeat(value, model.num_rows))
         return model
 
-    spread = samples.repartition(task_count(samples.sparkSession), *keys).withColumn("count", F.lit(1))
+    spread = samples.repartition(tasks_for(samples), *keys).withColumn("count", F.lit(1))
     return spread.groupBy(*keys).applyInArrow(fit, schema)
 
 
@@ -155,8 +155,6 @@ def score_groups(
 
     sliced, slices = split_groups(samples, keys, names, slice_rows)
     copies = trees.select(*keys, "kind", "tree", "nodes").join(slices, list(keys))
-    left, right = (
-        side.repartition(task_count(samples.sparkSession), *keys, "_slice").groupBy(*keys, "_slice")
-        for side in (sliced, copies.toDF(*copies.columns))
-    )
+    tasks, block = tasks_for(samples), (*keys, "_slice")
+    left, right = (side.repartition(tasks, *block).groupBy(*block) for side in (sliced, copies.toDF(*copies.columns)))
     return left.cogroup(right).applyInArrow(score, schema)

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.session import task_count
+from wickwork.session import tasks_for
 from wickwork.sources.store import Store
 
 UNVERSIONED = "none"
@@ -24,7 +24,7 @@ class ModelNotFound(LookupError):
 
 def fit(estimator: Estimator, samples: DataFrame) -> Model:
     """Fit on all executors. Rows are sorted within their tasks so that a retried task draws the same ones."""
-    rows = samples.select("label", "features").repartition(task_count(samples.sparkSession))
+    rows = samples.select("label", "features").repartition(tasks_for(samples))
     rows = rows.sortWithinPartitions(F.xxhash64("label", "features"))
     return estimator.fit(rows.withColumn("features", array_to_vector("features")))
 

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.operators.messages import is_blank
-from wickwork.session import task_count
 from wickwork.sources.clients import Client
 
 # What applies when neither the call nor its client sets it.
@@ -80,7 +79,7 @@ def call_each(rows: DataFrame, client: Client, in_flight: int = 64) -> DataFrame
     At most ``in_flight`` calls are open at a time over the whole cluster. Write the result before using it:
     every evaluation calls again, and so does the retry of a lost task.
     """
-    tasks = min(in_flight, task_count(rows.sparkSession))
+    tasks = min(in_flight, rows.sparkSession.sparkContext.defaultParallelism)
 
     def attempt(row: dict) -> tuple[str | None, str | None]:
         try:

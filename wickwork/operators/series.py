@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.indicators import CLOSE_INDICATORS, STANDARD, Periods, with_formulas
 from wickwork.functions.times import day_number
 from wickwork.schemas import PRODUCT
-from wickwork.session import task_count
+from wickwork.session import tasks_for
 
 _DAY = ("_day", *PRODUCT)
 _IN_DAY = f"PARTITION BY {', '.join(_DAY)} ORDER BY start"
@@ -75,7 +75,7 @@ def along_series(
     rows = (
         series.withColumn("_day", day_number("start"))
         .where(" AND ".join(f"{name} IS NOT NULL" for name in _DAY))
-        .repartition(task_count(series.sparkSession), *_DAY)
+        .repartition(tasks_for(series), *_DAY)
         .selectExpr(
             "*",
             f"row_number() OVER ({_IN_DAY}) AS _row",

@@ -19,7 +19,7 @@ from wickwork.operators.series import with_ema_gap
 from wickwork.operators.skew import SLICE_ROWS, split_groups
 from wickwork.operators.snapshots import finish_snapshot
 from wickwork.schemas import PRODUCT
-from wickwork.session import task_count
+from wickwork.session import tasks_for
 
 _BLOCK = ("_day", *PRODUCT)
 _SLICE = (*_BLOCK, "_slice")
@@ -52,7 +52,7 @@ def _with_lookups(series: DataFrame, lookups: DataFrame, time: str, slice_rows:
     moments, slices = split_groups(moments, _BLOCK, ["_lookup"], slice_rows, **span)
     candles = _in_blocks(series).join(slices, list(_BLOCK)).where("start > _after AND start <= _until")
     rows = candles.drop(*span).unionByName(moments, allowMissingColumns=True)
-    return rows.repartition(task_count(rows.sparkSession), *_SLICE)
+    return rows.repartition(max(tasks_for(series), tasks_for(lookups)), *_SLICE)
 
 
 def _forward(block: Sequence[str]) -> str:

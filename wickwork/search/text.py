@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.search.ranking import rank_hits, wanting_hits
-from wickwork.session import task_count
+from wickwork.session import tasks_for
 from wickwork.sources.files import stage
 
 
@@ -34,7 +34,7 @@ def search_text(searches: DataFrame, logs: DataFrame) -> DataFrame:
     searches = wanting_hits(searches)
     idf = stage(inverse_frequencies(logs))
     # Counts, lengths and scores all group by log, so one shuffle of the texts serves the three of them.
-    by_log = logs.select("log_id", "content").repartition(task_count(logs.sparkSession), "log_id")
+    by_log = logs.select("log_id", "content").repartition(tasks_for(logs), "log_id")
     postings = _unit_weights(by_log, ["log_id"], "content", idf, "in_log")
     terms = stage(_unit_weights(searches, ["request_id", "top_k"], "query_text", idf, "in_query"))
     scores = postings.join(terms, "token").groupBy("request_id", "top_k", "log_id")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -25,6 +25,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_STORED_BYTES_PER_TASK = 8 * 2**20
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; without ``master``, the one given to ``spark-submit`` applies."""
@@ -33,6 +35,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy in a step that is bound by CPU rather than by bytes."""
+    """The number of tasks that the session would give its largest shuffle."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return max(spark.sparkContext.defaultParallelism, int(initial or spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """The number of tasks for a step whose cost is not in its bytes, which adaptive execution would give too few.
+
+    That is one per core, and more, up to ``task_count``, as the estimated size of the rows grows.
+    """
+    spark = rows.sparkSession
+    cores, most = spark.sparkContext.defaultParallelism, task_count(spark)
+    if most == cores:
+        return cores
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return min(most, max(cores, estimate // _STORED_BYTES_PER_TASK))

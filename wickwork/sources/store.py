@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructType
 
 from wickwork.concurrency import concurrently
 from wickwork.operators.versions import latest
-from wickwork.session import task_count
+from wickwork.session import tasks_for
 from wickwork.sources import files
 from wickwork.sources.tables import literal_table
 
@@ -74,7 +74,7 @@ def _text_partitions(table: Table, schema: StructType) -> list[str]:
 def _arrange(table: Table, rows: DataFrame) -> DataFrame:
     layout = (*table.partition_by, *table.sort_by)
     if table.spread == "ordered":
-        rows = rows.repartitionByRange(task_count(rows.sparkSession), *layout)
+        rows = rows.repartitionByRange(tasks_for(rows), *layout)
     elif table.spread == "balanced" and table.partition_by:
         rows = rows.hint("rebalance", *table.partition_by)
     return rows.sortWithinPartitions(*layout) if layout else rows
