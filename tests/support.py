@@ -52,16 +52,6 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
-@contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 @contextmanager
 def stopping_before_commit(seen_as: type[Exception] = InterruptedError) -> Iterator[None]:
     """Let the job in the block write its files, then stop it just before they would count."""

@@ -6,13 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, frame, records, setting
+from tests.support import assert_matches_sql, frame, records
 from wickwork.jobs.logs import REJECTED_SEARCHES, admit_searches, embed_missing, with_stored_embeddings
 from wickwork.plans.logs_sql import LOG_VECTOR_SEARCH
 from wickwork.search.embedding import encode, fit_encoder
 from wickwork.search.index import CELLS, build_index, search_index
 from wickwork.search.ranking import first_logs, with_content
 from wickwork.search.vectors import by_length, search_vectors
+from wickwork.session import temporarily
 from wickwork.sources.tables import read_table
 
 
@@ -33,7 +34,7 @@ def recall(found: list[dict], exact: list[dict]) -> float:
 @pytest.mark.parametrize("broadcast_queries", [1000, 4])
 def test_exact_search_in_small_batches_and_in_tiles(spark, data_dirs, data, broadcast_queries):
     searches, logs = tables(spark, data_dirs[data])
-    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+    with temporarily(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         hits = search_vectors(searches, logs, broadcast_queries)
         assert_matches_sql(with_content(hits, logs), LOG_VECTOR_SEARCH, data_dirs[data])
 

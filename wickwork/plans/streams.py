@@ -50,8 +50,9 @@ def stream_collect(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """A continuous dry run of the insight job: every request's outcome and how often it was notified."""
     candles = partial(read_table, spark, data_dir, "candles")
-    start = partial(queues.start_insights, candles=candles, analyst=dry_run_analyst(spark, DEFAULT_PROVIDER))
-    store = _replayed(spark, data_dir, start, messages="prompt_messages")
+    store, analyst = Store.fresh(spark, "stream"), dry_run_analyst(spark, DEFAULT_PROVIDER)
+    start = partial(queues.start_insights, candles=candles, store=store, analyst=analyst)
+    replay({"messages": read_table(spark, data_dir, "prompt_messages")}, start, joined=[candles()])
     insights = store.read(INSIGHTS).select("message_id", "n_candles", "rolling_avg", "ema", "rsi", "prompt")
     by_request = notifications(store).groupBy("message_id")
     sent = by_request.agg(F.max("message").alias("message"), F.count("*").alias("n_notifications"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickwork.concurrency import concurrently
+from wickwork.session import tasks_for, temporarily
 from wickwork.sources import files
 
 
@@ -38,12 +39,15 @@ def _cut_by_arrival(table: DataFrame, folder: str, batches: int) -> None:
 
 
 def replay(
-    tables: Mapping[str, DataFrame], start: Callable[..., StreamingQuery | Sequence[StreamingQuery]], batches: int = 3
+    tables: Mapping[str, DataFrame],
+    start: Callable[..., StreamingQuery | Sequence[StreamingQuery]],
+    batches: int = 3,
+    joined: Sequence[DataFrame] = (),
 ) -> None:
     """Feed every row of the tables to a job in the order of ``ingest_ts``, in batches of similar size.
 
     ``start`` gets a stream per table as keyword arguments. The job is stopped before the last batch and
-    started again from its checkpoint.
+    started again from its checkpoint. ``joined`` are any stored tables that it reads as well.
     """
     spark = next(iter(tables.values())).sparkSession
     with files.staging(spark):
@@ -59,8 +63,12 @@ def replay(
                 if f"batch={number}" in files.list_names(spark, f"{folder}/waiting/{name}"):
                     files.move(spark, f"{folder}/waiting/{name}/batch={number}", f"{folder}/arrived/{name}/{number}")
 
+        # Every state partition is committed in every batch, and here it is known how few the input needs.
+        partitions = {"spark.sql.shuffle.partitions": str(max(map(tasks_for, (*tables.values(), *joined))))}
         for numbers in (range(batches - 1), [batches - 1]):
-            with running(start(**streams)) as catch_up:
+            with temporarily(spark, partitions):
+                started = start(**streams)
+            with running(started) as catch_up:
                 for number in numbers:
                     release(number)
                     catch_up()

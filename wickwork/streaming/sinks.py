@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wickwork.session import temporarily
 from wickwork.sources.files import staging
 from wickwork.sources.store import MOST_COMMITS, Store, Table
 
@@ -25,17 +26,9 @@ def _writer(rows: DataFrame, store: Store, name: str) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", f"{store.path}/_checkpoints/{name}")
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Give the queries started in the block ``STATE_ON_DISK``, wherever the session has no setting of its own."""
-    lacking = [key for key in STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in lacking:
-        spark.conf.set(key, STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in lacking:
-            spark.conf.unset(key)
+    return temporarily(spark, {key: spark.conf.get(key, value) for key, value in STATE_ON_DISK.items()})
 
 
 def feed_path(store: Store, table: Table) -> str:
