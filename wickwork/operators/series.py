@@ -43,19 +43,68 @@ def with_ema_gap(rows: DataFrame, block: Sequence[str], periods: Periods) -> Dat
     )
 
 
-def _with_ema_seed(days: DataFrame, column: str, periods: Periods) -> DataFrame:
-    """Add ``_surplus``: the EMA that the previous day ends on, minus this day's first value."""
-    step = f"struct(_own_ema AS own, pow({periods.decay}D, _rows) AS share, _head.{column} AS first)"
+def _lags(behind: Mapping[str, int]) -> list[tuple[str, int]]:
+    return [(name, age) for name, count in behind.items() for age in range(1, count + 1)]
+
+
+def _within_days(series: DataFrame, behind: Mapping[str, int], ahead: Sequence[str]) -> DataFrame:
+    """Number each day's rows as ``_row`` of ``_rows``, and add the neighbours that lie in the same day."""
+    return (
+        series.withColumn("_day", day_number("start"))
+        # The later join would add this filter on one side only, and the two could no longer share a shuffle.
+        .where(" AND ".join(f"{name} IS NOT NULL" for name in _DAY))
+        .repartition(tasks_for(series), *_DAY)
+        .selectExpr(
+            "*",
+            f"row_number() OVER ({_IN_DAY}) AS _row",
+            f"count(*) OVER ({_IN_DAY} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _rows",
+            *(f"lag({name}, {age}) OVER ({_IN_DAY}) AS {name}_{age}" for name, age in _lags(behind)),
+            *(f"lead({name}) OVER ({_IN_DAY}) AS next_{name}" for name in ahead),
+        )
+    )
+
+
+def _with_ema_surplus(days: DataFrame, periods: Periods) -> DataFrame:
+    """Add ``_surplus``: the EMA that the previous day ends on, minus this day's first value.
+
+    A day ends on the EMA of its own rows plus what is left of its surplus, so that is a fold over the days.
+    """
+    step = f"struct(_own_ema AS own, pow({periods.decay}D, _rows) AS share, _first AS first)"
     steps = f"""collect_list({step}) OVER (
         PARTITION BY {", ".join(PRODUCT)} ORDER BY _seen RANGE {periods.memory} PRECEDING)"""
     ending = "aggregate(_steps, double(NULL), (ema, s) -> s.own + coalesce(s.share * (ema - s.first), 0D))"
     return (
         days.selectExpr("*", f"sum(_rows) OVER ({_ACROSS_DAYS}) AS _seen")
         .selectExpr("*", f"{steps} AS _steps")
-        .selectExpr("*", f"lag({ending}) OVER ({_ACROSS_DAYS}) - _head.{column} AS _surplus")
+        .selectExpr("*", f"lag({ending}) OVER ({_ACROSS_DAYS}) - _first AS _surplus")
     )
 
 
+def _across_days(
+    rows: DataFrame, behind: Mapping[str, int], ahead: Sequence[str], ema_of: str | None, periods: Periods
+) -> DataFrame:
+    """One row per product and day: the rows ``_before`` it, newest first, the one ``_after`` it, and its surplus."""
+    depth = max(behind.values(), default=1)
+    head, tail = (f"struct({', '.join(('_row', *names))})" for names in (ahead, behind))
+    summary = [
+        "count(*) AS _rows",
+        f"first(IF(_row = 1, {head}, NULL), true) AS _head",
+        f"sort_array(collect_list(IF(_rows - _row < {depth}, {tail}, NULL))) AS _tail",
+    ]
+    if ema_of:
+        gap = f"coalesce(sum(_move * pow({periods.decay}D, _rows - _row + 1)), 0D)"
+        summary += [f"min_by({ema_of}, _row) AS _first", f"max_by({ema_of}, _row) - {gap} AS _own_ema"]
+    days = rows.groupBy(*_DAY).agg(*map(F.expr, summary))
+
+    # Every day has a row, so ``depth`` days always reach far enough.
+    tails = f"collect_list(_tail) OVER ({_ACROSS_DAYS} ROWS BETWEEN {depth} PRECEDING AND 1 PRECEDING)"
+    before = f"slice(reverse(flatten({tails})), 1, {depth}) AS _before"
+    after = f"lead(_head) OVER ({_ACROSS_DAYS}) AS _after"
+    if ema_of:
+        return _with_ema_surplus(days, periods).selectExpr(*_DAY, before, after, "_surplus")
+    return days.selectExpr(*_DAY, before, after)
+
+
 def along_series(
     series: DataFrame,
     behind: Mapping[str, int],
@@ -68,56 +117,18 @@ def along_series(
     Adds ``<column>_1`` to ``<column>_<n>`` for every column and count in ``behind``, ``next_<column>`` for
     every column in ``ahead``, and ``ema`` if ``ema_of`` names a column. Gaps in time make no difference.
     """
-    behind = {ema_of: 1, **behind} if ema_of else dict(behind)
-    depth = max(behind.values(), default=1)
-    head = ", ".join(dict.fromkeys(("start", *ahead, ema_of or "start")))
-    tail = ", ".join(("_row", *behind))
-    rows = (
-        series.withColumn("_day", day_number("start"))
-        .where(" AND ".join(f"{name} IS NOT NULL" for name in _DAY))
-        .repartition(tasks_for(series), *_DAY)
-        .selectExpr(
-            "*",
-            f"row_number() OVER ({_IN_DAY}) AS _row",
-            f"count(*) OVER ({_IN_DAY} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _rows",
-            *(
-                f"lag({name}, {age}) OVER ({_IN_DAY}) AS {name}_{age}"
-                for name, count in behind.items()
-                for age in range(1, count + 1)
-            ),
-            *(f"lead({name}) OVER ({_IN_DAY}) AS next_{name}" for name in ahead),
-        )
-    )
-
-    edges = [
-        "count(*) AS _rows",
-        f"first(IF(_row = 1, struct({head}), NULL), true) AS _head",
-        f"sort_array(collect_list(IF(_rows - _row < {depth}, struct({tail}), NULL))) AS _tail",
-    ]
-    tails = f"collect_list(_tail) OVER ({_ACROSS_DAYS} ROWS BETWEEN {depth} PRECEDING AND 1 PRECEDING)"
-    passed_on = [
-        f"slice(reverse(flatten({tails})), 1, {depth}) AS _before",
-        f"lead(_head) OVER ({_ACROSS_DAYS}) AS _after",
-    ]
+    behind = {ema_of: 1, **behind} if ema_of else behind
+    rows = _within_days(series, behind, ahead)
     outputs = [
-        f"IF(_row > {age}, {name}_{age}, get(_before, {age} - _row).{name}) AS {name}_{age}"
-        for name, count in behind.items()
-        for age in range(1, count + 1)
-    ] + [f"IF(_row < _rows, next_{name}, _after.{name}) AS next_{name}" for name in ahead]
-    if ema_of:
-        decay = f"{periods.decay}D"
-        rows = rows.selectExpr("*", f"{ema_of} - {ema_of}_1 AS _move")
-        gap = f"coalesce(sum(_move * pow({decay}, _rows - _row + 1)), 0D)"
-        edges.append(f"max_by({ema_of}, _row) - {gap} AS _own_ema")
-        passed_on.append("_surplus")
-        outputs.append(f"{ema_of} - _gap + coalesce(_surplus * pow({decay}, _row), 0D) AS ema")
-
-    days = rows.groupBy(*_DAY).agg(*map(F.expr, edges))
+        *(f"IF(_row > {n}, {name}_{n}, get(_before, {n} - _row).{name}) AS {name}_{n}" for name, n in _lags(behind)),
+        *(f"IF(_row < _rows, next_{name}, _after.{name}) AS next_{name}" for name in ahead),
+    ]
     if ema_of:
-        days, rows = _with_ema_seed(days, ema_of, periods), with_ema_gap(rows, _DAY, periods)
+        rows = with_ema_gap(rows.selectExpr("*", f"{ema_of} - {ema_of}_1 AS _move"), _DAY, periods)
+        outputs.append(f"{ema_of} - _gap + coalesce(_surplus * pow({periods.decay}D, _row), 0D) AS ema")
+    days = _across_days(rows, behind, ahead, ema_of, periods)
     # The rows are already partitioned and sorted by day, so a merge join moves only the small side.
-    joined = rows.join(days.selectExpr(*_DAY, *passed_on).hint("merge"), list(_DAY))
-    return joined.selectExpr(*series.columns, *outputs)
+    return rows.join(days.hint("merge"), list(_DAY)).selectExpr(*series.columns, *outputs)
 
 
 def _with_formulas(rows: DataFrame, periods: Periods) -> DataFrame:

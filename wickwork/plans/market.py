@@ -37,6 +37,7 @@ def _last_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candle_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's clean candles of the 24 hours up to the newest in the table, numbered from the oldest."""
+    # After the lookback a product has one day of distinct candles, which one window can hold.
     position = F.row_number().over(Window.partitionBy(*PRODUCT).orderBy("start")).cast("bigint")
     return _last_day(spark, data_dir).select(*_CANDLE, position.alias("position"), "candle_id", *OHLCV)
 

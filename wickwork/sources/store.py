@@ -7,6 +7,7 @@ file system, and nothing is ever overwritten or deleted. A store has one writer
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -23,6 +24,8 @@ from wickwork.session import tasks_for
 from wickwork.sources import files
 from wickwork.sources.tables import literal_table
 
+log = logging.getLogger(__name__)
+
 # How many commits a regularly changed table may be spread over before its job compacts it.
 MOST_COMMITS = 100
 
@@ -146,6 +149,7 @@ class Store:
         commit = Commit(self, f"{number:010d}-{uuid.uuid4().hex[:8]}")
         yield commit
         files.touch(self.spark, f"{self.path}/_commits/{commit.id}")
+        log.info("committed %s to %s", commit.id, self.path)
 
     def append(self, rows: Mapping[Table, DataFrame]) -> None:
         """Add rows to several tables in one commit."""
@@ -214,6 +218,9 @@ class Commit:
         encoded = {name: folder_name(F.col(name)) for name in _text_partitions(table, schema)}
         writer = _arrange(table, rows.withColumns(encoded)).to(schema).write
         writer.save(folder, table.format, partitionBy=list(table.partition_by), ignoreNullFields=False)
+        log.info("wrote %s", folder)
+
+        # A digest cannot be decoded, so the rare texts that needed one are kept beside the tables.
         for name in encoded:
             pattern = "*/" * table.partition_by.index(name) + f"{name}={_DIGEST}*"
             if files.any_match(self.store.spark, folder, pattern):
