@@ -50,7 +50,7 @@ def scrambled(table: str) -> tuple[list[dict], list[dict]]:
         (
             queues.start_deduplication,
             "collection_messages",
-            lambda store: read_feed(store, queues.FIRST_DELIVERIES),
+            lambda store: store.read(queues.FIRST_DELIVERIES),
             streams_sql.STREAM_DEDUPLICATE,
         ),
         (queues.start_collector, "collection_messages", stored_vectors, streams_sql.STREAM_COLLECT),
@@ -97,7 +97,7 @@ def test_each_rejected_message_is_dead_lettered_once(feed, store, data_dirs):
         *scrambled("task_messages"),
     )
     expected = f"SELECT * FROM ({streams_sql.STREAM_DEAD_LETTER}) WHERE queue = 'task'"
-    assert_matches_sql(read_feed(store, DEAD_LETTERS), expected, data_dirs["awkward"])
+    assert_matches_sql(store.read(DEAD_LETTERS), expected, data_dirs["awkward"])
 
 
 def test_each_request_is_notified_once(spark, feed, store, data_dirs):

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.operators.messages import dead_letters, judge_tasks, once
+from wickwork.operators.messages import dead_letters, judge_tasks
 from wickwork.sources.store import Store, Table
 
 DEAD_LETTERS = Table(
@@ -21,16 +23,18 @@ TASKS = Table(
 )
 
 
-def unhandled(messages: DataFrame, store: Store, ledger: Table) -> DataFrame:
-    """Each message once, unless the ``ledger`` table already has its id.
+def unhandled(rows: DataFrame, store: Store, ledger: Table, key: Sequence[str] = ("message_id",)) -> DataFrame:
+    """One row per ``key``, unless the ``ledger`` table already has that key.
 
-    Only the part of the ledger within the batch's range of ids is read, which for a queue is its recent end.
+    Only the part of the ledger within the batch's range of ids, the key's first column, is read. For a queue that
+    is its recent end, yet a copy is recognised however late it comes.
     """
+    distinct = rows.dropDuplicates(list(key))
     if not store.folders(ledger.name):
-        return once(messages)
-    low, high = messages.agg(F.min("message_id"), F.max("message_id")).first()
-    handled = store.read(ledger).select("message_id").where(F.col("message_id").between(low, high))
-    return once(messages).join(handled, "message_id", "left_anti")
+        return distinct
+    low, high = rows.agg(F.min(key[0]), F.max(key[0])).first()
+    handled = store.read(ledger).select(*key).where(F.col(key[0]).between(low, high))
+    return distinct.join(handled, list(key), "left_anti")
 
 
 def outbox_rows(rows: DataFrame, kind: str, *members: Column | str) -> DataFrame:

@@ -46,15 +46,20 @@ def bin_features(features: np.ndarray, most_bins: int) -> Bins:
     return Bins(codes.astype(np.min_scalar_type(width)), edges)
 
 
+def _codes(bins: Bins, rows: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """``bins.codes[rows, features]``, several times faster."""
+    return bins.codes.take(rows * len(bins.edges) + features)
+
+
 def _sums_up_to_each_cut(
-    node: np.ndarray, codes: np.ndarray, offered: np.ndarray, bin_count: int, *amounts: np.ndarray
+    bins: Bins, rows: np.ndarray, node: np.ndarray, offered: np.ndarray, *amounts: np.ndarray
 ) -> Iterator[np.ndarray]:
     """For each amount, a row per node of its cumulative histograms over the offered features, end to end."""
-    nodes, slots = offered.shape
-    cells = (node[:, None] * slots + np.arange(slots)) * bin_count + np.take_along_axis(codes, offered[node], 1)
+    nodes, bin_count = len(offered), bins.edges.shape[1]
+    cells = [node * bin_count + _codes(bins, rows, features.take(node)) for features in offered.T]
     for amount in amounts:
-        histograms = np.bincount(cells.ravel(), amount.repeat(slots), nodes * slots * bin_count)
-        yield histograms.reshape(nodes, slots, bin_count).cumsum(2).reshape(nodes, -1)
+        histograms = (np.bincount(cell, amount, nodes * bin_count).reshape(nodes, bin_count) for cell in cells)
+        yield np.hstack([histogram.cumsum(1) for histogram in histograms])
 
 
 def grow_tree(
@@ -76,9 +81,8 @@ def grow_tree(
     def merit(total: np.ndarray, mass: np.ndarray) -> np.ndarray:
         return total**2 / np.maximum(mass + l2, 1e-12)
 
-    drawn = weight > 0
-    codes, target, weight = bins.codes[drawn], target[drawn], weight[drawn]
-    node = np.zeros(len(target), np.intp)
+    rows = np.flatnonzero(weight > 0)
+    target, weight, node = target[rows], weight[rows], np.zeros_like(rows)
     levels, count = [], 1
     while count:
         total, mass = np.bincount(node, target, count), np.bincount(node, weight, count)
@@ -89,14 +93,13 @@ def grow_tree(
             break
 
         offered = offer(count)
-        bin_count = bins.edges.shape[1]
-        left_total, left_mass = _sums_up_to_each_cut(node, codes, offered, bin_count, target, weight)
+        left_total, left_mass = _sums_up_to_each_cut(bins, rows, node, offered, target, weight)
         right_total, right_mass = total[:, None] - left_total, mass[:, None] - left_mass
         gains = merit(left_total, left_mass) + merit(right_total, right_mass) - merit(total, mass)[:, None]
         gains[np.minimum(left_mass, right_mass) < max(least_weight, 1e-9)] = -np.inf
 
         splits = np.flatnonzero(gains.max(1) > least_gain)
-        slot, cut = np.divmod(gains.argmax(1), bin_count)
+        slot, cut = np.divmod(gains.argmax(1), bins.edges.shape[1])
         feature = offered[np.arange(count), slot]
         first_child = np.full(count, -1)
         first_child[splits] = 2 * np.arange(len(splits))
@@ -107,8 +110,8 @@ def grow_tree(
         level["right"][splits] = level["left"][splits] + 1
 
         going_on = np.flatnonzero(first_child[node] >= 0)
-        codes, target, weight, node = codes[going_on], target[going_on], weight[going_on], node[going_on]
-        node = first_child[node] + (codes[np.arange(len(node)), feature[node]] > cut[node])
+        rows, target, weight, node = rows[going_on], target[going_on], weight[going_on], node[going_on]
+        node = first_child[node] + (_codes(bins, rows, feature[node]) > cut[node])
         count = 2 * len(splits)
     return np.concatenate(levels)
 

@@ -29,7 +29,7 @@ _EMPTY_BODY = r"\A(?: *+|[ \t\r\n]*+\{[ \t\r\n]*+\}[ \t\r\n]*+)\z"
 
 
 def once(messages: DataFrame) -> DataFrame:
-    """Drop redeliveries, by id and never by content. A stream remembers ids for good, as none is too late."""
+    """Drop redeliveries, by id and never by content."""
     return messages.dropDuplicates(["message_id"])
 
 

@@ -39,6 +39,6 @@ def typed_reports(reports: DataFrame) -> DataFrame:
 
 
 def order_samples(reports: DataFrame) -> DataFrame:
-    """Every report once, as a labelled vector; for tables and streams alike."""
+    """Reports as labelled vectors."""
     label, features = collector_label(F.col("side")).alias("label"), order_vector().alias("features")
-    return reports.dropDuplicates(["record_id"]).select("record_id", *PRODUCT, "ingest_ts", label, features)
+    return reports.select("record_id", *PRODUCT, "ingest_ts", label, features)

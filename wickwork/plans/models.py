@@ -156,6 +156,7 @@ def forecast_next_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order report scored by its month's forest, which is fitted on the 60 days before that month."""
-    samples = order_samples(read_table(spark, data_dir, "exchange_orders")).drop(*PRODUCT)
+    reports = read_table(spark, data_dir, "exchange_orders").dropDuplicates(["record_id"])
+    samples = order_samples(reports).drop(*PRODUCT)
     scored = retrain_monthly(samples, Store.fresh(spark, "models"), ORDER_MODEL)
     return scored.select("record_id", "model_month", "training_samples", "label", "score")

@@ -33,13 +33,13 @@ def _replayed(spark: SparkSession, data_dir: str, start: Callable, store: Store
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every collector message exactly once, with redeliveries dropped by id."""
     store = _replayed(spark, data_dir, queues.start_deduplication, messages="collection_messages")
-    return read_feed(store, queues.FIRST_DELIVERIES)
+    return store.read(queues.FIRST_DELIVERIES)
 
 
 def stream_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected messages of all three queues, once each and with their reasons."""
     inputs = {"collection": "collection_messages", "prompt": "prompt_messages", "task": "task_messages"}
-    return read_feed(_replayed(spark, data_dir, queues.start_dead_lettering, **inputs), DEAD_LETTERS)
+    return _replayed(spark, data_dir, queues.start_dead_lettering, **inputs).read(DEAD_LETTERS)
 
 
 def stream_collect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def stream_score_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     if not train_forest(samples, store, ORDER_MODEL):
         return literal_table(spark, [], orders.ORDER_SCORES.schema)
     _replayed(spark, data_dir, partial(orders.start_order_scoring, model=ORDER_MODEL), store, reports="exchange_orders")
-    return read_feed(store, orders.ORDER_SCORES)
+    return store.read(orders.ORDER_SCORES)
 
 
 def stream_bars(spark: SparkSession, data_dir: str) -> DataFrame:

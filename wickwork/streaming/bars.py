@@ -45,7 +45,9 @@ def start_closed_bars(
         .withWatermark("traded_at", f"{patience} seconds")
         # From here on the window is the only event time, so ids are remembered exactly while their bar is open.
         .select(window, "trade_id", *PRODUCT, "price", "size", sequence)
-        .dropDuplicates(["trade_id", "window"])
+        # Unlike ``dropDuplicates`` on a stream, an aggregation merges replays before the shuffle.
+        .groupBy("window", "trade_id", *PRODUCT, "price", "size", "sequence")
+        .count()
         .groupBy("window", *PRODUCT)
         .agg(*bar_values(F.col("sequence")))
         .select(*PRODUCT, "window.start", *OHLCV, "n_trades")

@@ -10,8 +10,9 @@ from wickwork.functions.features import predicted_class
 from wickwork.functions.numbers import AMOUNT
 from wickwork.ml.pooled import load_model, with_score
 from wickwork.operators.orders import EXACT_AMOUNTS, ORDER_KEY, REPORT_VERSION, order_samples, typed_reports
+from wickwork.schemas import ORDER_FEATURES, PRODUCT
 from wickwork.sources.store import Store, Table
-from wickwork.streaming.sinks import append_to_feed, for_each_batch, state_on_disk
+from wickwork.streaming.sinks import append_once, for_each_batch
 
 ORDERS = Table(
     "orders",
@@ -37,6 +38,10 @@ def start_order_merge(reports: DataFrame, store: Store) -> StreamingQuery:
 
 def start_order_scoring(reports: DataFrame, store: Store, model: str, version: str | None = None) -> StreamingQuery:
     """Score every report once with a saved model."""
-    scored = with_score(order_samples(reports), load_model(store, model, version)).drop("ingest_ts", "features")
-    with state_on_disk(store.spark):
-        return append_to_feed(scored.withColumn("predicted", predicted_class(F.col("score"))), store, ORDER_SCORES)
+    loaded = load_model(store, model, version)
+
+    def score(new: DataFrame) -> DataFrame:
+        return with_score(order_samples(new), loaded).withColumn("predicted", predicted_class(F.col("score")))
+
+    needed = reports.select("record_id", *PRODUCT, "ingest_ts", "side", *ORDER_FEATURES)
+    return append_once(needed, store, ORDER_SCORES, ["record_id"], score)

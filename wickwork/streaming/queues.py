@@ -12,27 +12,24 @@ from wickwork.jobs.chat import ANSWERS
 from wickwork.jobs.collection import MESSAGES, collect
 from wickwork.jobs.insights import REQUESTS, Analyst, answer_requests
 from wickwork.jobs.queues import DEAD_LETTERS
-from wickwork.operators.messages import JUDGES, dead_letters, once
+from wickwork.operators.messages import JUDGES, dead_letters
 from wickwork.schemas import QUEUE
 from wickwork.sources.store import Store, Table
-from wickwork.streaming.sinks import append_to_feed, for_each_batch, state_on_disk
+from wickwork.streaming.sinks import append_once, for_each_batch
 
 FIRST_DELIVERIES = Table("first_deliveries", QUEUE)
 
 
 def start_deduplication(messages: DataFrame, store: Store) -> StreamingQuery:
     """Pass each message on once, however late it or its copies come. Bodies are not looked at."""
-    with state_on_disk(store.spark):
-        return append_to_feed(once(messages), store, FIRST_DELIVERIES)
+    return append_once(messages, store, FIRST_DELIVERIES, ["message_id"])
 
 
 def start_dead_lettering(store: Store, **queues: DataFrame) -> StreamingQuery:
-    """Gather the rejected messages of the ``collection``, ``prompt`` and ``task`` queues in one feed."""
+    """Gather the rejected messages of the ``collection``, ``prompt`` and ``task`` queues in one table."""
     rejected = (dead_letters(JUDGES[queue](messages), queue) for queue, messages in queues.items())
     # Judging comes first, so that only the ids of rejected messages have to be remembered.
-    first_failures = reduce(DataFrame.union, rejected).dropDuplicates(["queue", "message_id"])
-    with state_on_disk(store.spark):
-        return append_to_feed(first_failures, store, DEAD_LETTERS)
+    return append_once(reduce(DataFrame.union, rejected), store, DEAD_LETTERS, ["message_id", "queue"])
 
 
 def start_collector(messages: DataFrame, store: Store) -> StreamingQuery:

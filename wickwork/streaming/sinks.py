@@ -1,36 +1,21 @@
-"""The two ways in which a stream ends here. Both resume from their checkpoint without loss or repeats."""
+"""The ways in which a stream ends here. All resume from their checkpoint without loss or repeats."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wickwork.session import temporarily
-from wickwork.sources.files import staging
+from wickwork.jobs.queues import unhandled
+from wickwork.sources.files import stage, staging
 from wickwork.sources.store import MOST_COMMITS, Store, Table
 
-# For streams that remember every id they have seen, which is more than fits on the heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def _writer(rows: DataFrame, store: Store, name: str) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", f"{store.path}/_checkpoints/{name}")
 
 
-def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
-    """Give the queries started in the block ``STATE_ON_DISK``, wherever the session has no setting of its own."""
-    return temporarily(spark, {key: spark.conf.get(key, value) for key, value in STATE_ON_DISK.items()})
-
-
 def feed_path(store: Store, table: Table) -> str:
     """The folder of an append-only stream output, which other streams can follow."""
     return f"{store.path}/feeds/{table.name}"
@@ -61,3 +46,24 @@ def for_each_batch(
             store.compact(table, above=MOST_COMMITS)
 
     return _writer(rows, store, name).foreachBatch(run).start()
+
+
+def append_once(
+    rows: DataFrame,
+    store: Store,
+    table: Table,
+    key: Sequence[str],
+    prepare: Callable[[DataFrame], DataFrame] = lambda new: new,
+) -> StreamingQuery:
+    """Append the first row of each ``key`` to a table, after passing the new rows through ``prepare``.
+
+    No watermark could bound the keys to remember, as no copy is too late. So they go to a ledger table rather than
+    to stream state, and copies within a batch are dropped before its shuffle.
+    """
+    ledger = Table(f"{table.name}_ledger", rows.select(*key).schema.toNullable().toDDL())
+
+    def append(batch: DataFrame) -> None:
+        new = stage(unhandled(batch, store, ledger, key))
+        store.append({ledger: new, table: prepare(new)})
+
+    return for_each_batch(rows, store, table.name, append, [ledger])
