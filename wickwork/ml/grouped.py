@@ -28,7 +28,7 @@ from wickwork.sources.tables import literal_table
 # A task takes a group up to an even share of all samples, but within these bounds.
 TASK_ROWS = (100_000, 2_000_000)
 
-SCORING_ROWS = 50_000
+SCORING_ROWS = 20_000
 
 _COUNT_PREFIX = {"train": "training", "validation": "validation"}
 
