@@ -1,4 +1,4 @@
-"""Adding columns that are costly to compute."""
+"""Adding working columns to a table."""
 
 from __future__ import annotations
 
@@ -13,3 +13,11 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     parsed again for every condition on its parts. It does not do that with the output of a generator.
     """
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
+def spare_name(rows: DataFrame, name: str) -> str:
+    """``name``, prefixed with as many underscores as it takes to differ from all columns of ``rows``."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

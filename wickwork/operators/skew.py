@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickwork.session import estimated_bytes, task_count
 from wickwork.sources.files import stage
 
 SMALL_ROWS = 100_000
@@ -15,20 +16,57 @@ SMALL_BYTES = 32 * 2**20
 SLICE_ROWS = 200_000
 
 
+def is_small(rows: DataFrame, most_rows: int = SMALL_ROWS) -> bool:
+    """Whether the rows are few and light enough for one machine. They are weighed on the executors."""
+    count, weight = rows.agg(F.count("*"), F.sum(F.octet_length(F.struct("*").cast("string")))).first()
+    return count <= most_rows and (weight or 0) <= SMALL_BYTES
+
+
 def fetch_if_small(rows: DataFrame, most_rows: int = SMALL_ROWS) -> pa.Table | None:
-    """All rows as an Arrow table if they are few and light enough, else None."""
-    head = rows.limit(most_rows + 1).toArrow()
-    return head if head.num_rows <= most_rows and head.nbytes <= SMALL_BYTES else None
+    """All rows as an Arrow table if they are few and light enough, else None. The input is read twice."""
+    return rows.toArrow() if is_small(rows, most_rows) else None
 
 
 def as_lookup(rows: DataFrame, most_rows: int = SMALL_ROWS) -> DataFrame:
     """Compute rows once, ready to be joined to a large table whose keys may be skewed.
 
-    If they prove small they are broadcast. Otherwise they are staged, which puts a plain shuffle on both sides
-    of the join: only then does adaptive execution split a hot key over many tasks.
+    They are staged, and broadcast if they prove small. Otherwise the join has a plain shuffle on both sides:
+    only then does adaptive execution split a hot key over many tasks.
+    """
+    staged = stage(rows)
+    small = estimated_bytes(staged) <= SMALL_BYTES and is_small(staged, most_rows)
+    return F.broadcast(staged) if small else staged
+
+
+def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(task_count(rows.sparkSession))))
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join to a lookup table of any size, spreading every key's rows over all tasks by ``spread_by``.
+
+    A lookup row is copied only for the salts that its key has, so rare keys cost nothing extra.
+    ``rows`` are read twice.
+    """
+    salted = _salted(rows, spread_by)
+    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def with_group_values(
+    rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **values: tuple[Callable, Column | str]
+) -> DataFrame:
+    """Add each group's minimum, maximum or sum to its rows, as in ``first=(F.min, "id")``.
+
+    Unlike a window, this never gathers a group in one task: ``spread_by`` salts it, and only one partial
+    result per salt meets the others. Rows with a null key are left out. The input is read twice.
     """
-    small = fetch_if_small(rows, most_rows)
-    return stage(rows) if small is None else F.broadcast(rows.sparkSession.createDataFrame(small, rows.schema))
+    salted = _salted(rows, spread_by)
+    parts = salted.groupBy(*keys, "_salt").agg(*(merge(value).alias(name) for name, (merge, value) in values.items()))
+    whole = {name: merge(name).over(Window.partitionBy(*keys)) for name, (merge, _) in values.items()}
+    return salted.join(parts.withColumns(whole), [*keys, "_salt"]).drop("_salt")
 
 
 def split_groups(

@@ -57,6 +57,11 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(initial or spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of these rows; for a plain scan, the size of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def tasks_for(rows: DataFrame) -> int:
     """The number of tasks for a step whose cost is not in its bytes, which adaptive execution would give too few.
 
@@ -66,5 +71,4 @@ def tasks_for(rows: DataFrame) -> int:
     cores, most = spark.sparkContext.defaultParallelism, task_count(spark)
     if most == cores:
         return cores
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return min(most, max(cores, estimate // _STORED_BYTES_PER_TASK))
+    return min(most, max(cores, estimated_bytes(rows) // _STORED_BYTES_PER_TASK))
