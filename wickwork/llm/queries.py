@@ -6,17 +6,49 @@ Tokenizer files come from the folder that ``TOKENIZER_DIR`` names. Archives and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
 
-from wickwork.llm import jaccard, neighbours, token_files, warc
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wickwork.llm import jaccard, mixing, neighbours, token_files, warc
+from wickwork.llm.pieces import PieceCodec
 from wickwork.llm.pretokens import read_tokenizer
+from wickwork.llm.quality import judge_quality
+from wickwork.llm.surrogates import with_surrogates
 from wickwork.llm.tables import read_corpus
 from wickwork.llm.token_counts import with_token_counts
-from wickwork.sources.files import fresh_folder
+from wickwork.llm.toxicity import fit_toxicity
+from wickwork.sources.files import fresh_folder, stage
+
+log = logging.getLogger(__name__)
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 2048
 END_ID = 1
+TOXIC_FROM = 0.5
+SURROGATE_KEY_SETTING = "spark.wickwork.surrogates.secret"
+# Exponents for the corpus's own shares: large sources are flattened more than large languages and topics.
+MIX_TARGETS = {"source": 0.5, "lang": 0.8, "topic": 0.8}
+
+
+def held_out() -> Column:
+    """The fifth of all documents whose labels no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_score(spark: SparkSession, docs: DataFrame, data_dir: str) -> Column:
+    """The score of ``text`` under a model of those of these documents that have a label and are not held out."""
+    return fit_toxicity(docs, read_corpus(spark, data_dir, "labels").where(~held_out())).score(spark, "text")
+
+
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The session's secret for surrogates. Without one, a public key makes a dry run possible."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if not key:
+        log.warning("%s is not set, so anyone can test guesses against the surrogates", SURROGATE_KEY_SETTING)
+    return (key or "dry run").encode()
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +62,19 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.near_duplicate_groups(read_corpus(spark, data_dir, "documents"))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's statistics, and whether it passes the fixed rules and is usual for its language and source."""
+    return judge_quality(read_corpus(spark, data_dir, "documents"))
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    codec = PieceCodec(spark, read_tokenizer(PIECE_MODEL))
+    encoded = read_corpus(spark, data_dir, "documents").withColumn("ids", codec.encode("text"))
+    round_trip = codec.decode("ids").eqNullSafe(F.col("text")).alias("round_trip")
+    return encoded.select("doc_id", "ids", F.array_size("ids").cast("bigint").alias("n_tokens"), round_trip)
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to WARC archives, and describe each record as it is read back."""
     folder = fresh_folder(spark, "archives")
@@ -49,8 +94,27 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with surrogates for its personal data, and where these stand."""
+    replaced = with_surrogates(read_corpus(spark, data_dir, "documents"), surrogate_key(spark))
+    return replaced.selectExpr("doc_id", "text", "bigint(size(entities)) AS n_entities", "entities")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, and whether its label was kept from the model."""
+    docs = read_corpus(spark, data_dir, "documents")
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity_score(spark, docs, data_dir).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents' token ids to range-coded files, and locate and checksum each as it is read back."""
     folder, docs = fresh_folder(spark, "tokens"), read_corpus(spark, data_dir, "documents")
     token_files.write_token_files(docs, folder, read_tokenizer(WORD_TOKENIZER), END_ID)
     return token_files.read_token_files(spark, folder, with_ids=False)
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's calibrated probability and its draw, for half the corpus in the shares of ``MIX_TARGETS``."""
+    profiles = mixing.with_words_and_topic(read_corpus(spark, data_dir, "documents"))
+    return mixing.with_sampling(stage(profiles.select("doc_id", *MIX_TARGETS, "n_tokens")), MIX_TARGETS)
