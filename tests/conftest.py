@@ -2,11 +2,13 @@ from __future__ import annotations
 
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from functools import cache
+from unittest import mock
 
 import pytest
 
 from tests import awkward
 from tests.support import sample_dir, write_tables
+from wickwork.ml import pooled
 from wickwork.plans.catalog import all_queries
 from wickwork.session import build_session
 from wickwork.sources.store import Store
@@ -40,6 +42,25 @@ def data_dirs(spark, tmp_path_factory) -> dict[str, str]:
     }
 
 
+def sharing_results(fit):
+    """A fit follows from its settings and samples alone, so queries that ask for the same one can share it."""
+    fits: dict[tuple, Future] = {}
+
+    def shared(estimator, samples, columns=("label", "features")):
+        settings = sorted((param.name, value) for param, value in estimator.extractParamMap().items())
+        content = samples.selectExpr("count(*)", f"sum(hash({', '.join(columns)}))").first()
+        own = Future()
+        first = fits.setdefault((type(estimator), str(settings), *content), own)
+        if first is own:
+            try:
+                own.set_result(fit(estimator, samples, columns))
+            except Exception as failure:
+                own.set_exception(failure)
+        return first.result()
+
+    return shared
+
+
 @pytest.fixture(scope="session")
 def result(spark, data_dirs, request):
     """``result(query, data)``: a ready-made query's rows, computed once per session.
@@ -55,5 +76,6 @@ def result(spark, data_dirs, request):
         def start(query: str, data: str) -> Future:
             return pool.submit(lambda: all_queries()[query](spark, data_dirs[data]).toArrow())
 
-        wait([start(*pair) for pair in named])
+        with mock.patch.object(pooled, "fit", sharing_results(pooled.fit)):
+            wait([start(*pair) for pair in named])
         yield lambda query, data="sample": start(query, data).result()

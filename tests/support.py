@@ -48,6 +48,11 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as it stands before the query has run."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 

@@ -9,11 +9,12 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, pairwise_auc, records, run_sql
+from tests.support import assert_same_rows, frame, pairwise_auc, plan_of, records, run_sql
 from wickwork.operators.metrics import CONFUSION, estimate_auc, evaluate
 from wickwork.operators.ordering import range_bounds, with_range, with_running_totals
-from wickwork.operators.skew import as_lookup, fetch_if_small, split_groups
+from wickwork.operators.skew import as_lookup, fetch_if_small, join_salted, split_groups, with_group_values
 from wickwork.plans.evaluation_sql import POOLED_ROC_AUC
+from wickwork.session import temporarily
 
 SCORES = "model string, label int, score double"
 
@@ -60,10 +61,27 @@ def test_only_hot_groups_are_split(spark):
     assert set(sizes) == {(row["key"], row["_slice"]) for row in records(slices)}
 
 
+def test_salted_joins_and_group_values_spread_a_hot_key(spark):
+    rows = spark.range(3000).selectExpr("id", "IF(id < 2000, -1, id % 40) AS key")
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    least = rows.groupBy("key").agg(F.min("id").alias("least"))
+    with temporarily(spark, plain):
+        for joined in (
+            join_salted(rows, least, ["key"], ["id"]),
+            with_group_values(rows, ["key"], ["id"], least=(F.min, "id")),
+        ):
+            found = records(joined.withColumn("task", F.spark_partition_id()))
+            assert sorted((row["id"], row["least"]) for row in found) == [
+                (number, 0 if number < 2000 else 2000 + number % 40) for number in range(3000)
+            ]
+            assert max(Counter(row["task"] for row in found).values()) < 1200
+
+
 def test_broadcast_needs_a_passed_size_check(spark):
     rows = spark.range(11)
     assert fetch_if_small(rows, 11).num_rows == 11
-    assert as_lookup(rows, 10).inputFiles() and not as_lookup(rows, 11).inputFiles()
+    with temporarily(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert ["Broadcast" in plan_of(rows.join(as_lookup(rows, most), "id")) for most in (10, 11)] == [False, True]
     assert fetch_if_small(spark.range(40).selectExpr("repeat(string(id % 10), 1000000) AS text")) is None
 
 

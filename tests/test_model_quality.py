@@ -91,6 +91,18 @@ def test_task_reports(result, data):
             assert set(list(row.values())[6:]) == {None}
 
 
+def test_every_kind_of_saved_model_scores_every_sample(result):
+    rows = {name: [] for name in ("logistic", "boosted", "margin")}
+    for row in result("score_any_model").to_pylist():
+        rows[row["model_name"]].append(row)
+    places = sorted((row["line_id"], row["position"]) for row in result("score_saved_models").to_pylist())
+    assert all(sorted((row["line_id"], row["position"]) for row in each) == places for each in rows.values())
+    logistic, boosted, margin = ([row for row in each if row["score_type"]] for each in rows.values())
+    assert {row["score_type"] for row in logistic + boosted} == {"probability"} and len(boosted) == len(places)
+    assert {(row["score_type"], row["score"]) for row in margin} == {("class", 0), ("class", 1)}
+    assert pairwise_auc(boosted) >= 0.8 and fmean(row["score"] == row["label"] for row in margin) >= 0.7
+
+
 def test_importances_are_shares_and_favour_the_order_value(result):
     known = profiles(result, "sample")
     for product, rows in by_product(result("feature_importance")).items():

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+import re
 from pathlib import Path
 
 import numpy as np
@@ -8,26 +9,25 @@ import pytest
 from pyspark.ml.classification import LinearSVC
 
 from tests.awkward import dataset_lines, envelope, queue
-from tests.support import at, frame, pairwise_auc, records
+from tests.support import at, frame, pairwise_auc, records, run_sql, write_tables
 from wickwork.jobs import pooled_training, scoring, training
+from wickwork.jobs.classifiers import save_classifier, score_with_saved
 from wickwork.jobs.conversion import MALFORMED_LINES
 from wickwork.jobs.queues import OUTBOX
-from wickwork.ml import pooled, trees
-from wickwork.ml.arrays import Samples
-from wickwork.ml.boosting import MOST_CELLS, Boosting
+from wickwork.ml import grouped, pooled, trees
+from wickwork.ml.boosting import Boosting, stopping_point
 from wickwork.ml.ensembles import importances
 from wickwork.ml.forest import Forest
-from wickwork.ml.grouped import TASK_ROWS, fit_groups, sample_counts, score_groups
+from wickwork.ml.grouped import fit_groups, sample_counts, score_groups
 from wickwork.ml.logistic import Logistic, with_logistic_score
+from wickwork.plans import models as model_queries
 from wickwork.schemas import PRODUCT
+from wickwork.session import temporarily
 from wickwork.sources.files import stage
 
 SAMPLES = "number int, provider string, product_id string, split string, label int, features array<double>"
 SMALL_FOREST = Forest(trees=10, max_depth=4)
 
-# With this limit the product "hot" is fitted on all executors and "small" within a task.
-SPLITTING_LIMIT = (400, 400)
-
 
 def learnable(product_id: str, count: int, sign: int = 1) -> list[dict]:
     """The first feature decides the label, with noise; the second is noise alone and the third is constant."""
@@ -65,41 +65,14 @@ def held_out(rows: list[dict], product_id: str) -> list[dict]:
     return [row for row in rows if row["product_id"] == product_id and row["split"] == "validation"]
 
 
-def test_a_split_is_the_best_of_all_possible():
-    random = np.random.default_rng(0)
-    features = random.integers(0, 20, (200, 3)) * 1.0
-    labels = (features[:, 1] + random.normal(0, 4, 200) > 12) * 1.0
-
-    def impurity(part: np.ndarray) -> float:
-        return labels[part].var() * part.sum() + labels[~part].var() * (~part).sum()
-
-    bins = trees.bin_features(features, 32)
-    stump = trees.grow_tree(bins, labels, np.ones(200), lambda nodes: np.tile([0, 1, 2], (nodes, 1)), max_depth=1)
-    best = min(impurity(features[:, column] <= cut) for column in range(3) for cut in range(19))
-    assert ((labels - trees.apply_tree(stump, features)) ** 2).sum() == pytest.approx(best)
-    assert stump["gain"][0] == pytest.approx(labels.var() * 200 - best)
-
-
-def test_trees_respect_their_depth_and_constant_features_give_no_split():
-    random = np.random.default_rng(1)
-
-    def node_counts(features: np.ndarray) -> list[int]:
-        train = Samples(features, random.integers(0, 2, 500) * 1.0, np.ones(500, int))
-        return [len(tree) for tree in trees.from_rows(Forest(trees=3, max_depth=3).array_fitter()(train))]
-
-    assert all(7 < count <= 15 for count in node_counts(random.random((500, 2))))
-    assert node_counts(np.ones((500, 2))) == [1, 1, 1]
-
-
 def test_stopping_needs_a_strictly_higher_auc():
-    assert trees.stopping_point([0.6, 0.7, 0.7, 0.65, 0.9], patience=2) == (2, 4)
-    assert trees.stopping_point([0.6, 0.5, 0.7], patience=2) == (3, 3)
+    assert stopping_point([0.6, 0.7, 0.7, 0.65, 0.9], patience=2) == (2, 4)
+    assert stopping_point([0.6, 0.5, 0.7], patience=2) == (3, 3)
 
 
-@pytest.mark.parametrize("task_rows", [TASK_ROWS, SPLITTING_LIMIT])
 @pytest.mark.parametrize("learner", [SMALL_FOREST, Boosting(iterations=8, max_depth=2, patience=3)])
-def test_each_product_learns_its_own_rule_either_way(samples, learner, task_rows):
-    fitted = stage(fit_groups(samples, sample_counts(samples), learner, task_rows=task_rows))
+def test_each_product_learns_its_own_rule(samples, learner):
+    fitted = stage(fit_groups(samples, sample_counts(samples), learner))
     scores = records(score_groups(samples, fitted, slice_rows=200))
     assert len(scores) == 1209
     assert all(pairwise_auc(held_out(scores, name)) > 0.88 for name in ("hot", "small"))
@@ -116,18 +89,36 @@ def test_an_mllib_forest_scores_the_same_as_tree_rows(samples):
     assert found == pytest.approx([row["score"] for row in expected], abs=1e-12)
 
 
-def test_a_forest_ignores_row_order_and_validation_labels(samples):
+def test_a_products_forest_ignores_other_products_validation_labels_order_and_partitions(spark, samples, monkeypatch):
     def fitted(rows) -> list[dict]:
-        model = fit_groups(rows, sample_counts(rows), SMALL_FOREST)
-        return records(model.drop("training_seconds").orderBy("product_id", "tree"))
-
-    flipped = samples.selectExpr(*PRODUCT, "split", "features", "IF(split = 'train', label, 1 - label) AS label")
-    assert fitted(flipped.orderBy("features").repartition(5)) == fitted(samples)
-
-
-@pytest.mark.parametrize("task_rows", [TASK_ROWS, SPLITTING_LIMIT])
-def test_logistic_models_reach_the_minimum(samples, task_rows):
-    models = stage(fit_groups(samples, sample_counts(samples), Logistic(), task_rows=task_rows))
+        model = fit_groups(rows, sample_counts(rows), SMALL_FOREST).where("product_id = 'hot'")
+        return records(model.drop("training_seconds").orderBy("tree"))
+
+    repeated = samples.selectExpr("*", "explode(sequence(1, IF(number = 1, 2500, 4)))")
+    alone = fitted(repeated.where("product_id = 'hot'"))
+    flipped = repeated.selectExpr(*PRODUCT, "split", "features", "IF(split = 'train', label, 1 - label) AS label")
+    monkeypatch.setattr(grouped, "GROUPS_PER_CHUNK", 1)
+    with temporarily(spark, {"spark.sql.shuffle.partitions": "13"}):
+        assert fitted(flipped.orderBy("features").repartition(5)) == alone != []
+
+
+def test_pooled_queries_ignore_validation_labels_and_row_order(spark, result, data_dirs, tmp_path):
+    def flipped(row: dict) -> dict:
+        line = re.sub("^[01](?= )", lambda label: str(1 - int(label[0])), row["line"])
+        return row | {"line": line} if row["folder"] == "validation" else row
+
+    rows = run_sql("SELECT * FROM dataset_lines ORDER BY line", data_dirs["sample"]).to_pylist()
+    other = write_tables(tmp_path, dataset_lines=[*map(flipped, rows)])
+    for query, key, same, changed in (
+        ("train_random_forest", "line_id", "score", "label"),
+        ("tune_forest", "max_depth", "train_auc", "val_auc"),
+    ):
+        before, after = result(query).sort_by(key), getattr(model_queries, query)(spark, other).toArrow().sort_by(key)
+        assert before[same].equals(after[same]) and not before[changed].equals(after[changed])
+
+
+def test_logistic_models_reach_the_minimum(samples):
+    models = stage(fit_groups(samples, sample_counts(samples), Logistic()))
     scored = records(with_logistic_score(samples.where("split = 'train'"), models, list(PRODUCT)))
     assert models.count() == 2
     for model in records(models):
@@ -149,11 +140,24 @@ def test_any_estimator_can_be_fitted_per_product(samples, store):
         "small": "trained",
         "same": "one_class",
     }
-    model = pooled.load_model(store, training.product_model_name("P", "small"), "7")
-    rows = held_out(records(pooled.with_score(samples, model)), "small")
+    rows = held_out(records(score_with_saved(samples, store, "7")), "small")
+    assert {(row["score_type"], row["score"]) for row in rows} == {("class", 0), ("class", 1)}
     assert np.mean([row["score"] == row["label"] for row in rows]) > 0.8
+    unscored = records(score_with_saved(samples, store, "8"))
+    assert {(row["score_type"], row["score"]) for row in unscored} == {(None, None)}
     with pytest.raises(pooled.ModelNotFound):
-        pooled.load_model(store, training.product_model_name("P", "small"), "8")
+        pooled.load_model(store, "absent", "7")
+
+
+def test_a_version_may_mix_kinds_and_a_pooled_model_serves_the_other_products(samples, store):
+    hot, small = (samples.where(f"product_id = '{name}'") for name in ("hot", "small"))
+    save_classifier(hot, store, LinearSVC(maxIter=3), "mixed", pooled=True)
+    save_classifier(hot.union(small), store, SMALL_FOREST, "mixed")
+    save_classifier(small, store, Logistic(), "mixed")
+    rows = records(score_with_saved(samples, store, "mixed"))
+    assert len(rows) == 1209 and len({row["score"] for row in held_out(rows, "small")}) == 100
+    assert {row["product_id"] for row in rows if row["score_type"] == "class"} == {"same"}
+    assert all(pairwise_auc(held_out(rows, name)) > 0.88 for name in ("hot", "small"))
 
 
 def test_saved_versions_stay_apart_and_scores_follow_the_input(lines, store):
@@ -203,10 +207,9 @@ def test_queued_tasks_are_carried_out_and_announced_once(spark, lines, store):
     assert store.read(scoring.PREDICTION_REPORTS).count() == 2
 
 
-@pytest.mark.parametrize("most_cells", [MOST_CELLS, 0])
-def test_the_curve_of_a_table_fit_describes_its_trees_on_the_raw_samples(samples, most_cells):
+def test_the_curve_of_a_table_fit_describes_its_trees_on_the_raw_samples(samples):
     hot = samples.where("product_id = 'hot'")
-    model = Boosting(iterations=4, max_depth=3, max_bins=8, keep_all=True).fit_table(hot, most_cells).toArrow()
+    model = Boosting(iterations=4, max_depth=3, max_bins=8).learning_curve(hot).toArrow()
     rows, model = records(hot), model.sort_by("tree")
     assert model.num_rows == 4
     for size, point in enumerate(model.to_pylist(), 1):
@@ -221,7 +224,7 @@ def test_boosting_saves_the_model_of_its_best_iteration(samples, store):
     hot = samples.where("product_id = 'hot'")
     curve = records(pooled_training.boost(hot, store, Boosting(iterations=12, patience=2, max_depth=3)))
     (best,) = (row for row in curve if row["is_best"])
-    rows, saved = records(hot), store.read(pooled_training.BOOSTED_TREES).toArrow()
+    rows, saved = records(hot), store.read(pooled_training.boosted_trees()).toArrow()
     scores = trees.apply_ensemble(saved, np.array([row["features"] for row in rows]))
     scored = [row | {"score": score} for row, score in zip(rows, scores)]
     likelihoods = [abs(1 - row["label"] - row["score"]) for row in scored if row["split"] == "train"]

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wickwork.functions.vectors import to_matrix
+from wickwork.ml.trees import apply_ensemble
 from wickwork.schemas import PRODUCT
 from wickwork.sources.files import staging_path
 
@@ -25,6 +28,13 @@ def tree_rows(spark: SparkSession, model: Model, kind: str, value: str) -> DataF
     return ordered.select(F.lit(kind).alias("kind"), "tree", "nodes")
 
 
+def with_tree_score(samples: DataFrame, trees: DataFrame) -> DataFrame:
+    """Add the ``score`` from one ensemble, which is broadcast: its settings bound its size."""
+    shared = samples.sparkSession.sparkContext.broadcast(trees.toArrow())
+    score = F.arrow_udf(lambda features: pa.array(apply_ensemble(shared.value, to_matrix(features))), "double")
+    return samples.withColumn("score", score("features"))
+
+
 def importances(trees: DataFrame, features: Sequence[str], keys: Sequence[str] = PRODUCT) -> DataFrame:
     """Each feature's share of the gain of all splits in its group's model; all 0 if there are none."""
     gains = F.array(*(F.expr(f"sum(IF(feature = {index}, gain, 0D))") for index in range(len(features))))

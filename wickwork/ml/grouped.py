@@ -1,47 +1,41 @@
-"""One model per product, for all products in one job.
+"""One model per product.
 
-Most products have few samples, and a distributed fit for each would be all overhead, so those are fitted
-side by side, each within a task. A product that would hold up or overflow its task is fitted by MLlib on
-all executors instead. Either way a model comes back as rows of the same table.
+Every product is fitted by MLlib on all executors, several products at a time, so its model follows from its own samples
+alone. The models come back as rows of one table, and saved trees score all products in one job.
 """
 
 from __future__ import annotations
 
 import time
 from collections.abc import Callable, Sequence
+from itertools import islice
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from wickwork.concurrency import Result, concurrently
+from wickwork.concurrency import concurrently
 from wickwork.functions.vectors import to_matrix
-from wickwork.ml.arrays import split_arrays
 from wickwork.ml.trees import apply_ensemble
-from wickwork.operators.skew import split_groups
+from wickwork.operators.skew import as_lookup, split_groups
 from wickwork.schemas import PRODUCT
-from wickwork.session import task_count, tasks_for
-from wickwork.sources.files import staging_path
+from wickwork.session import tasks_for
+from wickwork.sources.files import exists, staging, staging_path
 from wickwork.sources.tables import literal_table
 
-# A task takes a group up to an even share of all samples, but within these bounds.
-TASK_ROWS = (100_000, 2_000_000)
-
+GROUPS_PER_CHUNK = 1_000
 SCORING_ROWS = 20_000
 
 _COUNT_PREFIX = {"train": "training", "validation": "validation"}
 
 
 class Learner(Protocol):
-    """A kind of model that can be fitted both ways."""
+    """A kind of model that learns from these ``splits``."""
 
     schema: str
     splits: tuple[str, ...]
 
-    def array_fitter(self) -> Callable[..., pa.Table]:
-        """A function for tasks: from a small group's ``Samples``, one per split, to rows of ``schema``."""
-
     def fit_table(self, samples: DataFrame) -> DataFrame:
         """The model of a group of any size as rows of ``schema``."""
 
@@ -62,77 +56,56 @@ def has_both_labels(*splits: str) -> Column:
     return F.expr(" AND ".join(f"{name}_positives BETWEEN 1 AND {name}_samples - 1" for name in prefixes))
 
 
-def _fit_in_tasks(samples: DataFrame, learner: Learner, keys: Sequence[str], schema: str) -> DataFrame:
-    fitter, splits = learner.array_fitter(), learner.splits
-
-    def fit(group: pa.Table) -> pa.Table:
-        began = time.monotonic()
-        model = fitter(*(split_arrays(group, split) for split in splits))
-        constants = {name: group[name][0] for name in keys} | {"training_seconds": time.monotonic() - began}
-        for name, value in constants.items():
-            model = model.append_column(name, pa.repeat(value, model.num_rows))
-        return model
-
-    spread = samples.repartition(tasks_for(samples), *keys).withColumn("count", F.lit(1))
-    return spread.groupBy(*keys).applyInArrow(fit, schema)
-
-
-def for_each_group(samples: DataFrame, groups: list[Row], action: Callable[[Row, DataFrame], Result]) -> list[Result]:
-    """Run a distributed ``action`` on each listed group's samples, several groups at a time.
-
-    One pass first files every group in a folder of its own, so that each action reads only that.
-    """
-    if not groups:
-        return []
-    spark, keys = samples.sparkSession, list(groups[0].asDict())
-    numbers = [group.asDict() | {"_group": number} for number, group in enumerate(groups)]
-    numbered = literal_table(spark, numbers, f"{samples.select(*keys).schema.toDDL()}, _group int")
-    folder = staging_path(spark)
-    samples.join(numbered, keys).drop(*keys).hint("rebalance", "_group").write.partitionBy("_group").parquet(folder)
-
-    def run(number: int) -> Result:
-        return action(groups[number], spark.read.parquet(f"{folder}/_group={number}"))
-
-    return concurrently(spark, run, range(len(groups)), min(64, max(4, spark.sparkContext.defaultParallelism // 16)))
-
-
-def _fit_on_cluster(samples: DataFrame, learner: Learner, groups: list[Row], schema: str) -> DataFrame:
-    spark = samples.sparkSession
-
-    def fit(group: Row, rows: DataFrame) -> str:
-        began, path = time.monotonic(), staging_path(spark)
-        model = learner.fit_table(rows)
-        constants = group.asDict() | {"training_seconds": time.monotonic() - began}
-        model.withColumns({name: F.lit(value) for name, value in constants.items()}).write.parquet(path)
-        return path
-
-    return spark.read.schema(schema).parquet(*for_each_group(samples, groups, fit))
-
-
-def fit_groups(
-    samples: DataFrame,
-    counts: DataFrame,
-    learner: Learner,
+def for_each_group(
+    rows: DataFrame,
+    groups: DataFrame,
+    action: Callable[[Row, DataFrame], DataFrame],
+    schema: str,
     keys: Sequence[str] = PRODUCT,
-    task_rows: tuple[int, int] = TASK_ROWS,
 ) -> DataFrame:
+    """Run a distributed ``action`` on the rows of each of the ``groups`` that has any; return the results by key.
+
+    One pass first files every group in a folder of its own, so that each action reads only that. The groups are
+    fetched a chunk at a time, and several actions run at once. Their results have ``schema`` and never leave Spark.
+    """
+    spark, folder = rows.sparkSession, staging_path(rows.sparkSession)
+    named = as_lookup(groups.withColumn("_group", F.sha2(F.to_json(F.struct(*keys)), 256)))
+    filed = rows.join(named.select(*keys, "_group"), list(keys)).drop(*keys)
+    filed.hint("rebalance", "_group").write.partitionBy("_group").parquet(f"{folder}/rows")
+    own_columns = filed.drop("_group").schema
+
+    def run(group: Row) -> None:
+        own_rows = f"{folder}/rows/_group={group['_group']}"
+        if not exists(spark, own_rows):
+            return
+        with staging(spark):
+            result = action(group, spark.read.schema(own_columns).parquet(own_rows))
+            keyed = result.withColumns({key: F.lit(group[key]).cast(named.schema[key].dataType) for key in keys})
+            keyed.write.parquet(f"{folder}/results/{group['_group']}")
+
+    waiting = named.toLocalIterator()
+    while chunk := list(islice(waiting, GROUPS_PER_CHUNK)):
+        concurrently(spark, run, chunk, min(64, max(8, spark.sparkContext.defaultParallelism)))
+    columns = f"{named.select(*keys).schema.toDDL()}, {schema}"
+    if not exists(spark, f"{folder}/results"):
+        return literal_table(spark, [], columns)
+    return spark.read.schema(columns).parquet(f"{folder}/results", recursiveFileLookup=True)
+
+
+def fit_groups(samples: DataFrame, counts: DataFrame, learner: Learner, keys: Sequence[str] = PRODUCT) -> DataFrame:
     """The model rows, with ``training_seconds``, of each group in ``counts`` that has both labels to learn from.
 
     ``counts`` is the ``sample_counts`` of ``samples``.
     """
+
+    def fit(_: Row, rows: DataFrame) -> DataFrame:
+        began = time.monotonic()
+        model = learner.fit_table(rows)
+        return model.withColumn("training_seconds", F.lit(time.monotonic() - began))
+
     samples = samples.where(F.col("split").isin(*learner.splits)).select(*keys, "split", "label", "features")
-    schema = f"{samples.select(*keys).schema.toDDL()}, {learner.schema}, training_seconds double"
-    size = F.expr(" + ".join(f"{_COUNT_PREFIX[split]}_samples" for split in learner.splits))
-    trainable = counts.where(has_both_labels(*learner.splits))
-    total, largest = (value or 0 for value in trainable.agg(F.sum(size), F.max(size)).first())
-    limit = min(max(total // task_count(samples.sparkSession), task_rows[0]), task_rows[1])
-
-    small = samples.join(trainable.where(size <= limit), list(keys), "left_semi")
-    models = _fit_in_tasks(small, learner, keys, schema)
-    if largest <= limit:
-        return models
-    large = trainable.where(size > limit).select(*keys).collect()
-    return models.unionByName(_fit_on_cluster(samples, learner, large, schema))
+    trainable = counts.where(has_both_labels(*learner.splits)).select(*keys)
+    return for_each_group(samples, trainable, fit, f"{learner.schema}, training_seconds double", keys)
 
 
 def score_groups(

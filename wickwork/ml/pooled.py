@@ -5,6 +5,7 @@ Samples have a ``label`` (0 or 1) and ``features`` (an array of doubles).
 
 from __future__ import annotations
 
+import math
 from urllib.parse import quote
 
 from pyspark.ml import Estimator, Model, PipelineModel
@@ -12,23 +13,39 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.session import tasks_for
 from wickwork.sources.store import Store
 
 UNVERSIONED = "none"
 
+_TASK_ROWS = 1_000_000
+_COPIES_TOGETHER = 1_000
+
 
 class ModelNotFound(LookupError):
     """No model was saved under the requested name and version."""
 
 
-def fit(estimator: Estimator, samples: DataFrame) -> Model:
-    """Fit on all executors. Rows are sorted within their tasks so that a retried task draws the same ones."""
-    rows = samples.select("label", "features").repartition(tasks_for(samples))
-    rows = rows.sortWithinPartitions(F.xxhash64("label", "features"))
+def fit(estimator: Estimator, samples: DataFrame, columns: tuple[str, ...] = ("label", "features")) -> Model:
+    """Fit on all executors. The model depends on the samples' ``columns`` alone, not on their order or the cluster."""
+    rows = _in_fixed_layout(samples.select(*columns))
     return estimator.fit(rows.withColumn("features", array_to_vector("features")))
 
 
+def _in_fixed_layout(rows: DataFrame) -> DataFrame:
+    """MLlib draws by partition and position, so both are made to follow from the rows' values and their number.
+
+    Equal rows are counted first and dealt out in bundles, so that they do not all land in one task.
+    """
+    total = rows.count()
+    tasks = max(math.isqrt(total // _COPIES_TOGETHER), total // _TASK_ROWS, 1)
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    bundles = counted.selectExpr("*", f"explode(sequence(1L, _copies, {_COPIES_TOGETHER}L)) AS _first")
+    identity = (*rows.columns, "_first")
+    dealt = bundles.repartition(tasks, F.xxhash64(*identity)).sortWithinPartitions(F.xxhash64(*identity), *identity)
+    copies = f"explode(sequence(_first, least(_first + {_COPIES_TOGETHER - 1}, _copies)))"
+    return dealt.selectExpr("*", copies).select(*rows.columns)
+
+
 def with_score(samples: DataFrame, model: Model | None, name: str = "score") -> DataFrame:
     """Add the probability of class 1, or the plain prediction if the model has none; null without a model."""
     if model is None:

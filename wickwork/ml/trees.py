@@ -1,4 +1,4 @@
-"""Decision trees as table rows, and the array code that grows and applies one inside a task.
+"""Decision trees as table rows, and applying them to a batch of samples.
 
 A tree is an array of nodes with the root first. A sample goes left if its ``feature`` is at most the
 ``threshold``; a leaf has the feature -1. ``gain`` is how much the node's split lowered the impurity or loss.
@@ -6,15 +6,9 @@ A tree is an array of nodes with the root first. A sample goes left if its ``fea
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 
-from wickwork.ml.arrays import Samples, auc, log_loss, probability
-
 TREE_SCHEMA = """kind string, tree int,
     nodes array<struct<feature: int, threshold: double, left: int, right: int, value: double, gain: double>>"""
 
@@ -23,99 +17,6 @@ _NODE = np.dtype(
 )
 
 
-class Bins(NamedTuple):
-    """Each value's bin (samples by features), and each bin's upper edge (features by bins)."""
-
-    codes: np.ndarray
-    edges: np.ndarray
-
-
-def bin_features(features: np.ndarray, most_bins: int) -> Bins:
-    """Cut every feature at quantiles, half way between two neighbouring values."""
-    cuts = []
-    for column in features.T:
-        values, counts = np.unique(column, return_counts=True)
-        between = values[:-1] / 2 + values[1:] / 2
-        if len(values) > most_bins:
-            ranks = np.searchsorted(counts.cumsum(), np.arange(1, most_bins) * len(column) / most_bins)
-            between = between[np.unique(ranks.clip(max=len(between) - 1))]
-        cuts.append(between)
-    width = max(map(len, cuts)) + 1
-    edges = np.array([np.pad(cut, (0, width - len(cut)), constant_values=np.inf) for cut in cuts])
-    codes = np.column_stack([np.searchsorted(edge, column) for edge, column in zip(edges, features.T)])
-    return Bins(codes.astype(np.min_scalar_type(width)), edges)
-
-
-def _codes(bins: Bins, rows: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """``bins.codes[rows, features]``, several times faster."""
-    return bins.codes.take(rows * len(bins.edges) + features)
-
-
-def _sums_up_to_each_cut(
-    bins: Bins, rows: np.ndarray, node: np.ndarray, offered: np.ndarray, *amounts: np.ndarray
-) -> Iterator[np.ndarray]:
-    """For each amount, a row per node of its cumulative histograms over the offered features, end to end."""
-    nodes, bin_count = len(offered), bins.edges.shape[1]
-    cells = [node * bin_count + _codes(bins, rows, features.take(node)) for features in offered.T]
-    for amount in amounts:
-        histograms = (np.bincount(cell, amount, nodes * bin_count).reshape(nodes, bin_count) for cell in cells)
-        yield np.hstack([histogram.cumsum(1) for histogram in histograms])
-
-
-def grow_tree(
-    bins: Bins,
-    target: np.ndarray,
-    weight: np.ndarray,
-    offer: Callable[[int], np.ndarray],
-    max_depth: int,
-    l2: float = 0.0,
-    least_gain: float = 1e-9,
-    least_weight: float = 1.0,
-) -> np.ndarray:
-    """Grow a tree level by level from histograms. A node's value is ``sum(target) / (sum(weight) + l2)``.
-
-    With labels as targets the best split is the Gini one; with gradients and curvatures it is a Newton step.
-    ``offer(n)`` gives, for each of ``n`` nodes, the features it may split on. Samples of weight 0 are left out.
-    """
-
-    def merit(total: np.ndarray, mass: np.ndarray) -> np.ndarray:
-        return total**2 / np.maximum(mass + l2, 1e-12)
-
-    rows = np.flatnonzero(weight > 0)
-    target, weight, node = target[rows], weight[rows], np.zeros_like(rows)
-    levels, count = [], 1
-    while count:
-        total, mass = np.bincount(node, target, count), np.bincount(node, weight, count)
-        level = np.zeros(count, _NODE)
-        level["feature"], level["value"] = -1, total / np.maximum(mass + l2, 1e-12)
-        levels.append(level)
-        if len(levels) > max_depth:
-            break
-
-        offered = offer(count)
-        left_total, left_mass = _sums_up_to_each_cut(bins, rows, node, offered, target, weight)
-        right_total, right_mass = total[:, None] - left_total, mass[:, None] - left_mass
-        gains = merit(left_total, left_mass) + merit(right_total, right_mass) - merit(total, mass)[:, None]
-        gains[np.minimum(left_mass, right_mass) < max(least_weight, 1e-9)] = -np.inf
-
-        splits = np.flatnonzero(gains.max(1) > least_gain)
-        slot, cut = np.divmod(gains.argmax(1), bins.edges.shape[1])
-        feature = offered[np.arange(count), slot]
-        first_child = np.full(count, -1)
-        first_child[splits] = 2 * np.arange(len(splits))
-        level["feature"][splits] = feature[splits]
-        level["threshold"][splits] = bins.edges[feature, cut][splits]
-        level["gain"][splits] = gains.max(1)[splits]
-        level["left"][splits] = sum(map(len, levels)) + first_child[splits]
-        level["right"][splits] = level["left"][splits] + 1
-
-        going_on = np.flatnonzero(first_child[node] >= 0)
-        rows, target, weight, node = rows[going_on], target[going_on], weight[going_on], node[going_on]
-        node = first_child[node] + (_codes(bins, rows, feature[node]) > cut[node])
-        count = 2 * len(splits)
-    return np.concatenate(levels)
-
-
 def apply_tree(tree: np.ndarray, features: np.ndarray) -> np.ndarray:
     """The value of the leaf that each sample reaches."""
     feature, threshold = tree["feature"].clip(0), tree["threshold"].copy()
@@ -130,82 +31,6 @@ def apply_tree(tree: np.ndarray, features: np.ndarray) -> np.ndarray:
         node = following
 
 
-def grow_forest(train: Samples, *, trees: int, max_depth: int, max_bins: int, seed: int) -> pa.Table:
-    """The rows of one small group's forest; see ``forest.Forest``."""
-    random = np.random.default_rng(seed)
-    bins = bin_features(train.features, max_bins)
-    total, width = train.counts.sum(), train.features.shape[1]
-
-    def offer(nodes: int) -> np.ndarray:
-        return random.random((nodes, width)).argsort(1)[:, : math.ceil(math.sqrt(width))]
-
-    draws = (random.multinomial(total, train.counts / total) * 1.0 for _ in range(trees))
-    return to_rows("forest", [grow_tree(bins, drawn * train.labels, drawn, offer, max_depth) for drawn in draws])
-
-
-def stopping_point(aucs: Iterable[float], patience: int) -> tuple[int, int]:
-    """The best iteration and the last, reading one AUC per iteration until ``patience`` bring no higher one."""
-    best, best_auc, iteration = 0, -math.inf, 0
-    for iteration, value in enumerate(aucs, 1):
-        if value > best_auc:
-            best, best_auc = iteration, value
-        elif iteration - best == patience:
-            break
-    return best, iteration
-
-
-def grow_boosted(
-    train: Samples,
-    validation: Samples,
-    *,
-    iterations: int,
-    patience: int,
-    rate: float,
-    row_share: float,
-    feature_share: float,
-    max_bins: int,
-    seed: int,
-    keep_all: bool,
-    **tree_limits: float,
-) -> pa.Table:
-    """The rows of one small group's boosted trees; see ``boosting.Boosting``."""
-    random = np.random.default_rng(seed)
-    bins = bin_features(train.features, max_bins)
-    count, width = train.features.shape
-    trees, train_losses, val_aucs = [], [], []
-
-    def next_tree(margins: np.ndarray) -> np.ndarray:
-        drawn, score = random.binomial(train.counts, row_share), probability(margins)
-        offered = random.permutation(width)[: max(1, int(feature_share * width))]
-        gradient, curvature = drawn * (train.labels - score), drawn * score * (1 - score)
-        tree = grow_tree(bins, gradient, curvature, lambda nodes: np.tile(offered, (nodes, 1)), **tree_limits)
-        tree["value"] *= rate
-        return tree
-
-    def aucs() -> Iterator[float]:
-        margins, held_out = np.zeros(count), np.zeros(len(validation.labels))
-        while len(trees) < iterations:
-            trees.append(next_tree(margins))
-            margins += apply_tree(trees[-1], train.features)
-            held_out += apply_tree(trees[-1], validation.features)
-            train_losses.append(log_loss(margins, train))
-            val_aucs.append(auc(held_out, validation))
-            yield val_aucs[-1]
-
-    best, last = stopping_point(aucs(), patience)
-    return to_rows("boosted", trees, train_loss=train_losses, val_auc=val_aucs)[: last if keep_all else best]
-
-
-def to_rows(kind: str, trees: list[np.ndarray], **more: list[float]) -> pa.Table:
-    """Trees as rows of ``TREE_SCHEMA``, with any ``more`` columns."""
-    nodes = np.concatenate(trees)
-    structs = pa.StructArray.from_arrays([nodes[name].copy() for name in _NODE.names], _NODE.names)
-    offsets = np.cumsum([0, *map(len, trees)], dtype=np.int32)
-    numbers = np.arange(len(trees), dtype=np.int32)
-    lists = pa.ListArray.from_arrays(offsets, structs)
-    return pa.table({"kind": [kind] * len(trees), "tree": numbers, "nodes": lists, **more})
-
-
 def from_rows(rows: pa.Table) -> list[np.ndarray]:
     """The trees in rows of ``TREE_SCHEMA``, in order."""
     lists = rows.sort_by("tree")["nodes"].combine_chunks()
@@ -219,4 +44,4 @@ def from_rows(rows: pa.Table) -> list[np.ndarray]:
 def apply_ensemble(rows: pa.Table, features: np.ndarray) -> np.ndarray:
     """The probability of class 1: the mean of a forest's trees, or the logistic of the sum of boosted ones."""
     total = sum(apply_tree(tree, features) for tree in from_rows(rows))
-    return total / rows.num_rows if rows["kind"][0].as_py() == "forest" else probability(total)
+    return total / rows.num_rows if rows["kind"][0].as_py() == "forest" else np.exp(-np.logaddexp(0, -total))

@@ -34,8 +34,21 @@ def as_lookup(rows: DataFrame, most_rows: int = SMALL_ROWS) -> DataFrame:
     only then does adaptive execution split a hot key over many tasks.
     """
     staged = stage(rows)
-    small = estimated_bytes(staged) <= SMALL_BYTES and is_small(staged, most_rows)
-    return F.broadcast(staged) if small else staged
+    return F.broadcast(staged) if _fits_broadcast(staged, most_rows) else staged
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Compute a lookup table once and join it: broadcast if it proves small, and by ``join_salted`` otherwise."""
+    staged = stage(lookup)
+    if _fits_broadcast(staged, SMALL_ROWS):
+        return rows.join(F.broadcast(staged), list(keys), how)
+    return join_salted(rows, staged, keys, spread_by, how)
+
+
+def _fits_broadcast(staged: DataFrame, most_rows: int) -> bool:
+    return estimated_bytes(staged) <= SMALL_BYTES and is_small(staged, most_rows)
 
 
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml.classification import LinearSVC
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.concurrency import concurrently
 from wickwork.functions.features import predicted_class
 from wickwork.functions.times import DAY, seconds
+from wickwork.jobs.classifiers import save_classifier
 from wickwork.jobs.conversion import load_samples
 from wickwork.jobs.pooled_training import boost, retrain_monthly, train_forest, train_versions, tune_depth
 from wickwork.jobs.scoring import PREDICTION_TASKS, run_predictions, score_files
@@ -22,9 +24,11 @@ from wickwork.jobs.training import (
     train_from_candle_files,
     train_from_files,
 )
+from wickwork.ml.boosting import Boosting
 from wickwork.ml.ensembles import importances
 from wickwork.ml.forest import Forest
 from wickwork.ml.grouped import fit_groups, sample_counts
+from wickwork.ml.logistic import Logistic
 from wickwork.ml.pooled import UNVERSIONED, load_model, with_score
 from wickwork.operators.candles import clean_series, newest
 from wickwork.operators.datasets import SPLITS
@@ -72,7 +76,23 @@ def run_training_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a forest per product, then load those to score the prediction files in input order."""
-    return score_files(_lines(spark, data_dir), _saved_forests(spark, data_dir), Store.fresh(spark, "scores"))
+    scores = score_files(_lines(spark, data_dir), _saved_forests(spark, data_dir), Store.fresh(spark, "scores"))
+    return scores.drop("model_version", "score_type")
+
+
+def score_any_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save three kinds of classifier, then score the prediction files with each from storage alone.
+
+    ``logistic`` and the hinge-loss ``margin``, which only gives classes, are per product; ``boosted`` is pooled.
+    """
+    with staging(spark):
+        samples, models = _samples(spark, data_dir, *SPLITS)
+        save_classifier(samples, models, Logistic(), "logistic")
+        save_classifier(samples, models, Boosting(), "boosted", pooled=True)
+        save_classifier(samples, models, LinearSVC(maxIter=20, regParam=0.001), "margin")
+    scores = score_files(_lines(spark, data_dir), models, Store.fresh(spark, "scores"), "logistic", "boosted", "margin")
+    named = scores.withColumnRenamed("model_version", "model_name")
+    return named.select("line_id", "model_name", *PRODUCT, "position", "label", "score_type", "score")
 
 
 def prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:

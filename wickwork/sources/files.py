@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -18,17 +20,24 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at this path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    # One string for all entries: a long-running stream has too many commits to fetch them from the JVM one by one.
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
-    if not len(paths):
-        return []
-    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
-    return sorted(f",{listing}".split(f",{paths[0].getParent().toString()}/")[1:])
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or under a path."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def any_match(spark: SparkSession, folder: str, pattern: str) -> bool:
@@ -67,14 +76,19 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may do without the setting. It gets a temporary folder that lasts as long as the process.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wickwork-"))
+    own_folder = tempfile.mkdtemp(prefix="wickwork-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
