@@ -1,17 +1,19 @@
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, frame, records
+from tests.support import assert_matches_sql, frame, plan_of, records
 from wickwork.jobs.logs import REJECTED_SEARCHES, admit_searches, embed_missing, with_stored_embeddings
-from wickwork.plans.logs_sql import LOG_VECTOR_SEARCH
+from wickwork.plans.logs_sql import LOG_TEXT_SEARCH, LOG_VECTOR_SEARCH
 from wickwork.search.embedding import encode, fit_encoder
 from wickwork.search.index import CELLS, build_index, search_index
 from wickwork.search.ranking import first_logs, with_content
+from wickwork.search.text import search_text
 from wickwork.search.vectors import by_length, search_vectors
 from wickwork.session import temporarily
 from wickwork.sources.tables import read_table
@@ -61,8 +63,8 @@ def test_index_finds_nearly_all_exact_hits(spark, result, data_dirs, data):
     assert recall(result("log_vector_search_approx", data).to_pylist(), exact) >= 0.95
 
 
-@pytest.mark.parametrize(("noise", "most_probes"), [(0.1, 8), (100, 54)])
-def test_index_reads_few_cells_only_if_embeddings_cluster(spark, store, noise, most_probes):
+@pytest.mark.parametrize(("noise", "probes"), [(0.1, 6), (100, 36)])
+def test_few_probes_suffice_if_embeddings_cluster_and_more_if_not(spark, store, noise, probes):
     random = np.random.default_rng(2)
     topics = random.normal(size=(30, 24))
     vectors = (topics[random.integers(30, size=3050)] + random.normal(0, noise, (3050, 24))).tolist()
@@ -71,8 +73,20 @@ def test_index_reads_few_cells_only_if_embeddings_cluster(spark, store, noise, m
         spark, "log_requests", [{"request_id": n, "top_k": 10, "embedding": vectors[n]} for n in range(50)]
     )
     build_index(logs, store)
-    assert store.read(CELLS).first().probes <= most_probes
-    assert recall(records(search_index(searches, store)), records(search_vectors(searches, logs))) >= 0.93
+    sizes = [row["size"] for row in records(store.read(CELLS))]
+    assert sum(sizes) == 3000 and 50 <= len(sizes) <= 54
+    assert recall(records(search_index(searches, store, probes)), records(search_vectors(searches, logs))) >= 0.93
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_only_rare_tokens_are_shuffled_by_token(spark, data_dirs, data):
+    searches, logs = tables(spark, data_dirs[data])
+    with temporarily(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(search_text(searches, logs, common_tokens=3), LOG_TEXT_SEARCH, data_dirs[data])
+        text = plan_of(search_text(searches.where("top_k <= 10"), logs, common_tokens=3))
+    shuffled = re.findall(r"Exchange hashpartitioning\(token#.*\n.*\n.*", text)
+    rare_or_vocabulary = r"Filter isnull\(idf|FileScan parquet \[token#\d+,idf"
+    assert shuffled and all(re.search(rare_or_vocabulary, side) for side in shuffled)
 
 
 def test_computed_embeddings_come_close_to_hidden_true_ones(spark, store, data_dirs):

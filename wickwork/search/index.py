@@ -1,118 +1,84 @@
 """Approximate cosine search from a stored inverted file (Jegou, Douze and Schmid, 2011).
 
 Logs are filed under their nearest centroid, and a query reads only the folders of the centroids nearest to it.
-How many that must be depends on how well the embeddings cluster, so it is measured when the index is built.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from wickwork.functions.vectors import to_lists, to_unit_rows
+from wickwork.ml import pooled
+from wickwork.ml.grouped import for_each_group
+from wickwork.operators.columns import with_computed
 from wickwork.search.ranking import rank_hits
 from wickwork.search.vectors import by_length, contenders
+from wickwork.sources.files import stage, staging
 from wickwork.sources.store import Store, Table
 
-MOST_CELLS = 4096
-SAMPLES_PER_CELL = 64
-
-# Only the commonest embedding lengths get centroids, which bounds their number; any other length is one cell.
-CLUSTERED_LENGTHS = 4
+PROBES = 16
 
 # A query reads at least this many logs per hit that it wants.
 CANDIDATES_PER_HIT = 10
 
-CELLS = Table("index_cells", "length int, cell bigint, size bigint, centroid array<float>, probes int")
+CELLS = Table("index_cells", "length int, cell bigint, size bigint, centroid array<float>")
 ENTRIES = Table("index_entries", "log_id string, embedding array<float>, cell bigint", partition_by=("cell",))
 
 
-def _nearest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    parts = np.array_split(vectors, len(vectors) // 2048 + 1)
-    return np.concatenate([(part @ centroids.T).argmax(1) for part in parts])
-
-
-def _probes_needed(vectors: np.ndarray, centroids: np.ndarray, recall: float) -> int:
-    """How many cells hold that share of the 25 nearest neighbours of some of the vectors themselves."""
-    trials = vectors[:200]
-    neighbours = (trials @ vectors.T).argsort(1)[:, -26:-1]
-    cell_ranks = (-trials @ centroids.T).argsort(1).argsort(1)
-    found_at = np.take_along_axis(cell_ranks, _nearest(vectors, centroids)[neighbours], 1)
-    return int(np.quantile(found_at, recall, method="higher")) + 1 if found_at.size else 1
-
-
-def _train_centroids(logs: DataFrame, recall: float, seed: int) -> pa.Table:
-    """Spherical k-means per length, on a sample of bounded size."""
-    sizes = dict(logs.groupBy("length").count().orderBy(F.desc("count"), "length").take(CLUSTERED_LENGTHS))
-    cell_counts = {length: min(math.isqrt(size), MOST_CELLS) for length, size in sizes.items()}
+def _with_direction(rows: DataFrame) -> DataFrame:
+    """Add the embedding at unit length as ``features``."""
+    measured = with_computed(rows, _norm=F.expr("sqrt(aggregate(embedding, 0D, (total, x) -> total + pow(x, 2)))"))
+    return measured.withColumn("features", F.expr("transform(embedding, x -> x / _norm)")).drop("_norm")
 
-    def train(sample: pa.Table) -> pa.Table:
-        length = sample["length"][0].as_py()
-        vectors = np.unique(to_unit_rows(sample["embedding"]).astype(np.float32), axis=0)
-        vectors = np.random.default_rng(seed).permutation(vectors)
-        centroids = vectors[-cell_counts[length] :]
-        for _ in range(8):
-            sums = centroids / 1000
-            np.add.at(sums, _nearest(vectors, centroids), vectors)
-            centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-        cells = length * MOST_CELLS + np.arange(len(centroids))
-        probes = np.full(len(cells), _probes_needed(vectors, centroids, recall), np.int32)
-        return pa.table({"cell": cells, "centroid": to_lists(centroids), "probes": probes})
 
-    shares = {length: min(1.0, SAMPLES_PER_CELL * cell_counts[length] / size) for length, size in sizes.items()}
-    sample = logs.select("length", "embedding").sampleBy("length", shares, seed)
-    return sample.groupBy("length").applyInArrow(train, "cell bigint, centroid array<float>, probes int").toArrow()
+def build_index(logs: DataFrame, store: Store, iterations: int = 8, seed: int = 42) -> None:
+    """Replace the store's index by one over all usable embeddings.
 
+    Embeddings of each length are clustered by k-means on all of them, into as many cells as the square root of their
+    number.
+    """
 
-def _of_length(rows: pa.Table | pa.RecordBatch, name: str) -> Iterator[tuple[int, pa.Table | pa.RecordBatch]]:
-    lengths = pc.list_value_length(rows[name])
-    return ((length, rows.filter(pc.equal(lengths, length))) for length in lengths.unique().to_pylist())
-
+    def cluster(group: Row, rows: DataFrame) -> DataFrame:
+        count, rows = math.isqrt(group["count"]), _with_direction(rows)
+        if count < 2:
+            return rows.select("log_id", "embedding", F.lit(0).alias("cluster"))
+        model = pooled.fit(KMeans(k=count, maxIter=iterations, seed=seed), rows, ("features",))
+        return pooled.with_score(rows, model, "cluster").drop("features")
 
-def build_index(logs: DataFrame, store: Store, recall: float = 0.98, seed: int = 42) -> None:
-    """Replace the store's index by one over all usable embeddings, tuned to find that share of the true hits."""
     logs = by_length(logs).selectExpr("log_id", "embedding", "cell AS length")
-    trained = _train_centroids(logs, recall, seed).sort_by("cell")
-    centroids = store.spark.sparkContext.broadcast(
-        {length: to_unit_rows(rows["centroid"]) for length, rows in _of_length(trained, "centroid")}
-    )
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for length, rows in _of_length(batch, "embedding"):
-                nearest = _nearest(to_unit_rows(rows["embedding"]), centroids.value.get(length, np.ones((1, length))))
-                yield rows.append_column("cell", pa.array(length * MOST_CELLS + nearest))
-
-    with store.commit() as commit:
-        entries = commit.replace(ENTRIES, logs.drop("length").mapInArrow(assign, ENTRIES.schema))
-        cells = entries.groupBy("cell").count().join(store.spark.createDataFrame(trained), "cell", "left")
-        cells = cells.selectExpr("*", f"int(cell div {MOST_CELLS}) AS length", "count AS size")
-        any_direction = F.array_repeat(F.lit(1.0).cast("float"), F.col("length"))
-        commit.replace(CELLS, cells.withColumn("centroid", F.coalesce("centroid", any_direction)).fillna({"probes": 1}))
+    with staging(store.spark), store.commit() as commit:
+        schema = "log_id string, embedding array<float>, cluster int"
+        clustered = for_each_group(logs, logs.groupBy("length").count(), cluster, schema, ["length"])
+        entries = commit.replace(ENTRIES, clustered.selectExpr("*", "shiftleft(bigint(length), 32) + cluster AS cell"))
+        mean = vector_to_array(Summarizer.mean(array_to_vector("features")), "float32")
+        cells = _with_direction(entries).groupBy("cell").agg(F.count("*").alias("size"), mean.alias("mean"))
+        # Opposite embeddings can cancel out, and then any direction is as good as another.
+        centroid = "IF(exists(mean, x -> x != 0), mean, array_repeat(1F, size(mean))) AS centroid"
+        commit.replace(CELLS, cells.selectExpr("*", "size(mean) AS length", centroid))
 
 
-def search_index(searches: DataFrame, store: Store) -> DataFrame:
-    """Each search's best ``top_k`` logs in its nearest cells, with their true scores.
+def search_index(searches: DataFrame, store: Store, probes: int = PROBES) -> DataFrame:
+    """Each search's best ``top_k`` logs in its ``probes`` nearest cells, with their true scores.
 
     Further cells are read until there are enough candidates, so no search gets fewer hits than an exact one.
-    Searches that want every log are not answered, as an index is of no use to them.
+    The less the embeddings cluster, the more probes the same recall takes. Searches that want every log are not
+    answered, as an index is of no use to them.
     """
     queries = by_length(searches.where("top_k > 0")).select("request_id", "top_k", "embedding", "cell")
     cells = store.read(CELLS).withColumn("log_id", F.col("cell").cast("string"))
     centroids = cells.selectExpr("length AS cell", "log_id", "centroid AS embedding")
-    similarities = contenders(queries.withColumn("top_k", F.lit(MOST_CELLS)), centroids).drop("top_k")
+    similarities = contenders(queries.withColumn("top_k", F.lit(None).cast("int")), centroids).drop("top_k")
 
     nearest_first = Window.partitionBy("request_id").orderBy(F.desc("score"), "cell")
     visits = (
         similarities.join(cells, "log_id")
         .withColumns({"turn": F.row_number().over(nearest_first), "read": F.sum("size").over(nearest_first)})
         .join(queries.drop("cell"), "request_id")
-        .where(f"turn <= probes OR read - size < {CANDIDATES_PER_HIT}L * top_k")
+        .where(f"turn <= {probes} OR read - size < {CANDIDATES_PER_HIT}L * top_k")
     )
-    return rank_hits(contenders(visits, store.read(ENTRIES)), queries)
+    return rank_hits(contenders(stage(visits.select(*queries.columns)), store.read(ENTRIES)), queries)

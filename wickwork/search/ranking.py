@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.operators.ordering import with_positions
+from wickwork.operators.skew import join_lookup
 from wickwork.sources.files import stage
 
 SCORE_DECIMALS = 9
@@ -55,7 +56,7 @@ def first_logs(searches: DataFrame, logs: DataFrame) -> DataFrame:
     # Ranks meet requests by their number of binary digits, so under half of the pairs tried are in vain.
     tiers = "explode(sequence(1, coalesce(length(bin(top_k)), 63))) AS _tier"
     asking = searches.selectExpr("request_id", "top_k", tiers)
-    pairs = ranked.selectExpr("*", "length(bin(rank)) AS _tier").join(asking, "_tier")
+    pairs = join_lookup(ranked.selectExpr("*", "length(bin(rank)) AS _tier"), asking, ["_tier"], ["rank"])
     wanted = pairs.where("top_k IS NULL OR rank <= top_k")
     return wanted.select("request_id", "rank", "log_id", F.lit(1.0).alias("score"), "content")
 

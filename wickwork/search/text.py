@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickwork.operators.skew import fetch_if_small, join_lookup
 from wickwork.search.ranking import rank_hits, wanting_hits
 from wickwork.session import tasks_for
 from wickwork.sources.files import stage
 
+# The commonest tokens of ordinary length are broadcast, so only rare ones are ever shuffled by token.
+COMMON_TOKENS = 100_000
+_ORDINARY_BYTES = 64
+
 
 def tokens(text: str) -> Column:
     """The runs of Unicode letters and digits in a lower-cased text column, in order."""
@@ -16,26 +21,48 @@ def tokens(text: str) -> Column:
 
 
 def inverse_frequencies(logs: DataFrame) -> DataFrame:
-    """The ``idf`` of every token that is in some logs but not in all."""
+    """The ``idf`` of every token that is in some log; 0 if it is in all."""
     occurrences = logs.select(F.explode(F.array_distinct(tokens("content"))).alias("token"))
-    idf = F.log((logs.count() + 1) / (F.count("*") + 1))
-    return occurrences.groupBy("token").agg(idf.alias("idf")).where("idf > 0")
+    return occurrences.groupBy("token").agg(F.log((logs.count() + 1) / (F.count("*") + 1)).alias("idf"))
+
+
+def _split_vocabulary(idf: DataFrame, common_tokens: int) -> tuple[DataFrame, DataFrame | None]:
+    """The bounded part of a staged vocabulary that is broadcast, and all of it if that leaves any token out."""
+    ordinary = F.octet_length("token") <= _ORDINARY_BYTES
+    size, ordinary_size = idf.agg(F.count("*"), F.count_if(ordinary)).first()
+    if size == ordinary_size <= common_tokens:
+        return idf, None
+    return stage(idf.where(ordinary).orderBy("idf", "token").limit(common_tokens)), idf
 
 
-def _unit_weights(texts: DataFrame, keys: list[str], text: str, idf: DataFrame, name: str) -> DataFrame:
+def _unit_weights(texts: DataFrame, keys: list[str], text: str, common: DataFrame, rest: DataFrame | None) -> DataFrame:
     counts = texts.select(*keys, F.explode(tokens(text)).alias("token")).groupBy(*keys, "token").count()
+    known = counts.join(F.broadcast(common), "token", "left")
+    if rest is not None:
+        rare = known.where("idf IS NULL").drop("idf").join(rest, "token")
+        known = known.where("idf IS NOT NULL").unionByName(rare)
     weight = F.col("count") * F.col("idf")
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*keys)))
-    return counts.join(idf, "token").select(*keys, "token", (weight / length).alias(name))
+    return known.where("idf > 0").select(*keys, "token", (weight / length).alias("weight"))
+
+
+def _mentioning(logs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Drop the logs without any of these tokens within the scan, if the tokens are few enough to send there."""
+    few = fetch_if_small(terms.select("token").distinct())
+    if few is None:
+        return logs
+    listed = ", ".join(f"'{token}'" for token in few["token"].to_pylist()) or "NULL"
+    return logs.withColumn("tokens", tokens("content")).where(f"exists(tokens, t -> t IN ({listed}))").drop("tokens")
 
 
-def search_text(searches: DataFrame, logs: DataFrame) -> DataFrame:
+def search_text(searches: DataFrame, logs: DataFrame, common_tokens: int = COMMON_TOKENS) -> DataFrame:
     """The best logs for each search's ``query_text``. A query meets only logs with which it shares a token."""
     searches = wanting_hits(searches)
-    idf = stage(inverse_frequencies(logs))
-    # Counts, lengths and scores all group by log, so one shuffle of the texts serves the three of them.
-    by_log = logs.select("log_id", "content").repartition(tasks_for(logs), "log_id")
-    postings = _unit_weights(by_log, ["log_id"], "content", idf, "in_log")
-    terms = stage(_unit_weights(searches, ["request_id", "top_k"], "query_text", idf, "in_query"))
-    scores = postings.join(terms, "token").groupBy("request_id", "top_k", "log_id")
-    return rank_hits(scores.agg(F.expr("sum(in_log * in_query) AS score")), searches)
+    vocabulary = _split_vocabulary(stage(inverse_frequencies(logs)), common_tokens)
+    terms = stage(_unit_weights(searches, ["request_id", "top_k"], "query_text", *vocabulary))
+    # Counts, lengths and scores all group by log, so one shuffle of the texts can serve the three of them.
+    by_log = _mentioning(logs.select("log_id", "content"), terms).repartition(tasks_for(logs), "log_id")
+    postings = _unit_weights(by_log, ["log_id"], "content", *vocabulary)
+    matches = join_lookup(postings, terms.withColumnRenamed("weight", "in_query"), ["token"], ["log_id"])
+    scores = matches.groupBy("request_id", "top_k", "log_id").agg(F.expr("sum(weight * in_query) AS score"))
+    return rank_hits(scores, searches)
