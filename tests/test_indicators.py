@@ -9,7 +9,7 @@ import pytest
 from tests.brute_force import day_snapshot, last_indicators
 from tests.support import assert_same_rows, at, frame, records
 from wickwork.functions.indicators import CANDLE_INDICATORS, STANDARD, Periods
-from wickwork.operators.series import with_indicators
+from wickwork.operators.series import with_ema, with_indicators
 from wickwork.operators.snapshots import snapshot
 from wickwork.operators.trailing import with_candle_as_of, with_snapshot_as_of, with_trailing_day
 
@@ -34,7 +34,7 @@ def series_of(closes, product_id: str = "A", seconds=None) -> list[dict]:
 
 @pytest.fixture(scope="module")
 def uneven() -> list[dict]:
-    """A series with days of one candle, gaps of weeks, and a day that is longer than the EMA's memory."""
+    """A series with days of one candle, gaps of weeks, and a day of several stretches of the EMA's sum."""
     draw = random.Random(1)
     steps = [*[86_400] * 25, *[3600] * 40, 2_000_000, *[7.5] * 2000, *[40_000] * 10]
     rows = series_of([draw.uniform(50, 150) for _ in steps], seconds=list(accumulate(steps)))
@@ -57,6 +57,15 @@ def day_before(series: list[dict], product_id: str, as_of) -> list[dict]:
     return [row for row in series if as_of and row["product_id"] == product_id and as_of - DAY < row["start"] <= as_of]
 
 
+@pytest.mark.parametrize("step", [10, 3600, 86_400])
+def test_the_ema_never_forgets_a_close_that_still_has_weight(spark, step):
+    closes = [100.0] * 5 + [1e200] + [100.0 + number % 7 for number in range(2000)]
+    rows = series_of(closes, seconds=range(0, step * len(closes), step))
+    expected = list(accumulate(closes, lambda ema, close: close / 3 + 2 * ema / 3))
+    found = records(with_ema(frame(spark, SERIES, rows)).orderBy("start"))
+    assert [row["ema"] for row in found] == pytest.approx(expected, rel=1e-9)
+
+
 def test_snapshot_of_known_series(spark):
     shapes = {
         "rise": [1, 2, 3, 4, 5],

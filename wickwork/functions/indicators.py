@@ -35,7 +35,7 @@ CLOSE_INDICATORS = (
     "rsi",
 )
 
-_VANISHING_WEIGHT = 1e-150
+_SMALLEST_WEIGHT = 1e-150
 
 
 @dataclass(frozen=True)
@@ -63,9 +63,9 @@ class Periods:
         return 1 - 2 / (self.ema_span + 1)
 
     @property
-    def memory(self) -> int:
-        """After this many candles a move's weight in the EMA is far below what a double can resolve."""
-        return int(math.log(_VANISHING_WEIGHT) / math.log(self.decay))
+    def stretch(self) -> int:
+        """How many candles' weights in the EMA fit into one running sum of doubles."""
+        return int(math.log(_SMALLEST_WEIGHT) / math.log(self.decay))
 
 
 STANDARD = Periods()

@@ -27,19 +27,21 @@ def with_ema_gap(rows: DataFrame, block: Sequence[str], periods: Periods) -> Dat
 
     Needs ``_row``, the count of closes so far, and ``_move``, the change into each. The recursion
     ``gap = decay * (gap + move)`` is a running sum of weighted moves. To keep the weights within the range of
-    a double the sum restarts every ``periods.memory`` rows, and takes over what the stretch before it left.
+    a double the sum restarts every ``periods.stretch`` rows, and takes over what all stretches before it left.
     """
-    decay, length = f"{periods.decay}D", periods.memory
+    decay, length = f"{periods.decay}D", periods.stretch
     keys = ", ".join(block)
     weight = f"pow({decay}, {length - 1} - _row % {length})"
     own = f"sum(_move * {weight}) OVER (PARTITION BY {keys}, _stretch ORDER BY start) * {decay} / {weight}"
-    left_over = f"""last(IF(_row % {length} = {length - 1}, _own, NULL), true) OVER (
+    endings = f"""collect_list(IF(_row % {length} = {length - 1} AND _move IS NOT NULL, _own, NULL)) OVER (
         PARTITION BY {keys} ORDER BY _stretch RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    left_over = f"aggregate(_endings, 0D, (gap, own) -> own + gap * pow({decay}, {length}))"
     return (
         rows.selectExpr("*", f"_row div {length} AS _stretch")
         .selectExpr("*", f"coalesce({own}, 0D) AS _own")
-        .selectExpr("*", f"_own + coalesce({left_over}, 0D) * pow({decay}, _row % {length} + 1) AS _gap")
-        .drop("_stretch", "_own")
+        .selectExpr("*", f"{endings} AS _endings")
+        .selectExpr("*", f"_own + {left_over} * pow({decay}, _row % {length} + 1) AS _gap")
+        .drop("_stretch", "_own", "_endings")
     )
 
 
@@ -69,15 +71,10 @@ def _with_ema_surplus(days: DataFrame, periods: Periods) -> DataFrame:
 
     A day ends on the EMA of its own rows plus what is left of its surplus, so that is a fold over the days.
     """
-    step = f"struct(_own_ema AS own, pow({periods.decay}D, _rows) AS share, _first AS first)"
-    steps = f"""collect_list({step}) OVER (
-        PARTITION BY {", ".join(PRODUCT)} ORDER BY _seen RANGE {periods.memory} PRECEDING)"""
+    steps = f"collect_list(_step) OVER ({_ACROSS_DAYS} ROWS UNBOUNDED PRECEDING)"
     ending = "aggregate(_steps, double(NULL), (ema, s) -> s.own + coalesce(s.share * (ema - s.first), 0D))"
-    return (
-        days.selectExpr("*", f"sum(_rows) OVER ({_ACROSS_DAYS}) AS _seen")
-        .selectExpr("*", f"{steps} AS _steps")
-        .selectExpr("*", f"lag({ending}) OVER ({_ACROSS_DAYS}) - _first AS _surplus")
-    )
+    stepped = days.selectExpr("*", f"{steps} AS _steps")
+    return stepped.selectExpr("*", f"lag({ending}) OVER ({_ACROSS_DAYS}) - _step.first AS _surplus")
 
 
 def _across_days(
@@ -93,7 +90,8 @@ def _across_days(
     ]
     if ema_of:
         gap = f"coalesce(sum(_move * pow({periods.decay}D, _rows - _row + 1)), 0D)"
-        summary += [f"min_by({ema_of}, _row) AS _first", f"max_by({ema_of}, _row) - {gap} AS _own_ema"]
+        own, share = f"max_by({ema_of}, _row) - {gap}", f"pow({periods.decay}D, count(*))"
+        summary.append(f"struct({own} AS own, {share} AS share, min_by({ema_of}, _row) AS first) AS _step")
     days = rows.groupBy(*_DAY).agg(*map(F.expr, summary))
 
     # Every day has a row, so ``depth`` days always reach far enough.
