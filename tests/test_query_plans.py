@@ -6,10 +6,15 @@ import re
 
 import pytest
 
+from tests.awkward import product
+from tests.support import at, frame, plan_of, records
+from wickwork.jobs.candles import refresh_indicators, stored_since, with_date
 from wickwork.operators.elements import bad_elements, inspect_elements
 from wickwork.operators.messages import judge_collection
 from wickwork.plans.catalog import all_queries
+from wickwork.session import temporarily
 from wickwork.sources.tables import read_table
+from wickwork.streaming.bars import correct_bars, stored_bars
 
 
 @pytest.fixture
@@ -53,6 +58,33 @@ def test_bars_are_aggregated_without_sorting_trades(plan):
     assert "Sort" not in plan("ohlcv_bars")
 
 
+def assert_pruned_before_versions_are_compared(spark, rows, dates: str) -> None:
+    with temporarily(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        text = plan_of(rows)
+    (filters,) = re.findall(r"PartitionFilters: \[([^]]+)]", text)
+    assert sorted(re.findall(r"\d{4}-\d\d-\d\d", filters)) == dates.split()
+    assert text.index("Exchange hashpartitioning(start") < text.index("LeftSemi") < text.index(filters)
+
+
+def test_a_correction_reads_only_the_dates_of_its_bars(spark, store):
+    for day in range(3):
+        trade = {"trade_id": day, **product(0), "traded_at": at(days=day), "ingest_ts": at(days=day)}
+        correct_bars(frame(spark, "trades", [trade | {"price": 1.0, "size": 1.0}]), store)
+    wanted = with_date(frame(spark, "candles", [{**product(0), "start": at(days=1)}]))
+    assert_pruned_before_versions_are_compared(spark, stored_bars(store, wanted), "2025-03-02")
+    assert [row["start"] for row in records(stored_bars(store, wanted))] == [at(days=1)]
+
+
+def test_a_refresh_reads_only_the_dates_of_its_run_up_and_after(spark, store):
+    for first in (0, 20, 40):
+        times = ({"candle_id": n, "start": at(hours=3 * n), "ingest_ts": at(days=9)} for n in range(first, first + 20))
+        refresh_indicators(frame(spark, "candles", [{**product(0), **time, "close": 1.0} for time in times]), store)
+    since = frame(spark, "provider string, product_id string, since timestamp", [{**product(0), "since": at(days=7)}])
+    needed = stored_since(since, store, 14)
+    assert_pruned_before_versions_are_compared(spark, needed, "2025-03-06 2025-03-07 2025-03-08")
+    assert needed.count() == 20
+
+
 def test_a_body_is_parsed_once_however_many_rules_look_at_it(spark, data_dirs, capsys):
     messages = read_table(spark, data_dirs["sample"], "collection_messages")
     bad_elements(inspect_elements(judge_collection(messages))).explain()

@@ -2,11 +2,14 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import frame
+from wickwork.operators.pruning import covering_ranges
 from wickwork.sources import files
 from wickwork.sources.store import Table
 
@@ -55,6 +58,37 @@ def test_the_greatest_version_wins_before_and_after_compaction(store, rows):
     assert content(store, KEYED) == expected
 
 
+def test_compaction_leaves_a_large_old_commit_alone(spark, store, rows):
+    store.upsert({KEYED: spark.range(5000).selectExpr("string(id) AS name", "1 AS version", "uuid() AS value")})
+    (base,) = store.folders(KEYED.name)
+    for version in range(2, 9):
+        store.upsert({KEYED: rows(("0", version, "newer"), (f"new {version}", 1, "added"))})
+        store.append({LOG: rows(("a", version, "logged"))})
+        for table in (KEYED, LOG):
+            store.compact(table, above=2)
+            assert len(store.folders(table.name)) <= 2
+    assert store.folders(KEYED.name)[0] == base
+    assert len(content(store, KEYED)) == 5007 and content(store, KEYED)[0] == ("0", 8, "newer")
+    assert content(store, LOG) == [("a", version, "logged") for version in range(2, 9)]
+
+
+def test_commits_are_numbered_and_read_without_listing_the_markers(store, rows):
+    with mock.patch.object(files, "list_names", wraps=files.list_names) as listing:
+        for number in range(1, 20):
+            with store.commit() as commit:
+                assert int(commit.id.partition("-")[0]) == number
+        store.append({LOG: rows(("a", 1, "kept"))})
+        assert content(store, LOG) == [("a", 1, "kept")]
+    assert not any("_commits" in call.args[1].removeprefix(store.path) for call in listing.call_args_list)
+
+
+def test_a_straggler_does_not_stretch_the_range_that_a_batch_reads(spark):
+    ids = spark.range(10**9, 10**9 + 5000).union(spark.range(7, 8))
+    assert covering_ranges(ids, F.col("id")) == [(7, 7), (10**9, 10**9 + 4999)]
+    assert covering_ranges(ids, F.col("id"), most=1) == [(7, 10**9 + 4999)]
+    assert covering_ranges(ids.limit(0), F.col("id")) == []
+
+
 def test_any_text_survives_as_a_folder_name(store, rows):
     names = ["a", "A", "", " ", "007", "1e3", "..", "a/b", "50%2F", "~", "~~x", "*", "a+b c", "é", "x" * 300, "長" * 99]
     names.append("__HIVE_DEFAULT_PARTITION__")

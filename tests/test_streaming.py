@@ -90,12 +90,10 @@ def test_compacting_after_every_batch_loses_nothing_that_snapshots_need(feed, st
 
 
 def test_each_rejected_message_is_dead_lettered_once(feed, store, data_dirs):
-    feed(
-        lambda tasks,
-        store: queues.start_dead_lettering(store, task=tasks),
-        "task_messages",
-        *scrambled("task_messages"),
-    )
+    def start(tasks, store):
+        return queues.start_dead_lettering(store, task=tasks)
+
+    feed(start, "task_messages", *scrambled("task_messages"))
     expected = f"SELECT * FROM ({streams_sql.STREAM_DEAD_LETTER}) WHERE queue = 'task'"
     assert_matches_sql(store.read(DEAD_LETTERS), expected, data_dirs["awkward"])
 
@@ -126,7 +124,7 @@ def test_a_trade_exactly_on_the_watermark_counts_and_the_last_bars_stay_open(fee
         indicators.start_trade_indicators,
         "trades",
         [trade(1, 1, 1), trade(2, 12, 12)],
-        [trade(2, 12, 12)],
+        [trade(2, 12, 12), *[trade(4, 1.9, 12)] * 2],
         [trade(3, 2, 12, 4.0), trade(4, 1.9, 12), trade(5, 12, 12, 0.0), trade(6, 99, 13), trade(7, 25, 25)],
     )
     closed = records(read_feed(store, bars.CLOSED_BARS).orderBy("start"))
@@ -137,5 +135,5 @@ def test_a_trade_exactly_on_the_watermark_counts_and_the_last_bars_stay_open(fee
     assert [
         row["ema"] for row in records(read_feed(store, indicators.BAR_INDICATORS).orderBy("start"))
     ] == pytest.approx([4, 3])
-    rejected = read_feed(store, bars.REJECTED_TRADES).select("trade_id", "reason")
-    assert dict(rejected.collect()) == {4: "late", 5: "invalid", 6: "from_the_future"}
+    rejected = store.read(bars.REJECTED_TRADES).select("trade_id", "reason")
+    assert sorted(map(tuple, rejected.collect())) == [(4, "late"), (5, "invalid"), (6, "from_the_future")]

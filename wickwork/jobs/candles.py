@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.functions.indicators import CANDLE_INDICATORS, STANDARD, Periods
 from wickwork.functions.numbers import is_finite
 from wickwork.functions.times import utc_date
 from wickwork.operators.candles import CANDLE_KEY, CANDLE_VERSION, clean_series, usable_candles
+from wickwork.operators.pruning import on_dates_of
 from wickwork.operators.series import with_indicators
 from wickwork.operators.skew import as_lookup
 from wickwork.operators.versions import latest
@@ -40,6 +41,10 @@ INDICATORS = candle_table(
     "indicators", ", ".join((SERIES_SCHEMA, *(f"{name} double" for name in CANDLE_INDICATORS)))
 )
 
+# How many rows each commit added to a product's day of the indicator table.
+INDICATOR_DAYS = Table("indicator_days", "provider string, product_id string, date date, count bigint")
+_DAY = (*PRODUCT, "date")
+
 
 def with_date(candles: DataFrame) -> DataFrame:
     """Add the UTC ``date`` that candle tables are filed by."""
@@ -56,13 +61,28 @@ def merge_increment(candles: DataFrame, store: Store) -> None:
     store.compact(CANDLES, above=MOST_COMMITS)
 
 
-def _news(arrivals: DataFrame, table: DataFrame) -> DataFrame:
-    """The arrivals that the indicator table has no equal or later version of; only their dates are read."""
-    dates = [row.date for row in arrivals.select("date").distinct().collect()]
+def _stored_on(days: DataFrame, store: Store) -> DataFrame:
+    """The current indicator rows of these products and dates. No other date is read, and no other row compared."""
+    return store.read(INDICATORS, lambda rows: rows.where(on_dates_of(days)).join(days, list(_DAY), "left_semi"))
+
+
+def _news(arrivals: DataFrame, store: Store) -> DataFrame:
+    """The arrivals that the indicator table has no equal or later version of, and whether each ``is_new`` to it."""
     version = F.struct(*CANDLE_VERSION)
-    stored = table.where(F.col("date").isin(dates)).select(*CANDLE_KEY, version.alias("stored"))
-    compared = arrivals.join(stored, list(CANDLE_KEY), "left")
-    return compared.where(F.col("stored").isNull() | (version > F.col("stored"))).drop("stored")
+    stored = _stored_on(as_lookup(arrivals.select(*_DAY).distinct()), store)
+    compared = arrivals.join(stored.select(*CANDLE_KEY, version.alias("stored")), list(CANDLE_KEY), "left")
+    marked = compared.withColumn("is_new", F.col("stored").isNull())
+    return marked.where(F.col("is_new") | (version > F.col("stored"))).drop("stored")
+
+
+def stored_since(since: DataFrame, store: Store, run_up: int) -> DataFrame:
+    """Each product's indicator rows from the day of its ``since`` on, and of enough days for ``run_up`` rows before."""
+    additions = store.read(INDICATOR_DAYS).join(since, list(PRODUCT))
+    days = additions.groupBy(*_DAY, "since").agg(F.sum("count").alias("rows"))
+    earlier = F.when(F.col("date") < utc_date("since"), F.col("rows")).otherwise(0)
+    in_between = F.sum(earlier).over(Window.partitionBy(*PRODUCT).orderBy(F.desc("date"))) - earlier
+    needed = as_lookup(days.withColumn("in_between", in_between).where(F.col("in_between") < run_up).select(*_DAY))
+    return _stored_on(needed, store).join(since, list(PRODUCT))
 
 
 def refresh_indicators(candles: DataFrame, store: Store, periods: Periods = STANDARD) -> None:
@@ -73,26 +93,28 @@ def refresh_indicators(candles: DataFrame, store: Store, periods: Periods = STAN
     """
     arrivals = with_date(clean_series(candles)).select(*SERIES_COLUMNS)
     if not store.folders(INDICATORS.name):
-        store.append({INDICATORS: with_indicators(arrivals, periods)})
+        with store.commit() as commit:
+            first_rows = commit.append(INDICATORS, with_indicators(arrivals, periods))
+            commit.append(INDICATOR_DAYS, first_rows.groupBy(*_DAY).count())
         return
 
     with staging(store.spark):
-        table = store.read(INDICATORS)
-        arrivals = stage(_news(arrivals, table))
+        arrivals = stage(_news(stage(arrivals), store))
         since = as_lookup(arrivals.groupBy(*PRODUCT).agg(F.min("start").alias("since")))
-        stored = table.join(since, list(PRODUCT))
-        run_up = latest(stored.where("start < since"), PRODUCT, ["start"], periods.closes - 1)
-        known = stage(run_up.unionByName(stored.where("start >= since")))
+        known = stage(stored_since(since, store, periods.closes - 1))
 
         # The run-up's first row feeds the average with its stored EMA, which stands for all rows before it.
-        first = f"start < since AND start = min(start) OVER (PARTITION BY {', '.join(PRODUCT)})"
-        run_up = known.where("start < since").selectExpr(*SERIES_COLUMNS, f"IF({first}, ema, close) AS ema_input")
-        affected = known.where("start >= since").select(*SERIES_COLUMNS).unionByName(arrivals)
+        first = f"start = min(start) OVER (PARTITION BY {', '.join(PRODUCT)})"
+        run_up = latest(known.where("start < since"), PRODUCT, ["start"], periods.closes - 1)
+        run_up = run_up.selectExpr(*SERIES_COLUMNS, f"IF({first}, ema, close) AS ema_input")
+        affected = known.where("start >= since").select(*SERIES_COLUMNS).unionByName(arrivals.drop("is_new"))
         affected = latest(affected, CANDLE_KEY, CANDLE_VERSION).withColumn("ema_input", F.col("close"))
         recomputed = with_indicators(run_up.unionByName(affected), periods, ema_of="ema_input")
 
         content = F.struct(*CANDLE_VERSION, *CANDLE_INDICATORS)
         before = known.select(*CANDLE_KEY, content.alias("before"))
         compared = recomputed.join(since, list(PRODUCT)).where("start >= since").join(before, list(CANDLE_KEY), "left")
-        store.upsert({INDICATORS: compared.where(~content.eqNullSafe(F.col("before")))})
-    store.compact(INDICATORS, above=MOST_COMMITS)
+        changed = compared.where(~content.eqNullSafe(F.col("before")))
+        store.append({INDICATORS: changed, INDICATOR_DAYS: arrivals.where("is_new").groupBy(*_DAY).count()})
+    for table in (INDICATORS, INDICATOR_DAYS):
+        store.compact(table, above=MOST_COMMITS)

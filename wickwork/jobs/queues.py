@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.operators.messages import dead_letters, judge_tasks
+from wickwork.operators.pruning import near_values_of
+from wickwork.sources.files import stage, staging
 from wickwork.sources.store import Store, Table
 
 DEAD_LETTERS = Table(
@@ -15,6 +17,7 @@ DEAD_LETTERS = Table(
 )
 
 OUTBOX = Table("outbox", "kind string, message_id bigint, correlation_id string, payload string")
+OUTBOX_KINDS = ("insight", "training_completion")
 
 TASKS = Table(
     "tasks",
@@ -26,14 +29,13 @@ TASKS = Table(
 def unhandled(rows: DataFrame, store: Store, ledger: Table, key: Sequence[str] = ("message_id",)) -> DataFrame:
     """One row per ``key``, unless the ``ledger`` table already has that key.
 
-    Only the part of the ledger within the batch's range of ids, the key's first column, is read. For a queue that
-    is its recent end, yet a copy is recognised however late it comes.
+    Only the parts of the ledger near the batch's ids, the key's first column, are read. For a queue that is its
+    recent end and the places of any redeliveries, so a copy is recognised however late it comes.
     """
     distinct = rows.dropDuplicates(list(key))
     if not store.folders(ledger.name):
         return distinct
-    low, high = rows.agg(F.min(key[0]), F.max(key[0])).first()
-    handled = store.read(ledger).select(*key).where(F.col(key[0]).between(low, high))
+    handled = store.read(ledger).select(*key).where(near_values_of(rows, key[0]))
     return distinct.join(handled, list(key), "left_anti")
 
 
@@ -45,8 +47,9 @@ def outbox_rows(rows: DataFrame, kind: str, *members: Column | str) -> DataFrame
 
 def dispatch(messages: DataFrame, store: Store) -> DataFrame:
     """Record what each new task message asks for and dead-letter the rejected ones; return all tasks so far."""
-    judged = judge_tasks(unhandled(messages, store, TASKS))
-    tasks = judged.withColumnsRenamed({"S3_CSV_KEY": "source", "S3_LIBSVM_KEY": "target"})
-    tasks = tasks.withColumn("data_type", F.coalesce("DATA_TYPE", F.lit("order")))
-    store.append({TASKS: tasks, DEAD_LETTERS: dead_letters(judged, "task")})
+    with staging(store.spark):
+        judged = stage(judge_tasks(unhandled(messages, store, TASKS)))
+        tasks = judged.withColumnsRenamed({"S3_CSV_KEY": "source", "S3_LIBSVM_KEY": "target"})
+        tasks = tasks.withColumn("data_type", F.coalesce("DATA_TYPE", F.lit("order")))
+        store.append({TASKS: tasks, DEAD_LETTERS: dead_letters(judged, "task")})
     return store.read(TASKS)

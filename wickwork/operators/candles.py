@@ -43,14 +43,18 @@ def newest(rows: DataFrame, time: str = "start") -> Column:
     return time_span(rows, time)[1]
 
 
-def starting_within(candles: DataFrame, after: Column, until: Column) -> DataFrame:
-    """The candles that start later than ``after`` and not later than ``until``.
+def starts_within(candles: DataFrame, after: Column, until: Column) -> Column:
+    """Whether one of these candles starts later than ``after`` and not later than ``until``.
 
-    A table that is filed by ``date`` only has the matching folders read.
+    With this filter, a table that is filed by ``date`` only has the matching folders read.
     """
-    if "date" in candles.columns:
-        candles = candles.where(F.col("date").between(utc_date(after), utc_date(until)))
-    return candles.where((F.col("start") > after) & (F.col("start") <= until))
+    within = (F.col("start") > after) & (F.col("start") <= until)
+    return within & F.col("date").between(utc_date(after), utc_date(until)) if "date" in candles.columns else within
+
+
+def starting_within(candles: DataFrame, after: Column, until: Column) -> DataFrame:
+    """The candles that pass ``starts_within``."""
+    return candles.where(starts_within(candles, after, until))
 
 
 def lookback(candles: DataFrame, as_of: Column, length: int = DAY) -> DataFrame:

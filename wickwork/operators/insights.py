@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.prompts import TEMPLATES, Template
-from wickwork.functions.times import DAY, seconds
-from wickwork.operators.candles import clean_series, starting_within, time_span
+from wickwork.functions.times import DAY, day_number, seconds
+from wickwork.operators.candles import clean_series, starts_within
+from wickwork.operators.pruning import covering_ranges
 from wickwork.operators.trailing import with_snapshot_as_of
+from wickwork.schemas import PRODUCT
 
 
 def accepted_requests(judged: DataFrame, default_provider: str) -> DataFrame:
@@ -26,9 +30,16 @@ def accepted_requests(judged: DataFrame, default_provider: str) -> DataFrame:
 
 
 def with_context(requests: DataFrame, candles: DataFrame) -> DataFrame:
-    """Add the indicators over the day before each request, reading no candles from outside those days' span."""
-    first, last = time_span(requests, "as_of")
-    return with_snapshot_as_of(requests, clean_series(starting_within(candles, first - seconds(DAY), last)))
+    """Add the indicators over the day before each request.
+
+    Only candles from around the requests' times are read, and only those of the products and days asked for have
+    their versions compared.
+    """
+    spans = (map(F.timestamp_micros, map(F.lit, ends)) for ends in covering_ranges(requests, F.unix_micros("as_of"), 4))
+    near = reduce(or_, (starts_within(candles, first - seconds(DAY), last) for first, last in spans), F.lit(False))
+    days = requests.select(*PRODUCT, F.explode(F.array(day_number("as_of") - 1, day_number("as_of"))).alias("_day"))
+    asked = candles.where(near).withColumn("_day", day_number("start")).join(days.distinct(), days.columns, "left_semi")
+    return with_snapshot_as_of(requests, clean_series(asked.drop("_day")))
 
 
 def with_prompt(context: DataFrame, templates: Mapping[str, Template] = TEMPLATES) -> DataFrame:

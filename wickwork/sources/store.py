@@ -1,15 +1,18 @@
 """Job output as plain Spark tables that change together or not at all.
 
 Every write goes to a new folder, ``<store>/<table>/commit=<id>``, and counts once the empty file
-``<store>/_commits/<id>`` exists. A job that stops half way therefore leaves every table as it was, on any
+``<store>/_commits/<number>/<id>`` exists. A job that stops half way therefore leaves every table as it was, on any
 file system, and nothing is ever overwritten or deleted. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
+import math
+import re
 import uuid
-from collections.abc import Iterator, Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Literal
@@ -29,7 +32,8 @@ log = logging.getLogger(__name__)
 # How many commits a regularly changed table may be spread over before its job compacts it.
 MOST_COMMITS = 100
 
-_FULL = "-full"
+# A folder whose name ends in "-from<number>" takes the place of those from that commit on.
+_FOLDER = re.compile(r"commit=(?P<id>(?P<number>\d+)-[0-9a-f]+)(?:-from(?P<replaces>\d+))?$")
 _DIGEST = "~~"
 _LONGEST_NAME = 200
 
@@ -97,22 +101,36 @@ class Store:
 
     def folders(self, name: str) -> list[str]:
         """The folders that make up a table now, oldest first. Any others may be cleared away while no job runs."""
-        committed = set(files.list_names(self.spark, f"{self.path}/_commits"))
-        current: list[str] = []
-        for folder in files.list_names(self.spark, f"{self.path}/{name}"):
-            if folder.removeprefix("commit=").removesuffix(_FULL) in committed:
-                if folder.endswith(_FULL):
-                    current.clear()
-                current.append(f"{self.path}/{name}/{folder}")
-        return current
-
-    def read(self, table: Table, **partition: str) -> DataFrame:
+        current, replaced_from = [], math.inf
+        for found in filter(None, map(_FOLDER.match, reversed(files.list_names(self.spark, f"{self.path}/{name}")))):
+            if int(found["number"]) < replaced_from and files.exists(self.spark, self._marker(found["id"])):
+                current.append(f"{self.path}/{name}/{found[0]}")
+                replaced_from = int(found["replaces"]) if found["replaces"] else replaced_from
+        return current[::-1]
+
+    def _marker(self, commit_id: str) -> str:
+        return f"{self.path}/_commits/{commit_id.partition('-')[0]}/{commit_id}"
+
+    def _next_number(self) -> int:
+        """Numbers have no gaps, so the first free one is found by bisection rather than by listing them all."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, f"{self.path}/_commits/{number:010d}")
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, free // 2 + 1, key=is_free)
+
+    def read(self, table: Table, among: Callable[[DataFrame], DataFrame] | None = None, **partition: str) -> DataFrame:
         """A table's current rows; none if it was never written.
 
-        Keyword arguments pick folders by their text, such as ``product_id="BTC-USD"``.
+        Keyword arguments pick folders by their text, such as ``product_id="BTC-USD"``. ``among`` picks rows by
+        their key, before versions are compared, so that only those are shuffled.
         """
         folders = self.folders(table.name)
         rows = self.read_folders(table, folders, **partition)
+        rows = among(rows) if among else rows
         if table.key and len(folders) > 1:
             rows = latest(rows, table.key, (*table.version, "commit"))
         return rows.drop("commit")
@@ -145,10 +163,9 @@ class Store:
     @contextmanager
     def commit(self) -> Iterator[Commit]:
         """Group writes: they all become visible when the block ends, or none does."""
-        number = len(files.list_names(self.spark, f"{self.path}/_commits")) + 1
-        commit = Commit(self, f"{number:010d}-{uuid.uuid4().hex[:8]}")
+        commit = Commit(self, f"{self._next_number():010d}-{uuid.uuid4().hex[:8]}")
         yield commit
-        files.touch(self.spark, f"{self.path}/_commits/{commit.id}")
+        files.touch(self.spark, self._marker(commit.id))
         log.info("committed %s to %s", commit.id, self.path)
 
     def append(self, rows: Mapping[Table, DataFrame]) -> None:
@@ -172,9 +189,18 @@ class Store:
         )
 
     def compact(self, table: Table, above: int = 1) -> None:
-        """Rewrite a table that is spread over more than ``above`` commits as one, without superseded rows."""
-        if len(self.folders(table.name)) > above:
-            self.replace({table: self.read(table)})
+        """Merge the newer commits of a table that is spread over more than ``above``, without superseded rows.
+
+        An older folder stays as it is while it outweighs all after it, so the cost follows what has changed.
+        """
+        folders = self.folders(table.name)
+        if len(folders) <= above:
+            return
+        sizes, first = [files.stored_bytes(self.spark, folder) for folder in folders], 0
+        while first + 1 < above and sizes[first] > sum(sizes[first + 1 :]):
+            first += 1
+        with self.commit() as commit:
+            commit.merge(table, folders[first:])
 
 
 @dataclass(frozen=True)
@@ -186,7 +212,7 @@ class Commit:
 
     def folder(self, name: str, replacing: bool = False) -> str:
         """Where this commit puts its part of a table."""
-        return f"{self.store.path}/{name}/commit={self.id}{_FULL if replacing else ''}"
+        return f"{self.store.path}/{name}/commit={self.id}{'-from0' if replacing else ''}"
 
     def location(self, table: Table) -> Column:
         """The folder in which ``append`` files a row."""
@@ -201,6 +227,14 @@ class Commit:
         """Make these the table's only rows, and return them as read back."""
         return self._write_and_read(table, rows, self.folder(table.name, replacing=True))
 
+    def merge(self, table: Table, folders: list[str]) -> None:
+        """Put the current rows of a table's newest ``folders`` into one that takes their place."""
+        rows = self.store.read_folders(table, folders)
+        if table.key:
+            rows = latest(rows, table.key, (*table.version, "commit"))
+        oldest = _FOLDER.search(folders[0])
+        self._write(table, rows, f"{self.folder(table.name)}-from{oldest['replaces'] or oldest['number']}")
+
     def write_all(self, rows: Mapping[Table, DataFrame], replacing: bool = False) -> None:
         """Append to, or replace, several tables side by side."""
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickwork.functions.times import HOUR, MINUTE, seconds
+from wickwork.jobs.candles import with_date
 from wickwork.operators.bars import bar_values, is_valid_trade, merge_bars, partial_bars, trade_sequence
 from wickwork.operators.candles import CANDLE_KEY
+from wickwork.operators.pruning import near_values_of, on_dates_of
 from wickwork.schemas import INPUT_TABLES, OHLCV, PRODUCT
 from wickwork.sources.files import stage
 from wickwork.sources.store import Store, Table
@@ -18,10 +20,15 @@ _BAR = """provider string, product_id string, start timestamp,
     open double, high double, low double, close double, volume double, n_trades bigint"""
 
 CLOSED_BARS = Table("closed_bars", _BAR)
-REJECTED_TRADES = Table("rejected_trades", f"{INPUT_TABLES['trades']}, reason string")
-COUNTED_TRADES = Table("counted_trades", "trade_id bigint, arrival bigint")
+REJECTED_TRADES = Table(
+    "rejected_trades", f"{INPUT_TABLES['trades']}, reason string", key=("trade_id",), version=("ingest_ts",)
+)
+COUNTED_TRADES = Table("counted_trades", "trade_id bigint, arrival bigint", sort_by=("arrival",))
 CORRECTED_BARS = Table(
-    "corrected_bars", f"{_BAR}, first_sequence decimal(38, 0), last_sequence decimal(38, 0)", key=CANDLE_KEY
+    "corrected_bars",
+    f"{_BAR}, first_sequence decimal(38, 0), last_sequence decimal(38, 0), date date",
+    partition_by=("date",),
+    key=(*CANDLE_KEY, "date"),
 )
 
 
@@ -31,7 +38,7 @@ def start_closed_bars(
     """Publish each bar once, when trading has moved ``patience`` seconds past its end.
 
     Lateness is judged by a trade's own ``ingest_ts`` rather than by the watermark, so for a feed in that order
-    the bars do not depend on batch boundaries. Trades that do not count go to ``REJECTED_TRADES``.
+    the bars do not depend on batch boundaries. Trades that do not count go to ``REJECTED_TRADES``, once each.
     """
     reason = (
         F.when(~is_valid_trade().eqNullSafe(True), "invalid")
@@ -52,22 +59,35 @@ def start_closed_bars(
         .agg(*bar_values(F.col("sequence")))
         .select(*PRODUCT, "window.start", *OHLCV, "n_trades")
     )
+
+    def set_aside(batch: DataFrame) -> None:
+        store.upsert({REJECTED_TRADES: batch})
+
     rejected = judged.where("reason IS NOT NULL")
-    return [append_to_feed(bars, store, CLOSED_BARS), append_to_feed(rejected, store, REJECTED_TRADES)]
+    return [
+        append_to_feed(bars, store, CLOSED_BARS),
+        for_each_batch(rejected, store, REJECTED_TRADES.name, set_aside, [REJECTED_TRADES]),
+    ]
+
+
+def stored_bars(store: Store, wanted: DataFrame) -> DataFrame:
+    """The current ``CORRECTED_BARS`` with the wanted keys. Only their dates are read, and only they are compared."""
+    return store.read(
+        CORRECTED_BARS, lambda bars: bars.where(on_dates_of(wanted)).join(wanted, list(CORRECTED_BARS.key), "left_semi")
+    )
 
 
 def correct_bars(trades: DataFrame, store: Store, width: int = HOUR) -> None:
     """Merge the trades that have not been counted yet into their bars, however old those are.
 
-    A replay is an exact copy, so only the ids that arrived within this batch's span of ``ingest_ts`` are read.
+    A replay is an exact copy, so only the ids that arrived at about the times of this batch's trades are read.
     """
     valid = trades.where(is_valid_trade()).withColumn("arrival", F.unix_micros("ingest_ts"))
-    first, last = valid.agg(F.min("arrival"), F.max("arrival")).first()
-    counted = store.read(COUNTED_TRADES).where(F.col("arrival").between(first, last))
+    counted = store.read(COUNTED_TRADES).where(near_values_of(valid, "arrival"))
     new = stage(valid.drop("ingest_ts").distinct().join(counted, "trade_id", "left_anti"))
-    changes = stage(partial_bars(new, width))
-    touched = store.read(CORRECTED_BARS).join(changes, list(CANDLE_KEY), "left_semi")
-    store.upsert({COUNTED_TRADES: new, CORRECTED_BARS: merge_bars(touched.unionByName(changes))})
+    changes = stage(with_date(partial_bars(new, width)))
+    merged = merge_bars(stored_bars(store, changes).unionByName(changes))
+    store.upsert({COUNTED_TRADES: new, CORRECTED_BARS: with_date(merged)})
 
 
 def start_corrected_bars(trades: DataFrame, store: Store, width: int = HOUR) -> StreamingQuery:
@@ -76,4 +96,4 @@ def start_corrected_bars(trades: DataFrame, store: Store, width: int = HOUR) ->
     def upsert(batch: DataFrame) -> None:
         correct_bars(batch, store, width)
 
-    return for_each_batch(trades, store, "corrected_bars", upsert, [CORRECTED_BARS])
+    return for_each_batch(trades, store, "corrected_bars", upsert, [CORRECTED_BARS, COUNTED_TRADES])

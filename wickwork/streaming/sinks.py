@@ -60,7 +60,7 @@ def append_once(
     No watermark could bound the keys to remember, as no copy is too late. So they go to a ledger table rather than
     to stream state, and copies within a batch are dropped before its shuffle.
     """
-    ledger = Table(f"{table.name}_ledger", rows.select(*key).schema.toNullable().toDDL())
+    ledger = Table(f"{table.name}_ledger", rows.select(*key).schema.toNullable().toDDL(), sort_by=(key[0],))
 
     def append(batch: DataFrame) -> None:
         new = stage(unhandled(batch, store, ledger, key))
