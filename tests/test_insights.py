@@ -7,6 +7,7 @@ import json
 import re
 import uuid
 from dataclasses import replace
+from unittest import mock
 
 import pytest
 
@@ -14,10 +15,14 @@ from tests.awkward import envelope, queue
 from tests.support import frame, records
 from wickwork.functions.indicators import SNAPSHOT_INDICATORS
 from wickwork.functions.prompts import TEMPLATES, Template
-from wickwork.jobs.chat import DELIVERIES, deliver, run_calls
+from wickwork.jobs.chat import ANSWERS, answer, deliver, delivery_outcomes, run_calls
 from wickwork.jobs.insights import INSIGHTS, answer_requests, dry_run_analyst, notifications
 from wickwork.jobs.queues import DEAD_LETTERS
+from wickwork.operators.chat import request_key, with_request
 from wickwork.operators.insights import with_prompt
+from wickwork.plans.insights import generate_live_insights
+from wickwork.session import temporarily
+from wickwork.sources import files
 from wickwork.sources.clients import CallFailed, HostedModel, Webhook
 
 CONTEXT = f"prompt_type string, product_id string, {', '.join(f'{name} double' for name in SNAPSHOT_INDICATORS)}"
@@ -140,11 +145,54 @@ def test_only_short_answers_that_name_the_product_are_delivered(spark, store, ca
     assert errors == [None, "product_not_named", "too_many_words"]
 
     for url in (None, "https://hooks.example", "https://hooks.example"):
-        deliver(store, Webhook(url, post=post))
+        deliver(store, {"insight": Webhook(url, post=post)})
     assert list(map(json.loads, noted(calls_made))) == [
         ["c0", {"message": "AAA-USD is calm.", "webhook_channel": "general"}]
     ]
-    assert [row["error"] for row in records(store.read(DELIVERIES))] == [None]
+    (outcome,) = records(delivery_outcomes(store))
+    assert (outcome["attempts"], outcome["delivered_run"], outcome["error"]) == (2, 2, None)
+
+
+def test_a_second_delivery_retries_only_the_failures_of_both_kinds(result):
+    outcomes = result("deliver_notifications").to_pylist()
+    outbox = result("notification_outbox").to_pylist()
+    entries = [sorted((row["kind"], row["message_id"]) for row in rows) for rows in (outcomes, outbox)]
+    assert entries[0] == entries[1] and {kind for kind, _ in entries[0]} == {"insight", "training_completion"}
+    for row in outcomes:
+        digit = hashlib.sha256(row["correlation_id"].encode()).hexdigest()[0]
+        expected = (2, None, "unavailable") if digit == "0" else (2, 2, None) if digit in "123" else (1, 1, None)
+        assert (row["attempts"], row["delivered_run"], row["error"]) == expected
+
+
+def test_a_stop_between_buckets_loses_no_committed_answer(spark, store, calls_made):
+    configs = frame(spark, "llm_configs", [{"client_name": "c", "api_style": "chat", "model_name": "m"}])
+    calls = frame(spark, "chat_calls", [{"call_id": n, "client_name": "c", "prompt": f"p{n % 30}"} for n in range(90)])
+    asked = with_request(calls, configs).withColumn("request_key", request_key())
+    third_fails = mock.Mock(wraps=files.touch, side_effect=[mock.DEFAULT, mock.DEFAULT, InterruptedError])
+    with mock.patch.object(files, "touch", third_fails), pytest.raises(InterruptedError):
+        answer(asked, store, noting_client(calls_made), per_commit=8)
+    committed = [row["response"].lower() for row in records(store.read(ANSWERS))]
+    answers = records(answer(asked, store, noting_client(calls_made), per_commit=8))
+    assert sorted(row["response"] for row in answers) == sorted(f"P{n}" for n in range(30))
+    assert committed and all(noted(calls_made).count(prompt) == 1 for prompt in committed)
+
+
+def test_live_insights_go_from_request_to_delivery_through_a_transport(spark, data_dirs, calls_made):
+    def post(url: str, body: str, headers: dict, timeout: float) -> str:
+        if url == "https://hooks.example":
+            (calls_made / headers["Idempotency-Key"]).write_text(json.loads(body)["message"])
+            return "{}"
+        content = json.loads(body)["messages"][-1]["content"]
+        if url.endswith("converse"):
+            return json.dumps({"output": {"message": {"content": [{"text": content[0]["text"][-40:]}]}}})
+        return json.dumps({"choices": [{"message": {"content": content[-40:]}}]})
+
+    urls = {"spark.wickwork.model.url": "https://models.example", "spark.wickwork.webhook.url": "https://hooks.example"}
+    with temporarily(spark, urls):
+        found = records(generate_live_insights(spark, data_dirs["sample"], post=post))
+    assert found and all(row["delivered"] and row["product_id"] in row["insight"] for row in found)
+    posted = {path.name: path.read_text() for path in calls_made.iterdir()}
+    assert posted == {f"insight-{row['message_id']}": row["insight"] for row in found}
 
 
 @pytest.mark.parametrize(

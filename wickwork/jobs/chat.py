@@ -2,36 +2,68 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.jobs.queues import OUTBOX
 from wickwork.operators.chat import REQUEST, call_each, request_key, with_request
-from wickwork.operators.skew import as_lookup
+from wickwork.operators.skew import join_lookup
 from wickwork.sources.clients import Client
-from wickwork.sources.files import stage
+from wickwork.sources.files import stage, staging
 from wickwork.sources.store import Store, Table
 
-# Every attempt; a request has at most one row without an error.
+# Outcomes are committed after about this many calls, which is the most that a stopped job has to make again.
+CALLS_PER_COMMIT = 10_000
+
+# Every attempt, filed by the first digit of its key; a request has at most one row without an error.
 ANSWERS = Table(
     "answers",
     """request_key string, api_style string, model_name string, temperature double, max_tokens int,
-    system_field string, messages array<struct<role: string, content: string>>, response string, error string""",
+    system_field string, messages array<struct<role: string, content: string>>, response string, error string,
+    bucket int""",
+    partition_by=("bucket",),
+    sort_by=("request_key",),
 )
 
-DELIVERIES = Table(
-    "deliveries", "kind string, message_id bigint, response string, error string", key=("message_id", "kind")
-)
+# Every attempt, with the number of the run that made it; an entry has at most one row without an error.
+DELIVERIES = Table("deliveries", "kind string, message_id bigint, run int, response string, error string")
+_ENTRY = ("kind", "message_id")
+
+
+def _call_and_commit(
+    rows: DataFrame, key: Sequence[str], store: Store, table: Table, client: Client, in_flight: int, per_commit: int
+) -> DataFrame:
+    """Pass the rows to the client one hash bucket at a time, committing each; return all outcomes as stored."""
+    waiting = stage(rows)
+    parts = -(-waiting.count() // per_commit)
+    waiting = waiting.withColumn("_part", F.pmod(F.xxhash64(*key), F.lit(max(parts, 1))))
+    if parts > 1:
+        waiting = stage(waiting.hint("rebalance", "_part"), ("_part",))
+    folders = []
+    for part in range(parts):
+        with store.commit() as commit:
+            commit.write_all({table: call_each(waiting.where(F.col("_part") == part).drop("_part"), client, in_flight)})
+        folders.append(commit.folder(table.name))
+    return store.read_folders(table, folders).drop("commit")
 
 
-def answer(requests: DataFrame, store: Store, client: Client, in_flight: int = 64) -> DataFrame:
+def answer(
+    requests: DataFrame, store: Store, client: Client, in_flight: int = 64, per_commit: int = CALLS_PER_COMMIT
+) -> DataFrame:
     """The ``response`` or ``error`` per ``request_key``, sending only distinct requests with no stored answer."""
-    known = store.read(ANSWERS).where("error IS NULL").join(requests, "request_key", "left_semi")
-    unanswered = requests.select("request_key", *REQUEST).dropDuplicates(["request_key"])
-    unanswered = unanswered.join(known.select("request_key"), "request_key", "left_anti")
-    with store.commit() as commit:
-        attempts = commit.append(ANSWERS, call_each(unanswered, client, in_flight))
-    return known.unionByName(attempts).select("request_key", "response", "error")
+    outcome = ("request_key", "response", "error")
+    distinct = requests.select("request_key", *REQUEST).dropDuplicates(["request_key"])
+    distinct = distinct.withColumn("bucket", F.expr("int(conv(left(request_key, 1), 16, 10))"))
+    known = store.read(ANSWERS).where("error IS NULL")
+    if store.folders(ANSWERS.name):
+        distinct = stage(distinct)
+        buckets = F.col("bucket").isin([row.bucket for row in distinct.select("bucket").distinct().collect()])
+        known = stage(known.where(buckets).select(*outcome).join(distinct, "request_key", "left_semi"))
+        distinct = distinct.join(known, "request_key", "left_anti")
+    attempts = _call_and_commit(distinct, ["request_key"], store, ANSWERS, client, in_flight, per_commit)
+    return known.select(*outcome).union(attempts.select(*outcome))
 
 
 def run_calls(calls: DataFrame, configs: DataFrame, store: Store, client: Client, in_flight: int = 64) -> DataFrame:
@@ -41,13 +73,39 @@ def run_calls(calls: DataFrame, configs: DataFrame, store: Store, client: Client
     outcomes = answer(valid, store, client, in_flight)
     keys = valid.select("call_id", "request_key").distinct()
     firsts = valid.groupBy("request_key").agg(F.min("call_id").alias("first_call_id"))
-    sent = keys.join(as_lookup(firsts.join(outcomes, "request_key")), "request_key").drop("request_key")
+    sent = join_lookup(keys, firsts.join(outcomes, "request_key"), ["request_key"], ["call_id"]).drop("request_key")
     refused = requests.where("error IS NOT NULL").select("call_id", "error").distinct()
     return sent.unionByName(refused, allowMissingColumns=True)
 
 
-def deliver(store: Store, webhook: Client, kind: str = "insight", in_flight: int = 16) -> None:
-    """Send the outbox entries of one kind that have not been delivered yet, and record how each went."""
-    delivered = store.read(DELIVERIES).where("error IS NULL")
-    waiting = store.read(OUTBOX).where(F.col("kind") == kind).join(delivered, list(DELIVERIES.key), "left_anti")
-    store.append({DELIVERIES: call_each(waiting, webhook, in_flight)})
+def deliver(
+    store: Store, receivers: Mapping[str, Client], in_flight: int = 16, per_commit: int = CALLS_PER_COMMIT
+) -> None:
+    """Hand every undelivered outbox entry once to the receiver of its kind, and record how each went.
+
+    Entries of a kind without a receiver wait.
+    """
+    receivers, attempts = dict(receivers), store.read(DELIVERIES)
+    run = (attempts.agg(F.max("run")).first()[0] or 0) + 1
+    entries = store.read(OUTBOX).where(F.col("kind").isin(*receivers)).withColumn("run", F.lit(run))
+    waiting = entries.join(attempts.where("error IS NULL"), list(_ENTRY), "left_anti")
+
+    def post(entry: dict) -> str:
+        return receivers[entry["kind"]](entry)
+
+    with staging(store.spark):
+        _call_and_commit(waiting, _ENTRY, store, DELIVERIES, post, in_flight, per_commit)
+
+
+def delivery_outcomes(store: Store) -> DataFrame:
+    """Every outbox entry with its ``attempts``, and either its ``delivered_run`` or the ``error`` of its last one."""
+    outcomes = (
+        store.read(DELIVERIES)
+        .groupBy(*_ENTRY)
+        .agg(
+            F.expr("int(count(*)) AS attempts"),
+            F.expr("max(IF(error IS NULL, run, NULL)) AS delivered_run"),
+            F.expr("max_by(error, run) AS error"),
+        )
+    )
+    return store.read(OUTBOX).join(outcomes, list(_ENTRY), "left").fillna(0, "attempts")

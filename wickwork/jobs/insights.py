@@ -15,6 +15,7 @@ from wickwork.jobs.queues import DEAD_LETTERS, OUTBOX, outbox_rows, unhandled
 from wickwork.operators.chat import request_key, with_request_to
 from wickwork.operators.insights import accepted_requests, with_context, with_prompt
 from wickwork.operators.messages import dead_letters, judge_prompts
+from wickwork.operators.skew import join_lookup
 from wickwork.schemas import INPUT_TABLES
 from wickwork.sources.clients import Client, DigestClient
 from wickwork.sources.files import stage, staging
@@ -22,7 +23,7 @@ from wickwork.sources.store import Store, Table
 from wickwork.sources.tables import literal_table
 
 # The requests that are settled: rejected or notified. One whose model call failed stays open.
-REQUESTS = Table("insight_requests", "message_id bigint, status int, reason string")
+REQUESTS = Table("insight_requests", "message_id bigint, status int, reason string", sort_by=("message_id",))
 
 INSIGHTS = Table(
     "insights",
@@ -75,8 +76,9 @@ def answer_requests(messages: DataFrame, candles: DataFrame, store: Store, analy
 
         answers = answer(calls.where("error IS NULL"), store, analyst.client).withColumnRenamed("error", "failure")
         error = F.coalesce("error", "failure", _objection() if analyst.screened else F.lit(None))
+        answered = join_lookup(calls, answers, ["request_key"], ["message_id"], "left")
         with store.commit() as commit:
-            insights = commit.append(INSIGHTS, calls.join(answers, "request_key", "left").withColumn("error", error))
+            insights = commit.append(INSIGHTS, answered.withColumn("error", error))
             payload = (F.col("response").alias("message"), F.lit(analyst.channel).alias("webhook_channel"))
             commit.write_all(
                 {

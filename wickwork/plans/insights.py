@@ -5,15 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.functions.indicators import SNAPSHOT_INDICATORS
-from wickwork.jobs.chat import DELIVERIES, deliver, run_calls
+from wickwork.jobs.chat import deliver, delivery_outcomes, run_calls
 from wickwork.jobs.insights import INSIGHTS, Analyst, answer_requests, dry_run_analyst, notifications
-from wickwork.jobs.queues import OUTBOX
+from wickwork.jobs.queues import OUTBOX, OUTBOX_KINDS
 from wickwork.jobs.training import run_training
 from wickwork.operators.chat import REQUEST, with_request
 from wickwork.operators.insights import accepted_requests, with_context, with_prompt
 from wickwork.operators.messages import judge_prompts, once
 from wickwork.schemas import PRODUCT
-from wickwork.sources.clients import DigestClient, HostedModel, Webhook, service_settings
+from wickwork.sources.clients import (
+    DigestClient,
+    HostedModel,
+    PatchyReceiver,
+    Post,
+    Webhook,
+    post_json,
+    service_settings,
+)
 from wickwork.sources.files import stage
 from wickwork.sources.store import Store
 from wickwork.sources.tables import read_for_parsing, read_table
@@ -34,6 +42,13 @@ def _answered(spark: SparkSession, data_dir: str, analyst: Analyst) -> Store:
     return store
 
 
+def _with_full_outbox(spark: SparkSession, data_dir: str) -> Store:
+    store = _answered(spark, data_dir, dry_run_analyst(spark, DEFAULT_PROVIDER))
+    tasks, lines = read_table(spark, data_dir, "task_messages"), read_for_parsing(spark, data_dir, "dataset_lines")
+    run_training(tasks, lines, store)
+    return store
+
+
 def request_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted insight request with its product's eleven indicators over the day before it was made."""
     return _context(spark, data_dir).drop("prompt_type")
@@ -52,20 +67,22 @@ def generate_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(INSIGHTS).select(*context).join(notifications(store), "message_id")
 
 
-def generate_live_insights(spark: SparkSession, data_dir: str, client_name: str = "desk_default") -> DataFrame:
+def generate_live_insights(
+    spark: SparkSession, data_dir: str, client_name: str = "desk_default", post: Post = post_json
+) -> DataFrame:
     """Have a hosted model write each requested insight, screen it, and deliver it to a webhook.
 
     The session settings ``spark.wickwork.model.url`` and ``spark.wickwork.webhook.url`` name the services, each
     with an optional ``.token`` beside it. Without the first, every request ends with the error ``no_endpoint``;
-    without the second, notifications wait in the outbox.
+    without the second, notifications wait in the outbox. ``post`` is the transport to both, HTTP by default.
     """
-    model, configs = HostedModel(*service_settings(spark, "model")), read_table(spark, data_dir, "llm_configs")
-    analyst = Analyst(model, configs, client_name, DEFAULT_PROVIDER, screened=True)
+    model = HostedModel(*service_settings(spark, "model"), post=post)
+    analyst = Analyst(model, read_table(spark, data_dir, "llm_configs"), client_name, DEFAULT_PROVIDER, screened=True)
     store = _answered(spark, data_dir, analyst)
-    webhook = Webhook(*service_settings(spark, "webhook"))
+    webhook = Webhook(*service_settings(spark, "webhook"), post=post)
     if webhook.url:
-        deliver(store, webhook)
-    deliveries = store.read(DELIVERIES).selectExpr("message_id", "error IS NULL AS delivered")
+        deliver(store, {"insight": webhook})
+    deliveries = delivery_outcomes(store).selectExpr("message_id", "delivered_run IS NOT NULL AS delivered")
     insights = store.read(INSIGHTS).selectExpr(
         "message_id", "correlation_id", *PRODUCT, "model_name", "prompt", "response AS insight", "error"
     )
@@ -74,10 +91,18 @@ def generate_live_insights(spark: SparkSession, data_dir: str, client_name: str
 
 def notification_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """What waits to be sent once both queues are worked off: dry-run insights and training completion records."""
-    store = _answered(spark, data_dir, dry_run_analyst(spark, DEFAULT_PROVIDER))
-    tasks, lines = read_table(spark, data_dir, "task_messages"), read_for_parsing(spark, data_dir, "dataset_lines")
-    run_training(tasks, lines, store)
-    return store.read(OUTBOX)
+    return _with_full_outbox(spark, data_dir).read(OUTBOX)
+
+
+def deliver_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of delivering the whole outbox, in two runs of which the second retries only what failed.
+
+    The stand-in receiver refuses a quarter of all correlation ids at first, and a sixteenth for good.
+    """
+    store = _with_full_outbox(spark, data_dir)
+    for failing in ("0123", "0"):
+        deliver(store, dict.fromkeys(OUTBOX_KINDS, PatchyReceiver(failing)))
+    return delivery_outcomes(store)
 
 
 def chat_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,18 @@ class DigestClient:
         return hashlib.sha256(text.encode()).hexdigest()
 
 
+@dataclass(frozen=True)
+class PatchyReceiver:
+    """A stand-in for dry runs, unavailable if the SHA-256 of a correlation id begins with a ``failing`` digit."""
+
+    failing: str = ""
+
+    def __call__(self, entry: dict) -> str:
+        if hashlib.sha256(entry["correlation_id"].encode()).hexdigest()[0] in self.failing:
+            raise CallFailed("unavailable")
+        return "accepted"
+
+
 def service_settings(spark: SparkSession, name: str) -> tuple[str | None, str | None]:
     """The session's ``spark.wickwork.<name>.url`` and ``spark.wickwork.<name>.token``."""
     return spark.conf.get(f"spark.wickwork.{name}.url", None), spark.conf.get(f"spark.wickwork.{name}.token", None)
