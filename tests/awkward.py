@@ -301,6 +301,18 @@ def _configs_and_calls(draw: random.Random) -> tuple[list[dict], list[dict]]:
     ]
 
 
+def _file_versions() -> list[dict]:
+    contents = ["", "\n", "\r\n\r", "a", "a\n", "a\r\nb\rc\n\nc", '\ufeff"x\x0c\u2028y\x85\n']
+    placed = [f"P/{'deep/' * 1100 * (n == 3)}A%2F+b/train/{n}.txt" for n in range(len(contents))]
+    misplaced = ["", "stray", "P/A/file", "/P/A/train/f", "P//train/f", "P/A/train/"]
+    files = [*zip(placed, contents), *zip(misplaced, contents), *(("P/A/B/orders/f", text) for text in "xyz")]
+    times = [at(), *[at(hours=1)] * (len(files) - 2), at()]
+    return [
+        {"file_id": n, "path": path, "content": content, "modified_ts": time}
+        for n, ((path, content), time) in enumerate(zip(files, times))
+    ]
+
+
 def tables() -> dict[str, list[dict]]:
     """All input tables; those that may have exact repeats do."""
     draw = random.Random(7)
@@ -317,6 +329,7 @@ def tables() -> dict[str, list[dict]]:
     }
     return {name: rows + rows[::3] for name, rows in repeatable.items()} | {
         "dataset_lines": dataset_lines(_dataset_files()),
+        "dataset_files": _file_versions(),
         "model_scores": _scores(draw),
         "log_entries": logs,
         "log_requests": requests,

@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 
 from tests.awkward import dataset_lines, envelope, product, queue
 from tests.brute_force import last_indicators
-from tests.support import assert_same_rows, at, frame, records, stopping_before_commit
+from tests.support import assert_matches_sql, assert_same_rows, at, frame, records, stopping_before_commit
 from wickwork.functions.indicators import CANDLE_INDICATORS
 from wickwork.jobs import conversion
 from wickwork.jobs.candles import CANDLES, INDICATORS, UNUSABLE_CANDLES, merge_increment, refresh_indicators
-from wickwork.jobs.maintenance import RETAINED, pack, packed_lines, retain
-from wickwork.operators.datasets import parse_csv
-from wickwork.sources.tables import read_dataset_files
+from wickwork.jobs.maintenance import RETAINED, pack, packed_dataset_lines, packed_lines, retain
+from wickwork.jobs.preparation import prepare_training_files, training_vectors
+from wickwork.operators.candles import newest
+from wickwork.operators.datasets import SPLITS, parse_csv
+from wickwork.plans.collection_sql import COLLECT_RETAIN_CONVERT
+from wickwork.schemas import DATASET, LINE_ORDER
+from wickwork.sources.tables import read_file_tree, read_table
 
 
 def lines_table(spark, files: dict):
@@ -30,12 +34,15 @@ def candle(number: int, hour: int, close: float | None, fetched: int = 0) -> dic
     return {"candle_id": number, **product(0), **times, "close": close, "volume": float(number)}
 
 
-def test_a_tree_of_text_files_becomes_a_table_of_lines(spark, tmp_path):
+def test_a_tree_of_text_files_becomes_a_table_of_lines(spark, store, tmp_path):
     texts = {"P/BTC-USD/train/a.libsvm": "1 1:2\n\n0\n", "P/E+H/USD 5%/orders/b.csv": "x\r\ny", "P/stray.txt": "?"}
     for name, text in texts.items():
-        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / name).write_bytes(text.encode())
-    found = read_dataset_files(spark, str(tmp_path)).drop("line_id", "ingest_ts").collect()
+        (tmp_path / "tree" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "tree" / name).write_bytes(text.encode())
+    lines = conversion.load_files(read_file_tree(spark, str(tmp_path / "tree")), store)
+    found = lines.select(*DATASET, *LINE_ORDER, "line").collect()
+    assert sorted(lines.dtypes) == sorted(lines_table(spark, {}).dtypes)
+    assert [row["path"] for row in records(store.read(conversion.MISPLACED_FILES))] == ["P/stray.txt"]
     assert sorted(map(tuple, found)) == [
         *(("P", "BTC-USD", "train", "a.libsvm", n, line) for n, line in enumerate(["1 1:2", "", "0"], 1)),
         *(("P", "E+H/USD 5%", "orders", "b.csv", n, line) for n, line in enumerate("xy", 1)),
@@ -107,6 +114,20 @@ def test_packing_rolls_over_without_losing_or_moving_a_line(spark, store):
     assert all(content.rfind(b"\n", 0, -1) + 1 <= limit for content in packed)
 
 
+def test_collected_data_ends_in_small_files_that_training_reads_also_after_a_stop(spark, store, data_dirs):
+    messages = read_table(spark, data_dirs["sample"], "collection_messages")
+    arguments = (store, store, newest(messages, "ingest_ts"), 2_000)
+    prepare_training_files(messages.where("message_id % 2 = 0"), *arguments)
+    with stopping_before_commit():
+        prepare_training_files(messages, *arguments)
+    prepare_training_files(messages, *arguments)
+    assert_matches_sql(training_vectors(store), COLLECT_RETAIN_CONVERT, data_dirs["sample"])
+    lines = packed_dataset_lines(store)
+    assert lines.select("file_name").distinct().count() > 2
+    orders = training_vectors(store).where("route = 'orders'")
+    assert conversion.load_samples(lines, store, SPLITS).count() == orders.count() > 0
+
+
 def test_a_line_exactly_sixty_days_old_expires_and_a_second_pass_keeps_all(spark, store):
     lines, as_of = lines_table(spark, {(0, "train", "a"): ["a", "b", "c"]}), F.lit(at(days=60, hours=6))
     (first,) = records(retain(lines, store, as_of))

@@ -10,10 +10,12 @@ from dataclasses import asdict, replace
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.jobs import candles, chat, collection, conversion, insights, logs, maintenance, scoring, training
+from wickwork.jobs.preparation import prepare_training_files
+from wickwork.jobs.queues import OUTBOX_KINDS
 from wickwork.ml.boosting import Boosting
 from wickwork.ml.forest import Forest
 from wickwork.operators.candles import newest
@@ -22,12 +24,18 @@ from wickwork.search.index import build_index
 from wickwork.session import build_session
 from wickwork.sources.clients import HostedModel, Webhook, service_settings
 from wickwork.sources.store import Store
-from wickwork.sources.tables import read_dataset_files, read_stream, read_table
+from wickwork.sources.tables import read_file_tree, read_stream, read_table
 from wickwork.streaming import bars, indicators, orders, queues
 from wickwork.streaming.replay import running
 
 LEARNERS = {"forest": Forest(), "boosting": Boosting()}
 
+STORED_LINES = {
+    "collected": collection.collected_lines,
+    "retained": lambda store: store.read(maintenance.RETAINED),
+    "packed": maintenance.packed_dataset_lines,
+}
+
 
 class Run:
     """One invocation: its inputs and store, and a method per job."""
@@ -43,8 +51,11 @@ class Run:
 
     def _lines(self) -> DataFrame:
         if self.options.files:
-            return read_dataset_files(self.spark, self.options.files)
-        return self._table("dataset_lines")
+            return conversion.load_files(read_file_tree(self.spark, self.options.files), self.store)
+        return STORED_LINES[self.options.lines](self.store) if self.options.lines else self._table("dataset_lines")
+
+    def _as_of(self, rows: DataFrame) -> Column:
+        return F.lit(self.options.as_of) if self.options.as_of else newest(rows, "ingest_ts")
 
     def _models(self) -> Store:
         return Store(self.spark, self.options.models or self.options.store)
@@ -78,8 +89,15 @@ class Run:
 
     def retain(self) -> None:
         """Copy the dataset lines stored in the 60 days before --as-of."""
-        lines, as_of = self._lines(), self.options.as_of
-        maintenance.retain(lines, self.store, F.lit(as_of) if as_of else newest(lines, "ingest_ts"))
+        if self.options.lines == "packed":
+            raise SystemExit("packed files do not tell when their lines were stored; retain them before packing")
+        lines = self._lines()
+        maintenance.retain(lines, self.store, self._as_of(lines))
+
+    def prepare(self) -> None:
+        """Collect, expire, pack and convert in one run."""
+        messages = self._table("collection_messages")
+        prepare_training_files(messages, self.store, self.store, self._as_of(messages))
 
     def merge_candles(self) -> None:
         """Upsert fetched candles, and refresh their indicators."""
@@ -107,8 +125,8 @@ class Run:
         insights.answer_requests(self._table("prompt_messages"), self._table("candles"), self.store, self._analyst())
 
     def deliver(self) -> None:
-        """Post the waiting insight notifications to the webhook."""
-        chat.deliver(self.store, Webhook(*service_settings(self.spark, "webhook")))
+        """Post the waiting insights and training completions to the webhook."""
+        chat.deliver(self.store, dict.fromkeys(OUTBOX_KINDS, Webhook(*service_settings(self.spark, "webhook"))))
 
     def index_logs(self) -> None:
         """Embed the logs that lack an embedding, and index all of them."""
@@ -164,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     job = argparse.ArgumentParser(add_help=False, parents=[data])
     job.add_argument("--store", required=True, help="folder of the job's output tables")
     job.add_argument("--files", help="read datasets from <files>/<provider>/<product>/<folder>/ instead of --data")
+    job.add_argument("--lines", choices=STORED_LINES, help="read datasets that an earlier job left in --store")
     job.add_argument("--data-type", default="order", choices=("order", "candle"), help="which CSV files to convert")
     job.add_argument("--as-of", type=instant, help="ISO-8601, UTC without an offset (default: the newest line)")
     job.add_argument("--learner", choices=LEARNERS, help="the kind of model to train")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.lines import candle_csv_line, libsvm_line
@@ -22,7 +22,9 @@ _ELEMENT = ("message_id", "position")
 _ORIGIN = "message_id bigint, position int, provider string, product_id string"
 
 MESSAGES = Table(
-    "collected_messages", "message_id bigint, status int, route string, provider string, product_id string"
+    "collected_messages",
+    "message_id bigint, status int, route string, provider string, product_id string",
+    sort_by=("message_id",),
 )
 BAD_ELEMENTS = Table(
     "bad_elements", "message_id bigint, position int, route string, reason string, element string"
@@ -35,7 +37,7 @@ CANDLES = Table(
     sort_by=(*PRODUCT, "start", *_ELEMENT),
     spread="ordered",
 )
-ORDERS = Table("collected_orders", f"{_ORIGIN}, split string, label int, features array<double>")
+ORDERS = Table("collected_orders", f"{_ORIGIN}, split string, label int, features array<double>, ingest_ts timestamp")
 
 # The same candles and orders as text for other tools: CSV in "historical", LIBSVM in "train" and "validation".
 DATASETS = Table(
@@ -67,11 +69,41 @@ def collect(messages: DataFrame, store: Store, routes: Collection[str] = ("candl
         lines = []
         if "candles" in routes:
             outputs[CANDLES] = labelled_candles(elements).withColumn("date", utc_date("start"))
-            lines.append(outputs[CANDLES].select(*_ELEMENT, *PRODUCT, F.lit("historical"), candle_csv_line()))
+            lines.append(_candle_lines(outputs[CANDLES]))
         if "orders" in routes:
             outputs[ORDERS] = labelled_orders(elements)
-            lines.append(outputs[ORDERS].select(*_ELEMENT, *PRODUCT, "split", libsvm_line(ORDER_WIDTH)))
-        store.append({**outputs, DATASETS: reduce(DataFrame.union, lines).toDF(*_ELEMENT, *DATASET, "line")})
+            lines.append(_order_lines(outputs[ORDERS]))
+        store.append({**outputs, DATASETS: reduce(DataFrame.union, lines)})
+
+
+def _as_lines(rows: DataFrame, folder: Column, line: Column) -> DataFrame:
+    return rows.select(*_ELEMENT, "ingest_ts", *PRODUCT, folder.alias("folder"), line.alias("line"))
+
+
+def _candle_lines(candles: DataFrame) -> DataFrame:
+    return _as_lines(candles, F.lit("historical"), candle_csv_line())
+
+
+def _order_lines(orders: DataFrame) -> DataFrame:
+    return _as_lines(orders, F.col("split"), libsvm_line(ORDER_WIDTH))
+
+
+def collected_lines(store: Store) -> DataFrame:
+    """All that a store has collected as a ``dataset_lines`` table, which every job on datasets accepts.
+
+    Each message is a file, and the names sort by ``ingest_ts``, then by ``message_id``.
+    """
+    lines = _candle_lines(store.read(CANDLES)).union(_order_lines(store.read(ORDERS)))
+    # With its sign bit flipped, a number's hexadecimal digits sort as the number does.
+    time, message = (f"lpad(hex({n} ^ shiftleft(1L, 63)), 16, '0')" for n in ("unix_micros(ingest_ts)", "message_id"))
+    return lines.selectExpr(
+        "xxhash64(message_id, position) AS line_id",
+        *DATASET,
+        f"{time} || '-' || {message} AS file_name",
+        "position + 1 AS line_no",
+        "line",
+        "ingest_ts",
+    )
 
 
 def stored_vectors(store: Store) -> DataFrame:

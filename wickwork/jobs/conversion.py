@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.lines import CSV_LAYOUTS, csv_layout
 from wickwork.jobs.queues import dispatch, unhandled
-from wickwork.operators.datasets import convert_csv, parse_csv, parse_libsvm
+from wickwork.operators.datasets import convert_csv, lines_of_files, parse_csv, parse_libsvm
 from wickwork.operators.messages import is_blank
 from wickwork.operators.skew import as_lookup
 from wickwork.operators.versions import latest
@@ -24,6 +24,8 @@ MALFORMED_LINES = Table(
     key=(*DATASET, *LINE_ORDER),
 )
 
+MISPLACED_FILES = Table("misplaced_files", "path string, ingest_ts timestamp")
+
 CONVERSIONS = Table(
     "conversions",
     """message_id bigint, ingest_ts timestamp, data_type string, source string, target string, status string,
@@ -44,6 +46,12 @@ def libsvm_table(data_type: str) -> Table:
     return Table(f"{data_type}_libsvm", schema, "text", partition_by=PRODUCT, sort_by=LINE_ORDER, spread="ordered")
 
 
+def load_files(files: DataFrame, store: Store) -> DataFrame:
+    """The lines of a tree of files as ``dataset_lines``; files that do not fit its layout go to ``MISPLACED_FILES``."""
+    store.replace({MISPLACED_FILES: lines_of_files(files.withColumn("content", F.lit("")))})
+    return lines_of_files(files).where("NOT misplaced").drop("path", "misplaced")
+
+
 def _quarantine(parsed: DataFrame, store: Store) -> DataFrame:
     """Parse once, keeping the text of malformed lines only, and record those."""
     staged = stage(parsed.withColumn("line", F.expr("IF(status = 'ok', NULL, line)")))

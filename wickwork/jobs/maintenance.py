@@ -41,13 +41,25 @@ def pack(lines: DataFrame, store: Store, file_bytes: int = FILE_BYTES) -> None:
     store.replace({PACKED: rows.withColumn("first_line", first_line)})
 
 
-def packed_lines(store: Store) -> DataFrame:
+def packed_lines(store: Store, table: Table = PACKED) -> DataFrame:
     """The packed files line by line, with each line's ``position`` in its dataset and its ``new_file``."""
     lines = r"posexplode(split(left(line, length(line) - 1), '\n')) AS (index, line)"
-    rows = store.read(PACKED).selectExpr(*DATASET, "first_line", lines)
+    rows = store.read(table).selectExpr(*DATASET, "first_line", lines)
     return rows.selectExpr(*DATASET, "bigint(first_line) + index AS position", "line", "first_line AS new_file")
 
 
+def packed_dataset_lines(store: Store) -> DataFrame:
+    """The packed files as a ``dataset_lines`` table for converting, training and scoring. Text has no ``ingest_ts``."""
+    return packed_lines(store).selectExpr(
+        f"xxhash64({', '.join(DATASET)}, position) AS line_id",
+        *DATASET,
+        "new_file AS file_name",
+        "int(position - bigint(new_file) + 1) AS line_no",
+        "line",
+        "timestamp(NULL) AS ingest_ts",
+    )
+
+
 def is_retained(as_of: Column, days: int = RETENTION_DAYS) -> Column:
     """Whether a row was stored less than ``days`` before ``as_of``; times inside the row do not matter."""
     return F.col("ingest_ts") > as_of - seconds(days * DAY)

@@ -1,7 +1,7 @@
 """Parsing, converting and profiling the lines of stored datasets.
 
 The input is a table of lines: any columns that identify a line, and its text in ``line``. Those columns are
-passed through, and nothing but the profiles needs a shuffle.
+passed through, and neither parsing nor converting needs a shuffle.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from wickwork.functions.features import encode_label
 from wickwork.functions.lines import csv_fields, csv_layout, libsvm_line
 from wickwork.functions.numbers import DECIMAL_NUMBER, parse_double
 from wickwork.operators.columns import with_computed
+from wickwork.operators.versions import latest
 from wickwork.schemas import DATASET, ORDER_FEATURES, PRODUCT
 
 SPLITS = ("train", "validation")
@@ -20,6 +21,39 @@ LIBSVM_FOLDERS = (*SPLITS, "predict")
 ORDER_WIDTH = len(ORDER_FEATURES)
 
 
+def latest_files(versions: DataFrame) -> DataFrame:
+    """The version of each ``path`` that was written last."""
+    return latest(versions, ["path"], ["modified_ts", "file_id"])
+
+
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """The ``dataset_lines`` columns, ``path`` and ``misplaced`` for files at ``provider/product_id/folder/file_name``.
+
+    A product id may contain slashes. A line ends at LF, CRLF or a lone CR, and is otherwise left as it is; its
+    ``ingest_ts`` is when its file was written. A path with fewer or empty parts gives one ``misplaced`` row instead.
+    """
+    split = files.selectExpr("path", "modified_ts", "content", "split(path, '/') AS parts")
+    judged = split.selectExpr("*", "size(parts) < 4 OR array_contains(parts, '') AS misplaced")
+    pieces = with_computed(judged, pieces=F.expr(r"split(IF(misplaced, NULL, content), '\r\n|[\r\n]')"))
+    lines = "IF(misplaced, array(NULL), slice(pieces, 1, size(pieces) - int(element_at(pieces, -1) = '')))"
+    place = {
+        "provider": "parts[0]",
+        "product_id": "array_join(slice(parts, 2, size(parts) - 3), '/')",
+        "folder": "element_at(parts, -2)",
+        "file_name": "element_at(parts, -1)",
+    }
+    placed = pieces.selectExpr("*", *(f"IF(misplaced, NULL, {part}) AS {name}" for name, part in place.items()))
+    return placed.selectExpr("*", f"posexplode({lines}) AS (index, line)").selectExpr(
+        "xxhash64(path, index) AS line_id",
+        "path",
+        "IF(misplaced, 0, index + 1) AS line_no",
+        "misplaced",
+        *place,
+        "line",
+        "modified_ts AS ingest_ts",
+    )
+
+
 def _with_fields(lines: DataFrame, count: int) -> tuple[DataFrame, list[Column]]:
     rows = with_computed(lines.where("line != ''"), _fields=csv_fields(F.col("line")))
     return rows, [F.expr(f"get(_fields, {index})") for index in range(count)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.functions.features import collector_label, draw_split, order_vector, trend
@@ -37,7 +37,7 @@ def _explode(judged: DataFrame, *carried: str) -> DataFrame:
 def inspect_elements(judged: DataFrame) -> DataFrame:
     """Flatten judged messages to a row per element, and one for each message without any.
 
-    An element has either its members as text in ``fields``, or a ``flaw`` and its JSON text in ``element``, so a
+    An element is either a typed ``candle`` or ``order``, or has a ``flaw`` and its JSON text in ``element``, so a
     bad one never costs its siblings. Unreadable amounts are no flaw: they become null or 0. Only a rejected
     message keeps its ``body``.
     """
@@ -57,11 +57,22 @@ def inspect_elements(judged: DataFrame) -> DataFrame:
         WHEN schema_of_variant(variant_get(element, '$.start')) NOT IN ('STRING', 'BIGINT') THEN 'bad_start'
     END"""
     members = ", ".join(f"{name}: string" for name in (*CANDLE_FEATURES, *ORDER_FEATURES, "side"))
+    candle = F.struct(
+        F.expr("timestamp_seconds(try_cast(fields.start AS bigint)) AS start"),
+        *(parse_double(F.col(f"fields.{name}")).alias(name) for name in OHLCV),
+    )
+    order = F.struct(
+        collector_label(F.col("fields.side")).alias("label"),
+        order_vector([F.col(f"fields.{name}") for name in ORDER_FEATURES]).alias("features"),
+    )
     return (
         _explode(judged, "status", "reason", "IF(reason IS NULL, NULL, body) AS body")
         .transform(with_computed, fields=F.col("element").try_cast(f"struct<{members}>"))
         .transform(with_computed, flaw=F.expr(flaw))
         .withColumn("element", F.expr("IF(flaw IS NULL, NULL, to_json(element))"))
+        .withColumn("candle", F.when(_is_storable("candles"), candle))
+        .withColumn("order", F.when(_is_storable("orders"), order))
+        .drop("fields")
     )
 
 
@@ -70,25 +81,20 @@ def bad_elements(elements: DataFrame) -> DataFrame:
     return elements.where("flaw IS NOT NULL").selectExpr("message_id", "position", "route", "flaw AS reason", "element")
 
 
-def _storable(elements: DataFrame, route: str) -> DataFrame:
-    return elements.where(f"route = '{route}' AND position IS NOT NULL AND flaw IS NULL")
+def _is_storable(route: str) -> Column:
+    return F.expr(f"route = '{route}' AND position IS NOT NULL AND flaw IS NULL")
 
 
 def labelled_candles(elements: DataFrame) -> DataFrame:
     """The storable candles with their ``trend``; values that are no finite numbers are null."""
-    start = F.expr("timestamp_seconds(try_cast(fields.start AS bigint)) AS start")
-    values = (parse_double(F.col(f"fields.{name}")).alias(name) for name in OHLCV)
-    return _storable(elements, "candles").select(*_ORIGIN, start, *values, "ingest_ts").withColumn("trend", trend())
+    candles = elements.where(_is_storable("candles")).select(*_ORIGIN, "candle.*", "ingest_ts")
+    return candles.withColumn("trend", trend())
 
 
 def labelled_orders(elements: DataFrame, seed: int = 42) -> DataFrame:
     """The storable orders as labelled vectors; all orders of a message fall into the same ``split``."""
-    return _storable(elements, "orders").select(
-        *_ORIGIN,
-        draw_split(F.col("message_id"), seed=seed).alias("split"),
-        collector_label(F.col("fields.side")).alias("label"),
-        order_vector([F.col(f"fields.{name}") for name in ORDER_FEATURES]).alias("features"),
-    )
+    split = draw_split(F.col("message_id"), seed=seed).alias("split")
+    return elements.where(_is_storable("orders")).select(*_ORIGIN, split, "order.*", "ingest_ts")
 
 
 def positions(messages: DataFrame) -> DataFrame:

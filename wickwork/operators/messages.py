@@ -36,10 +36,9 @@ def once(messages: DataFrame) -> DataFrame:
 def parse_bodies(messages: DataFrame, schema: str) -> DataFrame:
     """Add ``corrupt`` (the body is not exactly one JSON object) and a column per member of ``schema``.
 
-    A member of the wrong shape is null, except that a string column takes any value as its JSON text.
+    A member of the wrong shape is null, except that a string column takes any value as its JSON text. Of a
+    repeated member the last counts, in a session with the library's ``SETTINGS``; in others its body is corrupt.
     """
-    # JSON allows a member to be repeated, and the last one counts.
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark stops reading after the first value. Putting the body into an array, followed by its own checksum,
     # exposes anything that trails it.
     framed = "try_parse_json(concat('[', body, ',', _checksum, ']'))"

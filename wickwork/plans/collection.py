@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.jobs.collection import BAD_ELEMENTS, CANDLES, ORDERS, collect, tally
+from wickwork.jobs.preparation import prepare_training_files, training_vectors
 from wickwork.jobs.queues import dispatch
 from wickwork.operators.candles import CANDLE_KEY, lookback, newest
 from wickwork.operators.elements import bad_elements, inspect_elements, labelled_candles, positions
@@ -91,7 +92,14 @@ def collect_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the labelled orders of position messages to each product's train or validation dataset."""
-    return _collected(spark, data_dir, "orders").read(ORDERS)
+    return _collected(spark, data_dir, "orders").read(ORDERS).drop("ingest_ts")
+
+
+def collect_retain_convert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect all messages, keep the last 60 days, pack them and convert the candles; read the final files back."""
+    store, messages = Store.fresh(spark, "preparation"), read_table(spark, data_dir, "collection_messages")
+    prepare_training_files(messages, store, store, newest(messages, "ingest_ts"))
+    return training_vectors(store)
 
 
 def messages_to_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

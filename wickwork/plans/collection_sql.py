@@ -166,6 +166,22 @@ SELECT message_id, position, provider, product_id, {split_of("message_id")} AS s
 FROM ({_ELEMENTS}) WHERE route = 'orders' AND reason IS NULL
 """
 
+_RETAINED_IDS = """
+SELECT message_id FROM collection_messages
+WHERE ingest_ts > (SELECT max(ingest_ts) FROM collection_messages) - INTERVAL 60 DAYS
+"""
+
+COLLECT_RETAIN_CONVERT = f"""
+SELECT 'candles' AS route, provider, product_id,
+       row_number() OVER (PARTITION BY provider, product_id ORDER BY ingest_ts, message_id, position) AS candle_no,
+       NULL AS split, (trend = 'up')::INT AS label,
+       list_transform([epoch(start), open, high, low, close, volume], lambda x: coalesce(x, 0)) AS features
+FROM ({_CANDLES}) WHERE message_id IN ({_RETAINED_IDS})
+UNION ALL
+SELECT 'orders', provider, product_id, NULL, split, label, features
+FROM ({COLLECT_ORDERS}) WHERE message_id IN ({_RETAINED_IDS})
+"""
+
 COLLECT_MARKET_DATA = f"""
 SELECT m.provider, m.product_id, m.route, count(DISTINCT m.message_id) AS n_messages,
        count(e.position) - count(e.reason) AS n_stored, count(p.position) AS n_positive,

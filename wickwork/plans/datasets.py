@@ -12,7 +12,15 @@ from wickwork.jobs.candles import CANDLES, INDICATORS, merge_increment, refresh_
 from wickwork.jobs.conversion import conversion_outcomes, convert_folder, load_csv, load_libsvm, run_conversions
 from wickwork.jobs.maintenance import pack, packed_lines, retain
 from wickwork.operators.candles import newest
-from wickwork.operators.datasets import LIBSVM_FOLDERS, SPLITS, feature_deciles, parse_libsvm, profile
+from wickwork.operators.datasets import (
+    LIBSVM_FOLDERS,
+    SPLITS,
+    feature_deciles,
+    latest_files,
+    lines_of_files,
+    parse_libsvm,
+    profile,
+)
 from wickwork.schemas import DATASET, LINE_ORDER, OHLCV, PRODUCT
 from wickwork.sources.store import Store
 from wickwork.sources.tables import read_for_parsing, read_table
@@ -27,6 +35,11 @@ def _converted(spark: SparkSession, data_dir: str, data_type: str) -> DataFrame:
     return converted.select(*PRODUCT, *LINE_ORDER, "label", "features", "libsvm_line")
 
 
+def read_dataset_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the latest version of every file in a tree of datasets, and a row for each misplaced file."""
+    return lines_of_files(latest_files(read_table(spark, data_dir, "dataset_files"))).drop("line_id")
+
+
 def read_csv_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candle and order CSV files as typed rows, with the malformed lines flagged and quarantined."""
     parsed = load_csv(_lines(spark, data_dir), Store.fresh(spark, "csv"))

@@ -5,6 +5,20 @@ from wickwork.plans.collection_sql import NUMBER, TASKS, double_of, split_of
 from wickwork.plans.market_sql import INDICATORS, SERIES
 from wickwork.schemas import OHLCV, ORDER_FEATURES
 
+READ_DATASET_FILES = r"""
+WITH files AS (
+    SELECT *, string_split(path, '/') AS parts, len(parts) < 4 OR list_contains(parts, '') AS misplaced,
+           list_filter(regexp_extract_all(content, '[^\r\n]*(\r\n|\r|\n)?'), lambda piece: piece != '') AS pieces
+    FROM dataset_files QUALIFY row_number() OVER (PARTITION BY path ORDER BY modified_ts DESC, file_id DESC) = 1
+)
+SELECT path, generate_subscripts(pieces, 1)::INT AS line_no, misplaced, parts[1] AS provider,
+       array_to_string(parts[2:-3], '/') AS product_id, parts[-2] AS folder, parts[-1] AS file_name,
+       rtrim(unnest(pieces), chr(13) || chr(10)) AS line, modified_ts AS ingest_ts
+FROM files WHERE NOT misplaced
+UNION ALL
+SELECT path, 0, misplaced, NULL, NULL, NULL, NULL, NULL, modified_ts FROM files WHERE misplaced
+"""
+
 _CSV_LINES = r"""
 SELECT *, list_transform(regexp_extract_all(',' || line, ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1),
                          lambda f: regexp_replace(f, '^"((?:[^"]|"")*)"?', '\1')) AS fields

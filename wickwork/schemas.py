@@ -46,6 +46,7 @@ INPUT_TABLES = {
     "dataset_lines": """
         line_id bigint, provider string, product_id string, folder string, file_name string,
         line_no int, line string, ingest_ts timestamp""",
+    "dataset_files": "file_id bigint, path string, content string, modified_ts timestamp",
     "model_scores": """
         score_id bigint, provider string, product_id string, model_version int, split string,
         label int, score double, scored_at timestamp""",

@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM never compiles a larger method, so unfused code is faster beyond this size.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # JSON allows a member to be repeated, and the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

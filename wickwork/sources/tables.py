@@ -36,33 +36,18 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_dataset_files(spark: SparkSession, root: str) -> DataFrame:
-    """The text files ``<root>/<provider>/<product_id>/<folder>/<file_name>`` as a ``dataset_lines`` table.
+def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The text files at any depth under ``root`` as a ``dataset_files`` table, with their paths below it.
 
-    A product id may contain slashes. Lines are numbered per file, so each file is read whole: this is for
-    collected files of about a megabyte. A line's ``ingest_ts`` is when its file was last changed.
+    Each file is read whole, so this is for collected files of about a megabyte. Like all of Spark's readers it
+    passes over empty files and names that begin with a dot or an underscore.
     """
-    depth = files.depth(spark, root)
     path = r"regexp_replace(url_decode(replace(_metadata.file_path, '+', '%2B')), '^[^/]*(//[^/]*)?/', '')"
-    whole = spark.read.text(root, wholetext=True, recursiveFileLookup=True).selectExpr(
-        f"slice(split({path}, '/'), {depth + 1}, 1024) AS parts",
-        "_metadata.file_modification_time AS ingest_ts",
-        "value",
-    )
-    lines = r"posexplode(split(regexp_replace(value, '\r?\n\\z', ''), '\r?\n')) AS (index, line)"
-    return (
-        whole.where("size(parts) >= 4")
-        .selectExpr("parts", "ingest_ts", lines)
-        .selectExpr(
-            "xxhash64(parts, index) AS line_id",
-            "parts[0] AS provider",
-            "array_join(slice(parts, 2, size(parts) - 3), '/') AS product_id",
-            "element_at(parts, -2) AS folder",
-            "element_at(parts, -1) AS file_name",
-            "index + 1 AS line_no",
-            "line",
-            "ingest_ts",
-        )
+    return spark.read.load(root, "binaryFile", recursiveFileLookup=True).selectExpr(
+        "xxhash64(path) AS file_id",
+        f"regexp_replace({path}, '^([^/]*/){{{files.depth(spark, root)}}}', '') AS path",
+        "string(content) AS content",
+        "modificationTime AS modified_ts",
     )
 
 
