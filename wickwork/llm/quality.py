@@ -39,7 +39,8 @@ def text_statistics(docs: DataFrame, least_words: int = 50, most_repeat_percent:
     rows = with_computed(rows, words=words_of("text"), lines=lines)
     count = "greatest(size(words) - 2, 0)"
     shifted = ", ".join(f"slice(words, {first}, {count})" for first in (1, 2, 3))
-    rows = with_computed(rows, runs=F.expr(f"sort_array(arrays_zip({shifted}, slice(sequence(0, {count}), 1, {count})))"))
+    places = f"slice(sequence(0, {count}), 1, {count})"
+    rows = with_computed(rows, runs=F.expr(f"sort_array(arrays_zip({shifted}, {places}))"))
 
     # Once the runs are sorted, every repeated one has an equal neighbour.
     same = " AND ".join(f"runs[i - 1].`{field}` = runs[i].`{field}`" for field in (2, 1, 0))
@@ -58,7 +59,9 @@ def text_statistics(docs: DataFrame, least_words: int = 50, most_repeat_percent:
     return rows.selectExpr("doc_id", "lang", "source", *counts, f"{failed} AS base_failed")
 
 
-def judge_quality(docs: DataFrame, confidence: float = 0.999, support: float = 0.75, least_peers: int = 50) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, confidence: float = 0.999, support: float = 0.75, least_peers: int = 50
+) -> DataFrame:
     """``doc_id``, the ``STATISTICS``, ``base_failed``, ``kept`` and the robust ``distance`` of every row.
 
     A document is kept if it passes the base rules and its ``FEATURES`` lie within the Mahalanobis distance that holds
@@ -75,11 +78,15 @@ def judge_quality(docs: DataFrame, confidence: float = 0.999, support: float = 0
     groups = [F.to_json(F.struct(F.lit(level).alias("level"), *keys)) for level, keys in enumerate(_PEERS)]
     points = measured.where("NOT base_failed").select(F.explode(F.array(*groups)).alias("group"), "x")
     estimates = robust.fit_estimates(stage(points), len(FEATURES), support)
-    estimates = as_lookup(estimates.where(F.col("size") >= least_peers).select("group", "estimate"))
+    estimates = stage(estimates.where(F.col("size") >= least_peers).select("group", "estimate"))
 
-    for level, group in enumerate(groups):
-        measured = measured.join(estimates.toDF(f"group{level}", f"estimate{level}"), group == F.col(f"group{level}"), "left")
-    nearest = measured.withColumn("estimate", F.coalesce(*(f"estimate{level}" for level in range(len(groups)))))
+    *narrower, corpus = (estimates.where(f"get_json_object(group, '$.level') = '{n}'") for n in range(len(groups)))
+    for level, known in enumerate(narrower):
+        known = as_lookup(known.toDF(f"group{level}", f"estimate{level}"))
+        measured = measured.join(known, groups[level] == F.col(f"group{level}"), "left")
+    choices = (*(f"estimate{level}" for level in range(len(narrower))), corpus.select("estimate").scalar())
+    nearest = measured.withColumn("estimate", F.coalesce(*choices))
     judged = nearest.withColumn("distance", F.sqrt(robust.squared_distance(len(FEATURES))))
     usual = F.coalesce("distance", F.lit(0.0)) ** 2 <= robust.chi_squared_limit(confidence, len(FEATURES))
-    return judged.select("doc_id", *STATISTICS, "base_failed", (~F.col("base_failed") & usual).alias("kept"), "distance")
+    kept = ~F.col("base_failed") & usual
+    return judged.select("doc_id", *STATISTICS, "base_failed", kept.alias("kept"), "distance")
