@@ -61,7 +61,10 @@ def fit_toxicity(
     text scores close to 0.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    drawn = as_lookup(known.orderBy(F.xxhash64("doc_id")).limit(most_examples), most_examples)
+    # Thinning to twice the bound first keeps the task that picks the examples small.
+    lottery = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
+    hopeful = known.where(lottery * known.count() < 2 * most_examples)
+    drawn = as_lookup(hopeful.orderBy(lottery).limit(most_examples), most_examples)
     terms = batches.by_slices(lambda texts: batches.binary_array(*terms_of(texts)), "binary")
     labelled = docs.select("doc_id", "text").join(drawn, "doc_id")
     examples = stage(labelled.select(F.xxhash64("text").alias("key"), "label", terms("text").alias("terms")))
@@ -96,7 +99,9 @@ def terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return batches.as_sets(hashes.ravel(), 2 * word_offsets)
 
 
-def features_of(terms: np.ndarray, offsets: np.ndarray, markers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def features_of(
+    terms: np.ndarray, offsets: np.ndarray, markers: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The features, values and offsets of texts with these terms; each begins with the bias."""
     places = batches.find(markers, terms)
     marked = places >= 0
