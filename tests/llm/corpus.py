@@ -20,10 +20,10 @@ ODD_TEXTS = [
     "one",
     "  Two  words\n",
     "It's 42 O'CLOCK, isn't it?! They'll say 'sure'...",
-    "Größe naïve ÉCOLE école J̌ İstanbul ΟΔΟΣ ßẞ à    x\u0085 y　 z",
-    "日本語のテキスト 😀👍🏽 مرحبا  नमस्ते  ​",
+    "Größe naïve ÉCOLE e\u0301cole J\u030c İstanbul ΟΔΟΣ ßẞ à\u00a0 \u00a0 x\u0085 y\u3000 z",
+    "日本語のテキスト 😀👍🏽 مرحبا  नमस्ते  \u200b",
     "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|> <s> </s>  <|endoftext|>  c",
-    "nul\x00 byte \x1c separators\x1f ≮ a≮",
+    "nul\x00 byte \x1c separators\x1f <\u0338 a<\u0338",
     "same line\nsame line\r\nsame line\n\n\nsame line",
     "x" * 3000,
 ]

@@ -64,7 +64,9 @@ def texts() -> list[str | None]:
 
 
 @pytest.mark.parametrize(
-    ("similarity", "sizing"), [(Similarity(), Sizing()), (Similarity(class_limits=(2, 30)), TINY)], ids=["usual", "tiny"]
+    ("similarity", "sizing"),
+    [(Similarity(), Sizing()), (Similarity(class_limits=(2, 30)), TINY)],
+    ids=["usual", "tiny"],
 )
 def test_groups_equal_those_of_all_pairs_however_the_work_is_cut(spark, texts, similarity, sizing):
     sets = [shingles(text) for text in texts]
@@ -89,7 +91,8 @@ def test_linked_sets_always_share_a_signature(percent, class_limits):
     draw = random.Random(percent)
     for universe in (2, 5, 9, 18, 36, 70, 140):
         tokens = [draw.getrandbits(63) for _ in range(universe)]
-        sets = [frozenset(draw.sample(tokens, draw.randint(max(1, universe * percent // 130), universe))) for _ in range(30)]
+        least = max(1, universe * percent // 130)
+        sets = [frozenset(draw.sample(tokens, draw.randint(least, universe))) for _ in range(30)]
         holders = Counter(token for each in sets for token in each)
         shared = [sorted((holders[token], token) for token in each if holders[token] > 1) for each in sets]
         flat = np.array([pair for each in shared for pair in each], np.int64)
@@ -115,7 +118,8 @@ def test_components_of_a_long_path_and_a_large_star(spark):
     links = [*zip(path, path[1:]), *((5000, leaf) for leaf in range(4000, 6000)), (4000, 5000)]
     found = records(smallest_reachable(spark.createDataFrame([*links, (None, 1)], "a bigint, b bigint")))
     expected = roots({node for link in links for node in link}, links)
-    assert sorted(tuple(row.values()) for row in found) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
+    moved = [(node, root) for node, root in expected.items() if node != root]
+    assert sorted(tuple(row.values()) for row in found) == sorted(moved)
 
 
 def test_the_query_agrees_with_its_sql(spark):

@@ -29,7 +29,10 @@ def test_three_correlated_margins_hold_at_once_and_equal_a_plain_fit(spark):
     langs, topics = (draw.random(20_000) < 0.3 + 0.2 * sources).astype(int), (sources + draw.integers(0, 3, 20_000)) % 4
     tokens = draw.integers(50, 150, 20_000)
     cells = zip(sources.tolist(), langs.tolist(), topics.tolist(), tokens.tolist())
-    rows = [{"doc_id": i, "source": "abc"[s], "lang": "xy"[g], "topic": t, "n_tokens": n} for i, (s, g, t, n) in enumerate(cells)]
+    rows = [
+        {"doc_id": number, "source": "abc"[source], "lang": "xy"[lang], "topic": topic, "n_tokens": size}
+        for number, (source, lang, topic, size) in enumerate(cells)
+    ]
     targets = {"source": {"a": 4, "b": 4, "c": 2, "absent": 9}, "lang": {"x": 0.4, "y": 0.6}, "topic": 0.0}
     found = records(with_sampling(frame(spark, PROFILE, rows), targets, keep_share=0.2).orderBy("doc_id"))
 

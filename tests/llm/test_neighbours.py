@@ -31,7 +31,8 @@ def test_recall_holds_over_many_shards_and_blocks_and_at_any_scale(spark):
     points = (draw.standard_normal((1500, 24)) * 10.0 ** (10 * draw.integers(-2, 3, (1500, 1)))).astype(np.float32)
     vectors = embeddings(spark, enumerate(points.tolist()))
     found = records(search(build_index(vectors, Hashing(shard_rows=400)), vectors.where("vec_id % 25 = 0"), 5, 16))
-    nearest = {query: np.argsort(np.linalg.norm(points.astype(float) - points[query], axis=1))[1:6] for query in range(0, 1500, 25)}
+    distances = {query: np.linalg.norm(points.astype(float) - points[query], axis=1) for query in range(0, 1500, 25)}
+    nearest = {query: np.argsort(each)[1:6] for query, each in distances.items()}
     assert len(found) == 300
     assert sum(row["vec_id"] in nearest[row["query_id"]] for row in found) >= 0.9 * 300
 
@@ -42,5 +43,6 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows += [(None, [1.0, 0.0]), (1, [1.0, 0.0]), (40, [3.0]), (41, [-1.0]), (41, [2.0]), (50, [1.0, 2.0, 3.0])]
     vectors = embeddings(spark, rows).withColumns({"id": F.lit(0), "shard": F.lit("x")})
     asking = vectors.where("vec_id IS NULL OR vec_id IN (1, 40, 50) OR vec_id BETWEEN 30 AND 39")
-    found = sorted(tuple(row.values()) for row in records(search(build_index(vectors, Hashing(shard_rows=16)), asking, 3)))
+    index = build_index(vectors, Hashing(shard_rows=16))
+    found = sorted(tuple(row.values()) for row in records(search(index, asking, 3)))
     assert found == [(1, 1, 0, 0.0), (1, 2, 2, 0.0), (1, 3, 3, 0.0), (40, 1, 41, 1.0)]

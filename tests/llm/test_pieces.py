@@ -48,7 +48,7 @@ def codecs(name: str) -> tuple[BatchCodec, SentencePieceProcessor]:
 
 @pytest.mark.parametrize("name", [queries.PIECE_MODEL, "unigram", "bpe"])
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.lists(st.text() | st.text("aabbé  ▁\n日😀", max_size=80) | st.text("abé", min_size=20, max_size=60), min_size=1))
+@given(st.lists(st.text() | st.text("aabbé  ▁\n日😀", max_size=80) | st.text("abé", min_size=20), min_size=1))
 def test_ids_and_decoded_texts_equal_the_librarys(name, texts):
     ours, theirs = codecs(name)
     encoded = ours.encode(pa.array(texts))

@@ -43,9 +43,11 @@ def test_every_stage_takes_effect_and_passes_odd_rows_and_other_columns_on(spark
     assert ids("toxicity") == [None, *sorted([*clean, 3])]
     assert ids("near_duplicates") == ids("personal_data") == [None, *(each for each in clean if each not in (200, 201))]
     (changed,) = (row for row, before in zip(after["personal_data"], after["near_duplicates"]) if row != before)
-    assert "kit@" not in changed["text"] and "Quell" not in changed["text"] and changed["n_chars"] == len(changed["text"])
+    assert "kit@" not in changed["text"] and "Quell" not in changed["text"]
+    assert changed["n_chars"] == len(changed["text"])
     assert 60 < len(after["mixing"]) < 115 and all(row in after["personal_data"] for row in after["mixing"])
-    assert [row["ids"] for row in after["sentence_pieces"]] == [pieces.encode(row["text"] or "") for row in after["mixing"]]
+    expected = [pieces.encode(row["text"] or "") for row in after["mixing"]]
+    assert [row["ids"] for row in after["sentence_pieces"]] == expected
 
 
 def test_a_whole_run_ends_in_distinct_texts(spark, pieces):

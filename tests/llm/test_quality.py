@@ -66,7 +66,7 @@ def test_a_text_is_judged_among_its_own_language_and_source(spark):
     def tabular(seed: int) -> str:
         return prose(seed, 100).replace(" ", "| ")
 
-    rows = [row | {"lang": None, "source": None} for row in document_rows([prose(seed, 80 + seed) for seed in range(200)])]
+    rows = [{"doc_id": seed, "text": prose(seed, 80 + seed)} for seed in range(200)]
     rows += [{"doc_id": seed, "text": tabular(seed), "source": "tables"} for seed in range(200, 255)]
     rows += [{"doc_id": 300, "text": tabular(0)}] * 2 + [{"doc_id": 301, "text": tabular(1), "source": "rare"}]
     rows += [{"doc_id": None, "text": prose(0, 90), "lang": "rare"}]

@@ -50,16 +50,18 @@ def test_a_surrogate_has_the_form_of_its_original_and_is_found_as_the_same_kind(
     surrogate = rewritten(f"see {text} now").removeprefix("see ").removesuffix(" now")
     assert pc.match_substring_regex(pa.array([text]), HINT)[0].as_py()
     assert re.fullmatch(form, surrogate) and surrogate not in (text, rewritten(text, b"another key"))
-    assert [(mention.kind, mention.shape) for mention in find_mentions(surrogate)] == [(kind, find_mentions(text)[0].shape)]
+    (before,), (after,) = find_mentions(text), find_mentions(surrogate)
+    assert before.kind == after.kind == kind and before.shape == after.shape
 
 
 def test_ordinary_numbers_and_words_are_left_alone():
-    text = "Version 2.0, 1.2.3.4.5, at 12:30:45 on 2024-01-15 (1700000000000 ms), 3.1415926535897932. The secret: patience"
-    assert find_mentions(text + " of std::vector, Public License, a@b") == []
+    text = "Version 2.0, 1.2.3.4.5, at 12:30:45 on 2024-01-15 (1700000000000 ms), 3.1415926535897932"
+    assert find_mentions(text + ". The secret: patience of std::vector, Public License, a@b") == []
 
 
 def test_names_keep_gender_script_and_coreference():
-    first, last, _, again, alone, shouted, other, same_last = re.findall(r"\w+", rewritten("Anna Quell; Ms. Quell; Anna, QUELL; Peter Quell"))
+    words = re.findall(r"\w+", rewritten("Anna Quell; Ms. Quell; Anna, QUELL; Peter Quell"))
+    first, last, _, again, alone, shouted, other, same_last = words
     assert first in names.GIVEN_NAMES["LATIN", names.FEMALE] and other in names.GIVEN_NAMES["LATIN", names.MALE]
     assert (again, alone, shouted, same_last) == (last, first, last.upper(), last)
     assert not {first, last, other} & {"Anna", "Quell", "Peter"}
@@ -71,7 +73,8 @@ def test_names_keep_gender_script_and_coreference():
 
 
 def test_one_entity_gets_one_surrogate_in_every_document_and_odd_rows_stay(spark):
-    texts = ["call +1 (202) 555-0143 or KIT@EXAMPLE.COM", f"{prose(0, 200_000)} 😀 202.555.0143, kit@example.com", *ODD_TEXTS]
+    long = f"{prose(0, 200_000)} 😀 202.555.0143, kit@example.com"
+    texts = ["call +1 (202) 555-0143 or KIT@EXAMPLE.COM", long, *ODD_TEXTS]
     rows = document_rows(texts)
     rows += [rows[0], rows[0] | {"doc_id": None}]
     docs = table(spark, "documents", rows).withColumns({"row": F.lit(1), "result": F.lit(2), "entities": F.lit(3)})
@@ -101,4 +104,5 @@ def test_the_query_replaces_all_personal_data_and_nothing_else(spark):
         text = before[row["doc_id"]]
         assert not any(value in row["text"] for value in personal.findall(text))
         assert personal.sub("", row["text"]) == personal.sub("", text)
-        assert all(ipaddress.ip_address(each) for each, span in zip(surrogates_in(row), row["entities"]) if span["kind"] == "ipv4")
+        addresses = (each for each, span in zip(surrogates_in(row), row["entities"]) if span["kind"] == "ipv4")
+        assert all(map(ipaddress.ip_address, addresses))

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, document_rows, documents, prose, run_sql, table
-from tests.support import records, sample_dir
+from tests.support import plan_of, records, sample_dir
 from wickwork.llm import batches, queries, range_coder
 from wickwork.llm.pretokens import CachedEncoder, read_tokenizer
 from wickwork.llm.token_counts import frequent_pre_tokens, with_token_counts
 from wickwork.llm.token_files import pack_file, read_token_files, unpack_file, write_token_files
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
-TRICKY = [*"aZs tlLe'1.<|\n\tàÉß×İΣ日न\x00\x1c\x85\xa0̸́ 　", "<|endoftext|>", "'ll", "  "]
+TRICKY = [*"aZs tlLe'1.<|\n\tàÉß×İΣ日न\x00\x1c\x85\xa0\u0301\u0338\u2003\u3000", "<|endoftext|>", "'ll", "  "]
 
 
 @cache
@@ -57,7 +57,7 @@ def test_counts_equal_the_librarys_whatever_the_tiers_hold(spark, name, tiers):
 def test_the_table_holds_the_commonest_pre_tokens_and_counting_does_not_shuffle(spark):
     docs = documents(spark, ["so to be or not to be, to be"] * 20)
     assert set(frequent_pre_tokens(docs, read_tokenizer(WORDS), 2).to_pylist()) == {b" to", b" be"}
-    assert "Exchange" not in with_token_counts(docs, read_tokenizer(WORDS))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan_of(with_token_counts(docs, read_tokenizer(WORDS)))
 
 
 def test_both_queries_agree_with_the_library(spark):
@@ -81,7 +81,8 @@ def test_odd_rows_come_back_in_order_from_many_small_files(spark, tmp_path):
     write_token_files(docs, folder, read_tokenizer(WORDS), end_id=70_000, block_ids=100, file_ids=500)
     found = records(read_token_files(spark, folder).orderBy("start"))
     assert len(list(tmp_path.glob("tokens/*.tokens"))) > 5
-    assert [(row["doc_id"], row["ids"]) for row in found] == [(row["doc_id"], [*ids_of(row["text"]), 70_000]) for row in rows]
+    expected = [(row["doc_id"], [*ids_of(row["text"]), 70_000]) for row in rows]
+    assert [(row["doc_id"], row["ids"]) for row in found] == expected
     assert [row["start"] for row in found] == [*accumulate((row["n_tokens"] for row in found[:-1]), initial=0)]
 
 
@@ -96,13 +97,16 @@ def test_every_block_decodes_alone(vocabulary, length):
 
 
 def test_each_order_saves_bits_where_only_it_can_predict():
-    draw = np.random.default_rng(0)
-    few = draw.choice(50_000, 16, replace=False)
-    by_pairs = [0, 1]
+    draw, by_pairs = np.random.default_rng(0), [0, 1]
     for _ in range(4094):
         by_pairs.append((by_pairs[-1] + by_pairs[-2]) % 13)
-    blocks = [draw.integers(0, 50_000, 4096), draw.choice(few, 4096), np.resize(few, 4096), few[by_pairs]]
-    noise, order_0, order_1, order_2 = 32 / 4096 * range_coder.encode(np.array(blocks, "<u2"), 50_000)[1]
+    # Contexts are hashed and now and then collide, so this is about the median of several draws of ids.
+    blocks = [
+        [draw.integers(0, 50_000, 4096), draw.choice(few, 4096), np.resize(few, 4096), few[by_pairs]]
+        for few in draw.choice(50_000, (9, 16), replace=False)
+    ]
+    sizes = range_coder.encode(np.array(blocks, "<u2").reshape(-1, 4096), 50_000)[1]
+    noise, order_0, order_1, order_2 = 32 / 4096 * np.median(sizes.reshape(-1, 4), axis=0)
     assert noise < 15.8 and order_0 < 4.5 and order_1 < 0.2 and order_2 < 0.5
 
 
@@ -119,4 +123,5 @@ def test_damage_anywhere_in_a_file_is_noticed():
 
 def test_slices_keep_every_row_whole():
     texts = pa.array(["aaaa", None, "b" * 50, "", "cc", "dd"])
-    assert [texts[part].to_pylist() for part in batches.slices(texts, 8)] == [["aaaa", None, "b" * 50], ["", "cc"], ["dd"]]
+    parts = [texts[part].to_pylist() for part in batches.slices(texts, 8)]
+    assert parts == [["aaaa", None, "b" * 50], ["", "cc"], ["dd"]]

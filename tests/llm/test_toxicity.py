@@ -56,7 +56,8 @@ def test_the_query_is_accurate_on_held_out_labels_and_never_learns_from_them(spa
     labels = {row["doc_id"]: row["toxic"] for row in run_sql("SELECT * FROM labels", data)}
     found = records(queries.toxicity_scores(spark, data).orderBy("doc_id"))
     unseen = [row | {"label": labels[row["doc_id"]]} for row in found if row["held_out"] and row["doc_id"] in labels]
-    assert len(found) == 10_000 and all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0) for row in found)
+    assert len(found) == 10_000
+    assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0) for row in found)
     assert pairwise_auc(unseen) > 0.95 and np.mean([row["predicted"] == row["label"] for row in unseen]) > 0.97
 
     labels |= {row["doc_id"]: 1 - row["label"] for row in unseen}

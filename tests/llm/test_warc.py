@@ -17,7 +17,7 @@ from wickwork.llm.warc import read_archives, unpack_archive, write_archives
 
 
 def pages(htmls: list[str | None]) -> list[dict]:
-    return [{"page_id": number, "url": f"https://example.com/{number}", "html": html} for number, html in enumerate(htmls)]
+    return [{"page_id": n, "url": f"https://example.com/{n}", "html": html} for n, html in enumerate(htmls)]
 
 
 def test_the_query_agrees_with_its_sql(spark):
@@ -34,7 +34,8 @@ def test_odd_pages_come_back_and_large_copies_are_revisits(spark, tmp_path):
     found = records(read_archives(spark, folder))
     payloads = {row["page_id"]: (row.get("html") or "").encode() for row in rows}
     assert sorted(str(row["page_id"]) for row in found) == sorted(str(row["page_id"]) for row in rows)
-    assert sorted((row["page_id"], row["refers_to"]) for row in found if row["record_type"] == "revisit") == [(0, 2), (0, 2), (1, 2)]
+    revisits = [(row["page_id"], row["refers_to"]) for row in found if row["record_type"] == "revisit"]
+    assert sorted(revisits) == [(0, 2), (0, 2), (1, 2)]
     assert all(row["payload_bytes"] == len(payloads[row["page_id"]]) for row in found)
     assert all(row["payload"] == payloads[row["page_id"]] for row in found if row["record_type"] == "response")
     assert len({row["payload_digest"] for row in found if row["page_id"] in (0, 1, 2)}) == 1

@@ -165,7 +165,9 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYT
             yield batch[part]
 
 
-def by_slices(compute: Callable[[pa.Array], pa.Array], result_type: str, size: int = SLICE_BYTES) -> Callable[..., Column]:
+def by_slices(
+    compute: Callable[[pa.Array], pa.Array], result_type: str, size: int = SLICE_BYTES
+) -> Callable[..., Column]:
     """A column function that hands ``compute`` bounded slices of its one argument."""
 
     def apply(rows):

@@ -124,7 +124,8 @@ def _people(text: str) -> Iterator[Mention]:
         if found[0].lower() in parts:
             kind, gender = parts[found[0].lower()]
             stem = re.sub(f"(?i)(?<=..){names.SURNAME_ENDING}", "", found[0]) if kind == "surname" else found[0]
-            yield Mention(found.start(), found.start() + len(stem), kind, stem.lower(), f"{gender}:{_class_of(stem[0])}")
+            shape = f"{gender}:{_class_of(stem[0])}"
+            yield Mention(found.start(), found.start() + len(stem), kind, stem.lower(), shape)
 
 
 def _script(char: str) -> str:
@@ -160,7 +161,7 @@ def _describe(kind: str, found: re.Match) -> tuple[str, str]:
 
 
 def invent(kind: str, shape: str, choose: Choose, longer: int = 0) -> str:
-    """A value of this kind and shape, drawn with ``choose``. ``longer`` adds characters, for shapes that are used up."""
+    """A value of this kind and shape, drawn with ``choose``. ``longer`` extends a shape that is used up."""
     notes, _, classes = shape.partition(":")
     if kind == "ipv4":
         octets = [choose(range(1, 224)), choose(range(256)), choose(range(256)), choose(range(1, 255 * 10**longer))]
@@ -195,5 +196,5 @@ def written_like(original: str, kind: str, value: str) -> str:
     if kind in ("given_name", "surname"):
         return value.upper() if original.isupper() else value.capitalize()
     fresh = iter(value)
-    chars = [char if not char.isalnum() else next(fresh).upper() if char.isupper() else next(fresh) for char in original]
-    return "".join([*chars, *fresh])
+    chars = [next(fresh) if char.isalnum() else char for char in original]
+    return "".join([*(new.upper() if old.isupper() else new for old, new in zip(original, chars)), *fresh])

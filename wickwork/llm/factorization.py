@@ -48,13 +48,17 @@ def probabilities(model: np.ndarray, features: np.ndarray, values: np.ndarray, o
     return _chances(model, sums, features, values, offsets)
 
 
-def _chances(model: np.ndarray, sums: np.ndarray, features: np.ndarray, values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _chances(
+    model: np.ndarray, sums: np.ndarray, features: np.ndarray, values: np.ndarray, offsets: np.ndarray
+) -> np.ndarray:
     with_itself = np.add.reduceat(np.square(model[1:]).sum(axis=0).take(features) * values**2, offsets[:-1])
     margins = sums[0] + (np.square(sums[1:]).sum(axis=0) - with_itself) / 2
     return np.exp(-np.logaddexp(0, -margins.astype(np.float64)))
 
 
-def _gradient(model: np.ndarray, labels: np.ndarray, features: np.ndarray, values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _gradient(
+    model: np.ndarray, labels: np.ndarray, features: np.ndarray, values: np.ndarray, offsets: np.ndarray
+) -> np.ndarray:
     """The gradient of the mean logistic loss."""
     lengths, width = np.diff(offsets), model.shape[1]
     sums = np.add.reduceat(model.take(features, axis=1) * values, offsets[:-1], axis=1)
@@ -66,7 +70,7 @@ def _gradient(model: np.ndarray, labels: np.ndarray, features: np.ndarray, value
 
 
 def descend(
-    state: np.ndarray, shard: dict[str, np.ndarray], penalties: Penalties, examples: int, training: Training, seed: list[int]
+    state: np.ndarray, shard: dict, penalties: Penalties, examples: int, training: Training, seed: list[int]
 ) -> np.ndarray:
     """One round in one shard. ``state`` stacks the model and the sums of its squared gradients."""
     state = state.copy()
@@ -111,7 +115,8 @@ def fit(examples: DataFrame, count: int, penalties: Penalties, training: Trainin
             for batch in rows:
                 for row in range(len(batch)):
                     name, shard = _unpack_shard(batch, row)
-                    better = descend(start, shard, Penalties(**settings), count, training, [training.seed, number, name])
+                    seed = [training.seed, number, name]
+                    better = descend(start, shard, Penalties(**settings), count, training, seed)
                     parts = np.array_split(better.ravel() * np.float32(len(shard["labels"]) / count), _PARTS)
                     yield pa.record_batch({"part": np.arange(_PARTS, dtype=np.int32), "total": [*map(bytes, parts)]})
 

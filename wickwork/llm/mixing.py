@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickwork.llm.tables import WORD
@@ -54,11 +54,12 @@ def rake(
     goals = [f"goal{number}" for number in range(len(targets))]
 
     # A value's wish is divided among its cells, so that one sum over all cells gives the sum over all values.
-    wishes = (_wish(name, target, margin) / F.count("*").over(margin) for (name, target), margin in zip(targets.items(), margins))
-    cells = stage(cells.withColumns(dict(zip(goals, wishes))))
+    for goal, (name, target), margin in zip(goals, targets.items(), margins):
+        cells = cells.withColumn(goal, _wish(name, target, margin) / F.count("*").over(margin))
+    cells = stage(cells)
     available, *wished = cells.agg(F.sum("tokens"), *map(F.sum, goals)).first()
     budget = keep_share * (available or 0)
-    for goal, margin, total in zip(goals, margins, wished):
+    for goal, total in zip(goals, wished):
         cells = cells.withColumn(goal, F.col(goal) * (budget / total if total else 0.0))
     cells = cells.withColumn("weight", F.lit(float(keep_share)))
 
@@ -95,7 +96,7 @@ def _tokens() -> Column:
     return F.greatest(F.col("n_tokens").cast("double"), F.lit(0.0))
 
 
-def _wish(name: str, target: Target, margin: Window) -> Column:
+def _wish(name: str, target: Target, margin: WindowSpec) -> Column:
     """The relative weight of a cell's value in one column; none if there are no tokens to give it."""
     available = F.sum("tokens").over(margin)
     if isinstance(target, Mapping):
@@ -109,9 +110,7 @@ def _wish(name: str, target: Target, margin: Window) -> Column:
 
 def _largest_gap(cells: DataFrame, names: list[str], goals: list[str], drawn: Column) -> float:
     """The tokens by which a column's values together miss their goals, for the column where they miss most."""
-    misses = (
-        F.struct(F.lit(name).alias("name"), F.col("cell")[name].cast("string").alias("value"), (drawn - F.col(goal)).alias("miss"))
-        for name, goal in zip(names, goals)
-    )
-    by_value = cells.select(F.inline(F.array(*misses))).groupBy("name", "value").agg(F.abs(F.sum("miss")).alias("miss"))
+    misses = (F.struct(F.col("cell")[name].cast("string"), drawn - F.col(goal)) for name, goal in zip(names, goals))
+    by_cell = cells.select(F.posexplode(F.array(*misses))).select("pos", "col.*").toDF("name", "value", "miss")
+    by_value = by_cell.groupBy("name", "value").agg(F.abs(F.sum("miss")).alias("miss"))
     return max((gap for _, gap in by_value.groupBy("name").sum("miss").collect()), default=0.0)

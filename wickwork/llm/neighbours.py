@@ -155,7 +155,8 @@ class _Shard:
         """The radius at which a typical window holds ``k`` vectors, and at least wider than rounding errors."""
         columns = places - self.lines * len(self.ids) + np.array([[-k], [k]])
         reached = self.projections[self.lines, np.clip(columns, 0, len(self.ids) - 1)]
-        return max(np.median(np.abs(reached - centres).min(axis=0)) / self.window, 1e-12 * np.abs(centres).max(), 1e-300)
+        typical = np.median(np.abs(reached - centres).min(axis=0)) / self.window
+        return max(typical, 1e-12 * np.abs(centres).max(), 1e-300)
 
     def nearest(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         centres = self.directions @ query

@@ -44,7 +44,8 @@ def read_model(model: bytes) -> SimpleNamespace:
         raise ValueError("pieces must not span words, and each of their characters must be a piece itself")
 
     hashes = {text: [*accumulate((ord(char) + 1 for char in text), _extend)] for text in ids}
-    spelled = {key: NO_PIECE for keys in hashes.values() for key in keys} | {hashes[text][-1]: ids[text] for text in ids}
+    spelled = {key: NO_PIECE for keys in hashes.values() for key in keys}
+    spelled |= {hashes[text][-1]: number for text, number in ids.items()}
     keys = sorted(spelled)
     scores = np.array([*processor.get_score(list(range(len(types)))), -math.inf], np.float32)
     scores[processor.unk_id()] = scores[list(ids.values())].min() - _UNKNOWN_PENALTY

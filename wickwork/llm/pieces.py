@@ -52,10 +52,10 @@ class BatchCodec:
         self._visible = np.array([surface not in blanks for surface in tables.surfaces])
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        normalized = pa.array([self._normalize(text or b"") for text in texts.cast(pa.binary()).to_pylist()], pa.binary())
-        data, offsets = batches.bytes_of(normalized)
-        padded = np.pad(data, 3)
-        spaces = np.logical_and.reduce([padded[at : at + len(data) + 3] == byte for at, byte in enumerate(SPACE.encode())])
+        normalized = [self._normalize(text or b"") for text in texts.cast(pa.binary()).to_pylist()]
+        data, offsets = batches.bytes_of(pa.array(normalized, pa.binary()))
+        padded, (first, second, third) = np.pad(data, 3), SPACE.encode()
+        spaces = (padded[:-3] == first) & (padded[1:-2] == second) & (padded[2:-1] == third)
         cuts = spaces[3:] & ~spaces[:-3]
         if self._tables.cuts_lines:
             cuts |= (data == ord("\n")) | (padded[2:-4] == ord("\n"))
@@ -75,7 +75,8 @@ class BatchCodec:
         try:
             texts = raw.cast(pa.string())
         except pa.ArrowInvalid:
-            texts = pa.array([_ESCAPED_BYTE.sub("�", text.decode(errors="surrogateescape")) for text in raw.to_pylist()])
+            escaped = (text.decode(errors="surrogateescape") for text in raw.to_pylist())
+            texts = pa.array([_ESCAPED_BYTE.sub("\N{REPLACEMENT CHARACTER}", text) for text in escaped])
         return _with_nulls_of(lists, texts)
 
 

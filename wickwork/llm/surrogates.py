@@ -47,6 +47,10 @@ class Surrogates:
         """What stands for an entity outside the task that read it."""
         return hmac.digest(self._key, f"{kind}:{value}".encode(), "sha256")[:16]
 
+    def entity(self, mention: entities.Mention) -> tuple[str, bytes, str]:
+        """The kind, digest and shape that all mentions of one entity have in common."""
+        return mention.kind, self.digest(mention.kind, mention.value), mention.shape
+
     def draw(self, kind: str, digest: bytes, shape: str, attempt: int) -> str:
         """The value that an entity gets on this attempt."""
         if attempt == 0 and digest in self._next_names:
@@ -71,7 +75,7 @@ class Surrogates:
         """The text with its surrogates, and where they stand in it."""
         parts, spans, done, length = [], [], 0, 0
         for mention in entities.find_mentions(text):
-            entity = (mention.kind, self.digest(mention.kind, mention.value), mention.shape)
+            entity = self.entity(mention)
             value = self.draw(*entity, attempts.get(entity, 0))
             written = entities.written_like(text[mention.start : mention.end], mention.kind, value)
             parts += [text[done : mention.start], written]
@@ -101,7 +105,7 @@ def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
     def detect(rows):
         for batch in batches.sliced(rows, "text"):
             found = {
-                (batch["row"][place].as_py(), mention.kind, surrogates.digest(mention.kind, mention.value), mention.shape)
+                (batch["row"][place].as_py(), *surrogates.entity(mention))
                 for place, text in _suspects(batch["text"])
                 for mention in entities.find_mentions(text)
             }
@@ -149,6 +153,7 @@ def _redraws(distinct: DataFrame, surrogates: Surrogates) -> DataFrame:
         stands = (F.row_number().over(rivals) == 1) & (F.col("swap") | F.col("taken").isNull())
         judged = stage(checked.select(*_ENTITY, "claim", stands.alias("stands"), F.lit(attempt).alias("attempt")))
         winners.append(judged.where("stands AND attempt > 0").select(*_ENTITY, "attempt"))
-        pending, taken = judged.where("NOT stands").select(*_ENTITY), taken.union(judged.where("stands").select("claim"))
+        pending = judged.where("NOT stands").select(*_ENTITY)
+        taken = taken.union(judged.where("stands").select("claim"))
         if pending.isEmpty():
             return reduce(DataFrame.union, winners)

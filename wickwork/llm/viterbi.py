@@ -51,7 +51,8 @@ class Segmenter:
         by_height = np.argsort(heights, kind="stable")
         for first, stop in pairwise(batches.run_offsets(heights[by_height]).tolist()):
             height = heights[by_height[first]]
-            for some in np.array_split(by_height[first:stop], min(stop - first, (stop - first) * height // _MATRIX_CHARACTERS + 1)):
+            matrices = min(stop - first, (stop - first) * height // _MATRIX_CHARACTERS + 1)
+            for some in np.array_split(by_height[first:stop], matrices):
                 rows = np.arange(height + 1)[:, None]
                 inside, places = rows < lengths[some], starts[some] + rows
                 chars = (codes.take(places, mode="clip") + np.uint64(1)) * inside
@@ -129,7 +130,7 @@ class _BpeSteps:
         return answers & 1 == 1
 
     def _stay_apart(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
-        """Replay the merges within both pieces, best and leftmost first, and see if one across them ever comes first."""
+        """Replay the merges within both pieces, best and leftmost first, and see if one across them comes first."""
         model, merges = self._model, self._model.merges
         apart = np.ones(len(lefts), bool)
         pairs = np.flatnonzero((lefts != model.unknown) & (rights != model.unknown))
@@ -142,5 +143,6 @@ class _BpeSteps:
             merged = (across > on_left) & (across >= on_right)
             apart[pairs[merged]] = False
             going, left_first = ~merged & (np.maximum(on_left, on_right) > -np.inf), on_left >= on_right
-            pairs, left_steps, right_steps = pairs[going], (left_steps + left_first)[going], (right_steps + ~left_first)[going]
+            left_steps, right_steps = (left_steps + left_first)[going], (right_steps + ~left_first)[going]
+            pairs = pairs[going]
         return apart
