@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickwork.operators.columns import spare_name
 from wickwork.session import estimated_bytes, task_count
 from wickwork.sources.files import stage
 
@@ -51,8 +52,10 @@ def _fits_broadcast(staged: DataFrame, most_rows: int) -> bool:
     return estimated_bytes(staged) <= SMALL_BYTES and is_small(staged, most_rows)
 
 
-def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(task_count(rows.sparkSession))))
+def _salted(rows: DataFrame, spread_by: Sequence[str]) -> tuple[DataFrame, str]:
+    """The rows with a salt for every task, and the name of that column."""
+    salt = spare_name(rows, "_salt")
+    return rows.withColumn(salt, F.pmod(F.xxhash64(*spread_by), F.lit(task_count(rows.sparkSession)))), salt
 
 
 def join_salted(
@@ -63,9 +66,9 @@ def join_salted(
     A lookup row is copied only for the salts that its key has, so rare keys cost nothing extra.
     ``rows`` are read twice.
     """
-    salted = _salted(rows, spread_by)
-    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    salted, salt = _salted(rows, spread_by)
+    copies = salted.select(*keys, salt).distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, salt], how).drop(salt)
 
 
 def with_group_values(
@@ -76,10 +79,10 @@ def with_group_values(
     Unlike a window, this never gathers a group in one task: ``spread_by`` salts it, and only one partial
     result per salt meets the others. Rows with a null key are left out. The input is read twice.
     """
-    salted = _salted(rows, spread_by)
-    parts = salted.groupBy(*keys, "_salt").agg(*(merge(value).alias(name) for name, (merge, value) in values.items()))
+    salted, salt = _salted(rows, spread_by)
+    parts = salted.groupBy(*keys, salt).agg(*(merge(value).alias(name) for name, (merge, value) in values.items()))
     whole = {name: merge(name).over(Window.partitionBy(*keys)) for name, (merge, _) in values.items()}
-    return salted.join(parts.withColumns(whole), [*keys, "_salt"]).drop("_salt")
+    return salted.join(parts.withColumns(whole), [*keys, salt]).drop(salt)
 
 
 def split_groups(
