@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, assert_matches_sql, document_rows, documents, prose, table
 from tests.support import records, sample_dir
-from wickwork.llm import batches, queries, queries_sql
+from wickwork.llm import batches, jaccard, queries, queries_sql
 from wickwork.llm.components import smallest_reachable
 from wickwork.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from wickwork.llm.prefixes import Similarity, signatures
@@ -113,6 +113,17 @@ def test_dropping_keeps_one_row_per_group_with_all_its_columns(spark):
     )
 
 
+def test_neither_near_copies_nor_a_shared_passage_are_compared_pair_by_pair(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("blocks met")
+
+    monkeypatch.setattr(jaccard, "_verify", refuse)
+    copies = [f"{prose(1, 100)} own{number}" for number in range(1000)]
+    sharing = [prose(2, 100) + "".join(f" own{number}x{word}" for word in range(20)) for number in range(1000)]
+    found = records(near_duplicate_groups(documents(spark, copies + sharing)).orderBy("doc_id"))
+    assert [row["component_id"] for row in found] == [0] * 1000 + [*range(1000, 2000)]
+
+
 def test_components_of_a_long_path_and_a_large_star(spark):
     path = random.Random(0).sample(range(-100, 100), 200)
     links = [*zip(path, path[1:]), *((5000, leaf) for leaf in range(4000, 6000)), (4000, 5000)]

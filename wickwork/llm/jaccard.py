@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.llm import batches
@@ -29,6 +29,7 @@ _ANCHOR_PASSES = 4
 _GUEST_BLOCKS = 4
 # What a set weighs in a block besides its tokens and signatures.
 _ROW_WEIGHT = 64
+_MEMBER = ("id", "weight", "slack")
 
 
 def near_duplicate_groups(
@@ -61,7 +62,7 @@ def similar_pairs(
     to use where only the groups matter: the links among near copies grow with the square of their number.
     """
     index = build_index(docs, similarity, sizing)
-    teams = _teams(stage(_with_anchors(index.sets).selectExpr("id", "weight", "anchor", "false AS linked")), sizing)
+    teams = _teams(stage(_with_anchors(index.sets).selectExpr(*_MEMBER, "anchor", "false AS linked")), sizing)
     return _meet(index.sets, teams, similarity, sizing, every_link=True).distinct(), index.members
 
 
@@ -77,27 +78,38 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _with_anchors(sets: DataFrame) -> DataFrame:
+    """Add ``anchor``, ``weight`` and ``slack``: the tokens that only this set holds, per token that it shares."""
     postings = sets.select("id", "centrality", F.explode("signatures").alias("signature"))
     offers = with_group_values(postings, ["signature"], ["id"], best=(F.max, F.struct("centrality", "id")))
     anchors = stage(offers.groupBy("id").agg(F.max("best")["id"].alias("anchor")))
-    return sets.join(anchors, "id").withColumn("weight", F.size("tokens") + F.size("signatures") + _ROW_WEIGHT)
+    weight, slack = F.size("tokens") + F.size("signatures") + _ROW_WEIGHT, F.col("size") / F.size("tokens") - 1
+    return sets.join(anchors, "id").withColumns({"weight": weight, "slack": slack})
+
+
+def _within_reach(slack: str, other_slack: str, similarity: Similarity) -> Column:
+    """Two sets' Jaccard similarity is at most one over one plus their slacks.
+
+    This keeps texts apart that share a long passage and little else, without looking at their pairs.
+    """
+    return 1 + F.col(slack) + F.col(other_slack) <= 100 / similarity.percent + 1e-9
 
 
 def _try_anchors(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(id, weight, anchor, linked)``; a set that is its own anchor counts as linked."""
+    """Every set's ``anchor``, and whether it is ``linked`` to that or is its own."""
     anchors = sets.selectExpr("id AS anchor", "size AS anchor_size", "tokens AS anchor_tokens")
     pairs = join_salted(_with_anchors(sets), anchors, ["anchor"], ["id"])
     overlap = F.size(F.array_intersect("tokens", "anchor_tokens")).cast("bigint")
     linked = (F.col("id") == F.col("anchor")) | similarity.holds(overlap, F.col("size"), F.col("anchor_size"))
-    return stage(pairs.select("id", "weight", "anchor", linked.alias("linked")))
+    return stage(pairs.select(*_MEMBER, "anchor", linked.alias("linked")))
 
 
 def _teams(followers: DataFrame, sizing: Sizing) -> DataFrame:
-    """``(id, weight, team, block)``. Teams compare by their weight first."""
-    weighed = with_group_values(followers, ["anchor", "linked"], ["id"], total=(F.sum, "weight"))
+    """Every set's ``team``, and its ``block`` within that. Teams compare by their weight first."""
+    summaries = {"total": (F.sum, "weight"), "least_slack": (F.min, "slack")}
+    weighed = with_group_values(followers, ["anchor", "linked"], ["id"], **summaries)
     blocks = F.ceil(F.col("total") / sizing.block_tokens)
-    team = F.struct("total", blocks.alias("blocks"), "anchor", "linked")
-    return stage(weighed.select("id", "weight", team.alias("team"), F.pmod(F.xxhash64("id"), blocks).alias("block")))
+    team = F.struct(*summaries, blocks.alias("blocks"), "anchor", "linked")
+    return stage(weighed.select(*_MEMBER, team.alias("team"), F.pmod(F.xxhash64("id"), blocks).alias("block")))
 
 
 def _anchored_teams(sets: DataFrame, similarity: Similarity, sizing: Sizing) -> DataFrame:
@@ -107,18 +119,19 @@ def _anchored_teams(sets: DataFrame, similarity: Similarity, sizing: Sizing) ->
     for _ in range(_ANCHOR_PASSES - 1):
         if teams.where(crowded).isEmpty():
             break
-        settled = teams.where(~crowded).select("id", "weight", "team.anchor", "team.linked")
+        settled = teams.where(~crowded).select(*_MEMBER, "team.anchor", "team.linked")
         retried = _try_anchors(sets.join(teams.where(crowded), "id", "left_semi"), similarity)
         teams = _teams(settled.union(retried), sizing)
     return teams
 
 
-def _visits(sets: DataFrame, teams: DataFrame, sizing: Sizing) -> DataFrame:
+def _visits(sets: DataFrame, teams: DataFrame, similarity: Similarity, sizing: Sizing) -> DataFrame:
     """``(team, block, meeting)``: which blocks come as guests to which block of a heavier team, a few per shift."""
     signed = sets.join(teams, "id").select("team", F.explode("signatures").alias("signature")).distinct()
     neighbours = signed.join(signed.withColumnRenamed("team", "host"), "signature").where("team < host")
     strangers = teams.where("NOT team.linked").selectExpr("team", "team AS host")
-    pairs = neighbours.select("team", "host").union(strangers).distinct()
+    possible = _within_reach("team.least_slack", "host.least_slack", similarity)
+    pairs = neighbours.select("team", "host").union(strangers).where(possible).distinct()
     guests = pairs.selectExpr("team", "host", "explode(sequence(0, team.blocks - 1)) AS block")
     queue = Window.partitionBy("host").orderBy("team", "block")
     shift = F.floor(F.sum(F.expr("team.total / team.blocks")).over(queue) / (_GUEST_BLOCKS * sizing.block_tokens))
@@ -130,14 +143,14 @@ def _visits(sets: DataFrame, teams: DataFrame, sizing: Sizing) -> DataFrame:
 
 
 def _meet(sets: DataFrame, teams: DataFrame, similarity: Similarity, sizing: Sizing, every_link: bool) -> DataFrame:
-    visits = _visits(sets, teams, sizing)
+    visits = _visits(sets, teams, similarity, sizing)
     hosts = visits.selectExpr("meeting.host AS team", "meeting.host_block AS block", "meeting").distinct()
     seats = hosts.withColumn("is_guest", F.lit(False)).union(visits.withColumn("is_guest", F.lit(True)))
-    present = teams.join(seats, ["team", "block"]).selectExpr(
-        "id", "meeting", "is_guest", "IF(team.linked, team.anchor, id) AS label"
-    )
     return (
-        present.join(sets.drop("centrality"), "id")
+        teams.join(seats, ["team", "block"])
+        .where(~F.col("is_guest") | _within_reach("slack", "meeting.host.least_slack", similarity))
+        .selectExpr("id", "meeting", "is_guest", "IF(team.linked, team.anchor, id) AS label")
+        .join(sets.drop("centrality"), "id")
         .groupBy("meeting")
         .applyInArrow(
             lambda rows: _verify(rows, similarity, every_link), "left_id bigint, right_id bigint, jaccard double"
