@@ -12,6 +12,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import frame, records, sample_dir
 from wickwork.llm import queries
 from wickwork.llm.mixing import with_sampling, with_words_and_topic
+from wickwork.operators import skew
 
 PROFILE = "doc_id bigint, source string, lang string, topic int, n_tokens bigint"
 
@@ -44,7 +45,8 @@ def test_three_correlated_margins_hold_at_once_and_equal_a_plain_fit(spark):
     assert shares(found, "lang", "sampled") == pytest.approx({"x": 0.4, "y": 0.6}, abs=0.02)
 
 
-def test_odd_rows_have_shares_of_their_own_and_impossible_targets_are_reported(spark, caplog):
+def test_odd_rows_have_shares_of_their_own_and_impossible_targets_are_reported(spark, caplog, monkeypatch):
+    monkeypatch.setattr(skew, "SMALL_BYTES", 0)
     rows = [{"doc_id": number, "source": "big", "n_tokens": 10} for number in range(90)]
     rows += [{"doc_id": None, "source": None, "n_tokens": 25}] * 2 + [rows[0], {"doc_id": 91, "source": "big"}]
     rows += [{"doc_id": 92, "source": "unwanted", "n_tokens": 40}, {"doc_id": 93, "source": "blank", "n_tokens": -1}]

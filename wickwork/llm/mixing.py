@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wickwork.llm.tables import WORD
 from wickwork.operators.columns import spare_name
-from wickwork.operators.skew import as_lookup
+from wickwork.operators.skew import join_lookup
 from wickwork.sources.files import stage
 
 log = logging.getLogger(__name__)
@@ -86,9 +86,9 @@ def with_sampling(docs: DataFrame, targets: Mapping[str, Target], keep_share: fl
     hold no tokens at all are never drawn.
     """
     cell, chance = spare_name(docs, "cell"), spare_name(docs, "chance")
-    chances = as_lookup(rake(docs, targets, keep_share).select("cell", "probability").toDF(cell, chance))
+    chances = rake(docs, targets, keep_share).select("cell", "probability").toDF(cell, chance)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2.0**53
-    joined = docs.join(chances, F.struct(*targets) == F.col(cell))
+    joined = join_lookup(docs.withColumn(cell, F.struct(*targets)), chances, [cell], ["doc_id"])
     return joined.withColumns({"probability": F.col(chance), "sampled": draw < F.col(chance)}).drop(cell, chance)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickwork.llm import robust
 from wickwork.llm.tables import WORD, words_of
 from wickwork.operators.columns import with_computed
-from wickwork.operators.skew import as_lookup
+from wickwork.operators.skew import join_lookup
 from wickwork.sources.files import stage
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -76,14 +76,14 @@ def judge_quality(
     vector = F.array(*(F.expr(feature) / unit for feature, unit in FEATURES.items()))
     measured = stage(text_statistics(docs)).withColumn("x", F.when(~F.col("base_failed"), vector))
     groups = [F.to_json(F.struct(F.lit(level).alias("level"), *keys)) for level, keys in enumerate(_PEERS)]
-    points = measured.where("NOT base_failed").select(F.explode(F.array(*groups)).alias("group"), "x")
+    points = measured.where("NOT base_failed").select(F.explode(F.array(*groups)).alias("group"), "x", "doc_id")
     estimates = robust.fit_estimates(stage(points), len(FEATURES), support)
     estimates = stage(estimates.where(F.col("size") >= least_peers).select("group", "estimate"))
 
     *narrower, corpus = (estimates.where(f"get_json_object(group, '$.level') = '{n}'") for n in range(len(groups)))
     for level, known in enumerate(narrower):
-        known = as_lookup(known.toDF(f"group{level}", f"estimate{level}"))
-        measured = measured.join(known, groups[level] == F.col(f"group{level}"), "left")
+        known = known.withColumnRenamed("estimate", f"estimate{level}")
+        measured = join_lookup(measured.withColumn("group", groups[level]), known, ["group"], ["doc_id"], "left")
     choices = (*(f"estimate{level}" for level in range(len(narrower))), corpus.select("estimate").scalar())
     nearest = measured.withColumn("estimate", F.coalesce(*choices))
     judged = nearest.withColumn("distance", F.sqrt(robust.squared_distance(len(FEATURES))))

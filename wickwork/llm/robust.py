@@ -13,7 +13,7 @@ from itertools import combinations_with_replacement, count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwork.operators.skew import is_small
+from wickwork.operators.skew import is_small, join_salted
 from wickwork.sources.files import stage
 
 # Points are summed by ring of distance before the shuffle; a ring is a 128th wider than the one inside it.
@@ -59,15 +59,21 @@ def fit_estimates(
 
     Each step keeps the ``support`` share of a group that is nearest to its last estimate, until the logarithm of the
     determinant changes by less than ``tolerance``. Points that tie at the edge of that share count in part.
+    Further columns of the points only help to spread a large group over many tasks.
+
     An estimate has a ``centre``, a row-major ``precision`` matrix and the ``log_determinant`` of the covariance.
     """
     estimates = stage(_starts(points, dimension).withColumn("settled", F.lit(False)))
-    sent = F.broadcast if is_small(estimates) else lambda rows: rows
+    few = is_small(estimates)
+
+    def under(some: DataFrame) -> DataFrame:
+        return points.join(F.broadcast(some), "group") if few else join_salted(points, some, ["group"], points.columns)
+
     for _ in range(most_steps):
         moving = estimates.where("NOT settled")
         if moving.isEmpty():
             break
-        moved = _concentrate(points.join(sent(moving), "group"), dimension, support)
+        moved = _concentrate(under(moving), dimension, support)
         settled = F.abs(F.col("before") - F.col("estimate.log_determinant")) < tolerance
         estimates = stage(estimates.where("settled").unionByName(moved.withColumn("settled", settled).drop("before")))
 
@@ -75,7 +81,7 @@ def fit_estimates(
     raw = estimates.groupBy("group", "size").agg(tightest)
     near = squared_distance(dimension) <= chi_squared_limit(_REWEIGHTED_SHARE, dimension)
     sums = (F.sum(value).alias(name) for name, value in _moments(dimension).items())
-    inliers = points.join(sent(raw), "group").where(near).groupBy("group", "size").agg(*sums)
+    inliers = under(raw).where(near).groupBy("group", "size").agg(*sums)
     return inliers.select("group", "size", _from_moments(dimension, _REWEIGHTED_SHARE).alias("estimate"))
 
 

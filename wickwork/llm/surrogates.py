@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from wickwork.llm import batches, entities, names
 from wickwork.operators.columns import spare_name
-from wickwork.operators.skew import as_lookup
+from wickwork.operators.skew import as_lookup, join_lookup
 from wickwork.sources.files import stage
 
 _ENTITY = ("kind", "digest", "shape")
@@ -114,7 +114,7 @@ def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
     texts = docs.select(row_key.alias("row"), "text")
     mentions = stage(texts.mapInArrow(detect, "row bigint, kind string, digest binary, shape string"))
     # Attempts belong to entities, not to rows, so rows whose keys collide only learn of a few more than they need.
-    redrawn = mentions.join(as_lookup(_redraws(mentions.select(*_ENTITY).distinct(), surrogates)), list(_ENTITY))
+    redrawn = join_lookup(mentions, _redraws(mentions.select(*_ENTITY).distinct(), surrogates), _ENTITY, ["row"])
     notes = redrawn.groupBy("row").agg(F.collect_set(F.struct(*_ENTITY, "attempt")))
 
     result_type = StructType.fromDDL(_REWRITTEN)
