@@ -33,7 +33,7 @@ def test_factors_learn_a_pairing_that_linear_weights_cannot(spark):
     labels = table(spark, "labels", [{"doc_id": number, "toxic": int(toxic[number])} for number in range(2000)])
 
     def accuracy(factors: int) -> float:
-        model = fit_toxicity(docs, labels, training=Training(factors, rounds=3, shard_rows=1500))
+        model = fit_toxicity(docs, labels, training=Training(factors, passes=3, shard_rows=1500))
         unseen = records(docs.where("doc_id >= 2000").select("doc_id", model.score(spark, "text").alias("score")))
         return np.mean([(row["score"] >= 0.5) == toxic[row["doc_id"]] for row in unseen])
 
@@ -46,7 +46,7 @@ def test_one_insult_counts_in_a_long_text_and_odd_rows_are_scored(spark):
     rows += [rows[0], rows[0] | {"toxic": 0}, {"doc_id": 400, "toxic": 0}, {"doc_id": None, "toxic": 1}, {"doc_id": 5}]
     docs = documents(spark, [*texts, *ODD_TEXTS, prose(0, 200_000), prose(0, 200_000) + " RUSTBUCKET"])
     docs = docs.withColumns({"label": F.lit("x"), "terms": F.lit(1)})
-    model = fit_toxicity(docs, table(spark, "labels", rows), most_examples=300, training=Training(rounds=2))
+    model = fit_toxicity(docs, table(spark, "labels", rows), most_examples=300, training=Training(passes=2))
     found = records(docs.where("doc_id >= 400").orderBy("doc_id").select(model.score(spark, "text").alias("score")))
     assert [round(row["score"]) for row in found] == [0] * (len(ODD_TEXTS) + 1) + [1]
 

@@ -1,4 +1,4 @@
-"""A logistic factorization machine (Rendle, 2010), trained by averaging the models of shards after every round.
+"""A logistic factorization machine (Rendle, 2010), trained by averaging the models of shards after every pass.
 
 A model is a matrix with one column per feature: row 0 holds the linear weights and the other rows the factors. Two
 features interact by the dot product of their factors, so pairs are learned without a weight for each.
@@ -23,10 +23,10 @@ _SHARD = "shard bigint, labels binary, lengths binary, features binary, values b
 
 @dataclass(frozen=True)
 class Training:
-    """Each of ``rounds`` takes ``steps`` AdaGrad steps of ``batch_rows`` in every shard of about ``shard_rows``."""
+    """Each of ``passes`` takes ``steps`` AdaGrad steps of ``batch_rows`` in every shard of about ``shard_rows``."""
 
     factors: int = 8
-    rounds: int = 6
+    passes: int = 6
     steps: int = 64
     batch_rows: int = 96
     shard_rows: int = 4_096
@@ -72,7 +72,7 @@ def _gradient(
 def descend(
     state: np.ndarray, shard: dict, penalties: Penalties, examples: int, training: Training, seed: list[int]
 ) -> np.ndarray:
-    """One round in one shard. ``state`` stacks the model and the sums of its squared gradients."""
+    """One pass in one shard. ``state`` stacks the model and the sums of its squared gradients."""
     state = state.copy()
     model, squares = state
     offsets, draw = batches.offsets_of(shard["lengths"]), np.random.default_rng(seed)
@@ -107,7 +107,7 @@ def fit(examples: DataFrame, count: int, penalties: Penalties, training: Trainin
     dealt = examples.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(count // training.shard_rows + 1)))
     shards = stage(dealt.groupBy("shard").applyInArrow(_pack_shard, _SHARD))
     state = first_state(penalties, training)
-    for number in range(training.rounds if count else 0):
+    for number in range(training.passes if count else 0):
         shared = context.broadcast((state, vars(penalties)))
 
         def improve(rows, shared=shared, number=number):

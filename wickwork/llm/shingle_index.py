@@ -23,7 +23,7 @@ from wickwork.operators.skew import with_group_values
 from wickwork.session import temporarily
 from wickwork.sources.files import stage
 
-_SURVEY = "doc_id bigint, n_shingles bigint, digest binary, token bigint, holders bigint"
+_CENSUS = "doc_id bigint, n_shingles bigint, digest binary, token bigint, holders bigint"
 _SETS = "id bigint, size bigint, centrality double, tokens array<bigint>, signatures array<bigint>"
 _REPEATED_IN_SLICE = 4
 # The token shuffle is by far the largest thing on disk, and of no use once the sets are stored.
@@ -59,14 +59,14 @@ class ShingleIndex:
 def build_index(docs: DataFrame, similarity: Similarity, sizing: Sizing) -> ShingleIndex:
     """Read the texts twice and stage both tables."""
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL"))
-    survey = stage(texts.mapInArrow(lambda rows: _survey(rows, similarity.width), _SURVEY))
-    digests = survey.where("doc_id IS NOT NULL").select("doc_id", "n_shingles", "digest")
+    census = stage(texts.mapInArrow(lambda rows: _census(rows, similarity.width), _CENSUS))
+    digests = census.where("doc_id IS NOT NULL").select("doc_id", "n_shingles", "digest")
     grouped = with_group_values(digests, ["digest"], ["doc_id"], first=(F.min, "doc_id"), copies=(F.sum, F.lit(1)))
     members = stage(
         grouped.selectExpr("doc_id", "n_shingles", "IF(n_shingles > 0, first, doc_id) AS representative", "copies")
     )
     buckets = (members.agg(F.sum("n_shingles")).first()[0] or 0) // sizing.bucket_tokens + 1
-    hot = docs.sparkSession.sparkContext.broadcast(_hot_tokens(survey, sizing))
+    hot = docs.sparkSession.sparkContext.broadcast(_hot_tokens(census, sizing))
 
     def deal(rows):
         for batch in batches.sliced(rows, "text"):
@@ -92,7 +92,7 @@ def _home(ids, buckets: int):
     return (ids % prime + prime) * 48271 % prime % buckets
 
 
-def _survey(rows: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _census(rows: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """A row per document with the size and digest of its set, and one per token that is common in a slice."""
     for batch in batches.sliced(rows, "text"):
         tokens, offsets = shingle_sets(batch["text"], width)
@@ -105,9 +105,9 @@ def _survey(rows: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBat
         yield from pa.concat_tables([documents, repeated], promote_options="default").to_batches()
 
 
-def _hot_tokens(survey: DataFrame, sizing: Sizing) -> tuple[np.ndarray, np.ndarray]:
+def _hot_tokens(census: DataFrame, sizing: Sizing) -> tuple[np.ndarray, np.ndarray]:
     """The commonest tokens, sorted, and how often they were seen. Any order will do that all sets agree on."""
-    seen = survey.where("token IS NOT NULL").groupBy("token").agg(F.sum("holders").alias("holders"))
+    seen = census.where("token IS NOT NULL").groupBy("token").agg(F.sum("holders").alias("holders"))
     top = seen.where(F.col("holders") >= sizing.hot_holders).orderBy(F.desc("holders"), "token")
     hot = top.limit(sizing.hot_tokens).toArrow().sort_by("token")
     return hot["token"].to_numpy(), hot["holders"].to_numpy()
