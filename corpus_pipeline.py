@@ -24,11 +24,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of similar texts, and one row per id. Texts without words all stay."""
+    queries.prepare_session(spark)
     return jaccard.drop_near_duplicates(docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data. Every row stays, and ``n_chars`` follows a text that changed."""
+    queries.prepare_session(spark)
     replaced = with_surrogates(_wrapped(docs, "doc_id", "text"), queries.surrogate_key(spark))
     n_chars = F.when(F.size("entities") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
     return _unwrapped(replaced, F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars))
@@ -43,6 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, lang, source, ids, n_tokens)`` for every row; a null or empty text has no ids."""
+    queries.prepare_session(spark)
     ids = PieceCodec(spark, read_tokenizer(queries.PIECE_MODEL)).encode(F.coalesce("text", F.lit("")))
     return docs.select("doc_id", "lang", "source", ids.alias("ids")).withColumn("n_tokens", F.size("ids").cast("bigint"))
 

@@ -5,6 +5,8 @@ A list of lists is kept as flat ``values`` and ``offsets``: list ``i`` is ``valu
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import Any
@@ -22,6 +24,14 @@ _BYTE_MASKS = np.array([256**count - 1 for count in range(9)], np.uint64)
 GOLDEN, _FIRST, _SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and their allocators would keep every job's peak."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 class PerWorker:
     """An object that every Python worker builds once from broadcast arguments, and keeps from task to task."""
 
@@ -32,6 +42,7 @@ class PerWorker:
     def get(self) -> Any:
         slot = self._shipped.value
         if "built" not in slot:
+            release_memory()
             slot["built"] = self._build(*slot["arguments"])
         return slot["built"]
 

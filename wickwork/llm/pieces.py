@@ -16,6 +16,8 @@ from wickwork.llm.piece_model import SPACE, read_model
 from wickwork.llm.pretokens import WordCache, cut_words, join_ids
 from wickwork.llm.viterbi import Segmenter
 
+_CACHED_WORDS = 300_000
+_SLICE_BYTES = 2 * 2**20
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -28,7 +30,7 @@ class PieceCodec:
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, without begin or end ids. Null stays null, and an empty text has no ids."""
         codec = self._codec
-        return batches.by_slices(lambda texts: codec.get().encode(texts), "array<int>")(text)
+        return batches.by_slices(lambda texts: codec.get().encode(texts), "array<int>", _SLICE_BYTES)(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids; null stays null.
@@ -37,7 +39,7 @@ class PieceCodec:
         byte that is not part of a character for U+FFFD.
         """
         codec = self._codec
-        return batches.by_slices(lambda lists: codec.get().decode(lists), "string", batches.SLICE_BYTES // 4)(ids)
+        return batches.by_slices(lambda lists: codec.get().decode(lists), "string", _SLICE_BYTES // 4)(ids)
 
 
 class BatchCodec:
@@ -46,7 +48,7 @@ class BatchCodec:
     def __init__(self, model: bytes, tables: SimpleNamespace) -> None:
         self._tables = tables
         self._normalize = SentencePieceProcessor(model_proto=model).normalize
-        self._cache = WordCache(Segmenter(tables).segment)
+        self._cache = WordCache(Segmenter(tables).segment, _CACHED_WORDS)
         self._surfaces = pa.array(tables.surfaces + [surface[1:] for surface in tables.surfaces], pa.binary())
         blanks = (b"", b" ") if tables.trims_spaces else (b"",)
         self._visible = np.array([surface not in blanks for surface in tables.surfaces])

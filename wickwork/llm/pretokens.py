@@ -21,7 +21,8 @@ from tokenizers import Tokenizer
 from wickwork.llm import batches
 
 CACHED_WORDS = 1_000_000
-_CACHED_BYTES = 64 * 2**20
+# A cache also counts as full once its words and results take this many bytes per word that it may hold.
+_BYTES_PER_WORD = 64
 
 # The two pre-tokenizers whose cuts are known here: lower-cased words without white space, and plain byte-level.
 _WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -66,8 +67,9 @@ class WordCache:
         self._results = pa.concat_arrays([self._results, self._compute(new)])
         self._words = pa.concat_arrays([self._words, new])
         results = self._results.take(places[:-1])
-        if len(self._words) > self._capacity or self._words.nbytes + self._results.nbytes > _CACHED_BYTES:
+        if max(len(self._words), (self._words.nbytes + self._results.nbytes) // _BYTES_PER_WORD) > self._capacity:
             self._words, self._results = words, results
+            batches.release_memory()
         return results
 
 

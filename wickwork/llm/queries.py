@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.llm import jaccard, mixing, neighbours, token_files, warc
+from wickwork.llm.batches import SLICE_BYTES
 from wickwork.llm.pieces import PieceCodec
 from wickwork.llm.pretokens import read_tokenizer
 from wickwork.llm.quality import judge_quality
@@ -32,6 +33,22 @@ SURROGATE_KEY_SETTING = "spark.wickwork.surrogates.secret"
 # Exponents for the corpus's own shares: large sources are flattened more than large languages and topics.
 MIX_TARGETS = {"source": 0.5, "lang": 0.8, "topic": 0.8}
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Have Spark send Python small batches, unless the session has a limit of its own.
+
+    By default a batch of texts is tens of megabytes, of which every task keeps several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    prepare_session(spark)
+    return read_corpus(spark, data_dir, name)
+
 
 def held_out() -> Column:
     """The fifth of all documents whose labels no model learns from."""
@@ -40,7 +57,7 @@ def held_out() -> Column:
 
 def toxicity_score(spark: SparkSession, docs: DataFrame, data_dir: str) -> Column:
     """The score of ``text`` under a model of those of these documents that have a label and are not held out."""
-    return fit_toxicity(docs, read_corpus(spark, data_dir, "labels").where(~held_out())).score(spark, "text")
+    return fit_toxicity(docs, _table(spark, data_dir, "labels").where(~held_out())).score(spark, "text")
 
 
 def surrogate_key(spark: SparkSession) -> bytes:
@@ -53,24 +70,24 @@ def surrogate_key(spark: SparkSession) -> bytes:
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all embeddings, for each one whose id is divisible by 100."""
-    vectors = read_corpus(spark, data_dir, "embeddings")
+    vectors = _table(spark, data_dir, "embeddings")
     return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 100 = 0"), k=10)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group under links of 80% Jaccard similarity of five-word shingles."""
-    return jaccard.near_duplicate_groups(read_corpus(spark, data_dir, "documents"))
+    return jaccard.near_duplicate_groups(_table(spark, data_dir, "documents"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's statistics, and whether it passes the fixed rules and is usual for its language and source."""
-    return judge_quality(read_corpus(spark, data_dir, "documents"))
+    return judge_quality(_table(spark, data_dir, "documents"))
 
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
     codec = PieceCodec(spark, read_tokenizer(PIECE_MODEL))
-    encoded = read_corpus(spark, data_dir, "documents").withColumn("ids", codec.encode("text"))
+    encoded = _table(spark, data_dir, "documents").withColumn("ids", codec.encode("text"))
     round_trip = codec.decode("ids").eqNullSafe(F.col("text")).alias("round_trip")
     return encoded.select("doc_id", "ids", F.array_size("ids").cast("bigint").alias("n_tokens"), round_trip)
 
@@ -78,14 +95,14 @@ def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to WARC archives, and describe each record as it is read back."""
     folder = fresh_folder(spark, "archives")
-    warc.write_archives(read_corpus(spark, data_dir, "pages"), folder)
+    warc.write_archives(_table(spark, data_dir, "pages"), folder)
     records = warc.read_archives(spark, folder)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it overflows a context of 2,048."""
-    counted = with_token_counts(read_corpus(spark, data_dir, "documents"), read_tokenizer(WORD_TOKENIZER))
+    counted = with_token_counts(_table(spark, data_dir, "documents"), read_tokenizer(WORD_TOKENIZER))
     return counted.selectExpr(
         "doc_id",
         "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
@@ -96,25 +113,25 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with surrogates for its personal data, and where these stand."""
-    replaced = with_surrogates(read_corpus(spark, data_dir, "documents"), surrogate_key(spark))
+    replaced = with_surrogates(_table(spark, data_dir, "documents"), surrogate_key(spark))
     return replaced.selectExpr("doc_id", "text", "bigint(size(entities)) AS n_entities", "entities")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being toxic, and whether its label was kept from the model."""
-    docs = read_corpus(spark, data_dir, "documents")
+    docs = _table(spark, data_dir, "documents")
     scored = docs.select("doc_id", held_out().alias("held_out"), toxicity_score(spark, docs, data_dir).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents' token ids to range-coded files, and locate and checksum each as it is read back."""
-    folder, docs = fresh_folder(spark, "tokens"), read_corpus(spark, data_dir, "documents")
+    folder, docs = fresh_folder(spark, "tokens"), _table(spark, data_dir, "documents")
     token_files.write_token_files(docs, folder, read_tokenizer(WORD_TOKENIZER), END_ID)
     return token_files.read_token_files(spark, folder, with_ids=False)
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's calibrated probability and its draw, for half the corpus in the shares of ``MIX_TARGETS``."""
-    profiles = mixing.with_words_and_topic(read_corpus(spark, data_dir, "documents"))
+    profiles = mixing.with_words_and_topic(_table(spark, data_dir, "documents"))
     return mixing.with_sampling(stage(profiles.select("doc_id", *MIX_TARGETS, "n_tokens")), MIX_TARGETS)

@@ -38,7 +38,7 @@ class Sizing:
     Up to ``hot_tokens`` tokens that were seen in ``hot_holders`` documents or more are not gathered to be counted.
     """
 
-    bucket_tokens: int = 2_000_000
+    bucket_tokens: int = 1_000_000
     block_tokens: int = 200_000
     hot_holders: int = 1_000
     hot_tokens: int = 250_000

@@ -21,10 +21,10 @@ import pyarrow as pa
 from wickwork.llm import batches
 from wickwork.llm.piece_model import NO_PIECE
 
-_MATRIX_CHARACTERS = 2**17
+_MATRIX_CHARACTERS = 2**16
 # Longer words are too rare to fill a matrix per length, so their lengths are rounded up to this many bits.
 _LENGTH_BITS = 4
-_MEMO_BITS = 21
+_MEMO_BITS = 20
 
 
 class Segmenter:
