@@ -47,7 +47,8 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """``(doc_id, lang, source, ids, n_tokens)`` for every row; a null or empty text has no ids."""
     queries.prepare_session(spark)
     ids = PieceCodec(spark, read_tokenizer(queries.PIECE_MODEL)).encode(F.coalesce("text", F.lit("")))
-    return docs.select("doc_id", "lang", "source", ids.alias("ids")).withColumn("n_tokens", F.size("ids").cast("bigint"))
+    encoded = docs.select("doc_id", "lang", "source", ids.alias("ids"))
+    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 STAGES = [
