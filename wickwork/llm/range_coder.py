@@ -57,7 +57,8 @@ class _Mixer:
     def __init__(self, blocks: int, vocabulary: int) -> None:
         self._vocabulary = vocabulary
         self._followers = np.full(2 * blocks << _CONTEXT_BITS, vocabulary, id_type(vocabulary))
-        self._tables = (np.arange(2 * blocks) << _CONTEXT_BITS).reshape(2, blocks)
+        # One context's followers in all blocks lie side by side, so those of common contexts stay in the cache.
+        self._tables = np.arange(blocks) + np.array([[0], [blocks << _CONTEXT_BITS]])
         self._hashes = np.zeros((2, blocks), np.uint32)
         self._slots = self._tables.copy()
         self._first_cells = np.arange(blocks) * _STATES * _PREDICTORS
@@ -82,17 +83,18 @@ class _Mixer:
 
     def learn(self, ids: np.ndarray, cells: np.ndarray) -> None:
         """Take in every block's next id, and the cell that coded it."""
-        self._followers[self._slots] = ids
-        self._wins[cells] = self._wins.take(cells) + 2
+        for slots in self._slots:
+            self._followers[slots] = ids
+        np.add.at(self._wins, cells, np.int32(2))
         self._hashes[0] = self._hashes[1] + ids
         self._hashes[1] = ids
         self._hashes *= _HASH
-        np.add(self._tables, self._hashes >> (32 - _CONTEXT_BITS), out=self._slots)
+        np.add(self._tables, (self._hashes >> (32 - _CONTEXT_BITS)) * np.int64(len(ids)), out=self._slots)
 
 
 def _sorted_history(history: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every block's ids in order, one block after the other, and the start and length of each run of equal ones."""
-    ids = np.sort(history, axis=1).ravel()
+    ids = np.sort(history.astype(np.int32), axis=1).ravel()
     begins = np.ones(len(ids) + 1, bool)
     begins[1:-1] = ids[1:] != ids[:-1]
     begins[:: history.shape[1]] = True
