@@ -6,7 +6,6 @@ A list of lists is kept as flat ``values`` and ``offsets``: list ``i`` is ``valu
 from __future__ import annotations
 
 import ctypes
-import gc
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import Any
@@ -17,7 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 * 2**20
+# What Spark should send at a time, and what a task should work on at a time.
+BATCH_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 _BYTE_MASKS = np.array([256**count - 1 for count in range(9)], np.uint64)
 # The increment and the multipliers of the SplitMix64 generator.
@@ -26,7 +27,6 @@ GOLDEN, _FIRST, _SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE
 
 def release_memory() -> None:
     """Hand freed memory back to the system. Workers are reused, and their allocators would keep every job's peak."""
-    gc.collect()
     pa.default_memory_pool().release_unused()
     if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
         trim(0)
@@ -171,6 +171,7 @@ def slices(rows: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 
 def sliced(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``size`` bytes of this column at most."""
+    release_memory()
     for batch in batches:
         for part in slices(batch[column], size):
             yield batch[part]
@@ -182,6 +183,7 @@ def by_slices(
     """A column function that hands ``compute`` bounded slices of its one argument."""
 
     def apply(rows):
+        release_memory()
         return pa.concat_arrays([compute(rows[part]) for part in slices(rows, size)])
 
     return F.arrow_udf(apply, result_type)

@@ -16,8 +16,8 @@ from wickwork.llm.piece_model import SPACE, read_model
 from wickwork.llm.pretokens import WordCache, cut_words, join_ids
 from wickwork.llm.viterbi import Segmenter
 
-_CACHED_WORDS = 300_000
-_SLICE_BYTES = 2 * 2**20
+_CACHED_WORDS = 150_000
+_SLICE_BYTES = 2**20
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.llm import jaccard, mixing, neighbours, token_files, warc
-from wickwork.llm.batches import SLICE_BYTES
+from wickwork.llm.batches import BATCH_BYTES
 from wickwork.llm.pieces import PieceCodec
 from wickwork.llm.pretokens import read_tokenizer
 from wickwork.llm.quality import judge_quality
@@ -42,7 +42,7 @@ def prepare_session(spark: SparkSession) -> None:
     By default a batch of texts is tens of megabytes, of which every task keeps several copies outside the heap.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -38,7 +38,7 @@ class Sizing:
     Up to ``hot_tokens`` tokens that were seen in ``hot_holders`` documents or more are not gathered to be counted.
     """
 
-    bucket_tokens: int = 1_000_000
+    bucket_tokens: int = 500_000
     block_tokens: int = 200_000
     hot_holders: int = 1_000
     hot_tokens: int = 250_000
@@ -122,6 +122,7 @@ def _pack(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
 
 
 def _unpack(rows: pa.Table, *names: str) -> list[np.ndarray]:
+    batches.release_memory()
     return [batches.bytes_of(rows[name].combine_chunks())[0].view(np.int64) for name in names]
 
 

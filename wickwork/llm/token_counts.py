@@ -36,7 +36,8 @@ def with_token_counts(
     frequent = frequent_pre_tokens(docs, definition, table_words)
     lengths = pc.list_value_length(PreTokenizer(definition).encode(frequent)).to_numpy()
     counter = batches.PerWorker(spark, _Counter, definition, *_hash_table(_keys(frequent), lengths), cached_words)
-    return docs.withColumn("n_tokens", batches.by_slices(lambda texts: counter.get().count(texts), "bigint")("text"))
+    count = batches.by_slices(lambda texts: counter.get().count(texts), "bigint", batches.BATCH_BYTES)
+    return docs.withColumn("n_tokens", count("text"))
 
 
 def frequent_pre_tokens(docs: DataFrame, definition: bytes, count: int) -> pa.Array:
@@ -53,7 +54,7 @@ def frequent_pre_tokens(docs: DataFrame, definition: bytes, count: int) -> pa.Ar
         return words.dictionary.filter(worthwhile), counts[worthwhile]
 
     def summarise(rows):
-        return _summary(map(tally, batches.sliced(rows, "text")), count)
+        return _summary(map(tally, batches.sliced(rows, "text", batches.BATCH_BYTES)), count)
 
     def merge(rows):
         parts = batches.sliced(rows, "counts", 4 * count + 1)

@@ -70,7 +70,7 @@ def write_token_files(
         return pa.concat_arrays([batch["doc_id"]]), np.diff(offsets) + 1, ended
 
     def pack(rows):
-        for parts in _files(map(encoded, batches.sliced(rows, "text", min(file_ids, batches.SLICE_BYTES))), file_ids):
+        for parts in _files(map(encoded, batches.sliced(rows, "text", min(file_ids, batches.BATCH_BYTES))), file_ids):
             yield file_row(pack_file(*parts, vocabulary, block_ids))
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")

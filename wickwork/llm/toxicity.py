@@ -123,7 +123,7 @@ def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _tally(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches.sliced(rows, "terms", 4 * batches.SLICE_BYTES):
+    for batch in batches.sliced(rows, "terms", batches.BATCH_BYTES):
         terms, offsets = _unpacked(batch["terms"])
         distinct, holders = np.unique(terms, return_counts=True)
         in_toxic = np.sort(terms[np.repeat(batch["label"].to_numpy() == 1, np.diff(offsets))])
