@@ -11,6 +11,8 @@ import json
 import os
 import re
 from collections.abc import Callable
+from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -37,10 +39,10 @@ _WORD_PRE_TOKENIZERS = [
 ]
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
 
-_LATIN_WORD = re.compile("[ \t-\r]*([A-Za-zÀ-ÖØ-öø-ÿ]+)")
+_LATIN_WORD = "^[ \t-\r]*[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 # Byte-level vocabularies spell the bytes that are not printable in Latin-1 with the characters from U+0100 on.
-_UNPRINTABLE = (byte for byte in range(256) if byte <= 0x20 or 0x7F <= byte <= 0xA0 or byte == 0xAD)
-_BYTE_SPELLING = {byte: 0x100 + number for number, byte in enumerate(_UNPRINTABLE)}
+_UNPRINTABLE = np.array([byte <= 0x20 or 0x7F <= byte <= 0xA0 or byte == 0xAD for byte in range(256)])
+_BYTE_SPELLING = np.where(_UNPRINTABLE, 0xFF + _UNPRINTABLE.cumsum(), np.arange(256)).astype("<u2")
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> bytes:
@@ -125,17 +127,21 @@ class PreTokenizer:
 
     def encode(self, words: pa.Array) -> pa.Array:
         """The ids of every pre-token."""
-        merge, encode = self.tokenizer.model.tokenize, self.tokenizer.encode
-        ids, offsets = [], [0]
-        for word in words.cast(pa.string()).to_numpy(zero_copy_only=False):
-            if self._lower_words and (plain := _LATIN_WORD.fullmatch(word)):
-                word = plain[1].lower()
-                spelled = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_SPELLING)
-                ids += [token.id for token in merge(spelled)]
-            else:
-                ids += encode(word, add_special_tokens=False).ids
-            offsets.append(len(ids))
-        return batches.list_array(np.array(ids, np.int32), np.array(offsets))
+        texts = words.cast(pa.string())
+        plain = pc.match_substring_regex(texts, _LATIN_WORD).to_numpy(zero_copy_only=False) & self._lower_words
+        encodings = (self.tokenizer.encode(text, add_special_tokens=False) for text in texts.filter(~plain).to_pylist())
+        others = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+        both = pa.concat_arrays([self._merge(texts.filter(plain)), others])
+        return both.take(np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1)
+
+    def _merge(self, words: pa.Array) -> pa.Array:
+        """Plain Latin words only need lower case and their byte spelling to go straight to the tokenizer's model."""
+        lowered = pc.utf8_lower(pc.ascii_ltrim_whitespace(words)).dictionary_encode()
+        data, offsets = batches.bytes_of(lowered.dictionary)
+        spelled = np.insert(_BYTE_SPELLING[data], offsets[1:], ord(" ")).tobytes().decode("utf-16-le").split(" ")[:-1]
+        tokens = list(map(self.tokenizer.model.tokenize, spelled))
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), np.int32)
+        return batches.list_array(ids, batches.offsets_of(np.fromiter(map(len, tokens), int))).take(lowered.indices)
 
 
 class CachedEncoder:
