@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import base64
 import random
 import struct
 from functools import cache
 from itertools import product
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -20,6 +22,7 @@ from wickwork.llm import queries
 from wickwork.llm.piece_model import read_model
 from wickwork.llm.pieces import BatchCodec, PieceCodec
 from wickwork.llm.pretokens import read_tokenizer
+from wickwork.llm.viterbi import Segmenter
 
 
 def field(number: int, content: bytes) -> bytes:
@@ -56,6 +59,16 @@ def test_ids_and_decoded_texts_equal_the_librarys(name, texts):
     assert ours.decode(encoded).to_pylist() == [theirs.decode(ids) or "" for ids in encoded.to_pylist()]
 
 
+def test_long_texts_without_spaces_advance_as_short_columns():
+    ours, theirs = codecs(queries.PIECE_MODEL)
+    draw = random.Random(0)
+    ideographs = "".join(chr(0x4E00 + draw.randrange(3000)) for _ in range(200_000))
+    texts = [ideographs, base64.b64encode(draw.randbytes(300_000)).decode(), '{"key":[1,2.5,null]},' * 10_000]
+    with mock.patch.object(Segmenter, "_lattice", autospec=True, side_effect=Segmenter._lattice) as lattice:
+        assert ours.encode(pa.array(texts)).to_pylist() == theirs.encode(texts)
+    assert max(len(call.args[1]) for call in lattice.call_args_list) < 100
+
+
 def test_decoding_copes_with_ids_that_no_encoder_gives():
     ours, theirs = codecs(queries.PIECE_MODEL)
     word, half = theirs.encode("word"), [theirs.piece_to_id(byte) for byte in ("<0xE6>", "<0x97>")]

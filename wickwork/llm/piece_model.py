@@ -27,7 +27,8 @@ def read_model(model: bytes) -> SimpleNamespace:
     """The tables of a unigram or BPE model. Raises ``ValueError`` for models that cannot be encoded word by word.
 
     ``keys`` are the sorted hashes of all beginnings of pieces, and ``key_pieces`` the piece that each spells, if any.
-    Arrays by key or by piece have one more entry at the end, for "none".
+    Arrays by key or by piece have one more entry at the end, for "none". ``bonds`` are the sorted pairs of characters
+    that stand side by side in some piece, each as ``left << 32 | right``.
     """
     processor = SentencePieceProcessor(model_proto=model)
     fields = list(_fields(model))
@@ -56,6 +57,7 @@ def read_model(model: bytes) -> SimpleNamespace:
     return SimpleNamespace(
         keys=np.array(keys, np.uint64),
         key_pieces=np.array([*map(spelled.get, keys), NO_PIECE], np.int32),
+        bonds=np.array(sorted({ord(left) << 32 | ord(right) for text in ids for left, right in pairwise(text)})),
         scores=scores,
         unknown=processor.unk_id(),
         byte_ids=np.array([byte_ids[byte] for byte in range(256)], np.int32) if byte_ids else None,

@@ -24,6 +24,7 @@ from wickwork.llm.piece_model import NO_PIECE
 _MATRIX_CHARACTERS = 2**16
 # Longer words are too rare to fill a matrix per length, so their lengths are rounded up to this many bits.
 _LENGTH_BITS = 4
+_LONG_WORD = 24
 _MEMO_BITS = 20
 
 
@@ -42,7 +43,7 @@ class Segmenter:
         data, offsets = batches.bytes_of(words)
         codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
         first_bytes = np.flatnonzero(data & 0xC0 != 0x80)
-        starts = np.searchsorted(first_bytes, offsets)
+        starts = self._with_seams(codes, np.searchsorted(first_bytes, offsets))
         lengths = np.diff(starts)
         coarseness = np.maximum(np.frexp(lengths)[1] - _LENGTH_BITS, 0)
         heights = -(-lengths >> coarseness) << coarseness
@@ -59,6 +60,17 @@ class Segmenter:
                 endings[places[inside]] = self._best_paths(self._lattice(chars), lengths[some])[inside]
         return self._as_ids(endings, data, first_bytes, offsets)
 
+    def _with_seams(self, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Also cut long words between characters that no piece joins, since every path passes through there.
+
+        Scripts without spaces and encoded data thus become many short columns rather than one that is very tall.
+        """
+        lengths = np.diff(starts)
+        long = np.flatnonzero(lengths > _LONG_WORD)
+        inner = batches.ranges(starts[long] + 1, lengths[long] - 1)
+        pairs = codes[inner - 1].astype(np.int64) << 32 | codes[inner]
+        return np.sort(np.concatenate([starts, inner[batches.find(self._model.bonds, pairs) < 0]]))
+
     def _lattice(self, chars: np.ndarray) -> np.ndarray:
         """By position, length from the longest down, and word: the piece that ends there. The last row is padding."""
         places = np.flatnonzero(chars)
