@@ -37,6 +37,14 @@ def test_recall_holds_over_many_shards_and_blocks_and_at_any_scale(spark):
     assert sum(row["vec_id"] in nearest[row["query_id"]] for row in found) >= 0.9 * 300
 
 
+def test_blocks_change_no_result_even_where_they_part_a_repeated_id(spark):
+    points = np.random.default_rng(1).standard_normal((400, 8)).tolist()
+    vectors = embeddings(spark, ((number % 300, point) for number, point in enumerate(points)))
+    index, asking = build_index(vectors, Hashing(shard_rows=50)), vectors.where("vec_id % 10 = 0")
+    whole, cut = (records(search(index, asking, 4, rows).orderBy("query_id", "rank")) for rows in (1000, 12))
+    assert whole == cut and len({(row["query_id"], row["vec_id"]) for row in whole}) == len(whole) == 120
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [(number, [1.0, 0.0]) for number in range(30)] + list(enumerate(unusable, 30))

@@ -5,25 +5,32 @@ window around its own projection on every line, and a vector *collides* with it
 in. Vectors that reach a threshold of collisions are verified by their true distance. The windows then widen, which
 stands in for hashing again with a larger radius, until the radius covers the neighbours found.
 
-The index is cut into shards and the queries into blocks, and every block visits every shard, so neither has to fit
-on one machine.
+The index is cut into shards and the queries into blocks of bounded size, so neither has to fit on one machine. Each
+block is broadcast to a scan of the stored shards: the index is never shuffled again, only every task's best hits.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickwork.concurrency import concurrently
 from wickwork.llm import batches
-from wickwork.sources.files import stage
+from wickwork.sources.files import stage, staging_path
 
 _SHARDS = "dimension int, shard bigint, ids binary, vectors binary, orders binary"
+_HITS = "query_id bigint, vec_id bigint, score double"
+_BLOCK_VALUES = 2**20
+_BLOCKS_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
@@ -56,10 +63,9 @@ class Hashing:
 
 @dataclass(frozen=True)
 class CollisionIndex:
-    """A staged table of ``count`` shards per dimension."""
+    """A staged table of shards, each with vectors of one dimension."""
 
     shards: DataFrame
-    count: int
     hashing: Hashing
 
 
@@ -83,7 +89,7 @@ def build_index(vectors: DataFrame, hashing: Hashing = Hashing()) -> CollisionIn
         return pa.table(keys | {name: [values.tobytes()] for name, values in packed.items()})
 
     dealt = usable_vectors(vectors).withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(count)))
-    return CollisionIndex(stage(dealt.groupBy("dimension", "shard").applyInArrow(sort_shard, _SHARDS)), count, hashing)
+    return CollisionIndex(stage(dealt.groupBy("dimension", "shard").applyInArrow(sort_shard, _SHARDS)), hashing)
 
 
 def search(index: CollisionIndex, queries: DataFrame, k: int = 10, block_rows: int = 4_096) -> DataFrame:
@@ -93,40 +99,54 @@ def search(index: CollisionIndex, queries: DataFrame, k: int = 10, block_rows: i
     only finds vectors of its own length; with fewer than ``k`` of those it finds them all. Rows without an id, and
     vectors that are null, zero or hold null or non-finite values, take no part on either side. Where an id is
     repeated, its nearest vector counts.
+
+    A broadcast block holds about ``block_rows`` queries, or fewer if they would exceed 8 MB. Blocks change no result.
     """
-    blocks = queries.count() // block_rows + 1
-    visitors = usable_vectors(queries).select(
-        "*",
-        F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"),
-        F.expr(f"explode(sequence(0L, {index.count - 1}L))").alias("shard"),
-    )
-    hosts = index.shards.selectExpr("*", f"explode(sequence(0L, {blocks - 1}L)) AS block")
-    hashing, meeting = index.hashing, ("dimension", "shard", "block")
-
-    def visit(stored: pa.Table, asking: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        if len(stored) and len(asking):
-            shard = _Shard(stored.to_pylist()[0], hashing)
-            for query_id, query in zip(asking["id"].to_numpy(), _matrix(asking)):
-                ids, distances = shard.nearest(query_id, query, k)
-                found.append((np.full(len(ids), query_id), ids, distances))
-        return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
-
-    met = hosts.groupBy(*meeting).cogroup(visitors.groupBy(*meeting))
-    hits = met.applyInArrow(
-        lambda stored, asking: _nearest_per_pair(visit(stored, asking)), "query_id bigint, vec_id bigint, score double"
-    )
+    spark, hashing = queries.sparkSession, index.hashing
+    asking = stage(usable_vectors(queries).distinct())
+    rows, values = asking.agg(F.count("*"), F.sum("dimension")).first()
+    blocks = max(rows // block_rows, (values or 0) // _BLOCK_VALUES) + 1
+    asking = asking.withColumn("block", F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)))
+    if blocks > 1:
+        asking = stage(asking.hint("rebalance", "block"), ("block",))
+    folder = staging_path(spark)
+
+    def search_block(number: int) -> None:
+        block = spark.sparkContext.broadcast(asking.where(F.col("block") == number).toArrow())
+        hits = index.shards.mapInArrow(lambda shards: _visit(shards, block.value, hashing, k), _HITS)
+        _ranked(hits, k).write.parquet(f"{folder}/{number}")
+        block.destroy()
+
+    concurrently(spark, search_block, range(blocks), _BLOCKS_AT_ONCE)
+    found = spark.read.schema(_HITS).parquet(folder, recursiveFileLookup=True)
+    return _ranked(found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")), k)
+
+
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return batches.values_of(rows["vector"])[0].reshape(len(rows), -1)
+def _visit(shards: Iterator[pa.RecordBatch], block: pa.Table, hashing: Hashing, k: int) -> Iterator[pa.RecordBatch]:
+    """Every query's ``k`` nearest in all the shards that one task reads."""
+    found = defaultdict(lambda: (np.zeros(0, np.int64), np.zeros(0)))
+    for batch in shards:
+        for row in range(len(batch)):
+            asking = block.filter(pc.equal(block["dimension"], batch["dimension"][row]))
+            if not len(asking):
+                continue
+            shard = _Shard(batch[row : row + 1].to_pylist()[0], hashing)
+            for query_id, query in zip(asking["id"].to_pylist(), _matrix(asking)):
+                ids, distances = map(np.concatenate, zip(found[query_id], shard.nearest(query_id, query, k)))
+                found[query_id] = _best(ids, distances, k)
+    if found:
+        ids, distances = zip(*found.values())
+        owners = np.repeat(list(found), list(map(len, ids)))
+        yield pa.record_batch({"query_id": owners, "vec_id": np.concatenate(ids), "score": np.concatenate(distances)})
 
 
-def _nearest_per_pair(hits: pa.Table) -> pa.Table:
-    least = hits.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "min")])
-    return least.rename_columns({"score_min": "score"})
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return batches.values_of(rows["vector"])[0].reshape(len(rows), -1)
 
 
 class _Shard:
