@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import ipaddress
 import re
+from itertools import chain, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, document_rows, documents, prose, run_sql, table
@@ -17,12 +20,22 @@ from wickwork.llm.entities import HINT, find_mentions
 from wickwork.llm.surrogates import Surrogates, with_surrogates
 
 KEY = b"made up for the test"
+FRAGMENTS = [
+    *" \n.,-:@",
+    *("12 ", "Madeup", " Road", "rue de ", "weg 4", "Dr. ", "Anna ", "Quell", "Иван ", "password=", "ftp://kit:"),
+    *("kit@example.com", "192.0.2.17", "202-555-0143", "BE68 5390 0754 7034", " BIC", "4111111111111111"),
+]
 
 
 def rewritten(text: str, key: bytes = KEY) -> str:
     return Surrogates(key).rewrite(text, {})["text"]
 
 
+def outside(text: str, spans: list[tuple[int, int]]) -> list[str]:
+    edges = [0, *chain.from_iterable(spans), len(text)]
+    return [text[start:stop] for start, stop in zip(edges[::2], edges[1::2])]
+
+
 def surrogates_in(row: dict) -> list[str]:
     return [row["text"][span["start"] : span["end"]] for span in row["entities"]]
 
@@ -33,17 +46,25 @@ def surrogates_in(row: dict) -> list[str]:
         ("email", "Kit.Doe7@mail.example.com", r"[A-Z][a-z]{2}\.[A-Z][a-z]{2}\d@[a-z]{4}\.[a-z]{7}\.com"),
         ("email", "почта@пример.рф", r"[а-я]{5}@[а-я]{6}\.рф"),
         ("email", "用户@例子.中国", r"[一-鿿]{2}@[一-鿿]{2}\.中国"),
-        ("phone", "+1 (202) 555-0143", r"\+1 \(\d{3}\) \d{3}-\d{4}"),
+        ("phone", "+1 (202) 555-0143", r"\+1 \([2-9]\d\d\) [2-9]\d\d-\d{4}"),
         ("phone", "+44 20 7946 0958", r"\+44 \d\d \d{4} \d{4}"),
-        ("ipv4", "192.0.2.17", r"(\d{1,3}\.){3}\d{1,3}"),
+        ("ipv4", "192.0.2.17", r"[12]\d\d\.\d\.\d\.[1-9]\d"),
         ("ipv6", "2001:db8::8a2e:370", r"\d{4}:[a-f]{2}\d::\d[a-f]\d[a-f]:\d{3}"),
-        ("ssn", "000-12-3456", r"\d{3}-\d\d-\d{4}"),
+        ("ssn", "000-12-3456", r"(?!000|666)[0-8]\d\d-(?!00)\d\d-(?!0000)\d{4}"),
         ("card", "4111 1111 1111 1111", r"4\d{3}( \d{4}){3}"),
         ("card", "378282246310005", r"3\d{14}"),
         ("iban", "GB82 WEST 1234 5698 7654 32", r"GB\d\d [A-Z]{4}( \d{4}){3} \d\d"),
         ("secret", 'token = "00ff00ff00ff"', r'token = "(\d\d[a-f]{2}){3}"'),
         ("secret", "db_password: Madeup-99", r"db_password: [A-Z][a-z]{5}-\d\d"),
         ("secret", "AKIA" + "MADEUP" * 2 + "TEST", r"AKIA[A-Z]{16}"),
+        ("secret", "postgres://kit:Madeup!99@dbhost/x", r"postgres://kit:[A-Z][a-z]{5}!\d\d@dbhost/x"),
+        ("secret", "PRIVATE KEY-----\nMadeUp+MadeUp/MadeUp=\n-----END", r"PRIVATE KEY-----\n(\w{6}[+/=]){3}\n-----END"),
+        ("iban", "BE68 5390 0754 7034 BIC MADEUPXX", r"BE\d\d( \d{4}){3} BIC MADEUPXX"),
+        ("iban", "ES91 2100 0418 4502 0005 1332 2024 EUR", r"ES\d\d( \d{4}){5} 2024 EUR"),
+        ("address", "12 Madeup Hill Road", r"[1-9]\d [A-Z][a-z]{5} [A-Z][a-z]{3} Road"),
+        ("address", "7, rue de la Fiction", r"[1-9], rue de la [A-Z][a-z]{6}"),
+        ("address", "Calle Inventada 104", r"Calle [A-Z][a-z]{8} [1-9]\d\d"),
+        ("address", "Beispielstraße 3b", r"[A-Z][a-z]{7}straße [1-9][a-z]"),
     ],
 )
 def test_a_surrogate_has_the_form_of_its_original_and_is_found_as_the_same_kind(kind, text, form):
@@ -57,6 +78,17 @@ def test_a_surrogate_has_the_form_of_its_original_and_is_found_as_the_same_kind(
 def test_ordinary_numbers_and_words_are_left_alone():
     text = "Version 2.0, 1.2.3.4.5, at 12:30:45 on 2024-01-15 (1700000000000 ms), 3.1415926535897932"
     assert find_mentions(text + ". The secret: patience of std::vector, Public License, a@b") == []
+    assert find_mentions("Wall Street rose 3 points; 2 lanes of the road at http://host:8080/a, AB12 CDEF GHIJ") == []
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=12).map("".join))
+def test_any_mix_of_fragments_is_rewritten_only_where_it_has_mentions(text):
+    mentions, result = find_mentions(text), Surrogates(KEY).rewrite(text, {})
+    spans = [(span["start"], span["end"]) for span in result["entities"]]
+    assert all(one.end <= following.start for one, following in pairwise(mentions))
+    assert outside(result["text"] or text, spans) == outside(text, [mention[:2] for mention in mentions])
+    assert not mentions or pc.match_substring_regex(pa.array([text]), HINT)[0].as_py()
 
 
 def test_names_keep_gender_script_and_coreference():

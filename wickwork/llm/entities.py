@@ -54,6 +54,21 @@ def _is_iban(found: re.Match) -> bool:
     return _iban_digits(code[:2], code[4:]) == code[2:4]
 
 
+def _readings(kind: str, found: re.Match) -> Iterator[re.Match]:
+    """A match, and for an IBAN also its shorter forms, as a following word in capitals looks like one more group."""
+    yield found
+    while kind == "iban" and " " in found[0]:
+        found = found.re.match(found.string, found.start(), found.start() + found[0].rindex(" "))
+        if not found or len(_plain(found[0])) < _SHORTEST_IBAN:
+            return
+        yield found
+
+
+def _telling(kind: str, text: str) -> str:
+    """The text with blanks for the words that only say what sort of street an address is in; those are kept."""
+    return _STREET_WORD.sub(lambda word: " " * len(word[0]), text) if kind == "address" else text
+
+
 def _is_ipv6(found: re.Match) -> bool:
     try:
         ipaddress.IPv6Address(found[1])
@@ -62,12 +77,27 @@ def _is_ipv6(found: re.Match) -> bool:
     return len(_plain(found[1])) >= 8 and any(map(str.isdigit, found[1]))
 
 
+_SHORTEST_IBAN = 15
+# Words for streets: English ones follow the name, French and Spanish ones lead it, and German ones end it.
+_STREET_AFTER = "Street|Avenue|Road|Lane|Boulevard|Drive|St|Ave|Rd|Blvd"
+_STREET_BEFORE = "[Rr]ue|[Aa]venue|[Bb]oulevard|[Cc]hemin|[Cc]alle|[Aa]venida|[Pp]aseo"
+_STREET_ENDING = "straße|strasse|gasse|allee|platz|weg"
+_PARTICLE = "de|del|des|du|la|las|los"
+_STREET_WORD = re.compile(rf"\b(?:{_STREET_AFTER}|{_STREET_BEFORE}|{_PARTICLE})\b|(?:{_STREET_ENDING})\b")
+_PROPER = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,30}"
+_STREET_NAME = rf"{_PROPER}(?:[ -]{_PROPER}){{0,2}}"
+_LED_STREET = rf"(?:{_STREET_BEFORE}) (?:(?:{_PARTICLE}) ){{0,2}}{_STREET_NAME}"
+_HOUSE = "[1-9][0-9]{0,4}[A-Za-z]?"
+_OCTETS_BY_WIDTH = {"1": range(1, 10), "2": range(10, 100), "3": range(100, 224)}
+_SSN_AREAS = [area for area in range(1, 900) if area != 666]
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _KEYWORD = r"""(?i:password|passwd|pwd|secret|token|(?:api|access|private|secret)[_-]?key)["']?[ \t]*+"""
 # Kind, pattern and further test, in order of precedence. Group 1 is replaced; prefixes that only tell the type stay.
 _DETECTORS = [
     (kind, re.compile(pattern), test)
     for kind, pattern, test in (
+        ("secret", r"PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]{16,}+)-----END", bool),
+        ("secret", r"://[^\s:/@\0]*+:([^\s/@\0]++)(?=@)", bool),
         ("secret", r"\b(?:AKIA|ASIA|akia)([A-Za-z0-9]{16})\b", bool),
         ("secret", r"\b(?:gh[opsru]_|sk-|[sp]k_(?:live|test)_|xox[abps]-|Bearer )([A-Za-z0-9_.-]{20,})", bool),
         ("secret", _KEYWORD + r"""(?:=|:(?=[ \t]*+(?:["']|\S{0,40}[0-9])))[ \t]*+["']?([^\s"'\0]{6,})""", bool),
@@ -80,6 +110,8 @@ _DETECTORS = [
         ("card", r"(?<![\w+])([0-9]{4}([ -])[0-9]{6}\2[0-9]{4,5})(?!\w)", _is_card),
         ("phone", r"(?<!\w)((?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})(?!\w)", bool),
         ("phone", r"(?<![\w+])\+(?:[17]|[0-9]{2})[ .-]?(\(?[0-9](?:\)?[ .-]?\(?[0-9]){6,12})(?!\w)", bool),
+        ("address", rf"\b({_HOUSE}(?: {_STREET_NAME} (?:{_STREET_AFTER})|,? {_LED_STREET}))\b", bool),
+        ("address", rf"\b((?:{_LED_STREET},?|{_PROPER}(?:{_STREET_ENDING})) {_HOUSE})\b", bool),
     )
 ]
 
@@ -94,7 +126,7 @@ _PERSON = regex.compile(
 _CAPITALISED = regex.compile(rf"\b(?:{_NAME}|\p{{Lu}}{{2,}}\b)")
 
 # In RE2's syntax: something that every text with a mention has.
-HINT = rf"[0-9@=:_]|AKIA|ASIA|akia|sk-|xox|Bearer |(?:{_ANY_TITLE}|{_ANY_GIVEN})\.? "
+HINT = rf"[0-9@=:_]|AKIA|ASIA|akia|sk-|xox|Bearer |PRIVATE KEY|(?:{_ANY_TITLE}|{_ANY_GIVEN})\.? "
 
 
 def find_mentions(text: str) -> list[Mention]:
@@ -103,10 +135,11 @@ def find_mentions(text: str) -> list[Mention]:
     for kind, pattern, test in _DETECTORS:
 
         def claim(found: re.Match, kind: str = kind, test: Callable = test) -> str:
-            if not (_plain(found[1]) and test(found)):
+            sound = next(filter(test, _readings(kind, found)), None) if _plain(found[1]) else None
+            if not sound:
                 return found[0]
-            mentions.append(Mention(*found.span(1), kind, *_describe(kind, found)))
-            return "\0" * len(found[0])
+            mentions.append(Mention(*sound.span(1), kind, *_describe(kind, sound)))
+            return "\0" * len(sound[0]) + found[0][len(sound[0]) :]
 
         text = pattern.sub(claim, text)
     return sorted([*mentions, *_people(text)])
@@ -150,8 +183,10 @@ def _class_of(char: str) -> str:
 def _describe(kind: str, found: re.Match) -> tuple[str, str]:
     """A mention's value, and its shape as ``notes:classes``."""
     if kind == "ipv4":
-        return ".".join(str(int(octet)) for octet in found[1].split(".")), ":"
-    value = _plain(found[1]) if kind == "secret" else "".join(char.lower()[0] for char in _plain(found[1]))
+        octets = [str(int(octet)) for octet in found[1].split(".")]
+        return ".".join(octets), ":" + "".join(str(len(octet)) for octet in octets)
+    value = _plain(_telling(kind, found[1]))
+    value = value if kind == "secret" else "".join(char.lower()[0] for char in value)
     classes = "".join(_class_of(char).upper()[0] if char.isupper() else _class_of(char) for char in value)
     if kind == "card":
         return value, f"{value[0]}{'luhn' * (_luhn_digit(value[:-1]) == value[-1])}:{classes}"
@@ -164,8 +199,16 @@ def invent(kind: str, shape: str, choose: Choose, longer: int = 0) -> str:
     """A value of this kind and shape, drawn with ``choose``. ``longer`` extends a shape that is used up."""
     notes, _, classes = shape.partition(":")
     if kind == "ipv4":
-        octets = [choose(range(1, 224)), choose(range(256)), choose(range(256)), choose(range(1, 255 * 10**longer))]
-        return ".".join(map(str, octets))
+        if not longer:
+            return ".".join(str(choose(_OCTETS_BY_WIDTH[width])) for width in classes)
+        octets = (range(1, 224), range(256), range(256), range(1, 255 * 10 ** (longer - 1)))
+        return ".".join(str(choose(octet)) for octet in octets)
+    if kind == "ssn" and not longer:
+        return f"{choose(_SSN_AREAS):03d}{choose(range(1, 100)):02d}{choose(range(1, 10_000)):04d}"
+    if kind == "phone" and len(classes) == 10 and not longer:
+        return f"{choose(range(200, 1000))}{choose(range(200, 1000))}{choose(range(10_000)):04d}"
+    if kind == "address":
+        return _spell(classes.replace("0", "1", 1) + "0" * longer, choose, speakable=True)
     if kind in ("given_name", "surname"):
         sounds = names.SOUNDS.get(_script(classes))
         word = _spell(classes * (choose((5, 7)) + 2 * longer), choose, speakable=True)
@@ -179,7 +222,7 @@ def invent(kind: str, shape: str, choose: Choose, longer: int = 0) -> str:
 
 
 def _spell(classes: str, choose: Choose, speakable: bool, letters: str = string.ascii_lowercase) -> str:
-    common = {"0": string.digits, "a": letters, "A": letters.upper()}
+    common = {"0": string.digits, "1": string.digits[1:], "a": letters, "A": letters.upper()}
     spelled = []
     for place, char in enumerate(classes):
         if speakable and (sounds := names.SOUNDS.get(_script(char))):
@@ -196,5 +239,5 @@ def written_like(original: str, kind: str, value: str) -> str:
     if kind in ("given_name", "surname"):
         return value.upper() if original.isupper() else value.capitalize()
     fresh = iter(value)
-    chars = [next(fresh) if char.isalnum() else char for char in original]
+    chars = [next(fresh) if told.isalnum() else char for char, told in zip(original, _telling(kind, original))]
     return "".join([*(new.upper() if old.isupper() else new for old, new in zip(original, chars)), *fresh])

@@ -88,7 +88,7 @@ class Surrogates:
 def with_surrogates(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace the personal data in ``text``, and add, or replace, ``entities``: each surrogate's kind and place.
 
-    Found are e-mail addresses, phone numbers, IP addresses, card, social security and bank account numbers,
+    Found are e-mail, IP and street addresses, phone, card, social security and bank account numbers, private keys,
     credentials, and names that follow a title or begin with a known given name. A surrogate has the kind, format,
     case and script of its original, valid check digits if that had, and for names the gender.
 
