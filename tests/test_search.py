@@ -41,6 +41,11 @@ def test_exact_search_in_small_batches_and_in_tiles(spark, data_dirs, data, broa
         assert_matches_sql(with_content(hits, logs), LOG_VECTOR_SEARCH, data_dirs[data])
 
 
+def test_tiles_so_small_that_some_stay_empty(spark, data_dirs):
+    searches, logs = tables(spark, data_dirs["awkward"])
+    assert_matches_sql(with_content(search_vectors(searches, logs, 1), logs), LOG_VECTOR_SEARCH, data_dirs["awkward"])
+
+
 def test_first_logs_when_no_search_wants_them_all(spark):
     logs = frame(spark, "log_entries", [{"log_seq": n, "log_id": str(n)} for n in (10, 9, 100, 2)])
     searches = frame(spark, "log_requests", [{"request_id": depth, "top_k": depth} for depth in (0, 1, 3)])

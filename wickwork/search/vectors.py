@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wickwork.functions.vectors import is_usable_vector, to_unit_rows
 from wickwork.operators.skew import fetch_if_small, split_groups
@@ -67,9 +69,11 @@ def _scan(queries: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
 
 def _scan_tiles(queries: DataFrame, logs: DataFrame, queries_per_tile: int) -> DataFrame:
     """For more queries than can be broadcast: every slice of a cell's queries meets every slice of its logs."""
+    no_hits = to_arrow_schema(StructType.fromDDL(_HITS)).empty_table()
 
     def scan(tile_queries: pa.Table, tile_logs: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_scan(tile_queries, tile_logs.to_batches(_LOGS_PER_PRODUCT)))
+        hits = list(_scan(tile_queries, tile_logs.to_batches(_LOGS_PER_PRODUCT)))
+        return pa.Table.from_batches(hits) if hits else no_hits
 
     queries, query_slices = (
         part.withColumnRenamed("_slice", "_query_slice")
