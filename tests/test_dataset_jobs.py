@@ -18,6 +18,7 @@ from wickwork.jobs import conversion
 from wickwork.jobs.candles import CANDLES, INDICATORS, UNUSABLE_CANDLES, merge_increment, refresh_indicators
 from wickwork.jobs.maintenance import RETAINED, pack, packed_dataset_lines, packed_lines, retain
 from wickwork.jobs.preparation import prepare_training_files, training_vectors
+from wickwork.operators import skew
 from wickwork.operators.candles import newest
 from wickwork.operators.datasets import SPLITS, parse_csv
 from wickwork.plans.collection_sql import COLLECT_RETAIN_CONVERT
@@ -86,7 +87,9 @@ def test_libsvm_text_reads_back_as_the_features(result, query, data):
         assert [(int(index), float(value)) for index, value in pairs] == list(enumerate(row["features"], 1))
 
 
-def test_the_latest_task_decides_a_target_across_runs(spark, store):
+@pytest.mark.parametrize("broadcast_bytes", [skew.SMALL_BYTES, 0])
+def test_the_latest_task_decides_a_target_across_runs(spark, store, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "SMALL_BYTES", broadcast_bytes)
     lines = lines_table(spark, {(0, "orders", "long"): ["1", "2", "3"], (0, "orders", "short"): ["", "4"]})
     bodies = [
         envelope(operation="run", S3_CSV_KEY=f"VELMORAX/AAA-USD/orders/{name}", S3_LIBSVM_KEY="out")

@@ -12,7 +12,7 @@ from wickwork.functions.lines import CSV_LAYOUTS, csv_layout
 from wickwork.jobs.queues import dispatch, unhandled
 from wickwork.operators.datasets import convert_csv, lines_of_files, parse_csv, parse_libsvm
 from wickwork.operators.messages import is_blank
-from wickwork.operators.skew import as_lookup
+from wickwork.operators.skew import as_lookup, join_lookup
 from wickwork.operators.versions import latest
 from wickwork.schemas import DATASET, LINE_ORDER, PRODUCT
 from wickwork.sources.files import stage, staging
@@ -115,9 +115,9 @@ def run_conversions(messages: DataFrame, lines: DataFrame, store: Store) -> None
             .otherwise("converted")
         )
         counts = {name: F.expr(f"IF(status = 'converted', {name}, NULL)") for name in ("n_lines", "n_positive")}
-        outcomes = tasks.join(as_lookup(sizes), ["source", "data_type"], "left").withColumn("status", status)
+        outcomes = join_lookup(tasks, sizes, ["source", "data_type"], ["message_id"], "left")
         with store.commit() as commit:
-            finished = commit.append(CONVERSIONS, outcomes.withColumns(counts))
+            finished = commit.append(CONVERSIONS, outcomes.withColumn("status", status).withColumns(counts))
             output = converted.where("label IS NOT NULL").join(_current(finished), ["source", "data_type"])
             commit.append(CONVERTED_LINES, output)
 
