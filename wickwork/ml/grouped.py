@@ -83,9 +83,10 @@ def for_each_group(
             keyed = result.withColumns({key: F.lit(group[key]).cast(named.schema[key].dataType) for key in keys})
             keyed.write.parquet(f"{folder}/results/{group['_group']}")
 
-    waiting = named.toLocalIterator()
+    # A small group has one task at a time and pauses between them, so it takes two groups to keep a core busy.
+    waiting, at_once = named.toLocalIterator(), min(64, max(8, 2 * spark.sparkContext.defaultParallelism))
     while chunk := list(islice(waiting, GROUPS_PER_CHUNK)):
-        concurrently(spark, run, chunk, min(64, max(8, spark.sparkContext.defaultParallelism)))
+        concurrently(spark, run, chunk, at_once)
     columns = f"{named.select(*keys).schema.toDDL()}, {schema}"
     if not exists(spark, f"{folder}/results"):
         return literal_table(spark, [], columns)

@@ -19,6 +19,8 @@ UNVERSIONED = "none"
 
 _TASK_ROWS = 1_000_000
 _COPIES_TOGETHER = 1_000
+# Told that there are two classes, MLlib does not lay out and read all samples once more to find that out.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 class ModelNotFound(LookupError):
@@ -28,6 +30,8 @@ class ModelNotFound(LookupError):
 def fit(estimator: Estimator, samples: DataFrame, columns: tuple[str, ...] = ("label", "features")) -> Model:
     """Fit on all executors. The model depends on the samples' ``columns`` alone, not on their order or the cluster."""
     rows = _in_fixed_layout(samples.select(*columns))
+    if "label" in columns:
+        rows = rows.withMetadata("label", _TWO_CLASSES)
     return estimator.fit(rows.withColumn("features", array_to_vector("features")))
 
 
