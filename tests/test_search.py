@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, frame, plan_of, records
 from wickwork.jobs.logs import REJECTED_SEARCHES, admit_searches, embed_missing, with_stored_embeddings
 from wickwork.plans.logs_sql import LOG_TEXT_SEARCH, LOG_VECTOR_SEARCH
+from wickwork.search import index
 from wickwork.search.embedding import encode, fit_encoder
 from wickwork.search.index import CELLS, build_index, search_index
 from wickwork.search.ranking import first_logs, with_content
@@ -83,6 +85,24 @@ def test_few_probes_suffice_if_embeddings_cluster_and_more_if_not(spark, store,
     assert recall(records(search_index(searches, store, probes)), records(search_vectors(searches, logs))) >= 0.93
 
 
+@pytest.mark.parametrize(("noise", "most_share"), [(0.1, 0.2), (100, 1)])
+def test_by_default_the_index_loses_no_hit_and_skips_cells_that_hold_none(spark, store, noise, most_share):
+    random = np.random.default_rng(3)
+    topics = random.normal(size=(30, 64))
+    vectors = (topics[random.integers(30, size=3050)] + random.normal(0, noise, (3050, 64))).tolist()
+    logs = frame(spark, "log_entries", [{"log_id": str(n), "embedding": each} for n, each in enumerate(vectors[50:])])
+    searches = frame(
+        spark, "log_requests", [{"request_id": n, "top_k": 10, "embedding": vectors[n]} for n in range(50)]
+    )
+    build_index(logs, store)
+    with mock.patch.object(index, "contenders", wraps=index.contenders) as scans:
+        found = search_index(searches, store)
+    exact = search_vectors(searches, logs)
+    assert sorted(found.drop("score").collect()) == sorted(exact.drop("score").collect())
+    visits = sum(call.args[0].count() for call in scans.call_args_list[1:])
+    assert visits <= most_share * 50 * store.read(CELLS).count()
+
+
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 def test_only_rare_tokens_are_shuffled_by_token(spark, data_dirs, data):
     searches, logs = tables(spark, data_dirs[data])

@@ -1,6 +1,7 @@
 """Approximate cosine search from a stored inverted file (Jegou, Douze and Schmid, 2011).
 
-Logs are filed under their nearest centroid, and a query reads only the folders of the centroids nearest to it.
+Logs are filed under their nearest centroid. A query reads the folders of the centroids nearest to it, and then
+those that could still hold a better log: none is nearer than the angle to its centroid less the cell's radius.
 """
 
 from __future__ import annotations
@@ -16,17 +17,19 @@ from pyspark.sql import functions as F
 from wickwork.ml import pooled
 from wickwork.ml.grouped import for_each_group
 from wickwork.operators.columns import with_computed
+from wickwork.operators.skew import join_lookup
 from wickwork.search.ranking import rank_hits
 from wickwork.search.vectors import by_length, contenders
 from wickwork.sources.files import stage, staging
 from wickwork.sources.store import Store, Table
 
-PROBES = 16
-
 # A query reads at least this many logs per hit that it wants.
 CANDIDATES_PER_HIT = 10
 
-CELLS = Table("index_cells", "length int, cell bigint, size bigint, centroid array<float>")
+# Added to the best score that a cell could hold, so that rounding never rules out a log that ties.
+_SLACK = 1e-6
+
+CELLS = Table("index_cells", "length int, cell bigint, size bigint, centroid array<float>, radius double")
 ENTRIES = Table("index_entries", "log_id string, embedding array<float>, cell bigint", partition_by=("cell",))
 
 
@@ -36,6 +39,18 @@ def _with_direction(rows: DataFrame) -> DataFrame:
     return measured.withColumn("features", F.expr("transform(embedding, x -> x / _norm)")).drop("_norm")
 
 
+def _radii(entries: DataFrame, cells: DataFrame) -> DataFrame:
+    """Every cell's ``radius``: the widest angle between its centroid and one of its logs."""
+    axes = _with_direction(cells.selectExpr("cell", "centroid AS embedding")).selectExpr("cell", "features AS axis")
+    members = join_lookup(_with_direction(entries), axes, ["cell"], ["log_id"])
+    cosine = "aggregate(zip_with(features, axis, (x, y) -> x * y), 0D, (total, x) -> total + x)"
+    return members.groupBy("cell").agg(F.expr(f"max({_angle(cosine)}) AS radius"))
+
+
+def _angle(cosine: str) -> str:
+    return f"acos(greatest(-1D, least(1D, {cosine})))"
+
+
 def build_index(logs: DataFrame, store: Store, iterations: int = 8, seed: int = 42) -> None:
     """Replace the store's index by one over all usable embeddings.
 
@@ -59,26 +74,42 @@ def build_index(logs: DataFrame, store: Store, iterations: int = 8, seed: int =
         cells = _with_direction(entries).groupBy("cell").agg(F.count("*").alias("size"), mean.alias("mean"))
         # Opposite embeddings can cancel out, and then any direction is as good as another.
         centroid = "IF(exists(mean, x -> x != 0), mean, array_repeat(1F, size(mean))) AS centroid"
-        commit.replace(CELLS, cells.selectExpr("*", "size(mean) AS length", centroid))
+        cells = stage(cells.selectExpr("cell", "size", "size(mean) AS length", centroid))
+        commit.replace(CELLS, cells.join(_radii(entries, cells), "cell"))
 
 
-def search_index(searches: DataFrame, store: Store, probes: int = PROBES) -> DataFrame:
-    """Each search's best ``top_k`` logs in its ``probes`` nearest cells, with their true scores.
+def search_index(searches: DataFrame, store: Store, probes: int | None = None) -> DataFrame:
+    """Each search's best ``top_k`` logs, with their true scores.
 
-    Further cells are read until there are enough candidates, so no search gets fewer hits than an exact one.
-    The less the embeddings cluster, the more probes the same recall takes. Searches that want every log are not
-    answered, as an index is of no use to them.
+    The nearest cells are read until there are enough candidates, and then every cell whose radius does not rule out
+    a log as good as the last hit so far. The hits are therefore those of an exact search, and the less the
+    embeddings cluster, the more cells are read.
+
+    With ``probes``, only that many nearest cells are read, or as many as hold enough candidates: a search gets as
+    many hits, but misses the better logs of other cells. Searches that want every log are not answered, as an index
+    is of no use to them.
     """
     queries = by_length(searches.where("top_k > 0")).select("request_id", "top_k", "embedding", "cell")
-    cells = store.read(CELLS).withColumn("log_id", F.col("cell").cast("string"))
+    cells, entries = store.read(CELLS).withColumn("log_id", F.col("cell").cast("string")), store.read(ENTRIES)
     centroids = cells.selectExpr("length AS cell", "log_id", "centroid AS embedding")
     similarities = contenders(queries.withColumn("top_k", F.lit(None).cast("int")), centroids).drop("top_k")
 
+    def hits_of(chosen: DataFrame) -> DataFrame:
+        return contenders(stage(chosen.select(*queries.columns)), entries)
+
     nearest_first = Window.partitionBy("request_id").orderBy(F.desc("score"), "cell")
-    visits = (
-        similarities.join(cells, "log_id")
-        .withColumns({"turn": F.row_number().over(nearest_first), "read": F.sum("size").over(nearest_first)})
-        .join(queries.drop("cell"), "request_id")
-        .where(f"turn <= {probes} OR read - size < {CANDIDATES_PER_HIT}L * top_k")
-    )
-    return rank_hits(contenders(stage(visits.select(*queries.columns)), store.read(ENTRIES)), queries)
+    visits = stage(
+        similarities.join(cells.drop("centroid"), "log_id").withColumns(
+            {"turn": F.row_number().over(nearest_first), "read": F.sum("size").over(nearest_first)}
+        )
+    ).join(queries.drop("cell"), "request_id")
+    near = F.expr(f"turn <= {probes or 0} OR read - size < {CANDIDATES_PER_HIT}L * top_k")
+    hits = hits_of(visits.where(near))
+    if probes is None:
+        hits = stage(hits)
+        bars = rank_hits(hits, queries).groupBy("request_id").agg(F.min("score").alias("bar"))
+        # A cell stored without a radius could hold any log.
+        best = f"cos(greatest(0D, {_angle('score')} - coalesce(radius, pi())))"
+        further = visits.where(~near).join(bars, "request_id").where(f"{best} + {_SLACK} >= bar")
+        hits = hits.unionByName(hits_of(further))
+    return rank_hits(hits, queries)
