@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import zlib
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, run_sql, table, write_corpus
 from tests.support import pairwise_auc, records, sample_dir
-from wickwork.llm import queries
-from wickwork.llm.factorization import Training, probabilities
+from wickwork.llm import factorization, queries
+from wickwork.llm.factorization import Penalties, Training, descend, first_state, probabilities
 from wickwork.llm.toxicity import fit_toxicity
 
 
@@ -25,6 +26,24 @@ def test_scores_equal_the_sum_over_all_pairs():
     assert probabilities(model, features, values, np.array([0, 4])) == pytest.approx([1 / (1 + np.exp(-margin))])
 
 
+def test_a_pass_learns_from_every_row_of_a_large_shard():
+    count, training = 10_000, Training(factors=0)
+    ones = np.ones(count, np.int32)
+    shard = {"labels": ones, "lengths": ones, "features": np.arange(count), "values": ones.astype(np.float32)}
+    penalties = Penalties(np.ones((1, count)), np.zeros((1, count)), np.zeros((1, count)))
+    model, _ = descend(first_state(penalties, training), shard, penalties, count, training, [0])
+    assert np.count_nonzero(model) == count
+
+
+def test_copies_of_a_text_are_spread_over_all_shards(spark):
+    docs = documents(spark, [prose(0, 10)] * 600 + [prose(seed, 10) for seed in range(1, 301)])
+    labels = table(spark, "labels", [{"doc_id": number, "toxic": int(number >= 800)} for number in range(900)])
+    with mock.patch.object(factorization, "stage", wraps=factorization.stage) as staged:
+        fit_toxicity(docs, labels, training=Training(passes=0, shard_rows=100))
+    sizes = [len(row["labels"]) // 4 for row in records(staged.call_args.args[0])]
+    assert sum(sizes) == 900 and max(sizes) < 150
+
+
 def test_factors_learn_a_pairing_that_linear_weights_cannot(spark):
     draw = random.Random(0)
     pairs = [(draw.choice(["rusty", "mossy"]), draw.choice(["robots", "trolls"])) for _ in range(2400)]

@@ -23,7 +23,10 @@ _SHARD = "shard bigint, labels binary, lengths binary, features binary, values b
 
 @dataclass(frozen=True)
 class Training:
-    """Each of ``passes`` takes ``steps`` AdaGrad steps of ``batch_rows`` in every shard of about ``shard_rows``."""
+    """Each of ``passes`` reads all of every shard of about ``shard_rows``, in AdaGrad steps of ``batch_rows``.
+
+    A shard too small for ``steps`` of them is gone through again until it has had that many.
+    """
 
     factors: int = 8
     passes: int = 6
@@ -72,11 +75,13 @@ def _gradient(
 def descend(
     state: np.ndarray, shard: dict, penalties: Penalties, examples: int, training: Training, seed: list[int]
 ) -> np.ndarray:
-    """One pass in one shard. ``state`` stacks the model and the sums of its squared gradients."""
+    """One pass over all rows of one shard. ``state`` stacks the model and the sums of its squared gradients."""
     state = state.copy()
     model, squares = state
     offsets, draw = batches.offsets_of(shard["lengths"]), np.random.default_rng(seed)
-    for rows in np.resize(draw.permutation(len(shard["labels"])), (training.steps, training.batch_rows)):
+    order = draw.permutation(len(shard["labels"]))
+    steps = max(training.steps, -(-len(order) // training.batch_rows))
+    for rows in np.resize(order, (steps, training.batch_rows)):
         lengths = shard["lengths"][rows]
         places = batches.ranges(offsets[rows], lengths)
         features, values = shard["features"][places].astype(np.intp), shard["values"][places]

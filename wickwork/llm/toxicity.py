@@ -67,7 +67,9 @@ def fit_toxicity(
     drawn = as_lookup(hopeful.orderBy(lottery).limit(most_examples), most_examples)
     terms = batches.by_slices(lambda texts: batches.binary_array(*terms_of(texts)), "binary")
     labelled = docs.select("doc_id", "text").join(drawn, "doc_id")
-    examples = stage(labelled.select(F.xxhash64("text").alias("key"), "label", terms("text").alias("terms")))
+    # The id spreads the copies of a text over all shards; the text orders documents that share an id.
+    key = F.xxhash64("doc_id", "text").alias("key")
+    examples = stage(labelled.select(key, "label", terms("text").alias("terms")))
     count, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
 
     markers = _markers(examples, toxic, count - toxic)
