@@ -76,6 +76,17 @@ def test_a_text_is_judged_among_its_own_language_and_source(spark):
     assert sorted(row["doc_id"] for row in verdicts if not row["kept"]) == [300, 300, 301]
 
 
+def test_a_tight_group_rejects_moderate_outliers_but_not_a_stray_repeat(spark):
+    # The flaws are made up for the test: 40% and 20% repeated words, 30 times the usual length, and two trifles.
+    words = prose(300, 200).split()
+    repeating = [" ".join(words[:-count] + words[:count]) for count in (40, 20)]
+    trifles = [f"one two three {prose(301, 194)} one two three", f"{prose(302, 200)} &"]
+    texts = [*(prose(seed, 150 + seed) for seed in range(100)), *repeating, prose(303, 6000), *trifles]
+    verdicts = records(judge_quality(table(spark, "documents", document_rows(texts))))
+    assert not any(row["base_failed"] for row in verdicts)
+    assert sorted(row["doc_id"] for row in verdicts if not row["kept"]) == [100, 101, 102]
+
+
 def test_the_query_agrees_with_its_sql_and_with_the_labels(spark):
     data = sample_dir("sf0.01")
     verdicts = queries.quality_verdicts(spark, data)

@@ -13,15 +13,24 @@ from wickwork.sources.files import stage
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# Statistics transformed towards a normal distribution, each with the spread that is granted even to a uniform group.
+# Statistics transformed towards a normal distribution, each with a small spread that keeps the covariance of a uniform
+# group invertible.
 FEATURES = {
-    "ln(n_words)": 1.0,
-    "ln(word_chars / n_words)": 0.08,
-    "sqrt(n_symbols / n_words)": 0.07,
-    "sqrt(n_dup_lines / n_lines)": 0.15,
-    "sqrt(n_repeat_words / n_words)": 0.15,
+    "ln(n_words)": 0.1,
+    "ln(word_chars / n_words)": 0.01,
+    "sqrt(n_symbols / n_words)": 0.01,
+    "sqrt(n_dup_lines / n_lines)": 0.03,
+    "sqrt(n_repeat_words / n_words)": 0.03,
 }
 
+# The variance that chance gives each feature in a text of this length. For the root of a rare event's share of n that
+# is 1 / 4n; a repeated run brings six words at once, and the lengths of words vary by about 0.4 of their mean.
+_NOISE = ("0D", "0.16D / n_words", "0.25D / n_words", "0.25D / n_lines", "1.5D / n_words")
+# However short a text is, chance does not excuse a share of much over a third.
+_MOST_NOISE = 1 / 64
+# A repeated line also repeats its words, and should not count as two independent flaws.
+_NOISE_CORRELATIONS = {(3, 4): 0.5}
+
 _SYMBOL = "[#*$%&|<>]"
 # A document is judged among the first of these peers that are numerous enough.
 _PEERS = (("lang", "source"), ("lang",), ())
@@ -70,6 +79,9 @@ def judge_quality(
     those, the whole language is used, then the whole corpus; failing that the base rules alone decide, and the
     distance is null, as it is for documents that fail them.
 
+    The distance is taken under the peers' covariance plus the sampling noise of the document's own counts, which fades
+    with its length. One stray symbol or repeated phrase is thus no outlier, even where most peers have none.
+
     A null language or source is a group like any other. Repeated rows each count, and get the same verdict. Other
     columns are ignored.
     """
@@ -85,8 +97,11 @@ def judge_quality(
         known = known.withColumnRenamed("estimate", f"estimate{level}")
         measured = join_lookup(measured.withColumn("group", groups[level]), known, ["group"], ["doc_id"], "left")
     choices = (*(f"estimate{level}" for level in range(len(narrower))), corpus.select("estimate").scalar())
-    nearest = measured.withColumn("estimate", F.coalesce(*choices))
-    judged = nearest.withColumn("distance", F.sqrt(robust.squared_distance(len(FEATURES))))
+    units = FEATURES.values()
+    noise = F.array(*(F.least(F.expr(each), F.lit(_MOST_NOISE)) / unit**2 for each, unit in zip(_NOISE, units)))
+    nearest = with_computed(measured, estimate=F.coalesce(*choices), noise=F.when(~F.col("base_failed"), noise))
+    widened = with_computed(nearest, widened=robust.with_noise(len(FEATURES), _NOISE_CORRELATIONS))
+    judged = widened.withColumn("distance", F.sqrt(robust.squared_distance(len(FEATURES), "widened")))
     usual = F.coalesce("distance", F.lit(0.0)) ** 2 <= robust.chi_squared_limit(confidence, len(FEATURES))
     kept = ~F.col("base_failed") & usual
     return judged.select("doc_id", *STATISTICS, "base_failed", kept.alias("kept"), "distance")

@@ -8,6 +8,7 @@ do not matter; a coordinate that is constant in most of a group then does no har
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from itertools import combinations_with_replacement, count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,6 +53,18 @@ def squared_distance(dimension: int, estimate: str = "estimate") -> Column:
     return F.greatest(F.expr(" + ".join(terms)), F.expr(f"0 * {offsets[0]}"))
 
 
+def with_noise(dimension: int, correlations: Mapping[tuple[int, int], float]) -> Column:
+    """The column ``estimate`` for a point whose coordinates have errors with the variances in the array ``noise``.
+
+    The errors are independent but for the pairs of coordinates in ``correlations``.
+    """
+    axes = range(dimension)
+    cells = [[f"estimate.covariance[{i * dimension + j}]" + f" + noise[{i}]" * (i == j) for j in axes] for i in axes]
+    for (i, j), correlation in correlations.items():
+        cells[i][j] = cells[j][i] = f"{cells[i][j]} + {correlation}D * sqrt(noise[{i}] * noise[{j}])"
+    return _estimate([f"estimate.centre[{i}]" for i in axes], cells)
+
+
 def fit_estimates(
     points: DataFrame, dimension: int, support: float = 0.75, tolerance: float = 0.01, most_steps: int = 30
 ) -> DataFrame:
@@ -61,7 +74,8 @@ def fit_estimates(
     determinant changes by less than ``tolerance``. Points that tie at the edge of that share count in part.
     Further columns of the points only help to spread a large group over many tasks.
 
-    An estimate has a ``centre``, a row-major ``precision`` matrix and the ``log_determinant`` of the covariance.
+    An estimate has a ``centre`` and a row-major ``covariance``, and the ``precision`` matrix and ``log_determinant`` of
+    that covariance with the identity added.
     """
     estimates = stage(_starts(points, dimension).withColumn("settled", F.lit(False)))
     few = is_small(estimates)
@@ -95,6 +109,7 @@ def _estimate(centre: list[str], covariance: list[list[str]]) -> Column:
     """Add the identity to a covariance, and invert that by Gauss-Jordan elimination."""
     size = len(centre)
     cells = ", ".join(f"{cell} + {int(i == j)}D" for i, row in enumerate(covariance) for j, cell in enumerate(row))
+    plain = ", ".join(f"double({cell})" for row in covariance for cell in row)
     row, column = f"int(at DIV {size})", f"at % {size}"
     pivot, across, down = (f"e.precision[{i} * {size} + {j}]" for i, j in (("k", "k"), ("k", column), (row, "k")))
     return F.expr(f"""
@@ -108,7 +123,12 @@ def _estimate(centre: list[str], covariance: list[list[str]]) -> Column:
                     WHEN {row} = k THEN cell / {pivot}
                     WHEN {column} = k THEN -cell / {pivot}
                     ELSE cell - {down} * {across} / {pivot} END) AS precision,
-                e.log_determinant + ln({pivot}) AS log_determinant))""")
+                e.log_determinant + ln({pivot}) AS log_determinant),
+            e -> struct(
+                e.centre AS centre,
+                array({plain}) AS covariance,
+                e.precision AS precision,
+                e.log_determinant AS log_determinant))""")
 
 
 def _from_moments(dimension: int, share: float) -> Column:
