@@ -114,6 +114,16 @@ def test_only_rare_tokens_are_shuffled_by_token(spark, data_dirs, data):
     assert shuffled and all(re.search(rare_or_vocabulary, side) for side in shuffled)
 
 
+def test_the_tasks_of_a_text_search_follow_its_matches(spark, monkeypatch):
+    logs = spark.range(400).selectExpr("string(id) AS log_id", "IF(id < 200, 'rise ', 'fall ') || id % 7 AS content")
+    searches = spark.range(10).selectExpr("id AS request_id", "3 AS top_k", "'rise' AS query_text")
+    expected = sorted(search_text(searches, logs).collect())
+    monkeypatch.setattr("wickwork.search.text.MATCHES_PER_TASK", 20)
+    hits = search_text(searches, logs)
+    assert re.search(r"hashpartitioning\(log_id#\d+, 100\)", plan_of(hits))
+    assert sorted(hits.collect()) == expected and len(expected) == 30
+
+
 def test_computed_embeddings_come_close_to_hidden_true_ones(spark, store, data_dirs):
     searches, logs = tables(spark, data_dirs["sample"])
     hidden = F.col("log_seq") % 5 == 0

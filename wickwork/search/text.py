@@ -14,16 +14,24 @@ from wickwork.sources.files import stage
 COMMON_TOKENS = 100_000
 _ORDINARY_BYTES = 64
 
+# A task sums and sorts the matches of its logs with all queries, so their number decides how many tasks it takes.
+MATCHES_PER_TASK = 2_000_000
+
 
 def tokens(text: str) -> Column:
     """The runs of Unicode letters and digits in a lower-cased text column, in order."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def _frequencies(logs: DataFrame) -> DataFrame:
+    occurrences = logs.select(F.explode(F.array_distinct(tokens("content"))).alias("token"))
+    counted = occurrences.groupBy("token").agg(F.count("*").alias("n_logs"))
+    return counted.withColumn("idf", F.log((logs.count() + 1) / (F.col("n_logs") + 1)))
+
+
 def inverse_frequencies(logs: DataFrame) -> DataFrame:
     """The ``idf`` of every token that is in some log; 0 if it is in all."""
-    occurrences = logs.select(F.explode(F.array_distinct(tokens("content"))).alias("token"))
-    return occurrences.groupBy("token").agg(F.log((logs.count() + 1) / (F.count("*") + 1)).alias("idf"))
+    return _frequencies(logs).drop("n_logs")
 
 
 def _split_vocabulary(idf: DataFrame, common_tokens: int) -> tuple[DataFrame, DataFrame | None]:
@@ -58,10 +66,13 @@ def _mentioning(logs: DataFrame, terms: DataFrame) -> DataFrame:
 def search_text(searches: DataFrame, logs: DataFrame, common_tokens: int = COMMON_TOKENS) -> DataFrame:
     """The best logs for each search's ``query_text``. A query meets only logs with which it shares a token."""
     searches = wanting_hits(searches)
-    vocabulary = _split_vocabulary(stage(inverse_frequencies(logs)), common_tokens)
+    frequencies = stage(_frequencies(logs))
+    vocabulary = _split_vocabulary(frequencies.drop("n_logs"), common_tokens)
     terms = stage(_unit_weights(searches, ["request_id", "top_k"], "query_text", *vocabulary))
+    match_count = terms.join(frequencies, "token").agg(F.sum("n_logs")).first()[0] or 0
+    tasks = max(tasks_for(logs), -(-match_count // MATCHES_PER_TASK))
     # Counts, lengths and scores all group by log, so one shuffle of the texts can serve the three of them.
-    by_log = _mentioning(logs.select("log_id", "content"), terms).repartition(tasks_for(logs), "log_id")
+    by_log = _mentioning(logs.select("log_id", "content"), terms).repartition(tasks, "log_id")
     postings = _unit_weights(by_log, ["log_id"], "content", *vocabulary)
     matches = join_lookup(postings, terms.withColumnRenamed("weight", "in_query"), ["token"], ["log_id"])
     scores = matches.groupBy("request_id", "top_k", "log_id").agg(F.expr("sum(weight * in_query) AS score"))
