@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.sources.files import stage
+from wickwork.sources.store import Store, Table
 
 
 def product_samples(spark: SparkSession, products: int, each: int) -> DataFrame:
@@ -25,6 +27,19 @@ def product_samples(spark: SparkSession, products: int, each: int) -> DataFrame:
     )
 
 
+def product_lines(samples: DataFrame, folder: str = "split", line: str = "label || ' 1:' || features[0]") -> DataFrame:
+    """``product_samples`` as ``dataset_lines``; ``folder`` and ``line`` are SQL over a sample."""
+    place = (f"{folder} AS folder", "'a' AS file_name", "int(number + 1) AS line_no")
+    return samples.selectExpr(
+        "number AS line_id", "provider", "product_id", *place, f"{line} AS line", "timestamp_seconds(0) AS ingest_ts"
+    )
+
+
+def writing_tasks(store: Store, table: Table) -> int:
+    """How many tasks wrote a table's files, whose names begin with the task's number."""
+    return len({path.name.split("-")[1] for path in Path(store.path, table.name).rglob("part-*")})
+
+
 def counting_jobs(spark: SparkSession, action: Callable) -> tuple:
     """What the action returns, and how many Spark jobs it started."""
     context, group = spark.sparkContext, uuid.uuid4().hex
