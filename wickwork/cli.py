@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.jobs import candles, chat, collection, conversion, insights, logs, maintenance, scoring, training
-from wickwork.jobs.preparation import prepare_training_files
+from wickwork.jobs.preparation import prepare_training_files, retained_lines
 from wickwork.jobs.queues import OUTBOX_KINDS
 from wickwork.ml.boosting import Boosting
 from wickwork.ml.forest import Forest
@@ -32,7 +32,7 @@ LEARNERS = {"forest": Forest(), "boosting": Boosting()}
 
 STORED_LINES = {
     "collected": collection.collected_lines,
-    "retained": lambda store: store.read(maintenance.RETAINED),
+    "retained": retained_lines,
     "packed": maintenance.packed_dataset_lines,
 }
 

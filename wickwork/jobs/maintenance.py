@@ -65,10 +65,12 @@ def is_retained(as_of: Column, days: int = RETENTION_DAYS) -> Column:
     return F.col("ingest_ts") > as_of - seconds(days * DAY)
 
 
-def retain(lines: DataFrame, store: Store, as_of: Column, days: int = RETENTION_DAYS) -> DataFrame:
+def retain(
+    lines: DataFrame, store: Store, as_of: Column, days: int = RETENTION_DAYS, table: Table = RETAINED
+) -> DataFrame:
     """Copy the lines that have not expired; report per dataset what the copy holds and what was left out."""
-    store.replace({RETAINED: lines.where(is_retained(as_of, days))})
-    kept = store.read(RETAINED).select(*DATASET, "ingest_ts")
+    store.replace({table: lines.where(is_retained(as_of, days))})
+    kept = store.read(table).select(*DATASET, "ingest_ts")
     expired = lines.where(~is_retained(as_of, days)).select(*DATASET)
     return (
         kept.unionByName(expired, allowMissingColumns=True)

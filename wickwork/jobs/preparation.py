@@ -10,7 +10,10 @@ from wickwork.jobs.collection import collect, collected_lines
 from wickwork.jobs.maintenance import FILE_BYTES, PACKED, RETAINED, pack, packed_lines, retain
 from wickwork.operators.datasets import convert_csv, parse_libsvm
 from wickwork.schemas import CANDLE_FEATURES, DATASET, PRODUCT
-from wickwork.sources.store import Store
+from wickwork.sources.store import Store, Table
+
+# Packing reads all retained lines several times, so the datasets share a few large files.
+RETAINED_LINES = replace(RETAINED, name="retained_lines", partition_by=(), sort_by=())
 
 # Every packed candle file once more, as LIBSVM.
 PACKED_CANDLE_LIBSVM = replace(PACKED, name="packed_candle_libsvm")
@@ -25,13 +28,22 @@ def prepare_training_files(
     The orders end up in the packed ``train`` and ``validation`` files; see ``maintenance.packed_dataset_lines``.
     """
     collect(messages, collected)
-    retain(collected_lines(collected), output, as_of)
-    pack(output.read(RETAINED), output, file_bytes)
+    retain(collected_lines(collected), output, as_of, table=RETAINED_LINES)
+    pack(output.read(RETAINED_LINES), output, file_bytes)
     converted = convert_csv(packed_lines(output).where("folder = 'historical'"), "candle")
     lines = converted.selectExpr(*DATASET, "new_file AS first_line", "position", "libsvm_line AS line")
     output.replace({PACKED_CANDLE_LIBSVM: lines})
 
 
+def retained_lines(store: Store) -> DataFrame:
+    """The lines that were retained last, whether by ``retain`` alone or on the way to training files."""
+
+    def commits(table: Table) -> list[str]:
+        return [folder.rpartition("/")[2] for folder in store.folders(table.name)]
+
+    return store.read(max(RETAINED, RETAINED_LINES, key=commits))
+
+
 def training_vectors(output: Store) -> DataFrame:
     """Every line of the final LIBSVM files, parsed: candles with their ``candle_no``, orders with their ``split``."""
     candles = parse_libsvm(packed_lines(output, PACKED_CANDLE_LIBSVM), len(CANDLE_FEATURES)).selectExpr(

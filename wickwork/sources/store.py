@@ -23,7 +23,7 @@ from pyspark.sql.types import StringType, StructType
 
 from wickwork.concurrency import concurrently
 from wickwork.operators.versions import latest
-from wickwork.session import tasks_for
+from wickwork.session import tasks_for, temporarily
 from wickwork.sources import files
 from wickwork.sources.tables import literal_table
 
@@ -36,6 +36,7 @@ MOST_COMMITS = 100
 _FOLDER = re.compile(r"commit=(?P<id>(?P<number>\d+)-[0-9a-f]+)(?:-from(?P<replaces>\d+))?$")
 _DIGEST = "~~"
 _LONGEST_NAME = 200
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -148,7 +149,10 @@ class Store:
             return literal_table(self.spark, [], columns)
         schema = StructType.fromDDL(columns)
         reader = self.spark.read.options(basePath=f"{self.path}/{table.name}", **table.read_options)
-        rows = reader.load(folders, table.format, schema)
+        # Spark would list each product's folder in a task of its own, which takes longer to start than to run.
+        listing = {_LISTING_TASKS: str(2 * self.spark.sparkContext.defaultParallelism)}
+        with temporarily(self.spark, {} if self.spark.conf.get(_LISTING_TASKS, None) else listing):
+            rows = reader.load(folders, table.format, schema)
         for name, text in partition.items():
             rows = rows.where(F.col(name) == folder_name(F.lit(text)))
         return self._decode(rows, _text_partitions(table, schema)).selectExpr(*schema.names)
