@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickwork.sources.files import stage
 from wickwork.sources.store import Store, Table
@@ -48,3 +49,17 @@ def counting_jobs(spark: SparkSession, action: Callable) -> tuple:
         return action(), len(context.statusTracker().getJobIdsForGroup(group))
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def uneven_samples(spark: SparkSession, sizes: list[int]) -> DataFrame:
+    """A product of each size. Features are distinct, tied, mostly zero or constant; a third of the rows are copies."""
+    numbered = spark.range(max(sizes)).withColumn("size", F.explode(F.lit(sizes))).where("id < size")
+    return stage(
+        numbered.selectExpr("size", "IF(id % 3 = 2, 2, id) AS n").selectExpr(
+            "'P' AS provider",
+            "string(size) AS product_id",
+            "'train' AS split",
+            "int(sin(n) + cos(n * n) > 0) AS label",
+            "array(sin(n), n % 5, IF(n % 4 = 0, tan(n), 0), 0.1D, hash(n) % 200, 2 + cos(7 * n), 0D) AS features",
+        )
+    )

@@ -12,3 +12,10 @@ def test_no_product_needs_a_job_that_collects_its_splits(spark, tmp_path):
     rows, jobs = counting_jobs(spark, lambda: records(feature_importance(spark, str(tmp_path))))
     assert jobs < 40 and len(rows) == 40 * 8
     assert all(row["importance"] == (row["feature_index"] == 1) for row in rows)
+
+
+def test_busy_products_keep_their_splits_on_the_executors(spark, tmp_path):
+    product_lines(product_samples(spark, 4, 16_000)).write.parquet(f"{tmp_path}/dataset_lines.parquet")
+    rows, jobs = counting_jobs(spark, lambda: records(feature_importance(spark, str(tmp_path))))
+    assert jobs < 40 and len(rows) == 4 * 8
+    assert all(row["importance"] == (row["feature_index"] == 1) for row in rows)
